@@ -60,3 +60,10 @@ def fit_arrival_model(cases: DataFrame, cutoff: datetime) -> PipelineModel:
     settled = cases.where(F.col("event_ts") < F.lit(cutoff - timedelta(seconds=HORIZON_SECONDS)))
     forest = RandomForestClassifier(numTrees=12, maxDepth=7, minInstancesPerNode=10, seed=0)
     return fit_classifier(settled, list(FEATURES), "arrived", forest)
+
+
+def _km_to(box: Box, latitude: str, longitude: str) -> Column:
+    """The distance to the point of the box that is nearest in degrees; 0 inside it."""
+    nearest_latitude = f"greatest({box.lat_min}D, least({box.lat_max}D, {latitude}))"
+    nearest_longitude = f"greatest({box.lon_min}D, least({box.lon_max}D, {longitude}))"
+    return distance_km(latitude, longitude, nearest_latitude, nearest_longitude)
