@@ -1,11 +1,13 @@
 """The order in which pings arrive, as opposed to the order in which they happened."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import DAY, seconds_between
 from milepost.operators.joins import join_lookup
-from milepost.operators.timeline import Timeline
+from milepost.operators.timeline import Timeline, before
 from milepost.sources.scratch import materialize
 
 # For tables with one row per truck and ingest run.
@@ -18,9 +20,9 @@ def with_overtaker(pings: DataFrame) -> DataFrame:
         F.min("event_ts").alias("oldest"), F.max("event_ts").alias("newest")
     )
     overtaken_runs = materialize(
-        HEARINGS.running(runs, "overtaken_by", F.max, "newest", strictly_before=True)
+        HEARINGS.annotate(materialize(runs), overtaken_by=before(F.max, "newest"))
         .where("overtaken_by > oldest")
-        .drop("oldest", "newest")
+        .select("truck_id", "_ingested_at", "overtaken_by")
     )
     marked = join_lookup(pings, overtaken_runs, ["truck_id", "_ingested_at"], "left")
     return marked.withColumn("overtaken_by", F.expr("if(overtaken_by > event_ts, overtaken_by, NULL)"))
@@ -39,3 +41,23 @@ def lateness_by_truck(pings: DataFrame) -> DataFrame:
             F.max(behind).alias("max_behind_seconds"),
         )
     )
+
+
+def loss_by_limit(pings: DataFrame, limits_minutes: Sequence[int]) -> DataFrame:
+    """For each limit on the time from event to ingestion, the pings that it would drop and the trucks that lose any."""
+    lag_minutes = seconds_between("event_ts", "_ingested_at") / 60
+    losses = [
+        F.struct(F.lit(limit).alias("limit_minutes"), F.count_if(lag_minutes > limit).alias("dropped"))
+        for limit in limits_minutes
+    ]
+    return (
+        pings.groupBy("truck_id")
+        .agg(F.count("*").alias("pings"), F.array(*losses).alias("losses"))
+        .select("pings", F.inline("losses"))
+        .groupBy("limit_minutes")
+        .agg(
+            F.sum("dropped").alias("dropped_pings"),
+            F.expr("100 * sum(dropped) / sum(pings) AS dropped_pct"),
+            F.expr("count_if(dropped > 0) AS trucks"),
+        )
+    )

@@ -6,10 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.fleet.trucks import ATTRIBUTES
 from milepost.fleet.validation import PING_COLUMNS, PING_KEY, accepted, typed
 from milepost.functions.clock import HOUR, micros_between
 from milepost.functions.json_text import json_type, object_fields
-from milepost.operators.timeline import Timeline
+from milepost.operators.joins import join_lookup
+from milepost.operators.timeline import Timeline, previous
+from milepost.sources.scratch import materialize
 
 _OFFSETS = Timeline(("bus_partition",), "bus_offset", slice_width=100_000)
 
@@ -110,15 +113,24 @@ def window_totals(windows: DataFrame, silver: DataFrame) -> DataFrame:
 
 def conflicting_copies(silver: DataFrame, backlog: DataFrame) -> DataFrame:
     """The trucks and instants with more than one position, of which de-duplication keeps one without a word."""
-    pooled = silver.selectExpr(*PING_COLUMNS, "true AS stored").union(backlog.selectExpr(*PING_COLUMNS, "false"))
+    # Silver holds each key once, so every conflict involves the backlog and silver need only be looked up.
+    stored = silver.selectExpr(*PING_KEY, "struct(latitude, longitude) AS stored")
+    repeats_stored = "latitude = stored.latitude AND longitude = stored.longitude"
+    spreads = [
+        F.expr(f"max(greatest({axis}, stored.{axis})) - min(least({axis}, stored.{axis})) AS {axis}_spread")
+        for axis in ("latitude", "longitude")
+    ]
+    in_silver = F.count("stored") > 0
     return (
-        pooled.groupBy(*PING_KEY)
+        backlog.groupBy(*PING_COLUMNS)
+        .count()
+        .join(stored, list(PING_KEY), "left")
+        .groupBy(*PING_KEY)
         .agg(
-            F.count("*").alias("copies"),
-            F.count_distinct("latitude", "longitude").alias("positions"),
-            F.expr("max(latitude) - min(latitude) AS latitude_spread"),
-            F.expr("max(longitude) - min(longitude) AS longitude_spread"),
-            F.bool_or("stored").alias("in_silver"),
+            (F.sum("count") + in_silver.cast("int")).alias("copies"),
+            (F.count("*") + in_silver.cast("int") - F.count_if(F.expr(repeats_stored))).alias("positions"),
+            *spreads,
+            in_silver.alias("in_silver"),
         )
         .where("positions > 1")
     )
@@ -148,7 +160,7 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     """Lost and redelivered messages per bus partition."""
     offsets = records.groupBy("bus_partition", "bus_offset").agg(F.count("*").alias("deliveries"))
     return (
-        _OFFSETS.neighbours(offsets)
+        _OFFSETS.annotate(offsets, **previous("bus_offset"))
         .withColumn("skipped", F.expr("coalesce(bus_offset - prev_bus_offset - 1, 0)"))
         .groupBy("bus_partition")
         .agg(
@@ -177,3 +189,40 @@ def coverage(pings: DataFrame, details: DataFrame, silent_hours: int = 24) -> Da
     )
     trucks = details.selectExpr("truck_id", "region", "true AS listed").join(heard, "truck_id", "full")
     return trucks.withColumn("status", status).drop("listed").fillna({"pings": 0})
+
+
+def repeated_uploads(lines: DataFrame) -> DataFrame:
+    """The uploads that repeat an earlier one line by line under another name, each with that ``original_file``.
+
+    Files are compared by a fingerprint that is folded together from their lines, so none has to be assembled.
+    """
+    digest = F.md5(F.concat_ws(":", "line_no", "raw_line"))
+    halves = [F.bit_xor(F.conv(F.substring("digest", start, 15), 16, 10).cast("long")) for start in (1, 17)]
+    uploads = materialize(
+        lines.withColumn("digest", digest)
+        .groupBy("source_file")
+        .agg(F.min("landed_at").alias("landed_at"), F.count("*").alias("lines"), F.array(*halves).alias("fingerprint"))
+    )
+    originals = (
+        uploads.groupBy("fingerprint")
+        .agg(F.min(F.struct("landed_at", "source_file")).alias("original"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    return (
+        join_lookup(uploads, originals, ["fingerprint"])
+        .where("source_file != original.source_file")
+        .selectExpr("source_file", "landed_at", "lines", "original.source_file AS original_file")
+    )
+
+
+def outdated_details(positions: DataFrame, details: DataFrame) -> DataFrame:
+    """Each attribute that a stored position shows differently from the truck list.
+
+    A position takes on changed details only with the truck's next ping, so for a silent truck it never does.
+    """
+    pairs = ", ".join(f"'{name}', string({name}), string(listed.{name})" for name in ATTRIBUTES)
+    return (
+        positions.join(details.select("truck_id", F.struct(*ATTRIBUTES).alias("listed")), "truck_id")
+        .selectExpr("truck_id", "event_ts", f"stack({len(ATTRIBUTES)}, {pairs}) AS (attribute, shown, on_record)")
+        .where("shown IS DISTINCT FROM on_record")
+    )

@@ -27,7 +27,8 @@ def density(pings: DataFrame, resolutions: Sequence[int]) -> DataFrame:
     return (
         pings.select("truck_id", "event_ts", F.inline(F.array(*layers)).alias(*cell))
         .groupBy(*cell)
-        .agg(F.count("*").alias("pings"), F.count_distinct("truck_id").alias("trucks"), F.max("event_ts").alias("last_ts"))
+        .agg(F.count("*"), F.count_distinct("truck_id"), F.max("event_ts"))
+        .toDF(*cell, "pings", "trucks", "last_ts")
     )
 
 
@@ -36,8 +37,8 @@ def hotspots(pings: DataFrame, cells_per_degree: int = 500, min_pings: int = 20)
     dense = materialize(
         pings.withColumns(map_cell(cells_per_degree))
         .groupBy(_node("cell_y", "cell_x").alias("node"))
-        .agg(F.count("*").alias("pings"), F.count_distinct("truck_id").alias("trucks"))
-        .where(f"pings >= {min_pings} AND trucks > 1")
+        .agg(F.count("*").alias("pings"), (F.min("truck_id") != F.max("truck_id")).alias("shared"))
+        .where(f"pings >= {min_pings} AND shared")
     )
     # Half of the neighbourhood finds every touching pair once; the cell itself keeps a lone cell in the graph.
     around = f"explode(array(node, node + 1, node + {_ROW - 1}, node + {_ROW}, node + {_ROW + 1})) AS target"
@@ -79,7 +80,8 @@ def travel_minutes(pings: DataFrame, box: Box, cells_per_degree: int = 20) -> Da
     links = materialize(
         _driven_links(pings, cells_per_degree, F.expr("sum(seconds) / 60 / sum(km) AS minutes_per_km"))
         .withColumns(centre("source") | centre("target"))
-        .select("source", tile("source"), "target", tile("target"), (centres_km * F.col("minutes_per_km")).alias("cost"))
+        .withColumn("cost", centres_km * F.col("minutes_per_km"))
+        .select("source", tile("source"), "target", tile("target"), "cost")
     )
     origins = both_ways(links).withColumns(centre("source")).where(box.contains("source_latitude", "source_longitude"))
     reached = shortest_paths(links, origins.select("source", tile("source")).toDF("node", "block"))

@@ -57,9 +57,9 @@ def convoy_days(pings: DataFrame, rule: ConvoyRule = ConvoyRule()) -> DataFrame:
     placed = _placed(pings, rule)
     contacts = _promising_contacts(materialize(_presences(placed)), rule)
     own = placed.withColumnRenamed("truck_id", "truck_a").drop(*_DIMENSIONS)
-    others = placed.selectExpr("truck_id AS other_truck", *(f"{name} AS other_{name}" for name in ("slot", *PING_COLUMNS[1:])))
+    others = placed.selectExpr(*(f"{name} AS other_{name}" for name in ("slot", *PING_COLUMNS)))
     meet = (
-        F.expr("truck_b = other_truck AND slot_b = other_slot")
+        F.expr("truck_b = other_truck_id AND slot_b = other_slot")
         & (F.abs(micros_between("event_ts", "other_event_ts")) <= rule.seconds * SECOND)
         & (distance_km("latitude", "longitude", "other_latitude", "other_longitude") <= rule.km)
     )

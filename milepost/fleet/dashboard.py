@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.fleet.trucks import or_unknown
+from milepost.fleet.validation import typed
 from milepost.functions.clock import EASTERN, wall_clock
 from milepost.operators.ranking import first_rows, number_rows, top_per_key
 
@@ -40,13 +41,18 @@ def region_chart(windows: DataFrame) -> DataFrame:
 def quality_tile(silver: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Clean and quarantined pings, and the quarantined percentage to one decimal. Dropped copies count nowhere."""
     rows = silver.selectExpr("true AS is_clean").union(quarantine.selectExpr("false"))
-    # Whole-number arithmetic takes an exact half up, where a double might fall just short of it.
-    tenths = "(2000 * quarantined + clean + quarantined) DIV nullif(2 * (clean + quarantined), 0)"
-    counts = rows.selectExpr("count_if(is_clean) AS clean", "count_if(NOT is_clean) AS quarantined")
-    return counts.selectExpr("*", f"({tenths}) / 10 AS quarantine_pct")
+    return _with_percentage(rows.selectExpr("count_if(is_clean) AS clean", "count_if(NOT is_clean) AS quarantined"))
+
+
+def expected_quality(classified: DataFrame) -> DataFrame:
+    """What the quality tile will show once these classified rows have gone into empty tables."""
+    clean_key = F.when(F.isnull("reason"), F.col("event_ts"))
+    counts = typed(classified).agg(F.count_distinct("truck_id", clean_key), F.count("reason"))
+    return _with_percentage(counts.toDF("clean", "quarantined"))
 
 
 def newest_windows(windows: DataFrame, count: int = 8) -> DataFrame:
+    """The first rows of the window table, newest first and then by region."""
     shown = windows.select("window_minutes", "window_start", "window_end", "region", "pings", "trucks")
     return first_rows(shown, [F.desc("window_start"), "region"], count)
 
@@ -74,3 +80,9 @@ def map_sample(positions: DataFrame, one_in: int = 10, most: int = 500, seed: in
         .where("place <= quota")
         .selectExpr(*points.columns, "trucks / quota AS weight")
     )
+
+
+def _with_percentage(counts: DataFrame) -> DataFrame:
+    # Whole-number arithmetic takes an exact half up, where a double might fall just short of it.
+    tenths = "(2000 * quarantined + clean + quarantined) DIV nullif(2 * (clean + quarantined), 0)"
+    return counts.selectExpr("*", f"({tenths}) / 10 AS quarantine_pct")

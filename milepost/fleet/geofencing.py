@@ -2,16 +2,16 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.fleet.movement import TRACK
+from milepost.fleet.movement import FIX, TRACK
 from milepost.fleet.validation import PING_COLUMNS
-from milepost.functions.clock import seconds_between, utc_date
+from milepost.functions.clock import DAY, seconds_between, utc_date
 from milepost.operators.boxes import EDGES, join_boxes
 from milepost.operators.joins import join_lookup
 from milepost.operators.polygons import join_polygons
-from milepost.operators.timeline import Timeline
+from milepost.operators.timeline import Timeline, following, previous, so_far
 from milepost.sources.scratch import materialize
 
 _BOX_PROBLEM = """
@@ -57,31 +57,39 @@ def box_traffic(pings: DataFrame, fences: DataFrame) -> DataFrame:
 def box_visits(pings: DataFrame, fences: DataFrame, max_gap_seconds: int = 1800) -> DataFrame:
     """Each run of a truck's consecutive pings inside a valid fence's box.
 
-    ``left_ts`` is the truck's next ping, or null if the visit ends because the tracker fell silent.
+    ``left_ts`` is the truck's next ping, or null if the visit ends because the tracker fell silent. A ping knows its
+    neighbours before it is matched with boxes, so only the first and last ping of each visit have to be paired up.
     """
-    goes_on = seconds_between("event_ts", "next_event_ts") <= max_gap_seconds
-    spans = TRACK.neighbours(pings.select(*PING_COLUMNS), following=True).withColumns(
-        {
-            "start_ts": F.col("event_ts"),
-            "end_ts": F.when(goes_on, F.col("next_event_ts")).otherwise(F.col("event_ts")),
-            "last_inside_ts": F.col("event_ts"),
-            "pings": F.lit(1),
-        }
-    )
+    counted = pings.selectExpr(*PING_COLUMNS, "1L AS pings")
+    track = TRACK.annotate(counted, **previous(*FIX), **following(*FIX), ping_no=so_far(F.sum, "pings"))
+
+    def is_close(side: str) -> Column:
+        return F.abs(seconds_between("event_ts", f"{side}_event_ts")) <= max_gap_seconds
+
+    def is_end(side: str) -> Column:
+        inside = f"{side}_latitude BETWEEN lat_min AND lat_max AND {side}_longitude BETWEEN lon_min AND lon_max"
+        return ~F.coalesce(is_close(side) & F.expr(inside), F.lit(False))
 
     def visits(boxes: DataFrame) -> DataFrame:
-        in_box = Timeline(("truck_id", "shape_id"), "event_ts")
-        return in_box.runs(join_boxes(spans, boxes), {"last_inside_ts": F.max, "pings": F.sum})
-
-    return _per_shape(valid_boxes(fences), EDGES, visits).select(
-        "fence_id",
-        "truck_id",
-        F.col("start_ts").alias("entered_ts"),
-        "last_inside_ts",
-        F.nullif("end_ts", "last_inside_ts").alias("left_ts"),
-        "pings",
-        seconds_between("start_ts", "last_inside_ts").alias("dwell_seconds"),
-    )
+        ends = materialize(
+            join_boxes(track, boxes)
+            .withColumns({"enters": is_end("prev"), "leaves": is_end("next")})
+            .where("enters OR leaves")
+            .withColumn("left_ts", F.when(is_close("next"), F.col("next_event_ts")))
+            .select("shape_id", "truck_id", "event_ts", "ping_no", "enters", "leaves", "left_ts")
+        )
+        paired = Timeline(("truck_id", "shape_id"), "event_ts", DAY).annotate(ends, **previous("event_ts", "ping_no"))
+        return paired.where("leaves").selectExpr(
+            "shape_id",
+            "truck_id",
+            "if(enters, event_ts, prev_event_ts) AS entered_ts",
+            "event_ts AS last_inside_ts",
+            "left_ts",
+            "if(enters, 0, ping_no - prev_ping_no) + 1 AS pings",
+        )
+
+    found = _per_shape(valid_boxes(fences), EDGES, visits)
+    return found.withColumn("dwell_seconds", seconds_between("entered_ts", "last_inside_ts"))
 
 
 def polygon_traffic(pings: DataFrame, fences: DataFrame) -> DataFrame:

@@ -8,10 +8,11 @@ from milepost.functions.clock import seconds_between, utc_date, wall_clock
 from milepost.functions.geo import distance_km, grid_index
 from milepost.operators.joins import join_lookup
 from milepost.operators.ranking import exact_median
-from milepost.operators.timeline import Aggregate, Timeline, at_end, at_start
+from milepost.operators.timeline import Aggregate, Look, Timeline, at_end, at_start, previous
 from milepost.sources.scratch import materialize
 
 TRACK = Timeline(("truck_id",), "event_ts")
+FIX = ("event_ts", "latitude", "longitude")
 
 # Nothing is known of what a truck did in a longer gap between pings.
 MAX_STEP_SECONDS = 600
@@ -24,13 +25,21 @@ OBSERVED = f"seconds <= {MAX_STEP_SECONDS}"
 MOVING = f"{OBSERVED} AND kph BETWEEN {MIN_KPH} AND {MAX_KPH}"
 STILL = f"{OBSERVED} AND kph < {MIN_KPH}"
 
+# Measures of a run of steps.
+ENDS = {
+    "start_latitude": (at_start, "prev_latitude"),
+    "start_longitude": (at_start, "prev_longitude"),
+    "end_latitude": (at_end, "latitude"),
+    "end_longitude": (at_end, "longitude"),
+}
 
-def steps(pings: DataFrame, following: bool = False) -> DataFrame:
+
+def steps(pings: DataFrame, **more: Look) -> DataFrame:
     """Each ping with the one before it (``prev_*``) and the ``km``, ``seconds`` and ``kph`` from there.
 
-    These are null for a truck's first ping. With ``following``, the ping after it (``next_*``) is added too.
+    These are null for a truck's first ping. Any ``more`` looks along the track share the same shuffle.
     """
-    paired = TRACK.neighbours(pings, ["latitude", "longitude"], following)
+    paired = TRACK.annotate(pings, **previous(*FIX), **more)
     measured = paired.withColumns(
         {
             "km": distance_km("prev_latitude", "prev_longitude", "latitude", "longitude"),
@@ -40,31 +49,22 @@ def steps(pings: DataFrame, following: bool = False) -> DataFrame:
     return measured.withColumn("kph", F.expr("try_divide(km * 3600, seconds)"))
 
 
-def runs_of(chosen_steps: DataFrame, **measures: tuple[Aggregate, str]) -> DataFrame:
+def runs_of(chosen_steps: DataFrame, *alike: str, **measures: tuple[Aggregate, str]) -> DataFrame:
     """Each maximal run of the chosen steps: ``truck_id``, ``start_ts``, ``end_ts``, ``pings`` and the measures.
 
-    A measure is an aggregate and the column of the steps that it is taken over.
+    A run's steps agree in the ``alike`` columns. A measure is an aggregate and the column that it is taken over.
     """
     sources = {"start_ts": "prev_event_ts", "end_ts": "event_ts"} | {name: of for name, (_, of) in measures.items()}
     spans = chosen_steps.withColumns({name: F.col(source) for name, source in sources.items()} | {"pings": F.lit(1)})
-    runs = TRACK.runs(spans, {"pings": F.sum} | {name: aggregate for name, (aggregate, _) in measures.items()})
+    aggregates = {"pings": F.sum} | {name: aggregate for name, (aggregate, _) in measures.items()}
+    runs = Timeline((*TRACK.keys, *alike), TRACK.order).runs(spans, aggregates)
     return runs.withColumn("pings", F.col("pings") + 1)
 
 
 def trips(pings: DataFrame) -> DataFrame:
-    return trips_of(steps(pings).where(MOVING))
-
-
-def trips_of(moving_steps: DataFrame) -> DataFrame:
     """The runs of moving steps that cover at least ``MIN_TRIP_KM``, with where they start and end."""
-    ends = {
-        "start_latitude": (at_start, "prev_latitude"),
-        "start_longitude": (at_start, "prev_longitude"),
-        "end_latitude": (at_end, "latitude"),
-        "end_longitude": (at_end, "longitude"),
-    }
-    runs = runs_of(moving_steps, km=(F.sum, "km"), **ends)
-    return runs.where(F.col("km") >= MIN_TRIP_KM).select("truck_id", "start_ts", "end_ts", *ends, "pings", "km")
+    runs = runs_of(steps(pings).where(MOVING), km=(F.sum, "km"), **ENDS)
+    return runs.where(F.col("km") >= MIN_TRIP_KM).select("truck_id", "start_ts", "end_ts", *ENDS, "pings", "km")
 
 
 def stops(pings: DataFrame, min_seconds: int = 300) -> DataFrame:
@@ -100,7 +100,7 @@ def hours_at_the_wheel(pings: DataFrame, details: DataFrame, updates: DataFrame,
     """Driving time per driver and local date. A step counts for whoever had the truck when it began."""
     driven = steps(pings).where(MOVING).selectExpr("truck_id", "prev_event_ts AS start_ts", "event_ts AS end_ts")
     return (
-        with_attribute_as_of(driven, "start_ts", states(details, updates), "driver")
+        with_attribute_as_of(materialize(driven), "start_ts", states(details, updates), "driver")
         .where("driver IS NOT NULL")
         .groupBy("driver", wall_clock("start_ts", zone).cast("date").alias("local_date"))
         .agg(

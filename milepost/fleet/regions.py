@@ -47,6 +47,12 @@ def region_windows(pings: DataFrame, details: DataFrame, *sizes: int) -> DataFra
     )
 
 
+def in_newest_windows(pings: DataFrame, minutes: int, count: int) -> DataFrame:
+    """The pings of the ``count`` newest windows that have any; the ``count`` newest rows need no others."""
+    newest = pings.select(window_start(minutes)).distinct().orderBy(F.desc("window_start")).limit(count)
+    return pings.where(F.col("event_ts") >= newest.agg(F.min("window_start")).scalar())
+
+
 def region_windows_as_of(pings: DataFrame, details: DataFrame, updates: DataFrame, minutes: int) -> DataFrame:
     """Like ``region_windows``, but each ping counts under the region its truck belonged to at that moment."""
     placed = with_attribute_as_of(pings.select("truck_id", "event_ts"), "event_ts", states(details, updates), "region")

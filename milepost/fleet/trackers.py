@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.fleet.movement import MAX_KPH, runs_of, steps
+from milepost.fleet.movement import FIX, MAX_KPH, runs_of, steps
 from milepost.fleet.validation import PING_COLUMNS
-from milepost.functions.clock import seconds_between
+from milepost.functions.clock import DAY, micros_between, seconds_between, shift_time
 from milepost.functions.geo import distance_km
-from milepost.operators.timeline import at_end, at_start
+from milepost.operators.timeline import at_end, at_start, following
 
 MIN_JUMP_KM = 1
+# GPS counts weeks in ten bits. Old firmware starts over when they run out, and dates its pings this much too early.
+WEEK_ROLLOVER = 1024 * 7 * DAY
 
 # Conditions on a ping with the step that leads to it.
 AT_ZERO = "latitude = 0 AND longitude = 0"
@@ -26,7 +28,7 @@ def implausible_pings(pings: DataFrame) -> DataFrame:
         "seconds_after": seconds_between("event_ts", "next_event_ts"),
     }
     return (
-        steps(pings, following=True)
+        steps(pings, **following(*FIX))
         .withColumns(step_out)
         .selectExpr(*PING_COLUMNS, f"{kind} AS kind", "km AS km_before", "km_after")
         .where("kind IS NOT NULL")
@@ -36,9 +38,20 @@ def implausible_pings(pings: DataFrame) -> DataFrame:
 def frozen_runs(pings: DataFrame, min_pings: int = 5, min_seconds: int = 300) -> DataFrame:
     """The runs of pings at exactly one position, which even a parked receiver never reports, and when they ended."""
     runs = runs_of(
-        steps(pings, following=True).where(UNMOVED),
+        steps(pings, **following("event_ts")).where(UNMOVED),
         latitude=(at_start, "latitude"),
         longitude=(at_start, "longitude"),
         resumed_ts=(at_end, "next_event_ts"),
     )
     return runs.where((F.col("pings") >= min_pings) & (seconds_between("start_ts", "end_ts") >= min_seconds))
+
+
+def rolled_over_pings(pings: DataFrame, max_lag_days: int = 30) -> DataFrame:
+    """The pings dated whole rollovers too early, with the ``corrected_ts`` that lies near their ingestion."""
+    lag = micros_between("event_ts", "_ingested_at")
+    return (
+        pings.withColumn("rollovers", F.round(lag / WEEK_ROLLOVER).cast("int"))
+        .withColumn("corrected_ts", shift_time("event_ts", F.col("rollovers") * WEEK_ROLLOVER))
+        .where((F.col("rollovers") > 0) & (F.abs(micros_between("corrected_ts", "_ingested_at")) <= max_lag_days * DAY))
+        .select(*PING_COLUMNS, "rollovers", "corrected_ts")
+    )

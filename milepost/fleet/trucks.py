@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.clock import DAY, beginning_of_time
 from milepost.operators.ranking import last_per_key
-from milepost.operators.timeline import Timeline
+from milepost.operators.timeline import Timeline, following, previous, so_far
 from milepost.sources.scratch import materialize
 
 ATTRIBUTES = ("make", "model", "capacity_lbs", "home_depot", "region", "driver")
@@ -57,12 +57,11 @@ def versions(details: DataFrame, updates: DataFrame) -> DataFrame:
     """
     packed = states(details, updates).select("truck_id", "changed_at", F.struct(*ATTRIBUTES).alias("state"))
     changes = materialize(
-        _CHANGES.neighbours(packed, ["state"])
+        _CHANGES.annotate(packed, **previous("state"))
         .where("state IS DISTINCT FROM prev_state")
         .selectExpr("truck_id", "changed_at", "state", "1L AS change")
     )
-    numbered = _CHANGES.running(changes, "version_no", F.sum, "change")
-    return _CHANGES.neighbours(numbered, following=True).select(
+    return _CHANGES.annotate(changes, version_no=so_far(F.sum, "change"), **following("changed_at")).select(
         "truck_id",
         F.col("version_no").cast("int"),
         "state.*",

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.json_text import object_fields, quote_numbers
+from milepost.functions.json_text import fields_as_written, object_fields
 from milepost.functions.parsing import (
     parse_decimal,
     parse_instant,
@@ -34,32 +34,32 @@ def unpack_json(rows: DataFrame, text: str) -> DataFrame:
     """Replace the JSON in column ``text`` by the ping's four fields as received, and ``_rescued_data``.
 
     Other top-level fields are rescued as a JSON object, so a tracker that sends more never changes a table. Text
-    that is not one complete JSON object has no fields and is rescued whole.
+    that is not one complete JSON object has no fields and is rescued whole. An ordinary line is parsed only once.
     """
     line, fields = F.col(text), F.col("_fields")
 
     def received(name: str) -> Column:
         # The numbers inside a nested value were quoted along with the rest, so read such a value from the original.
-        is_nested = F.expr(f"left(_fields['{name}'], 1) IN ('{{', '[')")
-        return F.when(is_nested, object_fields(line)[name]).otherwise(fields[name])
+        is_nested = fields[name].startswith("{") | fields[name].startswith("[")
+        return F.when(is_nested, F.get_json_object(line, f"$.{name}")).otherwise(fields[name])
 
     def unexpected(values: Column) -> Column:
-        return F.map_filter(values, lambda name, _: ~name.isin(*PING_COLUMNS))
+        return F.to_json(F.map_filter(values, lambda name, _: ~name.isin(*PING_COLUMNS)))
 
     # A variant keeps JSON types but cannot hold an object that repeats a name; such values are rescued as text.
-    extras = F.coalesce(F.to_json(unexpected(object_fields(line, "variant"))), F.to_json(unexpected(fields)))
-    rescued = F.when(fields.isNull(), line).when(F.size(unexpected(fields)) > 0, extras)
+    extras = F.coalesce(unexpected(F.try_parse_json(line).try_cast("map<string,variant>")), unexpected(fields))
+    has_extras = F.size(F.array_except(F.map_keys(fields), F.lit(list(PING_COLUMNS)))) > 0
     return (
-        rows.withColumn("_fields", object_fields(quote_numbers(line)))
-        .withColumns({**{name: received(name) for name in PING_COLUMNS}, "_rescued_data": rescued})
+        rows.withColumn("_fields", fields_as_written(line))
+        .withColumns({name: received(name) for name in PING_COLUMNS})
+        .withColumn("_rescued_data", F.when(fields.isNull(), line).when(has_extras, extras))
         .drop(text, "_fields")
     )
 
 
 def rescued_number(name: str) -> Column:
     """A top-level field of ``_rescued_data`` that is a number, quoted or not; otherwise null."""
-    value = object_fields(F.col("_rescued_data"))[name]
-    return F.get(F.transform(F.array(value), parse_decimal), 0)
+    return parse_decimal(object_fields(F.col("_rescued_data"))[name])
 
 
 def classify(received: DataFrame) -> DataFrame:

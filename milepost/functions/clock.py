@@ -16,8 +16,9 @@ EASTERN = "America/New_York"
 
 
 def utc(text: str) -> datetime:
-    """The instant that a date or a date and time, such as ``2025-11-03 14:00``, names in UTC."""
-    return datetime.fromisoformat(text).replace(tzinfo=UTC)
+    """The instant that a date or a date and time, such as ``2025-11-03 14:00``, names; UTC unless it says otherwise."""
+    instant = datetime.fromisoformat(text)
+    return instant.astimezone(UTC) if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
 def day_number(date: str) -> int:

@@ -38,12 +38,17 @@ class Box:
 
 def distance_km(from_latitude: str, from_longitude: str, to_latitude: str, to_longitude: str) -> Column:
     """Great-circle distance by the haversine formula; null if a coordinate is."""
+    return F.expr(distance_sql(from_latitude, from_longitude, to_latitude, to_longitude))
+
+
+def distance_sql(from_latitude: str, from_longitude: str, to_latitude: str, to_longitude: str) -> str:
+    """``distance_km`` as SQL, for use inside a larger expression."""
     haversine = (
         f"pow(sin(radians({to_latitude} - {from_latitude}) / 2), 2) + cos(radians({from_latitude}))"
         f" * cos(radians({to_latitude})) * pow(sin(radians({to_longitude} - {from_longitude}) / 2), 2)"
     )
     # Between antipodes the haversine can come out a hair above 1, where the arcsine is not a number.
-    return F.expr(f"{2 * EARTH_RADIUS_KM} * nanvl(asin(sqrt({haversine})), pi() / 2)")
+    return f"{2 * EARTH_RADIUS_KM} * nanvl(asin(sqrt({haversine})), pi() / 2)"
 
 
 def cartesian_km(latitude: str = "latitude", longitude: str = "longitude") -> dict[str, Column]:

@@ -1,9 +1,13 @@
 """Strict access to the top-level fields of JSON text whose field names are not known in advance."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A field name that no input can be expected to hold.
+_SEAL = f"seal{uuid.uuid4().hex[:12]}"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
@@ -14,24 +18,17 @@ _UP_TO_NUMBER_VALUE = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+-?\d))*+:\s*+)({_NUMBER
 def object_fields(text: Column, value_type: str = "string") -> Column:
     """The top-level fields as a map; null unless ``text`` is exactly one complete JSON object.
 
-    With ``value_type`` ``"variant"`` the values keep their JSON types. Spark's parser stops after the first value
-    and ignores whatever follows it. The text is therefore read as the first element of an array whose second
-    element is a seal, which the parser reaches only if nothing stands in between.
+    With ``value_type`` ``"variant"`` the values keep their JSON types.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"'), seal, F.lit('":0}]'))
-    elements = F.from_json(sealed, f"array<map<string,{value_type}>>", _STRICT)
-
-    def unseal(parsed: Column) -> Column:
-        return F.when((F.size(parsed) == 2) & F.map_contains_key(F.get(parsed, 1), seal), F.get(parsed, 0))
+    return _fields_if_whole(text, text, value_type)
 
-    # Going through a lambda names the parsed value, so the text is parsed once and not once per use.
-    return F.get(F.transform(F.array(elements), unseal), 0)
 
+def fields_as_written(text: Column) -> Column:
+    """Like ``object_fields``, but numbers keep their spelling: ``41.850000`` and ``1e2`` stay so.
 
-def quote_numbers(text: Column) -> Column:
-    """Put quotes around the fields' numbers, so that parsing keeps ``41.850000`` and ``1e2`` as they are written."""
-    return F.regexp_replace(text, _UP_TO_NUMBER_VALUE, '$1"$2"')
+    This is done by quoting them, which also shows inside nested objects.
+    """
+    return _fields_if_whole(text, F.regexp_replace(text, _UP_TO_NUMBER_VALUE, '$1"$2"'), "string")
 
 
 def json_type(value: Column) -> Column:
@@ -42,3 +39,13 @@ def json_type(value: Column) -> Column:
         .when(family.isin("string", "boolean", "object", "array"), family)
         .otherwise("number")
     )
+
+
+def _fields_if_whole(text: Column, spelling: Column, value_type: str) -> Column:
+    """The fields of ``spelling``, provided that ``text`` is one JSON value and nothing more.
+
+    Spark's parser stops after the first value and ignores whatever follows. So it is given the array
+    ``[text, {seal: spelling}]``, where the seal turns up in second place only if nothing stands in between.
+    """
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), spelling, F.lit("}]"))
+    return F.get(F.from_json(sealed, f"array<struct<{_SEAL}: map<string,{value_type}>>>", _STRICT), 1)[_SEAL]

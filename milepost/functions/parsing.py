@@ -35,7 +35,7 @@ def parse_number(text: Column) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """Read a number that is written in digits, so not NaN or an infinity."""
-    return F.when(text.rlike(_DECIMAL), parse_number(text))
+    return parse_number(F.regexp_extract(text, _DECIMAL, 0))
 
 
 def respell_epoch_millis(text: Column) -> Column:

@@ -1,36 +1,21 @@
 """What the yes-or-no models share."""
 
-from collections.abc import Sequence
-
-from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def fit_classifier(examples: DataFrame, features: Sequence[str], outcome: str, learner: Estimator) -> PipelineModel:
-    """Learn the boolean ``outcome``. Without examples of both outcomes, the model scores all rows alike."""
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    if not _has_both(examples, outcome):
-        return PipelineModel([assembler])
-    return Pipeline(stages=[assembler, learner]).fit(examples.withColumn("label", F.col(outcome).cast("double")))
+# The score of every row when there was nothing to learn from.
+UNDECIDED = 0.5
 
 
-def with_probability(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
-    scored = model.transform(rows)
-    probability = vector_to_array(F.col("probability"))[1] if "probability" in scored.columns else F.lit(0.5)
-    return scored.select(*rows.columns, probability.alias(name))
+def has_both(rows: DataFrame, outcome: str) -> bool:
+    """Whether ``outcome`` is yes for some rows and no for others."""
+    return bool(rows.agg(F.min(outcome) != F.max(outcome)).first()[0])
 
 
 def area_under_roc(scored: DataFrame, score: str, outcome: str) -> float | None:
     """How well ``score`` ranks the rows; None without both outcomes."""
-    if not _has_both(scored, outcome):
+    if not has_both(scored, outcome):
         return None
     labelled = scored.select(score, F.col(outcome).cast("double").alias("label"))
     return BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(labelled)
-
-
-def _has_both(rows: DataFrame, outcome: str) -> bool:
-    return bool(rows.agg(F.min(outcome) != F.max(outcome)).first()[0])

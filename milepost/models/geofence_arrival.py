@@ -2,64 +2,69 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.fleet.movement import MAX_KPH, OBSERVED, TRACK, steps
+from milepost.fleet.movement import MAX_KPH, OBSERVED, steps
 from milepost.fleet.validation import PING_COLUMNS, PING_KEY
-from milepost.functions.clock import SECOND, seconds_between, utc_hour
+from milepost.functions.clock import seconds_between, utc_hour
 from milepost.functions.geo import Box, distance_km
-from milepost.models.classifier import fit_classifier
-from milepost.operators.timeline import events_after
+from milepost.models.classifier import UNDECIDED, has_both
+from milepost.operators.timeline import from_here, so_far
 from milepost.sources.scratch import materialize
 
 HORIZON_SECONDS = 1800
 
-# All are known at the moment of the ping. Large values stand in for "never".
+# All are known at the moment of the ping, and large values stand in for "never". Each is rounded to a few dozen
+# levels, so that any number of cases adds up to a training table of bounded size.
 FEATURES = {
-    "km_away": "km_away",
-    "kph": f"if({OBSERVED}, least(kph, {MAX_KPH}), 0)",
-    "closing_kph": "closing_kph",
-    "minutes_away": "least(if(closing_kph > 0, 60 * km_away / closing_kph, NULL), 600)",
-    "hours_since_inside": "least(seconds_since_inside / 3600, 1000)",
-    "hour": "hour",
+    "distance": "round(4 * ln(1 + least(km_away, 200)))",
+    "speed": f"round(if({OBSERVED}, least(kph, {MAX_KPH}), 0) / 20)",
+    "approach": f"round(greatest(least(closing_kph, {MAX_KPH}), -{MAX_KPH}) / 20)",
+    "time_to_go": "round(3 * ln(1 + least(if(closing_kph > 0, 60 * km_away / closing_kph, NULL), 120)))",
+    "time_since_inside": "round(ln(1 + least(seconds_since_inside / 60, 20000)))",
+    "time_of_day": "floor(hour / 4)",
 }
 
 
 def arrival_cases(pings: DataFrame, box: Box) -> DataFrame:
     """Each ping outside ``box`` with its ``FEATURES``, and whether the truck ``arrived`` within the horizon."""
-    pings = pings.select(*PING_COLUMNS, box.contains().alias("inside"))
+    marked = pings.select(*PING_COLUMNS, F.when(box.contains(), F.col("event_ts")).alias("inside_ts"))
     gained_km = _km_to(box, "prev_latitude", "prev_longitude") - F.col("km_away")
-    moves = materialize(
-        steps(pings)
+    circumstances = {
+        "closing_kph": F.when(F.expr(OBSERVED), gained_km * 3600 / F.col("seconds")).otherwise(0),
+        "seconds_since_inside": seconds_between("last_inside_ts", "event_ts"),
+        "hour": utc_hour("event_ts"),
+        "arrived": F.coalesce(seconds_between("event_ts", "next_inside_ts") <= HORIZON_SECONDS, F.lit(False)),
+    }
+    return (
+        steps(marked, last_inside_ts=so_far(F.max, "inside_ts"), next_inside_ts=from_here(F.min, "inside_ts"))
+        .where("inside_ts IS NULL")
         .withColumn("km_away", _km_to(box, "latitude", "longitude"))
-        .select(
-            *PING_KEY,
-            *("inside", "km_away", "kph", "seconds"),
-            F.when(F.expr(OBSERVED), gained_km * 3600 / F.col("seconds")).otherwise(0).alias("closing_kph"),
-            F.expr("if(inside, event_ts, NULL) AS inside_ts"),
-        )
+        .withColumns(circumstances)
+        .selectExpr(*PING_KEY, "arrived", *(f"{value} AS {name}" for name, value in FEATURES.items()))
     )
-    cases = (
-        TRACK.running(moves, "last_inside_ts", F.max, "inside_ts")
-        .where("NOT inside")
-        .withColumn("seconds_since_inside", seconds_between("last_inside_ts", "event_ts"))
-        .withColumn("hour", utc_hour("event_ts"))
-        .selectExpr(*PING_KEY, *(f"{value} AS {name}" for name, value in FEATURES.items()))
-    )
-    ahead = events_after(
-        moves.where("NOT inside"), moves.where("inside"), ["truck_id"], "event_ts", HORIZON_SECONDS * SECOND
-    )
-    return cases.join(ahead.selectExpr(*PING_KEY, "events > 0 AS arrived"), list(PING_KEY))
 
 
 def fit_arrival_model(cases: DataFrame, cutoff: datetime) -> PipelineModel:
-    """Learn from the cases whose outcome was settled before ``cutoff``."""
+    """Grow a decision tree on all cases whose outcome was settled before ``cutoff``."""
     settled = cases.where(F.col("event_ts") < F.lit(cutoff - timedelta(seconds=HORIZON_SECONDS)))
-    forest = RandomForestClassifier(numTrees=12, maxDepth=7, minInstancesPerNode=10, seed=0)
-    return fit_classifier(settled, list(FEATURES), "arrived", forest)
+    examples = materialize(settled.groupBy(*FEATURES, F.col("arrived").cast("double").alias("label")).count())
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    if not has_both(examples, "label"):
+        return PipelineModel([assembler])
+    tree = DecisionTreeRegressor(maxDepth=8, weightCol="count", minWeightFractionPerNode=0.0005, seed=0)
+    return Pipeline(stages=[assembler, tree]).fit(examples)
+
+
+def with_arrival_score(cases: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add ``arrival_score``, the share of similar training cases that arrived. It never looks at ``arrived``."""
+    scored = model.transform(cases)
+    score = F.expr("greatest(0, least(1, prediction))") if "prediction" in scored.columns else F.lit(UNDECIDED)
+    return scored.select(*cases.columns, score.alias("arrival_score"))
 
 
 def _km_to(box: Box, latitude: str, longitude: str) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from milepost.fleet.regions import hourly_volume
 from milepost.functions.clock import is_weekend, utc_hour
+from milepost.sources.scratch import materialize
 
 # How much of a region's daily rhythm is taken from the fleet as a whole, whose counts are less noisy.
 FLEET_WEIGHT = 0.3
@@ -16,29 +17,25 @@ def hourly_forecast(pings: DataFrame, details: DataFrame, day: datetime, trainin
     """The ``forecast`` and the ``actual`` count for each region and hour of the UTC ``day``.
 
     The forecast is the mean of that hour on the earlier days of the same kind, working day or weekend, drawn toward
-    the region's share of the whole fleet's mean.
+    the region's share of the whole fleet's mean. A region without a ping on the earlier days gets none.
     """
     volume = hourly_volume(pings, details, day - timedelta(days=training_days), (training_days + 1) * 24)
-    training = F.col("hour_start") < F.lit(day)
+    earlier = F.when(F.col("hour_start") < F.lit(day), F.col("pings"))
     same_kind = is_weekend("hour_start") == is_weekend(F.lit(day))
-    earlier = F.when(training, F.col("pings"))
-    region, hour = Window.partitionBy("region"), Window.partitionBy("hour_start")
-    return (
-        volume.groupBy("region", utc_hour("hour_start").cast("int"))
-        .agg(
+    hours = materialize(
+        volume.groupBy("region", utc_hour("hour_start").cast("int").alias("hour")).agg(
             F.max("hour_start").alias("hour_start"),
             F.max_by("pings", "hour_start").alias("actual"),
             F.sum(earlier).alias("seen"),
             F.coalesce(F.avg(F.when(same_kind, earlier)), F.avg(earlier)).alias("own"),
         )
-        .withColumn("fleet", F.sum("own").over(hour))
-        .withColumn("share", F.try_divide(F.sum("own").over(region), F.sum("fleet").over(region)))
-        .withColumn("seen", F.sum("seen").over(region))
+    )
+    whole_day = Window.partitionBy("region")
+    share = F.coalesce(F.try_divide(F.sum("own").over(whole_day), F.sum("fleet").over(whole_day)), F.lit(0))
+    forecast = (1 - FLEET_WEIGHT) * F.col("own") + FLEET_WEIGHT * share * F.col("fleet")
+    return (
+        hours.join(hours.groupBy("hour").agg(F.sum("own").alias("fleet")), "hour")
+        .withColumns({"forecast": forecast, "seen": F.sum("seen").over(whole_day)})
         .where("seen > 0")
-        .selectExpr(
-            "region",
-            "hour_start",
-            "actual",
-            f"(1 - {FLEET_WEIGHT}D) * own + {FLEET_WEIGHT}D * coalesce(share * fleet, 0) AS forecast",
-        )
+        .select("region", "hour_start", "actual", "forecast")
     )

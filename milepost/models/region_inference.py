@@ -6,14 +6,17 @@ consist of depots far apart.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.fleet.trucks import with_details
+from milepost.functions.geo import map_cell
 from milepost.operators.nearest import nearest
 from milepost.operators.ranking import first_per_key
 from milepost.sources.scratch import materialize
 
+CELLS_PER_DEGREE = 50
+
 
 def inferred_regions(pings: DataFrame, details: DataFrame, cutoff: datetime, voters: int = 7) -> DataFrame:
     """Each truck's ``listed_region``, its ``role`` and the ``predicted_region``.
@@ -23,11 +26,7 @@ def inferred_regions(pings: DataFrame, details: DataFrame, cutoff: datetime, vot
     role = (
         F.when(F.isnull("region"), "unlabelled").when(F.col("updated_at") < F.lit(cutoff), "train").otherwise("test")
     )
-    # Unlike a mean, the median position is not dragged away by spikes or by pings at (0, 0).
-    middles = pings.groupBy("truck_id").agg(
-        *(F.percentile_approx(axis, 0.5, accuracy=100).alias(axis) for axis in ("latitude", "longitude"))
-    )
-    trucks = materialize(with_details(middles, details, "region", "updated_at").withColumn("role", role))
+    trucks = materialize(with_details(_middles(pings), details, "region", "updated_at").withColumn("role", role))
     known = trucks.where("role = 'train'").selectExpr(
         "truck_id AS voter", "region AS predicted_region", "latitude", "longitude"
     )
@@ -43,3 +42,22 @@ def inferred_regions(pings: DataFrame, details: DataFrame, cutoff: datetime, vot
 def held_out_accuracy(inferred: DataFrame) -> float | None:
     """The share of test trucks whose region was predicted exactly; None without any."""
     return inferred.where("role = 'test'").selectExpr("avg(if(predicted_region = listed_region, 1, 0))").first()[0]
+
+
+def _middles(pings: DataFrame) -> DataFrame:
+    """Each truck's median position to the nearest map cell; a mean would be dragged away by spikes and zeros.
+
+    It is read from a histogram per axis, which has at most one row per row or column of the map.
+    """
+    cell = F.array(*map_cell(CELLS_PER_DEGREE).values())
+    of_axis = Window.partitionBy("truck_id", "axis")
+    passes_half = 2 * F.sum("count").over(of_axis.orderBy("index")) >= F.sum("count").over(of_axis)
+    return (
+        pings.select("truck_id", F.posexplode(cell).alias("axis", "index"))
+        .groupBy("truck_id", "axis", "index")
+        .count()
+        .withColumn("degrees", F.when(passes_half, (F.col("index") + 0.5) / CELLS_PER_DEGREE))
+        .groupBy("truck_id")
+        .agg(F.expr("min(degrees) FILTER (WHERE axis = 0)"), F.expr("min(degrees) FILTER (WHERE axis = 1)"))
+        .toDF("truck_id", "latitude", "longitude")
+    )

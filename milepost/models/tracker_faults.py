@@ -3,13 +3,14 @@
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.fleet.movement import MAX_STEP_SECONDS, steps
 from milepost.fleet.trackers import AT_ZERO, JUMPED, UNMOVED
 from milepost.functions.clock import seconds_between
-from milepost.models.classifier import area_under_roc, fit_classifier, with_probability
+from milepost.models.classifier import UNDECIDED, area_under_roc, has_both
 from milepost.operators.joins import join_lookup
 from milepost.sources.scratch import materialize
 
@@ -36,9 +37,8 @@ def fault_scores(pings: DataFrame, inspections: DataFrame, cutoff: datetime) ->
     """Every truck's ``fault_score`` from 0 to 1, learned from the verdicts given before ``cutoff``."""
     trucks = materialize(symptoms(pings))
     examples = materialize(join_lookup(_verdicts(inspections, cutoff).where("early"), trucks, ["truck_id"]))
-    model = fit_classifier(examples, list(SYMPTOMS), "faulty", LogisticRegression(regParam=0.05, tol=1e-4))
     trained_on = examples.selectExpr("truck_id", "true AS in_training").distinct()
-    scored = with_probability(trucks, model, "fault_score").join(trained_on, "truck_id", "left")
+    scored = trucks.withColumn("fault_score", _fit_score(examples)).join(trained_on, "truck_id", "left")
     return scored.selectExpr("truck_id", "coalesce(in_training, false) AS in_training", "fault_score")
 
 
@@ -51,3 +51,14 @@ def held_out_auc(scores: DataFrame, inspections: DataFrame, cutoff: datetime) ->
 def _verdicts(inspections: DataFrame, cutoff: datetime) -> DataFrame:
     decided = inspections.where("faulty IS NOT NULL AND truck_id IS NOT NULL").distinct()
     return decided.withColumn("early", F.col("inspected_at") < F.lit(cutoff))
+
+
+def _fit_score(examples: DataFrame) -> Column:
+    """Fit a logistic regression of ``faulty`` on the symptoms, and return its probability as a plain expression."""
+    if not has_both(examples, "faulty"):
+        return F.lit(UNDECIDED)
+    training = examples.select(array_to_vector(F.array(*SYMPTOMS)), F.col("faulty").cast("double"))
+    model = LogisticRegression(regParam=0.05, tol=1e-4).fit(training.toDF("features", "label"))
+    weights = zip(SYMPTOMS, model.coefficients.toArray().tolist(), strict=True)
+    log_odds = sum((F.col(name) * weight for name, weight in weights), F.lit(model.intercept))
+    return 1 / (1 + F.exp(-log_odds))

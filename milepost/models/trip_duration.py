@@ -80,7 +80,7 @@ def _slowness(examples: DataFrame, details: DataFrame) -> DataFrame:
         .groupBy("capacity_lbs")
         .agg(F.expr("sum(total) / sum(trips) AS class_pace"))
     )
-    trucks = driven.join(details.select("truck_id", "capacity_lbs"), "truck_id", "full").fillna({"trips": 0, "total": 0})
+    trucks = driven.join(details.select("truck_id", "capacity_lbs"), "truck_id", "full").fillna(0, ["trips", "total"])
     prior = F.coalesce("class_pace", fleet_pace)
     own_pace = (F.col("total") + PRIOR_TRIPS * prior) / (F.col("trips") + PRIOR_TRIPS)
     classed = join_lookup(trucks, classes, ["capacity_lbs"], "left")

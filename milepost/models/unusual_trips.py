@@ -1,72 +1,79 @@
 """Score trips by how far they depart from the habits of their truck and its depot."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.fleet.movement import MOVING, STILL, runs_of, steps, trips_of
+from milepost.fleet.movement import ENDS, MIN_TRIP_KM, MOVING, STILL, runs_of, steps
 from milepost.fleet.trucks import or_unknown, with_details
-from milepost.fleet.validation import PING_COLUMNS
 from milepost.functions.clock import seconds_between, utc_hour
 from milepost.functions.geo import distance_km
 from milepost.operators.joins import join_lookup
 from milepost.sources.scratch import materialize
 
+
+class Measure(NamedTuple):
+    """A figure of a trip. ``least_spread`` keeps a trifling break with a very regular habit from looking dramatic."""
+
+    aspect: str
+    value: str
+    least_spread: float
+
+
+MEASURES = {
+    "length": Measure("path", "ln(km)", 0.2),
+    "detour": Measure("path", "ln(km / (direct_km + 0.5))", 0.15),
+    "northing": Measure("path", "end_latitude", 0.02),
+    "easting": Measure("path", "end_longitude", 0.02),
+    "hour_sin": Measure("timing", "sin(hour * pi() / 12)", 0.2),
+    "hour_cos": Measure("timing", "cos(hour * pi() / 12)", 0.2),
+    "pace": Measure("timing", "ln(seconds / km)", 0.1),
+    "halt": Measure("stop", "sqrt(stop_seconds / 60)", 1),
+}
+ASPECTS = tuple(dict.fromkeys(measure.aspect for measure in MEASURES.values()))
+
 # The depot's habits count as this many trips of the truck's own.
 DEPOT_WEIGHT = 5
 
-# Per aspect, what is measured of a trip and the least spread to assume, which keeps a trifling departure from a very
-# regular habit from looking dramatic.
-ASPECTS = {
-    "path": (("ln(km)", 0.2), ("ln(km / (direct_km + 0.5))", 0.15), ("end_latitude", 0.02), ("end_longitude", 0.02)),
-    "timing": (("sin(hour * pi() / 12)", 0.2), ("cos(hour * pi() / 12)", 0.2), ("ln(seconds / km)", 0.1)),
-    "stop": (("sqrt(stop_seconds / 60)", 1),),
-}
-_MEASURES = {f"{aspect}_{n}": measure for aspect, measures in ASPECTS.items() for n, measure in enumerate(measures)}
 # What each trip adds to a habit: 1 to the count, each measure, and each measure's square.
-_TERMS = {"count": "1", **{name: name for name in _MEASURES}, **{f"{name}_sq": f"pow({name}, 2)" for name in _MEASURES}}
+_TERMS = {"count": "1"} | {name: name for name in MEASURES} | {f"{name}_sq": f"pow({name}, 2)" for name in MEASURES}
 
 
 def scored_trips(pings: DataFrame, details: DataFrame) -> DataFrame:
-    """Each trip with a score per aspect, their combined ``score`` and the aspect that stands out most.
+    """Each trip with a score per aspect, their combined ``score`` and the aspect that it ``stands_out_in`` most.
 
     An aspect's score is the largest number of standard deviations by which one of its measures is off. The trip
     itself is left out of the habit that it is held against, and scores 0 if no other trip is there to form one.
     """
     trips = materialize(_measured_trips(pings))
-    compared = join_lookup(trips, materialize(_habits(trips, details)), ["truck_id"])
-
-    def usual(term: str) -> str:
-        of_depot = f"try_divide(depot_{term} - {_TERMS[term]}, depot_count - 1)"
-        return f"(truck_{term} - {_TERMS[term]} + {DEPOT_WEIGHT} * {of_depot}) / (truck_count - 1 + {DEPOT_WEIGHT})"
-
-    def deviations(name: str) -> str:
-        variance = f"greatest({usual(f'{name}_sq')} - pow({usual(name)}, 2), pow({_MEASURES[name][1]}, 2))"
-        return f"abs({name} - {usual(name)}) / sqrt({variance})"
-
-    scores = [
-        f"greatest(0D, {', '.join(deviations(f'{aspect}_{n}') for n in range(len(measures)))}) AS {aspect}_score"
-        for aspect, measures in ASPECTS.items()
-    ]
-    ranked = ", ".join(f"struct({aspect}_score AS score, '{aspect}' AS aspect)" for aspect in ASPECTS)
-    return compared.selectExpr("truck_id", "start_ts", "end_ts", "home_depot", "km", "stop_seconds", *scores).selectExpr(
-        "*",
-        f"sqrt({' + '.join(f'pow({aspect}_score, 2)' for aspect in ASPECTS)}) AS score",
-        f"greatest({ranked}).aspect AS stands_out_in",
+
+    def score(aspect: str) -> Column:
+        deviations = [_deviations(name) for name, measure in MEASURES.items() if measure.aspect == aspect]
+        return F.greatest(F.lit(0.0), *deviations).alias(f"{aspect}_score")
+
+    ranked = [F.struct(F.col(f"{aspect}_score").alias("score"), F.lit(aspect).alias("aspect")) for aspect in ASPECTS]
+    return (
+        join_lookup(trips, materialize(_habits(trips, details)), ["truck_id"])
+        .select("truck_id", "start_ts", "end_ts", "home_depot", "km", "stop_seconds", *map(score, ASPECTS))
+        .withColumn("score", F.sqrt(sum(F.pow(f"{aspect}_score", 2) for aspect in ASPECTS)))
+        .withColumn("stands_out_in", F.greatest(*ranked)["aspect"])
     )
 
 
 def _measured_trips(pings: DataFrame) -> DataFrame:
     """Trips with their measures; ``stop_seconds`` is how long the truck was then seen standing."""
-    all_steps = materialize(steps(pings.select(*PING_COLUMNS)))
-    seconds = seconds_between("start_ts", "end_ts")
-    halts = runs_of(all_steps.where(STILL)).select("truck_id", "start_ts", seconds)
+    known_steps = steps(pings).where(f"({MOVING}) OR ({STILL})").withColumn("moving", F.expr(MOVING))
+    spells = materialize(runs_of(known_steps, "moving", km=(F.sum, "km"), **ENDS))
+    spells = spells.withColumn("seconds", seconds_between("start_ts", "end_ts"))
+    halts = spells.where("NOT moving").selectExpr("truck_id", "start_ts AS end_ts", "seconds AS stop_seconds")
     direct_km = distance_km("start_latitude", "start_longitude", "end_latitude", "end_longitude")
     return (
-        trips_of(all_steps.where(MOVING))
-        .join(halts.toDF("truck_id", "end_ts", "stop_seconds"), ["truck_id", "end_ts"], "left")
+        spells.where(f"moving AND km >= {MIN_TRIP_KM}")
+        .join(halts, ["truck_id", "end_ts"], "left")
         .fillna({"stop_seconds": 0})
-        .withColumns({"seconds": seconds, "hour": utc_hour("start_ts"), "direct_km": direct_km})
-        .withColumns({name: F.expr(value) for name, (value, _) in _MEASURES.items()})
+        .withColumns({"hour": utc_hour("start_ts"), "direct_km": direct_km})
+        .withColumns({name: F.expr(measure.value) for name, measure in MEASURES.items()})
     )
 
 
@@ -76,3 +83,14 @@ def _habits(trips: DataFrame, details: DataFrame) -> DataFrame:
     trucks = materialize(with_details(own, details, "home_depot").withColumn("home_depot", or_unknown("home_depot")))
     depots = trucks.groupBy("home_depot").agg(*(F.expr(f"sum(truck_{term}) AS depot_{term}") for term in _TERMS))
     return join_lookup(trucks, depots, ["home_depot"])
+
+
+def _usual(term: str) -> Column:
+    """The mean of a term over the truck's other trips, drawn toward its mean over the depot's other trips."""
+    of_depot = f"try_divide(depot_{term} - {_TERMS[term]}, depot_count - 1)"
+    return F.expr(f"(truck_{term} - {_TERMS[term]} + {DEPOT_WEIGHT} * {of_depot}) / (truck_count - 1 + {DEPOT_WEIGHT})")
+
+
+def _deviations(name: str) -> Column:
+    variance = F.greatest(_usual(f"{name}_sq") - _usual(name) ** 2, F.lit(MEASURES[name].least_spread ** 2))
+    return F.abs(F.col(name) - _usual(name)) / F.sqrt(variance)

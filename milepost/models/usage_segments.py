@@ -11,6 +11,7 @@ from milepost.sources.scratch import cached, materialize
 
 NIGHT_ENDS_UTC = 10
 FEATURES = ("ln(pings)", "active_days", "ln(cells)", "night_share")
+ACCEPTED_UNEXPLAINED = 0.4
 
 
 def usage(pings: DataFrame, cells_per_degree: int = 100) -> DataFrame:
@@ -29,17 +30,26 @@ def usage(pings: DataFrame, cells_per_degree: int = 100) -> DataFrame:
     )
 
 
-def with_segment(trucks: DataFrame, segments: int = 4, attempts: int = 3) -> DataFrame:
-    """Add to ``usage`` the ``segment`` that k-means finds on the standardised features, the best of a few starts."""
+def with_segment(trucks: DataFrame, segments: int = 4, attempts: int = 4) -> DataFrame:
+    """Add to ``usage`` the ``segment`` that k-means finds on the standardised features.
+
+    k-means can start badly, so it starts again, up to ``attempts`` times, while too much variance is unexplained.
+    """
     trucks = materialize(trucks)
-    moments = trucks.selectExpr(*(f"array(avg({value}), stddev_pop({value}))" for value in FEATURES)).first()
+    moments = [f"array(avg({value}), stddev_pop({value}))" for value in FEATURES]
+    count, *measured = trucks.selectExpr("count(*)", *moments).first()
     standardised = [
         (F.expr(value) - mean) / spread
-        for value, (mean, spread) in zip(FEATURES, moments, strict=True)
+        for value, (mean, spread) in zip(FEATURES, measured, strict=True)
         if spread is not None and spread > 1e-12
     ]
     if not standardised:
         return trucks.withColumn("segment", F.lit(0))
+    fits = {}
     with cached(trucks.withColumn("features", array_to_vector(F.array(*standardised)))) as points:
-        fits = [KMeans(k=segments, seed=seed, predictionCol="segment").fit(points) for seed in range(attempts)]
-    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")
+        for seed in range(attempts):
+            fit = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(points)
+            fits[fit.summary.trainingCost / (count * len(standardised))] = fit
+            if min(fits) <= ACCEPTED_UNEXPLAINED:
+                break
+    return fits[min(fits)].transform(points).drop("features")

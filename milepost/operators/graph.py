@@ -1,19 +1,22 @@
 """Iterative algorithms on a table of links from ``source`` to ``target``.
 
-Every iteration ends in a written table, so plans stay short and a lost executor costs one iteration at most.
+Progress is saved in written tables, so plans stay short and a lost executor costs a few iterations at most.
 """
 
 import heapq
 from collections import defaultdict
+from functools import reduce
 from itertools import count
 
 import pandas as pd
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.operators.ranking import first_per_key
 from milepost.sources.scratch import materialize
 
+_STEPS_PER_TABLE = 5
+
 
 def both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, source, target, target, source) AS (source, target)")
@@ -55,33 +58,39 @@ def connected_components(links: DataFrame) -> DataFrame:
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """PageRank over links with a ``weight``: each linked ``node`` with its ``score`` and its ``weight_in``.
 
-    Scores start out equal. A node without outgoing links hands its score to all nodes alike.
+    Scores start out equal, and a node without outgoing links hands its score to all nodes alike. In each iteration
+    all nodes thus get the same base, whatever tops the scores up to 1, and from then on that base travels the links.
+    Travelling is linear, so it is followed once for a base of 1. No iteration has to wait for a sum over all nodes.
     """
     links = materialize(links.select("source", "target", "weight"))
     ends = links.selectExpr("stack(2, source, weight, weight * 0, target, weight * 0, weight) AS (node, sent, got)")
     nodes = materialize(ends.groupBy("node").agg(F.sum("sent").alias("weight_out"), F.sum("got").alias("weight_in")))
-    node_count = nodes.count()
-    if node_count == 0:
-        return nodes.selectExpr("node", "0D AS score", "weight_in")
-    shares = materialize(
-        links.join(nodes, F.expr("source = node")).selectExpr("node", "target", "weight / weight_out AS share")
-    )
-
-    # A score is what the node received over links plus a base that is the same for all and makes the scores sum to 1.
-    received, base = nodes.selectExpr("node", "0D AS received"), 1 / node_count
-    for _ in range(iterations):
-        total = Observation()
-        received = materialize(
-            shares.join(received, "node", "left")
-            .groupBy("target")
-            .agg(F.expr(f"{damping}D * sum(share * (coalesce(received, 0) + {base}D))"))
-            .toDF("node", "received")
-            .observe(total, F.expr("sum(received) AS received"))
-        )
-        base = (1 - total.get["received"]) / node_count
-    return nodes.join(received, "node", "left").selectExpr(
-        "node", f"coalesce(received, 0) + {base}D AS score", "weight_in"
+    shares = links.join(nodes, F.expr("source = node")).select(
+        "node", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share")
     )
+    travelled = _travel(nodes, materialize(shares), iterations)
+
+    left = dict(travelled.groupBy("step").agg(F.sum("amount")).collect())
+    # The bases so far, newest first, which makes a base's index the number of steps that it has travelled.
+    bases = []
+    for _ in range(iterations + 1):
+        under_way = sum(base * left.get(step, 0) for step, base in enumerate(bases, start=1))
+        bases.insert(0, (1 - under_way) / left.get(0, 1))
+    scores = travelled.groupBy("node").agg(F.sum(F.col("amount") * F.lit(bases)[F.col("step")]).alias("score"))
+    return scores.join(nodes.select("node", "weight_in"), "node")
+
+
+def _travel(nodes: DataFrame, shares: DataFrame, steps: int) -> DataFrame:
+    """The ``amount`` at each ``node`` after each ``step``, when all nodes start with 1 and pass it on by shares."""
+    held = nodes.selectExpr("node", "1D AS amount")
+    written, unwritten = [held.withColumn("step", F.lit(0))], []
+    for step in range(1, steps + 1):
+        held = held.join(shares, "node").groupBy("target").agg(F.expr("sum(amount * share)")).toDF("node", "amount")
+        unwritten.append(held.withColumn("step", F.lit(step)))
+        if len(unwritten) == _STEPS_PER_TABLE or step == steps:
+            written.append(materialize(reduce(DataFrame.union, unwritten).where("node IS NOT NULL")))
+            held, unwritten = written[-1].where(F.col("step") == step), []
+    return reduce(DataFrame.union, written)
 
 
 def shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:

@@ -5,14 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.limits import fits_broadcast, rows_per_group
 from milepost.sources.scratch import materialize
 
-# Session settings with their defaults.
-BROADCAST_BYTES = ("spark.milepost.broadcastBytes", str(128 * 1024 * 1024))
-ROWS_PER_KEY = ("spark.milepost.rowsPerKey", "1000000")
-
 # Bounds the broadcast list of hot keys. A key that misses the list is joined unsalted, with the same result.
-MAX_HOT_KEYS = 10_000
+MAX_HOT_KEYS = 100_000
 
 # The size of a table's rows as JSON, which unlike a file size is not flattered by compression.
 TOTAL_BYTES = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
@@ -26,7 +23,7 @@ def join_lookup(
     The lookup is measured first, unless the caller already knows a bound on its size.
     """
     size = lookup.selectExpr(TOTAL_BYTES).first()[0] if lookup_bytes is None else lookup_bytes
-    if size <= int(facts.sparkSession.conf.get(*BROADCAST_BYTES)):
+    if fits_broadcast(facts.sparkSession, size):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return salted_join(facts, lookup, keys, how)
 
@@ -36,10 +33,9 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
     Only the lookup rows of hot keys are copied. The salt is a hash of the row, so a retried task repeats it.
     """
-    rows_per_key = int(facts.sparkSession.conf.get(*ROWS_PER_KEY))
     hot_keys = materialize(
         facts.groupBy(*keys)
-        .agg(F.expr(f"CAST(ceil(count(*) / {rows_per_key}) AS INT) AS _ways"))
+        .agg(F.ceil(F.count("*") / rows_per_group(facts.sparkSession)).cast("int").alias("_ways"))
         .where("_ways > 1")
         .orderBy(F.desc("_ways"))
         .limit(MAX_HOT_KEYS)
@@ -48,6 +44,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     def salted(rows: DataFrame, salt: str) -> DataFrame:
         return rows.join(F.broadcast(hot_keys), list(keys), "left").withColumn("_salt", F.expr(salt)).drop("_ways")
 
-    spread = salted(facts, "CAST(pmod(xxhash64(*), coalesce(_ways, 1)) AS INT)")
+    # Facts with a null key match nothing, so they can be scattered freely instead of piling up under that key.
+    has_null_key = " OR ".join(f"{key} IS NULL" for key in keys)
+    spread = salted(facts, f"if({has_null_key}, hash(*), pmod(hash(*), coalesce(_ways, 1)))")
     copied = salted(lookup, "explode(sequence(0, coalesce(_ways, 1) - 1))")
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from milepost.operators.joins import TOTAL_BYTES, join_lookup
 from milepost.operators.ranking import first_per_key
-from milepost.sources.scratch import materialize
+from milepost.sources.scratch import cached, materialize
+
+_POSITION = ("latitude", "longitude")
 
 
 def refine_centres(points: DataFrame, centres: DataFrame, key: str, iterations: int, reach: float) -> DataFrame:
@@ -15,28 +17,28 @@ def refine_centres(points: DataFrame, centres: DataFrame, key: str, iterations:
     It is therefore compared only with the centres in the grid cells around it. A centre without points stays put.
     The result has ``key``, ``latitude``, ``longitude`` and the number of ``points`` in the last iteration.
     """
-    spots = materialize(
-        points.groupBy("latitude", "longitude")
-        .agg(F.count("*").alias("points"))
-        .selectExpr("*", f"floor(latitude / {reach}) AS y", f"floor(longitude / {reach}) AS x")
+    spots = materialize(points.groupBy(*_POSITION).agg(F.count("*").alias("points"))).selectExpr(
+        "*", f"floor(latitude / {reach}) AS y", f"floor(longitude / {reach}) AS x", "hash(latitude, longitude) AS spot"
     )
-    centres = centres.selectExpr(key, "latitude", "longitude", "0L AS points")
+    centres = centres.selectExpr(key, *_POSITION, "0L AS points")
     # The centres move, but their number and names stay, so one measurement holds for all iterations.
     size = _surroundings(centres, key, reach).selectExpr(TOTAL_BYTES).first()[0]
     squared = "pow(latitude - centre_latitude, 2) + pow(longitude - centre_longitude, 2)"
     # The centre itself takes part with weight 0, and so supplies the position only when it has no points.
     means = [
-        F.expr(f"coalesce(try_divide(sum({axis} * points), sum(points)), max({axis})) AS {axis}")
-        for axis in ("latitude", "longitude")
+        F.expr(f"coalesce(try_divide(sum({axis} * points), sum(points)), max({axis})) AS {axis}") for axis in _POSITION
     ]
-    for _ in range(iterations):
-        options = (
-            join_lookup(spots, _surroundings(centres, key, reach), ["y", "x"], lookup_bytes=size)
-            .selectExpr("latitude", "longitude", "points", key, f"{squared} AS squared")
-            .where(f"squared <= {reach * reach}")
-        )
-        members = first_per_key(options, ["latitude", "longitude", "points"], ["squared", key]).drop("squared")
-        centres = materialize(members.unionByName(centres).groupBy(key).agg(*means, F.expr("sum(points) AS points")))
+    # Once partitioned by spot, the points stay where they are; only centres and partial sums move.
+    with cached(spots.repartition("spot")) as spots:
+        for _ in range(iterations):
+            options = (
+                join_lookup(spots, _surroundings(centres, key, reach), ["y", "x"], lookup_bytes=size)
+                .selectExpr("spot", *_POSITION, "points", key, f"{squared} AS squared")
+                .where(F.col("squared") <= reach * reach)
+            )
+            members = first_per_key(options, ["spot", *_POSITION, "points"], ["squared", key]).drop("spot", "squared")
+            moved = members.unionByName(centres).groupBy(key).agg(*means, F.sum("points").alias("points"))
+            centres = materialize(moved)
     return centres
 
 

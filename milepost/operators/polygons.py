@@ -1,11 +1,20 @@
-"""Match points with the polygons that hold them."""
+"""Match points with the polygons that hold them, by the even-odd rule in plain degrees.
+
+A polygon's bounding box finds the candidates. The box is cut into bands of latitude and each band into columns.
+Where no edge passes through such a cell, the verdict for all its points is worked out once. Elsewhere a point is
+tested against the few edges of its band.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.operators.boxes import EDGES, join_boxes
 from milepost.operators.joins import join_lookup
+from milepost.sources.scratch import materialize
 
+# Large polygons draw many points and intricate ones have many edges, so both are cut more finely.
+_CELL_DEGREES = 0.001
+_MAX_COLUMNS = 64
 _CORNERS_PER_BAND = 4
 
 _EDGES_OF_OUTLINE = """
@@ -16,42 +25,73 @@ _EDGES_OF_OUTLINE = """
         'x2', outline[(n + 1) % size(outline)].longitude)))
 """
 
-_CROSSINGS_TO_THE_EAST = """
-    size(filter(_edges, e ->
-        (e.y1 > latitude) != (e.y2 > latitude)
-        AND e.x1 + (latitude - e.y1) * (e.x2 - e.x1) / (e.y2 - e.y1) > longitude))
-"""
-
 
 def join_polygons(points: DataFrame, polygons: DataFrame, key: str) -> DataFrame:
-    """One row per point and ``key`` of a polygon that holds it by the even-odd rule, in plain degrees.
-
-    A polygon is an ``outline`` of corners. Its bounding box finds the candidates. It is also cut into bands of
-    latitude, so that a candidate is tested against the few edges that pass through its band and not all of them.
-    """
-    bounded = polygons.selectExpr(
-        key,
-        "outline",
-        "array_min(outline.latitude) AS lat_min",
-        "array_max(outline.latitude) AS lat_max",
-        "array_min(outline.longitude) AS lon_min",
-        "array_max(outline.longitude) AS lon_max",
-        f"ceil(size(outline) / {_CORNERS_PER_BAND}) AS _bands",
-    ).where("lat_min < lat_max")
-    bands = (
-        bounded.selectExpr(key, *EDGES, "_bands", _EDGES_OF_OUTLINE)
-        .where("y1 != y2")
-        .withColumn("_band", F.explode(F.sequence(_band("y1"), _band("y2"))))
-        .groupBy(key, "_band")
-        .agg(F.collect_list(F.struct("y1", "x1", "y2", "x2")).alias("_edges"))
+    """One row per point and ``key`` of a polygon that holds it. A polygon is an ``outline`` of corners."""
+    bounded = (
+        polygons.selectExpr(
+            key,
+            "outline",
+            "array_min(outline.latitude) AS lat_min",
+            "array_max(outline.latitude) AS lat_max",
+            "array_min(outline.longitude) AS lon_min",
+            "array_max(outline.longitude) AS lon_max",
+        )
+        .where("lat_min < lat_max AND lon_min < lon_max")
+        .withColumn("_columns", F.expr(f"ceil(least((lon_max - lon_min) / {_CELL_DEGREES}, {_MAX_COLUMNS}))"))
+        .withColumn("_bands", F.greatest("_columns", F.ceil(F.size("outline") / _CORNERS_PER_BAND)))
+    )
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    candidates = join_boxes(points, bounded.drop("outline")).select(
+        *points.columns, key, _band(latitude).alias("_band"), _column(longitude).alias("_column")
     )
-    candidates = join_boxes(points, bounded.drop("outline")).withColumn("_band", _band("latitude"))
     return (
-        join_lookup(candidates.select(*points.columns, key, "_band"), bands, [key, "_band"])
-        .where(f"{_CROSSINGS_TO_THE_EAST} % 2 = 1")
+        join_lookup(candidates, _bands(bounded, key), [key, "_band"])
+        .where(F.coalesce(F.get("_verdicts", F.col("_column")), _crosses_oddly(latitude, longitude)))
         .select(*points.columns, key)
     )
 
 
-def _band(latitude: str) -> Column:
-    return F.expr(f"floor(try_divide({latitude} - lat_min, lat_max - lat_min) * _bands)")
+def _bands(bounded: DataFrame, key: str) -> DataFrame:
+    """Each band of each polygon with its ``_edges``, and per column the verdict, or null if an edge touches it."""
+
+    def middle(index: Column, low: str, high: str, parts: str) -> Column:
+        return F.col(low) + (index + 0.5) * (F.col(high) - F.col(low)) / F.col(parts)
+
+    def verdict(column: Column) -> Column:
+        def touches(edge: Column) -> Column:
+            return column.between(_column(F.least(edge.x1, edge.x2)), _column(F.greatest(edge.x1, edge.x2)))
+
+        y, x = middle(F.col("_band"), "lat_min", "lat_max", "_bands"), middle(column, "lon_min", "lon_max", "_columns")
+        return F.when(~F.exists("_edges", touches), _crosses_oddly(y, x))
+
+    frame = [key, *EDGES, "_columns", "_bands"]
+    return materialize(
+        bounded.selectExpr(*frame, _EDGES_OF_OUTLINE)
+        .withColumn("_band", F.explode(F.sequence(_band(F.col("y1")), _band(F.col("y2")))))
+        .groupBy(*frame, "_band")
+        .agg(F.collect_list(F.struct("y1", "x1", "y2", "x2")).alias("_edges"))
+        .select(key, "_band", "_edges", F.transform(F.sequence(F.lit(0), "_columns"), verdict).alias("_verdicts"))
+    )
+
+
+def _crosses_oddly(y: Column, x: Column) -> Column:
+    """Whether the way east from a point crosses an odd number of ``_edges``."""
+
+    def crossed(edge: Column) -> Column:
+        meets_at = edge.x1 + F.try_divide((y - edge.y1) * (edge.x2 - edge.x1), edge.y2 - edge.y1)
+        return ((edge.y1 > y) != (edge.y2 > y)) & (meets_at > x)
+
+    return F.size(F.filter("_edges", crossed)) % 2 == 1
+
+
+def _band(latitude: Column) -> Column:
+    return _part(latitude, "lat_min", "lat_max", "_bands")
+
+
+def _column(longitude: Column) -> Column:
+    return _part(longitude, "lon_min", "lon_max", "_columns")
+
+
+def _part(value: Column, low: str, high: str, parts: str) -> Column:
+    return F.floor(F.try_divide(value - F.col(low), F.col(high) - F.col(low)) * F.col(parts)).try_cast("int")

@@ -10,14 +10,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.limits import rows_per_group
 from milepost.operators.joins import join_lookup
 from milepost.sources.scratch import materialize
 
 # The numpy helpers below travel with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-POINTS_PER_TASK = 200_000
-
 # A section goes by the position of its first point, except that a line's first section has this name.
 _FIRST_SECTION = -(2**63)
 
@@ -25,15 +24,13 @@ _ALONG = "coalesce(try_divide((x - x1) * dx + (y - y1) * dy, dx * dx + dy * dy),
 _OFFSET = "hypot(x - x1 - along * dx, y - y1 - along * dy)"
 
 
-def simplify_lines(
-    points: DataFrame, keys: Sequence[str], tolerance: float, points_per_task: int = POINTS_PER_TASK
-) -> DataFrame:
+def simplify_lines(points: DataFrame, keys: Sequence[str], tolerance: float) -> DataFrame:
     """The points that define each line's shape. A point is ``keys``, a unique integer ``position``, ``x`` and ``y``.
 
     The algorithm cuts a line at its farthest point and treats the halves independently. Spark makes the first cuts
     of lines too long for one task; all sections that fit are then finished in tasks, many at a time.
     """
-    section = [*keys, "section"]
+    section, points_per_task = [*keys, "section"], rows_per_group(points.sparkSession)
     points = points.select(*keys, "position", "x", "y", F.lit(_FIRST_SECTION).alias("section"))
     bundles = max(points.count() // points_per_task, points.sparkSession.sparkContext.defaultParallelism)
 

@@ -2,24 +2,80 @@
 
 A window over ``PARTITION BY truck ORDER BY time`` sorts all rows of a flooding truck on a single core. Here each
 key's rows are cut into slices of the order column and windows run within a slice. What a slice has to know about
-the others is worked out from one summary row per slice and handed to it as an extra row, a guest. The result is
-that of the plain window, and the rows themselves are still shuffled only once.
+the others is worked out from one summary row per slice and handed to it as a guest: an extra row that stands for
+everything before it, or after it. The result is that of the plain window, and the rows are still shuffled only once.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from milepost.functions.clock import HOUR, round_down
+from milepost.functions.clock import HOUR, round_down, shift_time
+from milepost.limits import rows_per_group
+from milepost.operators.joins import join_lookup
+from milepost.sources.scratch import materialize
 
 SLICE = "_slice"
 
+# Guests sort before or after a slice's own rows.
+_EARLIER, _OWN, _LATER = -1, 0, 1
+
+# An aggregate that can be applied to its own partial results, such as F.sum, F.min or F.max.
 Aggregate = Callable[[str], Column]
 
 
+@dataclass(frozen=True)
+class Look:
+    """What a row learns about ``column`` on one ``side``: its neighbour's value, or an aggregate over all rows."""
+
+    column: str
+    side: int
+    aggregate: Aggregate | None = None
+    inclusive: bool = False
+
+    def of_slice(self, order: str) -> Column:
+        """The one value that stands for a whole slice."""
+        if self.aggregate:
+            return self.aggregate(self.column)
+        return (F.max_by if self.side == _EARLIER else F.min_by)(self.column, order)
+
+    def over(self, keys: Sequence[str], order: Sequence[str]) -> Column:
+        window = Window.partitionBy(*keys)
+        if not self.aggregate:
+            return (F.lag if self.side == _EARLIER else F.lead)(self.column).over(window.orderBy(*order))
+        up_to_row = window.orderBy(*map(F.asc if self.side == _EARLIER else F.desc, order))
+        frame = up_to_row if self.inclusive else up_to_row.rowsBetween(Window.unboundedPreceding, -1)
+        return self.aggregate(self.column).over(frame)
+
+
+def previous(*columns: str) -> dict[str, Look]:
+    """The columns of the row before, as ``prev_*``."""
+    return {f"prev_{column}": Look(column, _EARLIER) for column in columns}
+
+
+def following(*columns: str) -> dict[str, Look]:
+    """The columns of the row after, as ``next_*``."""
+    return {f"next_{column}": Look(column, _LATER) for column in columns}
+
+
+def before(aggregate: Aggregate, column: str) -> Look:
+    """An aggregate over the earlier rows."""
+    return Look(column, _EARLIER, aggregate)
+
+
+def so_far(aggregate: Aggregate, column: str) -> Look:
+    """An aggregate over the earlier rows, this one and any of equal order."""
+    return Look(column, _EARLIER, aggregate, inclusive=True)
+
+
+def from_here(aggregate: Aggregate, column: str) -> Look:
+    """An aggregate over the later rows, this one and any of equal order."""
+    return Look(column, _LATER, aggregate, inclusive=True)
+
+
 def at_start(column: str) -> Column:
     """Measure of a run: the value in its first span."""
     return F.min_by(column, "start_ts")
@@ -41,47 +97,21 @@ class Timeline:
     order: str
     slice_width: int = HOUR
 
-    def neighbours(self, rows: DataFrame, columns: Sequence[str] = (), following: bool = False) -> DataFrame:
-        """Add the previous row's order and ``columns`` as ``prev_*``, and the next row's as ``next_*`` on request.
+    def annotate(self, rows: DataFrame, **looks: Look) -> DataFrame:
+        """Add one column per look. A column can be looked at once per side.
 
-        The order must be unique within a key. The slice stays as a column, which lets ``runs`` go on without
-        another shuffle.
-        """
-        carried = [self.order, *columns]
-        sliced = self._sliced(rows)
-        across = Window.partitionBy(*self.keys).orderBy(SLICE)
-        within = Window.partitionBy(*self.keys, SLICE).orderBy(self.order)
-        # Per side: how to pick the row that a slice hands on, how to find its host, and how the host looks at it.
-        sides = {"prev": (F.max_by, F.lead, F.lag)} | ({"next": (F.min_by, F.lag, F.lead)} if following else {})
-
-        ends, visits, looks = [], [], {}
-        for side, (pick, find_host, look) in sides.items():
-            ends += [pick(column, self.order).alias(f"{side}_{column}") for column in carried]
-            values = [F.expr(f"{side}_{column} AS {column}") for column in carried]
-            visits.append(F.struct(find_host(SLICE).over(across).alias(SLICE), *values))
-            looks |= {f"{side}_{column}": look(column).over(within) for column in carried}
-
-        summaries = sliced.groupBy(*self.keys, SLICE).agg(*ends).withColumn("visits", F.array(*visits))
-        guests = summaries.select(*self.keys, F.inline("visits")).where(F.isnotnull(SLICE))
-        return _with_guests(sliced, guests, looks)
-
-    def running(
-        self, rows: DataFrame, name: str, aggregate: Aggregate, column: str, strictly_before: bool = False
-    ) -> DataFrame:
-        """Add ``name``: ``F.sum``, ``F.min`` or ``F.max`` of ``column`` over the key's rows up to this one.
-
-        Rows of equal order all count for each other, or with ``strictly_before`` none of them does.
+        Unless all looks are inclusive, the order must be unique within a key. ``rows`` is read twice. The slice
+        stays as a column, which lets ``runs`` go on without another shuffle.
         """
-        sliced = self._sliced(rows).withColumn("_position", self._position(rows))
-        earlier_slices = Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        guests = (
-            sliced.groupBy(*self.keys, SLICE)
-            .agg(aggregate(column).alias(column))
-            .withColumns({column: aggregate(column).over(earlier_slices), "_position": F.col(SLICE) - 1})
+        summary = [look.of_slice(self.order).alias(name) for name, look in looks.items()]
+        sliced, summaries = self._slices(rows, summary)
+        return (
+            sliced.withColumn("_side", F.lit(_OWN))
+            .unionByName(self._guests(summaries, looks), allowMissingColumns=True)
+            .withColumns({name: look.over([*self.keys, SLICE], ["_side", self.order]) for name, look in looks.items()})
+            .where(F.col("_side") == _OWN)
+            .drop("_side")
         )
-        within = Window.partitionBy(*self.keys, SLICE).orderBy("_position")
-        so_far = within.rangeBetween(Window.unboundedPreceding, -1 if strictly_before else Window.currentRow)
-        return _with_guests(sliced, guests, {name: aggregate(column).over(so_far)}).drop(SLICE, "_position")
 
     def as_of(self, rows: DataFrame, states: DataFrame) -> DataFrame:
         """As-of join: give each row the other columns of its key's last state at or before it, or nulls.
@@ -90,67 +120,75 @@ class Timeline:
         """
         values = [column for column in states.columns if column not in (*self.keys, self.order)]
         changes = states.select(*self.keys, self.order, F.struct(self.order, *values).alias("_change"))
-        merged = self.running(rows.unionByName(changes, allowMissingColumns=True), "_state", F.max, "_change")
-        own = [column for column in rows.columns if column != SLICE]
-        return merged.where(F.isnull("_change")).select(*own, *(f"_state.{column}" for column in values))
+        merged = self.annotate(rows.unionByName(changes, allowMissingColumns=True), _state=so_far(F.max, "_change"))
+        return merged.where(F.isnull("_change")).select(*rows.columns, *(f"_state.{column}" for column in values))
+
+    def events_after(self, probes: DataFrame, events: DataFrame, span: int) -> DataFrame:
+        """For each distinct probe, count the ``events`` up to ``span`` microseconds later and find the ``first_event``.
+
+        A range join would pair every probe of a busy key with every event near it. Instead, the count is the number
+        of events still to come when the span opens, less those still to come when it has closed.
+        """
+        bounds = F.posexplode(F.array(shift_time(self.order, 1), shift_time(self.order, span + 1)))
+        marks = probes.select(*self.keys, F.col(self.order).alias("_probe"), bounds.alias("_closed", self.order))
+        points = events.selectExpr(*self.keys, self.order, f"{self.order} AS _event", "1L AS _count")
+        together = marks.unionByName(points, allowMissingColumns=True)
+        return (
+            self.annotate(together, _to_come=from_here(F.sum, "_count"), _next=from_here(F.min, "_event"))
+            .where(F.isnotnull("_probe"))
+            .groupBy(*self.keys, F.col("_probe").alias(self.order))
+            .agg(F.expr("coalesce(sum(if(_closed = 1, -_to_come, _to_come)), 0)"), F.min("_next"))
+            .toDF(*self.keys, self.order, "events", "first_event")
+            .withColumn("first_event", F.expr("if(events > 0, first_event, NULL)"))
+        )
 
     def runs(self, spans: DataFrame, measures: Mapping[str, Aggregate]) -> DataFrame:
-        """Chain spans into maximal runs in which each span starts exactly where the one before ends.
+        """Chain annotated rows into maximal runs in which each span starts exactly where the one before ends.
 
-        A key's spans, ``start_ts`` to ``end_ts``, must not overlap. Each measure names a column and an aggregate
-        that can be applied to its own partial results, such as ``F.sum``, ``F.max``, ``at_start`` or ``at_end``.
+        A key's spans, ``start_ts`` to ``end_ts``, must not overlap. Each measure names a column and its aggregate.
         """
         aggregates = {"start_ts": F.min, "end_ts": F.max, **measures}
         totals = [aggregate(column).alias(column) for column, aggregate in aggregates.items()]
         in_slice = Window.partitionBy(*self.keys, SLICE)
 
-        def chain(rows: DataFrame, order: str) -> DataFrame:
-            in_order = in_slice.orderBy(order)
+        def chain(rows: DataFrame) -> DataFrame:
+            in_order = in_slice.orderBy("start_ts")
             opens = ~F.equal_null(F.lag("end_ts").over(in_order), "start_ts")
             numbered = rows.withColumn("_opens", opens).withColumn("_run", F.count_if("_opens").over(in_order))
             return numbered.groupBy(*self.keys, SLICE, "_run").agg(*totals)
 
-        pieces = chain(spans if SLICE in spans.columns else self._sliced(spans), self.order)
         # Only a slice's first and last piece can go on elsewhere. These meet in the null slice of their key.
         enclosed = F.col("_run").between(2, F.max("_run").over(in_slice) - 1)
-        return chain(pieces.withColumn(SLICE, F.when(enclosed, F.col(SLICE))), "start_ts").drop(SLICE, "_run")
-
-    def _position(self, rows: DataFrame) -> Column:
-        is_time = isinstance(rows.schema[self.order].dataType, TimestampType)
-        return F.unix_micros(self.order) if is_time else F.col(self.order)
+        return chain(chain(spans).withColumn(SLICE, F.when(enclosed, F.col(SLICE)))).drop(SLICE, "_run")
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(SLICE, round_down(self._position(rows), self.slice_width))
+    def _slices(self, rows: DataFrame, summary: Sequence[Column]) -> tuple[DataFrame, DataFrame]:
+        """The rows with their slice, and the summary of each slice.
 
-
-def _with_guests(rows: DataFrame, guests: DataFrame, windows: dict[str, Column]) -> DataFrame:
-    """Evaluate window columns over rows and guests together, and keep the rows."""
-    together = rows.unionByName(guests.withColumn("_guest", F.lit(True)), allowMissingColumns=True)
-    return together.withColumns(windows).where(F.isnull("_guest")).drop("_guest")
-
-
-def events_after(probes: DataFrame, events: DataFrame, keys: Sequence[str], order: str, span: int) -> DataFrame:
-    """For each distinct probe, count the ``events`` in (probe, probe + span] and find the ``first_event``.
-
-    A range join would pair every probe of a busy key with every event near it. With slices as wide as the span,
-    the answer is instead the tail of the probe's own slice plus the head of the next, and both are running totals.
-    """
-    position = F.unix_micros(order)
-    points = events.select(*keys, position.alias("_position"), F.col(order).alias("_event"))
-    span_ends = probes.select(*keys, order, F.posexplode(F.array(position, position + span)).alias("_end", "_position"))
-    sliced = points.unionByName(span_ends, allowMissingColumns=True).withColumn(
-        SLICE, round_down(F.col("_position"), span)
-    )
-    in_slice = Window.partitionBy(*keys, SLICE)
-    tail = in_slice.orderBy(F.desc("_position")).rangeBetween(Window.unboundedPreceding, -1)
-    head = in_slice.orderBy("_position").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def part(aggregate: Column) -> Column:
-        return F.when(F.col("_end") == 0, aggregate.over(tail)).otherwise(aggregate.over(head))
-
-    return (
-        sliced.withColumns({"events": part(F.count("_event")), "first_event": part(F.min("_event"))})
-        .where(F.isnotnull("_end"))
-        .groupBy(*keys, order)
-        .agg(F.sum("events").alias("events"), F.min("first_event").alias("first_event"))
-    )
+        A slice with more rows than a task should get is cut again, into parts that are as many positions wide as
+        that limit. Rows of distinct order cannot overfill those.
+        """
+        is_time = isinstance(rows.schema[self.order].dataType, TimestampType)
+        position = F.unix_micros(self.order) if is_time else F.col(self.order)
+        sliced = rows.withColumn(SLICE, round_down(position, self.slice_width))
+        group, limit = [*self.keys, SLICE], rows_per_group(rows.sparkSession)
+        if self.slice_width > limit:
+            summaries = materialize(sliced.groupBy(*group).agg(*summary, (F.count("*") > limit).alias("_crowded")))
+            crowded = summaries.where("_crowded").select(*group, "_crowded")
+            if crowded.isEmpty():
+                return sliced, summaries
+            part = F.when(F.col("_crowded"), round_down(position - F.col(SLICE), limit)).otherwise(0)
+            sliced = join_lookup(sliced, crowded, group, "left").withColumn(SLICE, F.col(SLICE) + part).drop("_crowded")
+        return sliced, sliced.groupBy(*group).agg(*summary)
+
+    def _guests(self, summaries: DataFrame, looks: Mapping[str, Look]) -> DataFrame:
+        """For each slice and side, a row whose columns hold what the slice would see if it could look beyond itself."""
+        beyond = {
+            name: replace(look, column=name, inclusive=False).over(self.keys, [SLICE]) for name, look in looks.items()
+        }
+        seen = {(look.side, look.column): F.col(name) for name, look in looks.items()}
+        sides, columns = (sorted(set(values)) for values in zip(*seen, strict=True))
+        guests = [
+            F.struct(F.lit(side).alias("_side"), *(seen.get((side, name), F.lit(None)).alias(name) for name in columns))
+            for side in sides
+        ]
+        return summaries.withColumns(beyond).select(*self.keys, SLICE, F.inline(F.array(*guests)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.fleet import audits
-from milepost.fleet.arrivals import lateness_by_truck
+from milepost.fleet.arrivals import lateness_by_truck, loss_by_limit
 from milepost.fleet.regions import region_windows
 from milepost.fleet.validation import accepted, classify, rejected
 from milepost.sources.inputs import load, load_all
@@ -61,5 +61,22 @@ def fleet_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.coverage(*load_all(spark, data_dir, "ping_history", "truck_details"))
 
 
+def lateness_limit_losses(
+    spark: SparkSession, data_dir: str, limits_minutes: tuple[int, ...] = (15, 30, 60, 180, 720, 1440, 10080)
+) -> DataFrame:
+    """How many pings and trucks each of several limits on lateness would cost."""
+    return loss_by_limit(load(spark, data_dir, "ping_history"), limits_minutes)
+
+
+def resent_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that a gateway sent again under another name."""
+    return audits.repeated_uploads(load(spark, data_dir, "landing_lines"))
+
+
+def outdated_position_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the stored positions still show a driver, depot or other detail that the truck list no longer has."""
+    return audits.outdated_details(*load_all(spark, data_dir, "position_store", "truck_details"))
+
+
 def _classified_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify(load(spark, data_dir, "bronze_backlog"))

@@ -21,9 +21,11 @@ from milepost.plans import (
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
+AREAS = (telemetry, ingest, gold, upkeep, dashboard, audits, monitoring, movement, places, estimates, learning)
+
 PLANS: dict[str, Plan] = {
     name: function
-    for module in (telemetry, ingest, gold, upkeep, dashboard, audits, monitoring, movement, places, estimates, learning)
+    for module in AREAS
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from milepost.fleet import dashboard, regions
 from milepost.fleet.positions import DOWNTOWN, current_positions, flagged, latest_pings
-from milepost.fleet.validation import PING_KEY, accepted, classify, rejected
+from milepost.fleet.validation import classify
 from milepost.functions.clock import utc
 from milepost.sources.inputs import load, load_all
 from milepost.warehouse.tables import Warehouse
@@ -36,13 +36,14 @@ def dashboard_region_chart(spark: SparkSession, data_dir: str, sizes: tuple[int,
 
 def dashboard_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data quality tile for the backlog on its own."""
-    classified = classify(load(spark, data_dir, "bronze_backlog"))
-    return dashboard.quality_tile(accepted(classified).select(*PING_KEY).distinct(), rejected(classified))
+    return dashboard.expected_quality(classify(load(spark, data_dir, "bronze_backlog")))
 
 
-def latest_region_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight newest 5-minute windows of ping volume by region."""
-    return dashboard.newest_windows(regions.region_windows(*_pings_and_details(spark, data_dir), 5))
+def latest_region_windows(spark: SparkSession, data_dir: str, minutes: int = 5, count: int = 8) -> DataFrame:
+    """The newest rows of ping volume by region."""
+    pings, details = _pings_and_details(spark, data_dir)
+    recent = regions.in_newest_windows(pings, minutes, count)
+    return dashboard.newest_windows(regions.region_windows(recent, details, minutes), count)
 
 
 def geofence_first_trucks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,5 +92,5 @@ def silver_merge_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _warehouse_with_history(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.in_scratch(spark)
-    warehouse.silver.append(load(spark, data_dir, "ping_history"))
+    warehouse.silver.append(load(spark, data_dir, "ping_history"), rebalance=False)
     return warehouse

@@ -53,6 +53,11 @@ def frozen_tracker_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return trackers.frozen_runs(load(spark, data_dir, "ping_history"))
 
 
+def clock_rollover_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pings that a GPS week rollover dated about twenty years early, with their true time."""
+    return trackers.rolled_over_pings(load(spark, data_dir, "ping_history"))
+
+
 def hourly_fleet_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each truck's last known position and geofence flag at every full hour."""
     return hourly_snapshots(load(spark, data_dir, "ping_history"), DOWNTOWN)

@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.fleet.audits import layer_counts, reconcile_trucks
 from milepost.fleet.positions import DOWNTOWN
 from milepost.functions.clock import utc
 from milepost.job import JobConfig, run_job
@@ -15,6 +14,7 @@ from milepost.plans.staging import interrupted
 from milepost.sources.inputs import load, load_all
 from milepost.sources.landing import land
 from milepost.sources.scratch import new_folder
+from milepost.warehouse import reports
 
 SECOND_DELIVERY = utc("2025-11-07 14:00")
 
@@ -38,16 +38,7 @@ def telemetry_scheduled_runs(spark: SparkSession, data_dir: str, split_at: datet
         if delivery is not None:
             land(delivery, config.landing)
         run_job(spark, config, updates)
-        layers = {
-            "landing_files": warehouse.bronze.read().select("_source_file").distinct(),
-            "bronze": warehouse.bronze.read(),
-            "silver": warehouse.silver.read(),
-            "quarantine": warehouse.quarantine.read(),
-            "positions": warehouse.positions.read(),
-            "region_windows": warehouse.region_windows.read(),
-            "truck_details": warehouse.details.read(),
-        }
-        counts.append(layer_counts(layers).select(F.lit(run).alias("run"), "*"))
+        counts.append(reports.layers(warehouse).select(F.lit(run).alias("run"), "*"))
     return reduce(DataFrame.union, counts)
 
 
@@ -64,10 +55,9 @@ def telemetry_restart_after_stop(spark: SparkSession, data_dir: str, split_at: d
     report = run_job(spark, config, updates)
 
     warehouse = config.warehouse(spark)
-    silver = warehouse.silver.read()
-    if report.windows.pings != silver.count():
+    if report.windows.pings != warehouse.silver.read().count():
         raise RuntimeError("after the restart, the region windows do not add up to silver")
-    return reconcile_trucks(warehouse.bronze.read(), warehouse.quarantine.read(), silver, warehouse.positions.read())
+    return reports.reconciliation(warehouse)
 
 
 def _new_deployment(details: DataFrame) -> JobConfig:

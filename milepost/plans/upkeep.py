@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from milepost.fleet.positions import DOWNTOWN, flagged, latest_pings
 from milepost.fleet.trucks import with_details
 from milepost.fleet.validation import PING_COLUMNS
-from milepost.functions.clock import utc
+from milepost.functions.clock import utc, utc_date
 from milepost.operators.conform import with_violations
 from milepost.plans.staging import warehouse_with_details
 from milepost.sources.inputs import load, load_all, load_stream
+from milepost.sources.replay import arrival_loads
 from milepost.streaming.positions import advance_positions, reflag, update_positions
 from milepost.streaming.region_windows import update_region_windows
 from milepost.streaming.silver import update_silver
 from milepost.warehouse.migrations import migrate, promote_rescued_number
 from milepost.warehouse.tables import Warehouse
-from milepost.warehouse.upkeep import THINNED_PINGS, repair_quarantine, thinned, withdraw_runs
+from milepost.warehouse.upkeep import archive_history, compact, repair_quarantine, withdraw_runs
 
 BAD_RUNS = (utc("2025-11-04 14:00"), utc("2025-11-04 20:00"))
 KEEP_WHOLE_FROM = utc("2025-11-02")
@@ -57,7 +58,7 @@ def table_layout_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 def retract_bad_load(spark: SparkSession, data_dir: str, bad_runs: tuple[datetime, datetime] = BAD_RUNS) -> DataFrame:
     """Build silver and gold, withdraw some ingest runs, and return where each truck that lost pings now stands."""
     warehouse = warehouse_with_details(spark, data_dir)
-    warehouse.silver.append(load(spark, data_dir, "ping_history"))
+    warehouse.silver.append(load(spark, data_dir, "ping_history"), rebalance=False)
     update_positions(warehouse, DOWNTOWN)
     update_region_windows(warehouse, 5)
     before = warehouse.positions.read().selectExpr("truck_id", "event_ts AS old_event_ts")
@@ -77,13 +78,27 @@ def promote_rescued_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process the backlog, then recover the rejects that only use a known wrong format; return those pings."""
     warehouse = Warehouse.in_scratch(spark)
-    warehouse.silver.append(load(spark, data_dir, "ping_history"))
+    warehouse.silver.append(load(spark, data_dir, "ping_history"), rebalance=False)
     update_silver(warehouse, load_stream(spark, data_dir, "bronze_backlog"))
     return repair_quarantine(warehouse)
 
 
 def history_retention(spark: SparkSession, data_dir: str, keep_from: datetime = KEEP_WHOLE_FROM) -> DataFrame:
     """Store and return the history with one ping per truck and quarter hour before ``keep_from``, and all after."""
-    table = Warehouse.in_scratch(spark).table("thinned_pings", THINNED_PINGS)
-    table.replace(thinned(load(spark, data_dir, "ping_history"), keep_from))
-    return table.read()
+    return archive_history(Warehouse.in_scratch(spark), load(spark, data_dir, "ping_history"), keep_from).read()
+
+
+def silver_compaction(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
+    """Fill silver load by load and compact the dates that several loads wrote to; count pings and files per date."""
+    silver = Warehouse.in_scratch(spark).silver
+    for arrived in arrival_loads(load(spark, data_dir, "ping_history"), loads):
+        silver.append(arrived, rebalance=False)
+
+    def inventory(moment: str) -> DataFrame:
+        files = silver.read().select(utc_date("event_ts").alias("event_date"), F.input_file_name().alias("file"))
+        counts = files.groupBy("event_date").agg(F.count("*"), F.count_distinct("file"))
+        return counts.toDF("event_date", f"pings_{moment}", f"files_{moment}")
+
+    before = inventory("before")
+    compact(silver, max_folders=1)
+    return before.join(inventory("after"), "event_date", "full")

@@ -11,6 +11,9 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split an oversized join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Every stream runs in a session of its own. Sharing classes lets it reuse the code generated for earlier ones.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation takes longer than planning a small batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -5,6 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# Write option for folders that nobody reads before the write has returned, and that so need no _SUCCESS file.
+WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 @dataclass(frozen=True)
 class Location:

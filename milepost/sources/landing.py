@@ -34,6 +34,11 @@ def landed_lines(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
+def upload_path(path: str) -> Column:
+    """The upload to which the file at ``path`` belongs; the parts of a large upload share one."""
+    return F.regexp_replace(path, "(/upload=[^/]+)/[^/]+$", "$1")
+
+
 def upload_name(path: str) -> Column:
     """The bare name under which the file at ``path``, a URI, was uploaded."""
     # The percent signs that `land` puts into a name are escaped once for the folder and once more for the URI.

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.sources.folders import WITHOUT_MARKER
+
 SETTING = "spark.checkpoint.dir"
 
 
@@ -15,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {SETTING} to a folder that every executor can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="milepost-"))
     return spark.sparkContext.getCheckpointDir()
@@ -33,7 +35,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, outlives any executor, and tells the optimizer the true size of the rows.
     """
     path = new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**WITHOUT_MARKER).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from milepost.operators.conform import conformed_columns
-from milepost.sources.folders import Location
+from milepost.sources.folders import WITHOUT_MARKER, Location
 
 _CONTENTS = "_contents.json"
 
@@ -112,9 +112,12 @@ class Table:
             contents.schema = schema.add(name, data_type).jsonValue()
             self._publish(self._new_staging(), "layout", contents)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows. If any of them lacks a required value, the write fails and stores nothing."""
-        self._write(rows, "append", (), batch)
+    def append(self, rows: DataFrame, batch: Batch | None = None, rebalance: bool = True) -> None:
+        """Add rows. If any of them lacks a required value, the write fails and stores nothing.
+
+        Rows copied from files that are roughly in order of time need no ``rebalance``, which saves a shuffle.
+        """
+        self._write(rows, "append", (), batch, rebalance)
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, batch: Batch | None = None) -> None:
         """Put ``rows`` in the place of the whole table, or those that belong there in that of some partitions."""
@@ -123,7 +126,19 @@ class Table:
             rows = rows.where(name.isin(*partitions))
         self._write(rows, "replace", self.folders() if partitions is None else partitions, batch)
 
-    def _write(self, rows: DataFrame, kind: str, superseded: Collection[str], batch: Batch | None) -> None:
+    def unused_folders(self) -> list[str]:
+        """The replacements that have been replaced in turn. Once no reader is at work on them, they may be expired.
+
+        Appends are not among them, since a stream that starts later still reads those.
+        """
+        contents = self._contents()
+        used = {name.partition("/")[0] for names in contents.folders.values() for name in names}
+        older = self.root.matching("v[0-9]*")[:-1]
+        return [folder.path for folder in older if folder.name.endswith("-replace") and folder.name not in used]
+
+    def _write(
+        self, rows: DataFrame, kind: str, superseded: Collection[str], batch: Batch | None, rebalance: bool = True
+    ) -> None:
         contents = self._contents()
         if batch:
             if batch.number <= contents.last_batches.get(batch.stream, -1):
@@ -135,9 +150,10 @@ class Table:
         rows = rows.select(*columns, *self._partition_columns())
         if self.layout.sort_by:
             # Rebalancing gathers small partitions into few files and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", *levels).sortWithinPartitions(*levels, *self.layout.sort_by)
+            rows = rows.hint("rebalance", *levels) if rebalance else rows
+            rows = rows.sortWithinPartitions(*levels, *self.layout.sort_by)
         staging = self._new_staging()
-        rows.write.save(staging.path, self.layout.file_format, partitionBy=levels)
+        rows.write.save(staging.path, self.layout.file_format, partitionBy=levels, **WITHOUT_MARKER)
 
         for partition in superseded:
             contents.folders.pop(partition, None)

@@ -12,6 +12,7 @@ from milepost.fleet.positions import flagged, latest_pings
 from milepost.fleet.validation import PING_COLUMNS
 from milepost.functions.clock import beginning_of_time
 from milepost.functions.geo import Box
+from milepost.operators.timeline import previous
 from milepost.sources.table import Batch, Layout, Table
 from milepost.streaming.runner import Stream
 from milepost.warehouse.layouts import CLEAN_COLUMNS
@@ -25,7 +26,7 @@ def crossings(pings: DataFrame, box: Box) -> DataFrame:
     """The pings that lie on the other side of ``box`` than the one before, leaving out overtaken pings."""
     forward = with_overtaker(pings).where("overtaken_by IS NULL").select(*PING_COLUMNS)
     return (
-        TRACK.neighbours(flagged(forward, box), ["in_geofence"])
+        TRACK.annotate(flagged(forward, box), **previous("event_ts", "in_geofence"))
         .where("in_geofence != prev_in_geofence")
         .selectExpr(*PING_COLUMNS, "if(in_geofence, 'enter', 'exit') AS crossing", "prev_event_ts AS previous_ts")
     )

@@ -8,10 +8,10 @@ batch from either side has the dates it touches matched afresh.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.fleet.movement import TRACK
 from milepost.fleet.validation import MISSING_COORDINATES, OUT_OF_RANGE, PING_KEY
 from milepost.functions.clock import SECOND, shift_time
 from milepost.functions.parsing import parse_instant
-from milepost.operators.timeline import events_after
 from milepost.sources.table import Batch, Layout, Table
 from milepost.streaming.runner import Stream
 from milepost.warehouse.layouts import date_of
@@ -32,8 +32,8 @@ def lost_fixes(rejects: DataFrame) -> DataFrame:
 
 def recoveries(lost: DataFrame, pings: DataFrame, span: int) -> DataFrame:
     """Each distinct lost fix with the number of clean pings up to ``span`` microseconds later, and the first."""
-    followed = events_after(lost.select(*PING_KEY).distinct(), pings, ["truck_id"], "event_ts", span)
-    return followed.selectExpr("truck_id", "event_ts AS lost_ts", "first_event AS recovered_ts", "events AS clean_pings")
+    followed = TRACK.events_after(lost.select(*PING_KEY).distinct(), pings, span)
+    return followed.withColumnsRenamed({"event_ts": "lost_ts", "first_event": "recovered_ts", "events": "clean_pings"})
 
 
 def update_recoveries(warehouse: Warehouse, within_seconds: int = 600) -> Table:

@@ -66,7 +66,8 @@ def recount(
     table, minutes = warehouse.region_windows, touched.minutes
     details_version = warehouse.details.version
     in_range = touched.holds("window_start")
-    outdated = stored_windows(warehouse, minutes).where(in_range & (F.col("_details_version") != details_version))
+    is_current = F.equal_null("_details_version", F.lit(details_version))
+    outdated = stored_windows(warehouse, minutes).where(in_range & ~is_current)
     partitions = {f"{minutes}/{date}" for date in touched.dates} | table.partition_sizes(outdated).keys()
 
     pings = warehouse.pings_from([partition.partition("/")[2] for partition in partitions], _overhang(minutes))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from milepost.fleet.arrivals import HEARINGS
 from milepost.functions.clock import MINUTE, shift_time
+from milepost.operators.timeline import following
+from milepost.sources.scratch import materialize
 from milepost.sources.table import Batch, Layout, Table
 from milepost.streaming.runner import Stream
 from milepost.warehouse.layouts import date_of
@@ -28,7 +30,7 @@ def alert_changes(last_heard: DataFrame, hearings: DataFrame, silence: int) -> D
     due_at, resumed_at = F.col("due_at"), F.col("resumed_at")
     falls_due_now = (due_at < clock) & F.coalesce(due_at >= old_clock, F.lit(True))
     return (
-        HEARINGS.neighbours(hearings, following=True)
+        HEARINGS.annotate(hearings, **following("_ingested_at"))
         .selectExpr("truck_id", "_ingested_at AS last_heard_at", "next__ingested_at AS resumed_at")
         .withColumn("due_at", shift_time("last_heard_at", silence))
         .where(F.coalesce(due_at < resumed_at, falls_due_now))
@@ -42,8 +44,8 @@ def update_silence_alerts(warehouse: Warehouse, silence_minutes: int = 120) -> T
 
     def write(rows: DataFrame, batch: Batch) -> None:
         last_heard = state.read()
-        hearings = rows.select(*last_heard.columns).dropna().unionByName(last_heard)
-        changes = alert_changes(last_heard, hearings.distinct(), silence_minutes * MINUTE)
+        hearings = materialize(rows.select(*last_heard.columns).dropna().unionByName(last_heard).distinct())
+        changes = alert_changes(last_heard, hearings, silence_minutes * MINUTE)
         upsert_stored(alerts, changes, ["truck_id", "last_heard_at"], batch)
         state.replace(hearings.groupBy("truck_id").agg(F.max("_ingested_at").alias("_ingested_at")), batch=batch)
 

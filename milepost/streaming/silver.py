@@ -9,22 +9,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.fleet.validation import PING_KEY, accepted, classify, first_copies, rejected
+from milepost.functions.clock import MINUTE, floor_time
+from milepost.limits import fits_broadcast
 from milepost.operators.merge import absent_from
 from milepost.sources.scratch import cached
 from milepost.sources.table import Batch, Table
 from milepost.streaming.runner import Stream
 from milepost.warehouse.tables import Warehouse
 
+# A row of one 64-bit hash, with its header.
+_BYTES_PER_HASH = 24
+
+
+def possible_copies(silver: Table, pings: DataFrame) -> tuple[list[str], DataFrame]:
+    """The dates that ``pings`` cover, and the stored keys among which any copy of theirs must be.
+
+    Equal keys have equal dates, so no other date is read. A few late pings are enough to touch a whole week,
+    though. If the list of the trucks and quarter hours that they touch is small enough to broadcast, all other
+    stored pings are therefore left out before they reach a shuffle.
+    """
+    quarter_hour = floor_time("event_ts", 15 * MINUTE)
+    touched = pings.select("truck_id", quarter_hour.alias("event_ts")).distinct()
+    dates = silver.partition_sizes(touched)
+    stored = silver.read(dates)
+    if fits_broadcast(silver.spark, _BYTES_PER_HASH * sum(dates.values())):
+        slot = F.xxhash64("truck_id", quarter_hour).alias("slot")
+        stored = stored.select("*", slot).join(F.broadcast(touched.select(slot)), "slot", "left_semi")
+    return sorted(dates), stored.select(*PING_KEY)
+
 
 def insert_new_pings(silver: Table, pings: DataFrame, batch: Batch | None = None) -> list[str]:
     """Add the first copy of each ping that silver lacks, and return the dates that ``pings`` cover.
 
-    Stored rows never change, which keeps silver readable as a stream. Equal keys have equal dates, so only these
-    dates are read, and the outcome is that of a merge against the whole table.
+    Stored rows never change, which keeps silver readable as a stream.
     """
-    dates = sorted(silver.partition_sizes(pings))
+    dates, stored = possible_copies(silver, pings)
     if dates:
-        new = absent_from(silver.read(dates), first_copies(pings), PING_KEY)
+        new = absent_from(stored, first_copies(pings), PING_KEY)
         silver.append(new.withColumn("_processed_at", F.current_timestamp()), batch)
     return dates
 

@@ -7,7 +7,7 @@ recorded once it has finished. To change a table, append a function to ``MIGRATI
 import logging
 from datetime import UTC, datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType
 
@@ -51,10 +51,9 @@ MIGRATIONS = (create_first_tables, add_geofence_flag, create_region_windows)
 
 def migrate(warehouse: Warehouse, up_to: int = len(MIGRATIONS)) -> list[str]:
     """Apply those of the first ``up_to`` migrations that are not recorded yet, and return their names."""
-    ledger = Location(warehouse.spark, warehouse.tables) / "schema_migrations"
     applied = []
     for version, migration in enumerate(MIGRATIONS[:up_to], start=1):
-        record = ledger / f"{version:04d}.json"
+        record = _ledger(warehouse) / f"{version:04d}.json"
         if not record.exists():
             migration(warehouse)
             name = migration.__name__
@@ -62,3 +61,13 @@ def migrate(warehouse: Warehouse, up_to: int = len(MIGRATIONS)) -> list[str]:
             applied.append(name)
     log.info("migrations applied: %s", applied)
     return applied
+
+
+def applied_migrations(warehouse: Warehouse) -> DataFrame:
+    """The record of a migrated warehouse, oldest first."""
+    records = warehouse.spark.read.schema("version INT, name STRING, applied_at TIMESTAMP")
+    return records.json(_ledger(warehouse).path).orderBy("version")
+
+
+def _ledger(warehouse: Warehouse) -> Location:
+    return Location(warehouse.spark, warehouse.tables) / "schema_migrations"

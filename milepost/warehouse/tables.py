@@ -34,6 +34,9 @@ class Warehouse:
         folder = new_folder(spark, "warehouse")
         return cls(spark, f"{folder}/tables", f"{folder}/checkpoints")
 
+    def core_tables(self) -> list[Table]:
+        return [self.bronze, self.silver, self.quarantine, self.details, self.positions, self.region_windows]
+
     def table(self, name: str, layout: Layout) -> Table:
         return Table(self.spark, f"{self.tables}/{name}", layout)
 

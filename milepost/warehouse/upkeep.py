@@ -13,7 +13,7 @@ from milepost.functions.geo import Box
 from milepost.sources.scratch import materialize
 from milepost.sources.table import Layout, Table
 from milepost.streaming.region_windows import TouchedRange, recount, stored_sizes
-from milepost.streaming.silver import insert_new_pings
+from milepost.streaming.silver import insert_new_pings, possible_copies
 from milepost.warehouse.layouts import CLEAN_COLUMNS, SILVER
 from milepost.warehouse.tables import Warehouse
 
@@ -60,7 +60,7 @@ def repair_quarantine(warehouse: Warehouse) -> DataFrame:
     """
     silver, quarantine = warehouse.silver, warehouse.quarantine
     repaired = materialize(accepted(classify_repaired(quarantine.read())))
-    known = silver.read(silver.partition_sizes(repaired)).select(*PING_KEY, F.lit(True).alias("already_known"))
+    _, stored = possible_copies(silver, repaired)
     insert_new_pings(silver, repaired)
 
     dates = quarantine.partition_sizes(repaired)
@@ -70,6 +70,7 @@ def repair_quarantine(warehouse: Warehouse) -> DataFrame:
     log.info("rejects repaired: %d", sum(dates.values()))
 
     copies = repaired.groupBy(*PING_COLUMNS).agg(F.count("*").alias("copies"))
+    known = stored.withColumn("already_known", F.lit(True))
     return copies.join(known, list(PING_KEY), "left").fillna({"already_known": False})
 
 
@@ -91,6 +92,13 @@ def thinned(pings: DataFrame, before: datetime, minutes: int = 15) -> DataFrame:
     return pings.where(~is_old).unionByName(old.drop("period"))
 
 
+def archive_history(warehouse: Warehouse, pings: DataFrame, keep_from: datetime) -> Table:
+    """Store ``pings``, thinned before ``keep_from``, as the long-term history; a rerun stores the same rows again."""
+    archive = warehouse.table("thinned_pings", THINNED_PINGS)
+    archive.replace(thinned(pings, keep_from))
+    return archive
+
+
 def compact(table: Table, max_folders: int = 8) -> list[str]:
     """Rewrite the partitions that appends have scattered over more than ``max_folders`` folders, and name them."""
     scattered = sorted(partition for partition, folders in table.folders().items() if len(folders) > max_folders)
