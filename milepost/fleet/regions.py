@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from milepost.fleet.trucks import or_unknown, states, with_attribute_as_of, with_region
 from milepost.functions.clock import HOUR, MINUTE, floor_time, hours_from, shift_time, utc_hour
 from milepost.functions.geo import Box
+from milepost.operators.conform import with_blank_row
 
 
 def checked_window_minutes(minutes: int) -> int:
@@ -125,18 +126,22 @@ def volume_anomalies(pings: DataFrame, details: DataFrame, week_start: datetime,
 def utilisation(details: DataFrame, pings: DataFrame) -> DataFrame:
     """How much of the listed fleet and its capacity is in use, by depot, by region and overall."""
     active = pings.select("truck_id", floor_time("event_ts", HOUR)).distinct().groupBy("truck_id").count()
-    trucks = details.join(active.toDF("truck_id", "hours"), "truck_id", "left").withColumns(
-        {name: or_unknown(name) for name in ("region", "home_depot")}
-    )
+    trucks = details.join(active.toDF("truck_id", "hours"), "truck_id", "left")
     figures = {
-        "trucks": "1",
-        "active_trucks": "if(hours IS NULL, 0, 1)",
-        "active_hours": "hours",
-        "capacity_lbs": "capacity_lbs",
-        "idle_capacity_lbs": "if(hours IS NULL, capacity_lbs, 0)",
+        "trucks": "count(truck_id)",
+        "active_trucks": "count(hours)",
+        "active_hours": "sum(hours)",
+        "capacity_lbs": "sum(capacity_lbs)",
+        "idle_capacity_lbs": "sum(capacity_lbs) FILTER (WHERE hours IS NULL)",
     }
-    totals = trucks.rollup("region", "home_depot").agg(
-        F.expr("array('depot', 'region', 'fleet')[grouping(region) + grouping(home_depot)] AS grain"),
-        *(F.expr(f"coalesce(sum({value}), 0) AS {name}") for name, value in figures.items()),
+    return (
+        with_blank_row(trucks)
+        .withColumns({name: or_unknown(name) for name in ("region", "home_depot")})
+        .rollup("region", "home_depot")
+        .agg(
+            F.expr("array('depot', 'region', 'fleet')[grouping(region) + grouping(home_depot)] AS grain"),
+            *(F.expr(f"coalesce({total}, 0) AS {name}") for name, total in figures.items()),
+        )
+        .where("trucks > 0 OR grain = 'fleet'")
+        .select("grain", "region", "home_depot", *figures)
     )
-    return totals.select("grain", "region", "home_depot", *figures)

@@ -28,11 +28,13 @@ def hourly_truck_sketches(pings: DataFrame, details: DataFrame) -> DataFrame:
 
 def active_trucks(sketches: DataFrame) -> DataFrame:
     """Pings and estimated distinct trucks per region and date; a null in either stands for all of them."""
-    return (
-        sketches.withColumn("event_date", utc_date("hour_start"))
-        .cube("region", "event_date")
-        .agg(F.sum("pings").alias("pings"), F.hll_sketch_estimate(F.hll_union_agg("trucks")).alias("trucks_estimate"))
-    )
+    figures = [
+        F.zeroifnull(F.sum("pings")).alias("pings"),
+        F.hll_sketch_estimate(F.hll_union_agg("trucks")).alias("trucks_estimate"),
+    ]
+    dated = sketches.withColumn("event_date", utc_date("hour_start"))
+    groups = dated.groupingSets([["region", "event_date"], ["region"], ["event_date"]], "region", "event_date")
+    return groups.agg(*figures).unionByName(sketches.agg(*figures), allowMissingColumns=True)
 
 
 def lag_percentiles(pings: DataFrame, details: DataFrame) -> DataFrame:

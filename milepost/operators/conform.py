@@ -26,3 +26,9 @@ def with_violations(rows: DataFrame, declared: StructType) -> DataFrame:
     missing = [F.when(F.isnull(column.name), column.name) for column in declared if not column.nullable]
     conformed = rows.select(*conformed_columns(rows.schema, declared))
     return conformed.withColumn("violations", F.nullif(F.concat_ws(",", *missing), F.lit("")))
+
+
+def with_blank_row(rows: DataFrame) -> DataFrame:
+    """Add one row of nulls. Without any row, Spark's rollup and cube would not even give a grand total."""
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    return rows.union(one_row.select(*conformed_columns(StructType(), rows.schema)))

@@ -37,8 +37,8 @@ def refine_centres(points: DataFrame, centres: DataFrame, key: str, iterations:
                 .where(F.col("squared") <= reach * reach)
             )
             members = first_per_key(options, ["spot", *_POSITION, "points"], ["squared", key]).drop("spot", "squared")
-            moved = members.unionByName(centres).groupBy(key).agg(*means, F.sum("points").alias("points"))
-            centres = materialize(moved)
+            weighted = members.unionByName(centres.withColumn("points", F.lit(0)))
+            centres = materialize(weighted.groupBy(key).agg(*means, F.sum("points").alias("points")))
     return centres
 
 

@@ -5,24 +5,24 @@ may read the relations in ``shared/``, which are put in front of it as common ta
 """
 
 import re
-from importlib.resources import files
-from importlib.resources.abc import Traversable
+from pathlib import Path
+
+_FOLDER = Path(__file__).parent
 
 
 def statements() -> dict[str, str]:
     """A complete statement for each plan whose result is fixed, by the plan's name."""
-    shared = _read(files(__name__) / "shared")
-    return {name: _with_shared(text, shared) for name, text in _read(files(__name__)).items()}
+    return {name: with_shared_relations(text) for name, text in _read(_FOLDER).items()}
 
 
-def _read(folder: Traversable) -> dict[str, str]:
-    found = sorted((file for file in folder.iterdir() if file.name.endswith(".sql")), key=lambda file: file.name)
-    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in found}
+def with_shared_relations(statement: str) -> str:
+    shared = _read(_FOLDER / "shared")
+    relations = ",\n".join(f"{name} AS (\n{shared[name]})" for name in dict.fromkeys(_needed(statement, shared)))
+    return f"WITH {relations}\nSELECT * FROM (\n{statement})" if relations else statement
 
 
-def _with_shared(text: str, shared: dict[str, str]) -> str:
-    relations = ",\n".join(f"{name} AS (\n{shared[name]})" for name in dict.fromkeys(_needed(text, shared)))
-    return f"WITH {relations}\nSELECT * FROM (\n{text})" if relations else text
+def _read(folder: Path) -> dict[str, str]:
+    return {file.stem: file.read_text(encoding="utf-8") for file in sorted(folder.glob("*.sql"))}
 
 
 def _needed(text: str, shared: dict[str, str]) -> list[str]:

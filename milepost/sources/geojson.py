@@ -15,7 +15,7 @@ _FEATURE = """
 """
 
 
-def export_tracks(tracks: DataFrame, path: str) -> dict[str, list[str]]:
+def export_tracks(tracks: DataFrame, path: str) -> dict[str, str]:
     """Write tracks in the place of any earlier export of their dates, and return the current folder of each date."""
     point = F.expr("to_json(named_struct('type', 'Point', 'coordinates', coordinates[0]))")
     line = F.expr("to_json(named_struct('type', 'LineString', 'coordinates', coordinates))")
@@ -27,7 +27,7 @@ def export_tracks(tracks: DataFrame, path: str) -> dict[str, list[str]]:
     export = Table(tracks.sparkSession, path, _FILES)
     with cached(tracks.select("event_date", feature.alias("feature"))) as features:
         export.replace(features, export.partition_sizes(features))
-    return export.folders()
+    return {date: folder for date, (folder,) in export.folders().items()}
 
 
 def read_tracks(spark: SparkSession, path: str) -> DataFrame:

@@ -41,7 +41,8 @@ def upload_path(path: str) -> Column:
 
 def upload_name(path: str) -> Column:
     """The bare name under which the file at ``path``, a URI, was uploaded."""
-    # The percent signs that `land` puts into a name are escaped once for the folder and once more for the URI.
-    of_folder = F.replace(F.regexp_extract(path, "/upload=([^/]+)/[^/]+$", 1), F.lit("%2525"), F.lit("%"))
-    of_file = F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B"))
-    return F.try_url_decode(F.coalesce(F.nullif(of_folder, F.lit("")), of_file))
+    # The name of a folder was escaped three times: by `land`, by Spark's partitioned write, and for the URI.
+    folder = F.regexp_extract(path, "/upload=([^/]+)/[^/]+$", 1)
+    of_folder = F.try_url_decode(F.try_url_decode(F.try_url_decode(folder)))
+    of_file = F.try_url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.nullif(of_folder, F.lit("")), of_file)
