@@ -12,6 +12,7 @@ the trucks of a crowded yard. Both are avoided without losing a pair:
   out of the search. Those cells are then searched only for the partners found elsewhere.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,9 +26,9 @@ from milepost.operators.joins import join_lookup
 from milepost.operators.ranking import top_per_key
 from milepost.sources.scratch import materialize
 
-_DIMENSIONS = (*AXES, "t")
-# A slot is this many times the meeting distance across, so that most pings can only meet within a few slots.
-_SLOT_REACHES = 4
+# Space in whole metres and time in whole seconds, each with the number of meeting distances that a slot spans in it.
+# Wider slots mean that a ping has fewer of them to look into, but more strangers to rule out in each.
+_DIMENSIONS = dict.fromkeys(AXES, 6) | {"t": 8}
 
 _CELL = ["cell_y", "cell_x"]
 _TRUCK_DAY = ["truck_a", "event_date"]
@@ -44,27 +45,29 @@ class ConvoyRule:
     cells_per_degree: int = 100
     crowd: int = 32
 
-    def reach(self, dimension: str) -> float:
-        """How far apart meeting pings can be along one dimension, with room for floating-point error."""
-        return (self.seconds if dimension == "t" else self.km) * 1.0001
+    def reach(self, dimension: str) -> int:
+        """How far apart meeting pings can be along one dimension, with room for rounding."""
+        return math.ceil(self.seconds if dimension == "t" else self.km * 1000) + 1
 
     def slot_index(self, dimension: str, value: str) -> str:
-        return f"floor(({value}) / {_SLOT_REACHES * self.reach(dimension)}D)"
+        return f"floor(({value}) / {_DIMENSIONS[dimension] * self.reach(dimension)})"
 
 
 def convoy_days(pings: DataFrame, rule: ConvoyRule = ConvoyRule()) -> DataFrame:
     """Each pair of trucks and UTC date of a convoy, with the number, cells and times of ``truck_a``'s meeting pings."""
     placed = _placed(pings, rule)
-    contacts = _promising_contacts(materialize(_presences(placed)), rule)
+    contacts = materialize(_promising_contacts(materialize(_presences(placed)), rule))
     own = placed.withColumnRenamed("truck_id", "truck_a").drop(*_DIMENSIONS)
-    others = placed.selectExpr(*(f"{name} AS other_{name}" for name in ("slot", *PING_COLUMNS)))
+    sought = contacts.selectExpr("truck_b AS truck_id", "slot_b AS slot").distinct()
+    others = join_lookup(placed.select("slot", *PING_COLUMNS), sought, sought.columns)
+    others = others.toDF(*(f"other_{name}" for name in others.columns))
     meet = (
         F.expr("truck_b = other_truck_id AND slot_b = other_slot")
         & (F.abs(micros_between("event_ts", "other_event_ts")) <= rule.seconds * SECOND)
         & (distance_km("latitude", "longitude", "other_latitude", "other_longitude") <= rule.km)
     )
     return (
-        own.join(contacts, [*_TRUCK_DAY, *_CELL, "slot"])
+        join_lookup(own, contacts, [*_TRUCK_DAY, *_CELL, "slot"])
         .join(others, meet, "left_semi")
         .select(*_PAIR_DAY, *_CELL, "event_ts")
         .distinct()
@@ -94,7 +97,8 @@ def _placed(pings: DataFrame, rule: ConvoyRule) -> DataFrame:
 
     A slot goes by a hash. Two slots that share one only bring more pings to the exact test at the end.
     """
-    where = {**cartesian_km(), "t": F.unix_micros("event_ts") / SECOND, **map_cell(rule.cells_per_degree)}
+    metres = {axis: F.floor(km * 1000) for axis, km in cartesian_km().items()}
+    where = {**metres, "t": F.unix_seconds("event_ts"), **map_cell(rule.cells_per_degree)}
     slot = F.xxhash64(*(F.expr(rule.slot_index(dimension, dimension)) for dimension in _DIMENSIONS))
     located = pings.select(*PING_COLUMNS, utc_date("event_ts").alias("event_date")).withColumns(where)
     return located.withColumn("slot", slot)
@@ -135,7 +139,7 @@ def _contacts(seekers: DataFrame, presences: DataFrame, keys: list[str], rule: C
     """Join each seeker with the presences in the slots it can reach, and keep those whose boxes are close enough."""
     close: Column = F.expr("truck_a < truck_b")
     for dimension in _DIMENSIONS:
-        low, high = f"{dimension}_min - {rule.reach(dimension)}D", f"{dimension}_max + {rule.reach(dimension)}D"
+        low, high = f"{dimension}_min - {rule.reach(dimension)}", f"{dimension}_max + {rule.reach(dimension)}"
         reached = f"explode(sequence({rule.slot_index(dimension, low)}, {rule.slot_index(dimension, high)}))"
         seekers = seekers.withColumn(dimension, F.expr(reached))
         close &= F.expr(f"other.{dimension}_max >= {low} AND other.{dimension}_min <= {high}")

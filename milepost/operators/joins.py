@@ -10,6 +10,8 @@ from milepost.sources.scratch import materialize
 
 # Bounds the broadcast list of hot keys. A key that misses the list is joined unsalted, with the same result.
 MAX_HOT_KEYS = 100_000
+# How often a key that just fills a task is seen while looking for hot keys.
+_SIGHTINGS_PER_TASK = 200
 
 # The size of a table's rows as JSON, which unlike a file size is not flattered by compression.
 TOTAL_BYTES = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
@@ -33,13 +35,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
     Only the lookup rows of hot keys are copied. The salt is a hash of the row, so a retried task repeats it.
     """
-    hot_keys = materialize(
-        facts.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_group(facts.sparkSession)).cast("int").alias("_ways"))
-        .where("_ways > 1")
-        .orderBy(F.desc("_ways"))
-        .limit(MAX_HOT_KEYS)
-    )
+    hot_keys = materialize(_hot_keys(facts, keys))
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
         return rows.join(F.broadcast(hot_keys), list(keys), "left").withColumn("_salt", F.expr(salt)).drop("_ways")
@@ -49,3 +45,21 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     spread = salted(facts, f"if({has_null_key}, hash(*), pmod(hash(*), coalesce(_ways, 1)))")
     copied = salted(lookup, "explode(sequence(0, coalesce(_ways, 1) - 1))")
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with too many rows for one task, and the number of ``_ways`` in which to split each.
+
+    This only steers where rows are joined, so an estimate will do; counting all keys would be a shuffle of its own.
+    """
+    limit = rows_per_group(facts.sparkSession)
+    sightings = min(_SIGHTINGS_PER_TASK, limit)
+    return (
+        facts.select(*keys)
+        .sample(sightings / limit, seed=0)
+        .groupBy(*keys)
+        .agg(F.ceil(F.count("*") / sightings).cast("int").alias("_ways"))
+        .where("_ways > 1")
+        .orderBy(F.desc("_ways"))
+        .limit(MAX_HOT_KEYS)
+    )

@@ -1,8 +1,9 @@
-"""Match points with the polygons that hold them, by the even-odd rule in plain degrees.
+"""Match points with the polygons that hold them, in plain degrees.
 
-A polygon's bounding box finds the candidates. The box is cut into bands of latitude and each band into columns.
-Where no edge passes through such a cell, the verdict for all its points is worked out once. Elsewhere a point is
-tested against the few edges of its band.
+A point is inside if the way east from it crosses an odd number of edges. A polygon's bounding box finds the
+candidates. The box is cut into bands of latitude and each band into columns. Most edges are crossed from all points
+of such a cell or from none, and are counted once per cell. A point is tested only against the few others, and where
+no edge touches its cell, against none.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,8 @@ from milepost.sources.scratch import materialize
 
 # Large polygons draw many points and intricate ones have many edges, so both are cut more finely.
 _CELL_DEGREES = 0.001
-_MAX_COLUMNS = 64
-_CORNERS_PER_BAND = 4
+_MAX_COLUMNS = 48
+_CORNERS_PER_BAND = 2
 
 _EDGES_OF_OUTLINE = """
     inline(transform(outline, (corner, n) -> named_struct(
@@ -41,48 +42,63 @@ def join_polygons(points: DataFrame, polygons: DataFrame, key: str) -> DataFrame
         .withColumn("_columns", F.expr(f"ceil(least((lon_max - lon_min) / {_CELL_DEGREES}, {_MAX_COLUMNS}))"))
         .withColumn("_bands", F.greatest("_columns", F.ceil(F.size("outline") / _CORNERS_PER_BAND)))
     )
-    latitude, longitude = F.col("latitude"), F.col("longitude")
+    y, x = F.col("latitude"), F.col("longitude")
     candidates = join_boxes(points, bounded.drop("outline")).select(
-        *points.columns, key, _band(latitude).alias("_band"), _column(longitude).alias("_column")
+        *points.columns, key, _band(y).alias("_band"), _column(x).alias("_column")
     )
+    counted, open_edges = (F.get(per_cell, F.col("_column")) for per_cell in ("_counted", "_open"))
     return (
         join_lookup(candidates, _bands(bounded, key), [key, "_band"])
-        .where(F.coalesce(F.get("_verdicts", F.col("_column")), _crosses_oddly(latitude, longitude)))
+        .where((counted + _crossings(open_edges, y, x)) % 2 == 1)
         .select(*points.columns, key)
     )
 
 
 def _bands(bounded: DataFrame, key: str) -> DataFrame:
-    """Each band of each polygon with its ``_edges``, and per column the verdict, or null if an edge touches it."""
+    """Each band with its ``_edges``, and per cell the indexes of the ``_open`` ones and the crossings ``_counted``."""
+    all_edges = F.sequence(F.lit(0), F.size("_edges") - 1)
 
-    def middle(index: Column, low: str, high: str, parts: str) -> Column:
-        return F.col(low) + (index + 0.5) * (F.col(high) - F.col(low)) / F.col(parts)
+    def open_edges(column: Column) -> Column:
+        def is_open(index: Column) -> Column:
+            edge = F.col("_edges")[index]
+            return (edge.east >= column) & ((edge.west <= column) | edge.ends)
 
-    def verdict(column: Column) -> Column:
-        def touches(edge: Column) -> Column:
-            return column.between(_column(F.least(edge.x1, edge.x2)), _column(F.greatest(edge.x1, edge.x2)))
+        touched = F.exists("_edges", lambda edge: column.between(edge.west, edge.east))
+        return F.when(touched, F.filter(all_edges, is_open))
 
-        y, x = middle(F.col("_band"), "lat_min", "lat_max", "_bands"), middle(column, "lon_min", "lon_max", "_columns")
-        return F.when(~F.exists("_edges", touches), _crosses_oddly(y, x))
+    def counted(open_here: Column, column: Column) -> Column:
+        y = F.expr("lat_min + (_band + 0.5D) * (lat_max - lat_min) / _bands")
+        x = F.col("lon_min") + (column + 0.5) * F.expr("(lon_max - lon_min) / _columns")
+        return _crossings(all_edges, y, x) - _crossings(open_here, y, x)
 
     frame = [key, *EDGES, "_columns", "_bands"]
+    end_bands = [_band(F.col("y1")), _band(F.col("y2"))]
+    # The columns between which an edge runs, and whether it ends in the band instead of passing through.
+    reach = {
+        "west": _column(F.least("x1", "x2")),
+        "east": _column(F.greatest("x1", "x2")),
+        "ends": F.col("_band").isin(end_bands),
+    }
     return materialize(
         bounded.selectExpr(*frame, _EDGES_OF_OUTLINE)
-        .withColumn("_band", F.explode(F.sequence(_band(F.col("y1")), _band(F.col("y2")))))
+        .withColumn("_band", F.explode(F.sequence(*end_bands)))
+        .withColumns(reach)
         .groupBy(*frame, "_band")
-        .agg(F.collect_list(F.struct("y1", "x1", "y2", "x2")).alias("_edges"))
-        .select(key, "_band", "_edges", F.transform(F.sequence(F.lit(0), "_columns"), verdict).alias("_verdicts"))
+        .agg(F.collect_list(F.struct("y1", "x1", "y2", "x2", *reach)).alias("_edges"))
+        .withColumn("_open", F.transform(F.sequence(F.lit(0), "_columns"), open_edges))
+        .select(key, "_band", "_edges", "_open", F.transform("_open", counted).alias("_counted"))
     )
 
 
-def _crosses_oddly(y: Column, x: Column) -> Column:
-    """Whether the way east from a point crosses an odd number of ``_edges``."""
+def _crossings(indexes: Column, y: Column, x: Column) -> Column:
+    """How many of the ``_edges`` at ``indexes``, which may be null, are crossed on the way east from a point."""
 
-    def crossed(edge: Column) -> Column:
+    def is_crossed(index: Column) -> Column:
+        edge = F.col("_edges")[index]
         meets_at = edge.x1 + F.try_divide((y - edge.y1) * (edge.x2 - edge.x1), edge.y2 - edge.y1)
         return ((edge.y1 > y) != (edge.y2 > y)) & (meets_at > x)
 
-    return F.size(F.filter("_edges", crossed)) % 2 == 1
+    return F.zeroifnull(F.array_size(F.filter(indexes, is_crossed)))
 
 
 def _band(latitude: Column) -> Column:

@@ -17,6 +17,8 @@ from milepost.sources.scratch import materialize
 # The numpy helpers below travel with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Sections reach Python in bundles. Several to a task even out the luck of hashing.
+_BUNDLES_PER_TASK = 8
 # A section goes by the position of its first point, except that a line's first section has this name.
 _FIRST_SECTION = -(2**63)
 
@@ -32,7 +34,7 @@ def simplify_lines(points: DataFrame, keys: Sequence[str], tolerance: float) ->
     """
     section, points_per_task = [*keys, "section"], rows_per_group(points.sparkSession)
     points = points.select(*keys, "position", "x", "y", F.lit(_FIRST_SECTION).alias("section"))
-    bundles = max(points.count() // points_per_task, points.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(points.count() // points_per_task, points.sparkSession.sparkContext.defaultParallelism)
 
     def finish(bundle: pd.DataFrame) -> pd.DataFrame:
         bundle = bundle.sort_values([*section, "position"])
@@ -41,7 +43,7 @@ def simplify_lines(points: DataFrame, keys: Sequence[str], tolerance: float) ->
 
     return (
         reduce(DataFrame.unionByName, _short_sections(points, section, tolerance, points_per_task))
-        .groupBy(F.pmod(F.xxhash64(*section), F.lit(bundles)))
+        .groupBy(F.pmod(F.xxhash64(*section), F.lit(tasks * _BUNDLES_PER_TASK)))
         .applyInPandas(finish, points.schema)
         .where("position != section")
         .drop("section")

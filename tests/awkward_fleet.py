@@ -43,10 +43,7 @@ def tables() -> dict[str, list[tuple]]:
         "truck_updates": _updates(chance, history),
         "position_store": _stored_positions(chance, history),
         "geofences": _fences(chance),
-        "tracker_inspections": 2 * [
-            (n, chance.choice([*everyone, None]), datetime(2025, 11, 5 + n % 6), chance.choice([True, False, None]))
-            for n in range(40)
-        ],
+        "tracker_inspections": _inspections(chance, everyone) * 2,
         "depots": [
             *((f"Yard {n}", 41 + chance.random() * 2, -89 + chance.random() * 3) for n in range(150)),
             *((name, *SITES[0]) for name in ("Twin", "twin", "\U0001f3ed")),
@@ -86,10 +83,8 @@ def _history(chance: random.Random) -> list[Ping]:
     for place, truck in enumerate(["LEAD", "\U0001f69b", "Ａ"]):
         fixes[truck] = [(now + timedelta(seconds=place * 20), y + place * 0.0012, x) for now, y, x in convoy]
     burst = datetime(2025, 11, 4, 14)
-    fixes[FLOODER] = [
-        (burst + timedelta(seconds=3.5 * n), round(41.7 + min(n, 700) * 3e-4, 6), round(-87.62 + math.sin(n / 25) / 99, 6))
-        for n in range(1000)
-    ]
+    slalom = [(round(41.7 + min(n, 700) * 3e-4, 6), round(-87.62 + math.sin(n / 25) / 99, 6)) for n in range(1000)]
+    fixes[FLOODER] = [(burst + timedelta(seconds=3.5 * n), *spot) for n, spot in enumerate(slalom)]
     corners = [(0.0, 0.0), (90.0, 0.0), (90.0, 180.0), (-90.0, -180.0), (41.80, -87.75), (41.95, -87.55), (0.0, 0.0)]
     fixes["EDGES"] = [(datetime(2025, 11, 4, 19, 57) + timedelta(minutes=n), *spot) for n, spot in enumerate(corners)]
     fixes["ONCE"] = [(datetime(2025, 10, 29), 41.95, -87.75)]
@@ -119,7 +114,8 @@ def _spellings(chance: random.Random, truck: str, instant: datetime, latitude: f
     ]
 
     def number(value: float) -> str | None:
-        odd = [f" {value} ", f"{value:.8e}", str(value).replace(".", ","), "NaN", "-Infinity", "181", "", "no fix", None]
+        odd = [f" {value} ", f"{value:.8e}", str(value).replace(".", ",")]
+        odd += ["NaN", "-Infinity", "181", "", "no fix", None]
         return chance.choice(odd) if chance.random() < 0.15 else f"{value:.6f}"
 
     event_ts = chance.choice(times) if chance.random() < 0.3 else f"{instant.isoformat()}+00:00"
@@ -150,13 +146,15 @@ def _backlog(chance: random.Random, history: list[Ping]) -> list[tuple]:
 
 def _lines(chance: random.Random) -> list[str]:
     lines = ["", "  ", "\t", "carrier lost", '{"truck_id": "T1", "lat', '{"truck_id": "T1"} and more', "[1]", "7", "{}"]
+    extras = [{}, {}, {"Latitude": 1.5}, {"tower": {"latitude": 2.5}}, {"note": '"latitude": 3'}]
     for truck in [*TRUCKS, "NEW"]:
         for instant, latitude, longitude in _shift(chance, datetime(2025, 11, 7, 13), chance.sample(SITES, 3)):
             spelled = _spellings(chance, truck, instant, latitude, longitude)
             fields = dict(zip(("truck_id", "latitude", "longitude", "event_ts"), spelled, strict=True))
             fields |= chance.choice([{}, {"latitude": latitude, "longitude": longitude}, {"latitude": {"deg": 41}}])
-            fields |= chance.choice([{}, {}, {"Latitude": 1.5}, {"tower": {"latitude": 2.5}}, {"note": '"latitude": 3'}])
-            line = json.dumps(dict(chance.sample(list(fields.items()), len(fields))), ensure_ascii=chance.random() < 0.5)
+            fields |= chance.choice(extras)
+            shuffled = dict(chance.sample(list(fields.items()), len(fields)))
+            line = json.dumps(shuffled, ensure_ascii=chance.random() < 0.5)
             lines += [line] * chance.choice([1, 1, 1, 2])
     chance.shuffle(lines)
     return lines
@@ -193,13 +191,15 @@ def _updates(chance: random.Random, history: list[Ping]) -> list[tuple]:
     """Most updates take effect at the very instant of one of the truck's pings."""
     choices = [_attributes(chance) for _ in range(5)] + [(None,) * 6]
     moments = [ping[:2] for ping in history[:70]] + [(truck, datetime(2025, 11, 3)) for truck in (None, "NEW", "T4")]
-    updates = [(n, truck, *chance.choice(choices), instant) for n, (truck, instant) in enumerate(moments + moments[::5])]
+    moments += moments[::5]
+    updates = [(n, truck, *chance.choice(choices), instant) for n, (truck, instant) in enumerate(moments)]
     return updates + updates[::7]
 
 
 def _stored_positions(chance: random.Random, history: list[Ping]) -> list[tuple]:
     last = {ping.truck_id: ping.event_ts for ping in sorted(history)}
-    spots = [(41.80, -87.55), (41.85, -87.70), (None, -87.6), (None, 0.0), (math.nan, -87.6), (41.99, -87.65), (None, None)]
+    spots = [(41.80, -87.55), (41.85, -87.70), (None, -87.6), (None, 0.0)]
+    spots += [(math.nan, -87.6), (41.99, -87.65), (None, None)]
     stored = [("RETIRED", datetime(2024, 1, 1), *SITES[0], *_attributes(chance), None)]
     for n, truck in enumerate([*TRUCKS, FLOODER, "LEAD"]):
         instant = [last[truck], last[truck] + timedelta(hours=1), last[truck] - timedelta(microseconds=1), None][n % 4]
@@ -207,6 +207,13 @@ def _stored_positions(chance: random.Random, history: list[Ping]) -> list[tuple]
     return stored
 
 
+def _inspections(chance: random.Random, trucks: list[str]) -> list[tuple]:
+    return [
+        (n, chance.choice([*trucks, None]), datetime(2025, 11, 5 + n % 6), chance.choice([True, False, None]))
+        for n in range(40)
+    ]
+
+
 def _fences(chance: random.Random) -> list[tuple]:
     def star(latitude: float, longitude: float, reach: float, corners: int, turns: int = 1) -> list[tuple]:
         rays = [(reach * chance.uniform(0.4, 1), turns * math.tau * n / corners) for n in range(corners)]

@@ -58,7 +58,8 @@ def write_data_set(folder: Path, **tables) -> str:
 
 
 def plain_rows(table: pa.Table) -> list[Row]:
-    fields = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    naive = pa.timestamp("us")
+    fields = [field.with_type(naive) if pa.types.is_timestamp(field.type) else field for field in table.schema]
     return [Row(**row) for row in table.cast(pa.schema(fields)).to_pylist()]
 
 

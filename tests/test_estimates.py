@@ -16,7 +16,8 @@ def large_fleet(spark):
     """One day of far more trucks than a sketch can hold exactly. Three of them send 1, 0.51 and 0.39 percent."""
     truck = "CASE WHEN n < 100 THEN 'loud' WHEN n < 151 THEN 'over' WHEN n < 190 THEN 'under' ELSE string(id) END"
     pings = spark.range(200_000).withColumn("n", F.expr("id % 10000"))
-    return pings.selectExpr(f"{truck} AS truck_id", "timestamp_millis(id * 400) AS event_ts", "event_ts AS _ingested_at")
+    instant = "timestamp_millis(id * 400)"
+    return pings.selectExpr(f"{truck} AS truck_id", f"{instant} AS event_ts", f"{instant} AS _ingested_at")
 
 
 @plan_on("approx_active_trucks", "awkward", "medium", "empty")
@@ -44,8 +45,8 @@ def test_active_trucks_of_a_large_fleet(spark, large_fleet):
 @plan_on("approx_lag_percentiles", "awkward", "medium", "empty")
 def test_lag_percentiles(rows, data_dir):
     lag = "(epoch_us(_ingested_at) - epoch_us(event_ts)) / 1e6"
-    groups = sql_rows(data_dir, f"SELECT region, _ingested_at::DATE, list({lag}) AS lags FROM regional_pings GROUP BY ALL")
-    lags = {group[:2]: sorted(group.lags) for group in groups}
+    groups = sql_rows(data_dir, f"SELECT region, _ingested_at::DATE, list({lag}) FROM regional_pings GROUP BY ALL")
+    lags = {(region, date): sorted(values) for region, date, values in groups}
     assert sorted(row[:3] for row in rows) == sorted((*key, len(values)) for key, values in lags.items())
     for row in rows:
         for share, estimate in ((0.5, row.p50), (0.95, row.p95), (0.99, row.p99)):
@@ -72,7 +73,7 @@ def test_chatty_trucks_of_a_large_fleet(large_fleet):
 @plan_on("approx_seen_keys", "awkward", "medium", "empty")
 def test_seen_keys(rows, data_dir):
     keys = sql_rows(data_dir, "SELECT DISTINCT truck_id, event_ts FROM clean_backlog")
-    stored = set(sql_rows(data_dir, "SELECT truck_id, event_ts FROM clean_backlog JOIN pings USING (truck_id, event_ts)"))
+    stored = set(keys) & set(sql_rows(data_dir, "SELECT truck_id, event_ts FROM pings"))
     flagged = {row[:2] for row in rows if row.maybe_stored}
     assert sorted(row[:2] for row in rows if row.maybe_stored is not None) == sorted(keys)
     assert stored <= flagged
@@ -81,8 +82,13 @@ def test_seen_keys(rows, data_dir):
 
 @plan_on("map_points_sample", "awkward", "small", "empty")
 def test_the_map_shows_a_tenth_of_each_region(rows, data_dir):
-    statement = "SELECT truck_id, region, latitude, longitude FROM regional_pings SEMI JOIN latest_pings USING (truck_id, event_ts)"
-    positions = sql_rows(data_dir, statement)
+    positions = sql_rows(
+        data_dir,
+        """
+        SELECT truck_id, region, latitude, longitude
+        FROM regional_pings SEMI JOIN latest_pings USING (truck_id, event_ts)
+        """,
+    )
     trucks = Counter(position.region for position in positions)
     drawn = Counter(row.region for row in rows)
     assert drawn == {region: ceil(count / 10) for region, count in trucks.items()}
@@ -91,7 +97,9 @@ def test_the_map_shows_a_tenth_of_each_region(rows, data_dir):
 
 
 def test_the_map_of_a_large_region_is_fair_and_repeatable(spark):
-    positions = spark.range(8000).selectExpr("string(id) AS truck_id", "'North' AS region", "id AS latitude", "0 AS longitude")
+    positions = spark.range(8000).selectExpr(
+        "string(id) AS truck_id", "'North' AS region", "id AS latitude", "0 AS longitude"
+    )
     drawn = fetch(map_sample(positions))
     assert drawn == fetch(map_sample(positions.orderBy(F.desc("latitude")).repartition(3)))
     assert len(drawn) == 500

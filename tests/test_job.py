@@ -51,7 +51,7 @@ def command(spark, tmp_path_factory):
 
 @pytest.mark.parametrize(
     "change",
-    [{"landing": " "}, {"tables": None}, {"geofence": "downtown"}, *({"window_minutes": n} for n in (0, -5, 2.5, True))],
+    [{"landing": " "}, {"tables": None}, {"geofence": "town"}, *({"window_minutes": n} for n in (0, -5, 2.5, True))],
     ids=str,
 )
 def test_invalid_parameters_are_refused(config, change):
@@ -99,7 +99,9 @@ def test_a_stopped_run_is_completed_by_the_next_and_an_idle_run_writes_nothing(s
 @plan_on("truck_details_upsert", "awkward", "small")
 def test_only_changed_details_are_rewritten(rows, data_dir):
     stored = sql_rows(data_dir, "SELECT * REPLACE (updated_at::TIMESTAMP AS updated_at) FROM truck_details")
-    updates = sql_rows(data_dir, "SELECT * EXCLUDE (update_id, changed_at) FROM truck_updates ORDER BY changed_at, update_id")
+    updates = sql_rows(
+        data_dir, "SELECT * EXCLUDE (update_id, changed_at) FROM truck_updates ORDER BY changed_at, update_id"
+    )
     stored, latest = ({row.truck_id: row for row in table if row.truck_id is not None} for table in (stored, updates))
     assert sorted(row.truck_id for row in rows) == sorted(stored | latest)
     for row in rows:

@@ -4,6 +4,7 @@ import math
 import statistics
 from collections import Counter
 from datetime import UTC, datetime
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -31,7 +32,7 @@ YARD, SITE = (41.80, -87.70), (41.90, -87.60)
 
 def drive(truck, minute, corners, pings_per_leg=10):
     """The pings of one trip along some corners, a minute apart."""
-    way = np.concatenate([np.linspace(a, b, pings_per_leg, endpoint=False) for a, b in zip(corners, corners[1:], strict=False)])
+    way = np.concatenate([np.linspace(a, b, pings_per_leg, endpoint=False) for a, b in pairwise(corners)])
     return [ping(truck, minute + n, tuple(spot)) for n, spot in enumerate([*way.tolist(), corners[-1]])]
 
 
@@ -63,14 +64,16 @@ def test_fault_scores_ignore_later_verdicts_and_are_equal_without_both(awkward):
     pings, inspections = awkward("ping_history", "tracker_inspections")
     cutoff = learning.LATER_INSPECTIONS
     reversed_later = inspections.withColumn("faulty", F.col("faulty") == (F.col("inspected_at") < F.lit(cutoff)))
-    assert_same_rows(fetch(fault_scores(pings, reversed_later, cutoff)), fetch(fault_scores(pings, inspections, cutoff)))
+    assert_same_rows(*(fetch(fault_scores(pings, verdicts, cutoff)) for verdicts in (reversed_later, inspections)))
     assert len(set(fetch(fault_scores(pings, inspections.where("faulty"), cutoff), "fault_score"))) == 1
 
 
 @plan_on("region_inference_model", "awkward", "medium", "empty")
 def test_regions_are_inferred_for_recently_listed_trucks(rows, data_set, data_dir):
     role = "CASE WHEN region IS NULL THEN 'unlabelled' WHEN updated_at < '2025-09-01' THEN 'train' ELSE 'test' END"
-    trucks = sql_rows(data_dir, f"SELECT truck_id, region, {role} FROM latest_pings LEFT JOIN truck_details USING (truck_id)")
+    trucks = sql_rows(
+        data_dir, f"SELECT truck_id, region, {role} FROM latest_pings LEFT JOIN truck_details USING (truck_id)"
+    )
     assert_same_rows([row[:3] for row in rows], trucks)
     assert {row.predicted_region for row in rows} <= {row.listed_region for row in rows if row.role == "train"}
     if data_set == "medium":
@@ -149,7 +152,7 @@ def test_arrival_scores_rank_the_trucks_that_arrive(rows, data_set, data_dir):
 
 
 def test_a_saved_arrival_model_scores_from_the_past_alone(spark, data_dirs, tmp_path):
-    # Once a session has observed a metric it cannot be serialised, nor can a model that keeps a reference to it.
+    # Once a session has observed a metric it cannot be serialised, nor can a model that holds on to it.
     spark.range(1).observe(Observation(), F.count("*")).collect()
     scored = learning.geofence_arrival_model(spark, data_dirs["awkward"], model_dir=str(tmp_path / "model"))
     so_far = F.col("event_ts") < F.lit(datetime(2025, 11, 4, 14, 10, tzinfo=UTC))
@@ -185,7 +188,7 @@ def test_waypoints_divide_a_trip_by_distance_and_not_by_time(either_spark):
     pings = [one._replace(event_ts=at(5)) if one.latitude == 41.04 else one for one in crawl_then_rush + next_trip]
     paths = [row.path for row in fetch(trip_paths(frame(either_spark, "ping_history", pings)))]
     expected = [np.linspace((-87, south), (-87, north), LEGS + 1) for south, north in ((41, 41.04), (42, 42.016))]
-    np.testing.assert_allclose(paths, expected, atol=1e-7, rtol=0)
+    np.testing.assert_allclose(np.reshape(paths, (2, LEGS + 1, 2)), expected, atol=1e-7, rtol=0)
 
 
 def test_routes_tell_apart_direction_and_the_way_taken(spark):

@@ -118,7 +118,8 @@ def test_polygons_follow_the_even_odd_rule_even_on_their_edges(spark, chance):
     points = lattice + [(chance.uniform(0, 2), chance.uniform(0, 2)) for _ in range(600)]
     outlines = [chance.choices(lattice, k=corners) for corners in (3, 3, 4, 5, 8, 40, 400)]
     outlines.append([(0.0, 0.0), (0.0, 2.0), (0.51, 2.0), (0.51, 1.0), (2.0, 1.0), (2.0, 0.0)])
-    polygons = frame(spark, "shape INT, outline ARRAY<STRUCT<latitude: DOUBLE, longitude: DOUBLE>>", enumerate(outlines))
+    columns = "shape INT, outline ARRAY<STRUCT<latitude: DOUBLE, longitude: DOUBLE>>"
+    polygons = frame(spark, columns, enumerate(outlines))
     found = join_polygons(frame(spark, POINT, [(n, *point) for n, point in enumerate(points)]), polygons, "shape")
     expected = [
         (n, shape)
@@ -143,7 +144,8 @@ def test_nearest_targets_are_found_in_crowds_at_the_poles_and_across_longitude_1
     expected = []
     for place, *here in places:
         ranked = sorted((great_circle_km(here, there), target) for target, *there in targets)[:3]
-        expected += [(place, n + 1, target, km) for n, (km, target) in enumerate(ranked) if km <= (within_km or math.inf)]
+        in_reach = [(target, km) for km, target in ranked if within_km is None or km <= within_km]
+        expected += [(place, choice, *offer) for choice, offer in enumerate(in_reach, start=1)]
     assert_same_rows(fetch(found, "id", "choice", "target", "km"), expected)
 
 
@@ -178,7 +180,8 @@ def test_lines_are_simplified_alike_whether_or_not_they_fit_a_task(either_spark,
         "dot": [(1.0, 2.0)],
     }
     points = [(name, n, *point) for name, line in lines.items() for n, point in enumerate(line)]
-    kept = simplify_lines(frame(either_spark, "name STRING, position BIGINT, x DOUBLE, y DOUBLE", points), ["name"], 0.1)
+    columns = "name STRING, position BIGINT, x DOUBLE, y DOUBLE"
+    kept = simplify_lines(frame(either_spark, columns, points), ["name"], 0.1)
     expected = [(name, n) for name, line in lines.items() for n in brute_force.douglas_peucker(line, 0.1)]
     assert fetch(kept, "name", "position") == sorted(expected)
 

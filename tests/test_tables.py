@@ -111,14 +111,14 @@ def test_an_export_is_geojson_and_replaces_only_its_dates(spark, tmp_path):
     def export(*pings):
         return export_tracks(daily_lines(frame(spark, "ping_history", pings)), str(tmp_path))
 
+    def geometries(folder):
+        lines = [line for file in Path(folder).glob("part-*") for line in file.read_text().splitlines()]
+        return [json.loads(line)["geometry"] for line in lines]
+
     export(ping("old", 0), ping("next day", 24 * 60))
     folders = export(ping("new", 0), ping("new", 1, OUTSIDE))
-    geometries = {
-        date: [json.loads(line)["geometry"] for file in Path(folder).glob("part-*") for line in file.read_text().splitlines()]
-        for date, folder in folders.items()
-    }
     inside, outside = list(INSIDE[::-1]), list(OUTSIDE[::-1])
-    assert geometries == {
+    assert {date: geometries(folder) for date, folder in folders.items()} == {
         "2025-11-03": [{"type": "LineString", "coordinates": [inside, outside]}],
         "2025-11-04": [{"type": "Point", "coordinates": inside}],
     }

@@ -77,8 +77,8 @@ def test_bronze_matches_a_line_by_line_reading(rows, data_dir):
             extras = {name: value for name, value in values.items() if name not in FIELDS}
         except (AttributeError, ValueError):
             return None, None, None, None, canonical(line)
-        compact = {name: json.dumps(value, separators=(",", ":")) for name, value in values.items() if value is not None}
-        texts = compact | {name: text for name, text in literals.items() if isinstance(text, str)}
+        compact = {name: json.dumps(value, separators=(",", ":")) for name, value in values.items()}
+        texts = compact | {name: text for name, text in literals.items() if isinstance(text, str | None)}
         return *map(texts.get, FIELDS), canonical(json.dumps(extras)) if extras else None
 
     lines = sql_rows(data_dir, "SELECT raw_line, source_file FROM landing_lines")
