@@ -43,11 +43,10 @@ def reconcile_trucks(bronze: DataFrame, quarantine: DataFrame, silver: DataFrame
 def reconcile_runs(classified: DataFrame, silver: DataFrame) -> DataFrame:
     """What merging classified bronze rows into ``silver`` does with the rows of each ingest run."""
     received = classified.groupBy("_ingested_at").agg(
-        F.count_distinct("_source_file").alias("files"),
-        F.count("*").alias("bronze_rows"),
-        F.count("reason").alias("quarantined"),
+        F.count_distinct("_source_file").alias("files"), F.count("*").alias("bronze_rows")
     )
     copies = accepted(classified).groupBy(*PING_KEY, "_ingested_at").agg(F.count("*").alias("copies"))
+    clean = copies.groupBy("_ingested_at").agg(F.sum("copies").alias("clean"))
     # A stored key counts in every run that repeats it; the runs of a new key fold into the first, which inserts it.
     outcomes = (
         copies.join(silver.select(*PING_KEY, F.lit(True).alias("stored")), list(PING_KEY), "left")
@@ -57,9 +56,15 @@ def reconcile_runs(classified: DataFrame, silver: DataFrame) -> DataFrame:
         .agg(F.expr("count_if(stored IS NULL) AS inserted"), F.expr("sum(if(stored, copies, 0)) AS already_stored"))
     )
     return (
-        received.join(outcomes, "_ingested_at", "left")
-        .fillna({"inserted": 0, "already_stored": 0})
-        .withColumn("duplicates", F.expr("bronze_rows - quarantined - inserted - already_stored"))
+        received.join(clean.join(outcomes, "_ingested_at", "full"), "_ingested_at", "left")
+        .fillna(0)
+        .selectExpr(
+            *received.columns,
+            "bronze_rows - clean AS quarantined",
+            "inserted",
+            "already_stored",
+            "clean - inserted - already_stored AS duplicates",
+        )
     )
 
 

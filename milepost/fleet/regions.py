@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from milepost.fleet.trucks import or_unknown, states, with_attribute_as_of, with_region
 from milepost.functions.clock import HOUR, MINUTE, floor_time, hours_from, shift_time, utc_hour
 from milepost.functions.geo import Box
-from milepost.operators.conform import with_blank_row
+from milepost.operators.conform import blank_row
 
 
 def checked_window_minutes(minutes: int) -> int:
@@ -134,8 +134,9 @@ def utilisation(details: DataFrame, pings: DataFrame) -> DataFrame:
         "capacity_lbs": "sum(capacity_lbs)",
         "idle_capacity_lbs": "sum(capacity_lbs) FILTER (WHERE hours IS NULL)",
     }
+    # Without any row, a rollup would not even give the total of the fleet.
     return (
-        with_blank_row(trucks)
+        trucks.union(blank_row(trucks.sparkSession, trucks.schema))
         .withColumns({name: or_unknown(name) for name in ("region", "home_depot")})
         .rollup("region", "home_depot")
         .agg(

@@ -31,7 +31,7 @@ def beginning_of_time() -> Column:
     return F.expr("TIMESTAMP '0001-01-01 00:00:00Z'")
 
 
-def round_down(value: Column, step: int) -> Column:
+def round_down(value: Column, step: Column | int) -> Column:
     """The greatest multiple of ``step`` at or below an integer, negative ones included."""
     return value - F.pmod(value, F.lit(step))
 

@@ -1,6 +1,6 @@
 """Fit rows to declared columns: their names, order, types and required values."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,7 +28,6 @@ def with_violations(rows: DataFrame, declared: StructType) -> DataFrame:
     return conformed.withColumn("violations", F.nullif(F.concat_ws(",", *missing), F.lit("")))
 
 
-def with_blank_row(rows: DataFrame) -> DataFrame:
-    """Add one row of nulls. Without any row, Spark's rollup and cube would not even give a grand total."""
-    one_row = rows.sparkSession.range(1, numPartitions=1)
-    return rows.union(one_row.select(*conformed_columns(StructType(), rows.schema)))
+def blank_row(spark: SparkSession, declared: StructType) -> DataFrame:
+    """One row of nulls."""
+    return spark.range(1, numPartitions=1).select(*conformed_columns(StructType(), declared))

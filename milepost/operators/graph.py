@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.operators.joins import TOTAL_BYTES, join_lookup
 from milepost.operators.ranking import first_per_key
 from milepost.sources.scratch import materialize
 
@@ -30,29 +31,30 @@ def connected_components(links: DataFrame) -> DataFrame:
     works on fewer links than the last.
     """
     links = materialize(links.select("source", "target"))
+    # No table of labels has more rows than the links have ends, so one measurement holds for all of them.
+    label_bytes = links.selectExpr(f"3 * {TOTAL_BYTES}").first()[0]
+
+    def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+        labelled = join_lookup(rows, labels.toDF(column, "label"), [column], "left", label_bytes)
+        return labelled.withColumn(column, F.coalesce("label", column)).select(*rows.columns)
+
     merges = []
     for iteration in count():
         choices = both_ways(links).selectExpr("source AS node", "stack(2, source, target) AS choice")
-        chosen = F.min_by("choice", F.xxhash64("choice", F.lit(iteration)))
+        chosen = F.min_by("choice", F.xxhash64("choice", F.lit(str(iteration))))
         merged = materialize(choices.groupBy("node").agg(chosen.alias("component")))
         merges.append(merged)
         links = materialize(
-            links.join(merged.toDF("source", "one"), "source")
-            .join(merged.toDF("target", "other"), "target")
-            .where("one != other")
-            .selectExpr("least(one, other) AS source", "greatest(one, other) AS target")
+            relabel(relabel(links, "source", merged), "target", merged)
+            .where("source != target")
+            .selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
             .distinct()
         )
         if links.isEmpty():
             break
 
-    # Undo the merges from the last to the first, so that no join has a whole component under one key.
-    labels = merges.pop()
-    for merged in reversed(merges):
-        labels = merged.join(labels.toDF("component", "later"), "component", "left").selectExpr(
-            "node", "coalesce(later, component) AS component"
-        )
-    return labels
+    # Undoing the merges from the last to the first touches each of these shrinking tables once.
+    return reduce(lambda labels, merged: relabel(merged, "component", labels), reversed(merges))
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:

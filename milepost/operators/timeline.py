@@ -20,6 +20,9 @@ from milepost.sources.scratch import materialize
 
 SLICE = "_slice"
 
+# The parts of a crowded slice are planned to be this full, since its rows are seldom spread evenly.
+_PART_FILL = 0.25
+
 # Guests sort before or after a slice's own rows.
 _EARLIER, _OWN, _LATER = -1, 0, 1
 
@@ -164,21 +167,22 @@ class Timeline:
     def _slices(self, rows: DataFrame, summary: Sequence[Column]) -> tuple[DataFrame, DataFrame]:
         """The rows with their slice, and the summary of each slice.
 
-        A slice with more rows than a task should get is cut again, into parts that are as many positions wide as
-        that limit. Rows of distinct order cannot overfill those.
+        A slice with more rows than a task should get is cut into parts, and these again if need be.
         """
         is_time = isinstance(rows.schema[self.order].dataType, TimestampType)
         position = F.unix_micros(self.order) if is_time else F.col(self.order)
-        sliced = rows.withColumn(SLICE, round_down(position, self.slice_width))
         group, limit = [*self.keys, SLICE], rows_per_group(rows.sparkSession)
-        if self.slice_width > limit:
-            summaries = materialize(sliced.groupBy(*group).agg(*summary, (F.count("*") > limit).alias("_crowded")))
-            crowded = summaries.where("_crowded").select(*group, "_crowded")
+        count, extent = F.count("*"), F.max(position) - F.min(position)
+        part_width = F.when((count > limit) & (extent > 0), F.ceil(extent * (_PART_FILL * limit / count)))
+
+        sliced = rows.withColumn(SLICE, round_down(position, self.slice_width))
+        while True:
+            summaries = materialize(sliced.groupBy(*group).agg(*summary, part_width.alias("_width")))
+            crowded = summaries.where("_width IS NOT NULL").select(*group, "_width")
             if crowded.isEmpty():
                 return sliced, summaries
-            part = F.when(F.col("_crowded"), round_down(position - F.col(SLICE), limit)).otherwise(0)
-            sliced = join_lookup(sliced, crowded, group, "left").withColumn(SLICE, F.col(SLICE) + part).drop("_crowded")
-        return sliced, sliced.groupBy(*group).agg(*summary)
+            part = F.col(SLICE) + F.zeroifnull(round_down(position - F.col(SLICE), F.col("_width")))
+            sliced = join_lookup(sliced, crowded, group, "left").withColumn(SLICE, part).select(*sliced.columns)
 
     def _guests(self, summaries: DataFrame, looks: Mapping[str, Look]) -> DataFrame:
         """For each slice and side, a row whose columns hold what the slice would see if it could look beyond itself."""

@@ -13,7 +13,7 @@ from milepost.plans.staging import warehouse_with_details
 from milepost.sources.inputs import load, load_all, load_stream
 from milepost.sources.replay import play_back
 from milepost.streaming.positions import position_stream, reflag, update_positions
-from milepost.streaming.region_windows import TouchedRange, update_region_windows
+from milepost.streaming.region_windows import touched_windows, update_region_windows
 from milepost.warehouse.details import upsert_details
 from milepost.warehouse.layouts import DETAIL_VERSIONS
 from milepost.warehouse.tables import Warehouse
@@ -71,12 +71,12 @@ def position_live_details(spark: SparkSession, data_dir: str, change_at: datetim
     pings, updates = load_all(spark, data_dir, "ping_history", "truck_updates")
     is_early = F.col("_ingested_at") < F.lit(change_at)
     with position_stream(warehouse, DOWNTOWN).running() as query:
-        warehouse.silver.append(pings.where(is_early), rebalance=False)
+        warehouse.silver.append(pings.where(is_early), arrange=False)
         query.processAllAvailable()
         first_stage = warehouse.positions.read().selectExpr("truck_id", "event_ts", "1 AS stage")
 
         upsert_details(warehouse, updates.where(F.col("changed_at") < F.lit(change_at)))
-        warehouse.silver.append(pings.where(~is_early), rebalance=False)
+        warehouse.silver.append(pings.where(~is_early), arrange=False)
         query.processAllAvailable()
     positions = warehouse.positions.read().drop("in_geofence", *_BOOKKEEPING)
     return positions.join(first_stage, ["truck_id", "event_ts"], "left").fillna({"stage": 2})
@@ -100,7 +100,7 @@ def region_windows_new_size(spark: SparkSession, data_dir: str, change_at: datet
     pings = load(spark, data_dir, "ping_history")
     is_early = F.col("_ingested_at") < F.lit(change_at)
     for arrived, minutes in ((is_early, 5), (~is_early, 10)):
-        warehouse.silver.append(pings.where(arrived), rebalance=False)
+        warehouse.silver.append(pings.where(arrived), arrange=False)
         update_region_windows(warehouse, minutes)
     return warehouse.region_windows.read().drop(*_BOOKKEEPING)
 
@@ -112,11 +112,11 @@ def region_recount_after_move(
     warehouse = warehouse_with_details(spark, data_dir)
     pings, updates = load_all(spark, data_dir, "ping_history", "truck_updates")
     is_delayed = in_period("_ingested_at", *delayed)
-    warehouse.silver.append(pings.where(~is_delayed), rebalance=False)
+    warehouse.silver.append(pings.where(~is_delayed), arrange=False)
     update_region_windows(warehouse, minutes)
 
     upsert_details(warehouse, updates)
-    warehouse.silver.append(pings.where(is_delayed), rebalance=False)
+    warehouse.silver.append(pings.where(is_delayed), arrange=False)
     update_region_windows(warehouse, minutes)
-    recounted = TouchedRange.of(pings.where(is_delayed), minutes).holds("window_start").alias("recounted")
+    recounted = touched_windows(pings.where(is_delayed), minutes).surround("window_start").alias("recounted")
     return warehouse.region_windows.read().select("window_start", "region", "pings", "trucks", recounted)

@@ -73,8 +73,9 @@ def silver_replay_renamed_stream(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def silver_merge_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the backlog into silver, reading only the dates it holds, and sum up each date of the merged table."""
-    silver = _warehouse_with_history(spark, data_dir).silver
+    """Store the history by date and truck, merge the backlog into just the dates it holds, and sum up each date."""
+    silver = Warehouse.in_scratch(spark).silver
+    silver.append(load(spark, data_dir, "ping_history"))
     with cached(accepted(classify(load(spark, data_dir, "bronze_backlog")))) as backlog:
         touched = insert_new_pings(silver, backlog)
     return (
@@ -92,5 +93,5 @@ def silver_merge_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _warehouse_with_history(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.in_scratch(spark)
-    warehouse.silver.append(load(spark, data_dir, "ping_history"), rebalance=False)
+    warehouse.silver.append(load(spark, data_dir, "ping_history"), arrange=False)
     return warehouse

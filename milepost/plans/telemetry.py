@@ -11,7 +11,7 @@ from milepost.functions.clock import utc
 from milepost.job import JobConfig, run_job
 from milepost.operators.joins import join_lookup
 from milepost.plans.staging import interrupted
-from milepost.sources.inputs import load, load_all
+from milepost.sources.inputs import load_all
 from milepost.sources.landing import land
 from milepost.sources.scratch import new_folder
 from milepost.warehouse import reports

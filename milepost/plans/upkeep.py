@@ -58,7 +58,7 @@ def table_layout_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 def retract_bad_load(spark: SparkSession, data_dir: str, bad_runs: tuple[datetime, datetime] = BAD_RUNS) -> DataFrame:
     """Build silver and gold, withdraw some ingest runs, and return where each truck that lost pings now stands."""
     warehouse = warehouse_with_details(spark, data_dir)
-    warehouse.silver.append(load(spark, data_dir, "ping_history"), rebalance=False)
+    warehouse.silver.append(load(spark, data_dir, "ping_history"), arrange=False)
     update_positions(warehouse, DOWNTOWN)
     update_region_windows(warehouse, 5)
     before = warehouse.positions.read().selectExpr("truck_id", "event_ts AS old_event_ts")
@@ -78,7 +78,7 @@ def promote_rescued_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process the backlog, then recover the rejects that only use a known wrong format; return those pings."""
     warehouse = Warehouse.in_scratch(spark)
-    warehouse.silver.append(load(spark, data_dir, "ping_history"), rebalance=False)
+    warehouse.silver.append(load(spark, data_dir, "ping_history"), arrange=False)
     update_silver(warehouse, load_stream(spark, data_dir, "bronze_backlog"))
     return repair_quarantine(warehouse)
 
@@ -92,7 +92,7 @@ def silver_compaction(spark: SparkSession, data_dir: str, loads: int = 3) -> Dat
     """Fill silver load by load and compact the dates that several loads wrote to; count pings and files per date."""
     silver = Warehouse.in_scratch(spark).silver
     for arrived in arrival_loads(load(spark, data_dir, "ping_history"), loads):
-        silver.append(arrived, rebalance=False)
+        silver.append(arrived, arrange=False)
 
     def inventory(moment: str) -> DataFrame:
         files = silver.read().select(utc_date("event_ts").alias("event_date"), F.input_file_name().alias("file"))

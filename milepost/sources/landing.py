@@ -1,22 +1,23 @@
 """The landing folder, where gateways upload files with one JSON ping per line.
 
-An upload is either a plain file or, when Spark wrote it, a folder ``upload=<name>`` with the file inside.
+An upload is either a plain file or, when Spark wrote it, a folder ``upload=<name>`` with the file inside. A plain
+file whose name starts with a dot or an underscore counts as unfinished and is not read.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LINES_PER_FILE = 2_000_000
+from milepost.limits import rows_per_group
 
 
 def land(lines: DataFrame, landing: str) -> None:
     """Write each ``source_file`` as one UTF-8 file that holds its ``raw_line`` values in ``line_no`` order.
 
-    An upload of more than ``LINES_PER_FILE`` lines lands in parts, so that no task has to write all of it.
+    An upload with more lines than one task should get lands in several parts.
     """
     (
         lines.withColumn("upload", F.url_encode("source_file"))
-        .repartition("upload", F.floor(F.col("line_no") / LINES_PER_FILE))
+        .repartition("upload", F.floor(F.col("line_no") / rows_per_group(lines.sparkSession)))
         .sortWithinPartitions("upload", "line_no")
         .select("upload", "raw_line")
         .write.mode("append")
@@ -27,8 +28,10 @@ def land(lines: DataFrame, landing: str) -> None:
 
 def landed_lines(spark: SparkSession, landing: str) -> DataFrame:
     """Stream each ``line`` that is not blank, with the path of its file as ``_source_file``."""
+    # By default Spark passes over files a week older than the newest, such as those restored from a backup.
     return (
-        spark.readStream.text(landing, recursiveFileLookup=True)
+        spark.readStream.option("maxFileAge", "36500d")
+        .text(landing, recursiveFileLookup=True)
         .selectExpr("value AS line", "_metadata.file_path AS _source_file")
         .where(F.col("line").rlike(r"(?U)\S"))
     )

@@ -29,6 +29,6 @@ def arrival_loads(rows: DataFrame, loads: int) -> list[DataFrame]:
 def play_back(rows: DataFrame, table: Table, process: Callable[[], Outcome], loads: int = 2) -> Outcome:
     """Append rows to ``table`` load by load, call ``process`` after each, and return what it gave last."""
     for load in arrival_loads(rows, loads):
-        table.append(load, rebalance=False)
+        table.append(load, arrange=False)
         outcome = process()
     return outcome

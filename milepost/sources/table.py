@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from milepost.operators.conform import conformed_columns
+from milepost.operators.conform import blank_row, conformed_columns
 from milepost.sources.folders import WITHOUT_MARKER, Location
 
 _CONTENTS = "_contents.json"
@@ -90,7 +90,8 @@ class Table:
         stored, schema = self.folders(), self.schema
         paths = [path for name in stored if partitions is None or name in partitions for path in stored[name]]
         if not paths:
-            return self.spark.range(0).select(*conformed_columns(StructType(), schema)).limit(0)
+            # Known to be empty at planning time, so that Spark leaves out any join with it.
+            return blank_row(self.spark, schema).limit(0)
         return self.spark.read.load(paths, self.layout.file_format, schema)
 
     def stream(self) -> DataFrame:
@@ -112,12 +113,12 @@ class Table:
             contents.schema = schema.add(name, data_type).jsonValue()
             self._publish(self._new_staging(), "layout", contents)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, rebalance: bool = True) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None, arrange: bool = True) -> None:
         """Add rows. If any of them lacks a required value, the write fails and stores nothing.
 
-        Rows copied from files that are roughly in order of time need no ``rebalance``, which saves a shuffle.
+        Rows that are already roughly in order of time can do without ``arrange``, which saves a shuffle and a sort.
         """
-        self._write(rows, "append", (), batch, rebalance)
+        self._write(rows, "append", (), batch, arrange)
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, batch: Batch | None = None) -> None:
         """Put ``rows`` in the place of the whole table, or those that belong there in that of some partitions."""
@@ -137,7 +138,7 @@ class Table:
         return [folder.path for folder in older if folder.name.endswith("-replace") and folder.name not in used]
 
     def _write(
-        self, rows: DataFrame, kind: str, superseded: Collection[str], batch: Batch | None, rebalance: bool = True
+        self, rows: DataFrame, kind: str, superseded: Collection[str], batch: Batch | None, arrange: bool = True
     ) -> None:
         contents = self._contents()
         if batch:
@@ -148,10 +149,9 @@ class Table:
         levels = list(self.layout.partition_by)
         columns = conformed_columns(rows.schema, StructType.fromJson(contents.schema), enforce_required=True)
         rows = rows.select(*columns, *self._partition_columns())
-        if self.layout.sort_by:
+        if arrange and self.layout.sort_by:
             # Rebalancing gathers small partitions into few files and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", *levels) if rebalance else rows
-            rows = rows.sortWithinPartitions(*levels, *self.layout.sort_by)
+            rows = rows.hint("rebalance", *levels).sortWithinPartitions(*levels, *self.layout.sort_by)
         staging = self._new_staging()
         rows.write.save(staging.path, self.layout.file_format, partitionBy=levels, **WITHOUT_MARKER)
 

@@ -8,12 +8,13 @@ from milepost.operators.merge import absent_from
 from milepost.sources.table import Batch, Layout, Table
 from milepost.streaming.runner import Stream
 from milepost.streaming.silver import update_silver
+from milepost.warehouse.hours import Hours
 from milepost.warehouse.layouts import RECEIVED_COLUMNS, REJECT_COLUMNS, date_of
 from milepost.warehouse.tables import Warehouse
 
 ADDRESS = ["bus_partition", "bus_offset"]
 
-# A redelivered record keeps its `appended_at`, so its first delivery is found in the same partition.
+# A redelivered record keeps its `appended_at`, so its first delivery is found in the same hour.
 BUS_BRONZE = Layout(
     "bus_partition BIGINT NOT NULL, bus_offset BIGINT NOT NULL, appended_at TIMESTAMP NOT NULL, payload BINARY,"
     f" {RECEIVED_COLUMNS}",
@@ -31,7 +32,10 @@ def ingest_bus(warehouse: Warehouse, records: DataFrame) -> Table:
     bronze = warehouse.table("bronze_bus_records", BUS_BRONZE)
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        new = absent_from(bronze.read(bronze.partition_sizes(rows)), rows.dropDuplicates(ADDRESS), ADDRESS)
+        hours = Hours.of(rows, "appended_at")
+        if not hours:
+            return
+        new = absent_from(hours.read(bronze, "appended_at"), rows.dropDuplicates(ADDRESS), ADDRESS)
         decoded = new.withColumns(
             {
                 "text": F.try_validate_utf8(F.col("payload").cast("string")),

@@ -2,7 +2,7 @@
 
 Lost fixes stream in from the quarantine and clean pings from silver, in any order and however late. A
 stream-to-stream join would have to keep both sides in state for ever to allow that. They are stored anyway, so a
-batch from either side has the dates it touches matched afresh.
+batch from either side has the hours it touches matched afresh.
 """
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from milepost.functions.clock import SECOND, shift_time
 from milepost.functions.parsing import parse_instant
 from milepost.sources.table import Batch, Layout, Table
 from milepost.streaming.runner import Stream
+from milepost.warehouse.hours import Hours
 from milepost.warehouse.layouts import date_of
 from milepost.warehouse.tables import Warehouse
 
@@ -43,11 +44,12 @@ def update_recoveries(warehouse: Warehouse, within_seconds: int = 600) -> Table:
 
     def write(rows: DataFrame, batch: Batch) -> None:
         may_concern = F.explode(F.array("event_ts", shift_time("event_ts", -span)))
-        dates = table.partition_sizes(rows.select(may_concern.alias("lost_ts")))
-        if dates:
-            known = table.read(dates).selectExpr("truck_id", "lost_ts AS event_ts")
+        hours = Hours.of(rows.select(may_concern.alias("lost_ts")), "lost_ts")
+        if hours:
+            known = hours.read(table, "lost_ts").selectExpr("truck_id", "lost_ts AS event_ts")
             lost = known.unionByName(rows.where("lost").drop("lost"))
-            table.replace(recoveries(lost, warehouse.pings_from(dates, overhang=span), span), dates, batch)
+            pings = hours.read(warehouse.silver, "event_ts", overhang=span)
+            hours.replace(table, "lost_ts", recoveries(lost, pings, span), batch)
 
     lost_side = lost_fixes(warehouse.quarantine.stream()).withColumn("lost", F.lit(True))
     clean_side = warehouse.ping_stream().select(*PING_KEY, F.lit(False).alias("lost"))

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.fleet.regions import checked_window_minutes, region_windows, window_start
-from milepost.functions.clock import MINUTE, utc_date
-from milepost.operators.merge import replace_where
+from milepost.functions.clock import MINUTE
 from milepost.sources.table import Batch
 from milepost.streaming.runner import Stream
+from milepost.warehouse.hours import Hours
 from milepost.warehouse.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,54 +27,31 @@ class WindowReport:
     pings: int
 
 
-@dataclass(frozen=True)
-class TouchedRange:
-    """From the start of some pings' first window to the end of their last, and the dates on which theirs start.
-
-    The ends are epoch microseconds, which no local time zone can bend on their way through Python.
-    """
-
-    minutes: int
-    start: int
-    end: int
-    dates: frozenset[str]
-
-    @classmethod
-    def of(cls, pings: DataFrame, minutes: int) -> "TouchedRange":
-        start = F.unix_micros("window_start")
-        windows = pings.select(window_start(minutes))
-        days = windows.groupBy(utc_date("window_start").cast("string")).agg(F.min(start), F.max(start)).collect()
-        if not days:
-            return cls(minutes, 0, 0, frozenset())
-        dates, firsts, lasts = zip(*days, strict=True)
-        return cls(minutes, min(firsts), max(lasts) + minutes * MINUTE, frozenset(dates))
-
-    def holds(self, column: str) -> Column:
-        return F.expr(f"{column} >= timestamp_micros({self.start}) AND {column} < timestamp_micros({self.end})")
+def touched_windows(pings: DataFrame, minutes: int) -> Hours:
+    """The hours in which the windows of ``pings`` start. Their ends are those of the range that the pings touch."""
+    return Hours.of(pings.select(window_start(minutes)), "window_start")
 
 
 def recount(
-    warehouse: Warehouse, touched: TouchedRange, batch: Batch | None = None, counting: Column | None = None
+    warehouse: Warehouse, pings: DataFrame, minutes: int, batch: Batch | None = None, counting: Column | None = None
 ) -> None:
-    """Replace the stored windows of the touched range by counts of silver, or of its rows that are ``counting``.
+    """Replace the stored windows in the range that ``pings`` touch by counts of silver, or of its ``counting`` rows.
 
-    One tracker with a wrong clock stretches the range over years. A date in it is therefore skipped when the
-    outcome is known to be what is stored: it has no new ping, and was counted with the current truck list.
+    One late ping stretches that range over days, and one wrong clock over years. An hour in it is therefore skipped
+    when the outcome is known to be what is stored: it has no new ping, and was counted with the current truck list.
     """
-    if not touched.dates:
+    touched = touched_windows(pings, minutes)
+    if not touched:
         return
-    table, minutes = warehouse.region_windows, touched.minutes
-    details_version = warehouse.details.version
-    in_range = touched.holds("window_start")
-    is_current = F.equal_null("_details_version", F.lit(details_version))
-    outdated = stored_windows(warehouse, minutes).where(in_range & ~is_current)
-    partitions = {f"{minutes}/{date}" for date in touched.dates} | table.partition_sizes(outdated).keys()
+    details_version = F.lit(warehouse.details.version)
+    in_range = stored_windows(warehouse, minutes).where(touched.surround("window_start"))
+    outdated = in_range.where(~F.equal_null("_details_version", details_version))
+    hours = touched.including(Hours.of(outdated, "window_start"))
 
-    pings = warehouse.pings_from([partition.partition("/")[2] for partition in partitions], _overhang(minutes))
-    pings = pings.where(touched.holds("event_ts"))
-    counts = region_windows(pings if counting is None else pings.where(counting), warehouse.details.read(), minutes)
-    stamped = counts.withColumns({"updated_at": F.current_timestamp(), "_details_version": F.lit(details_version)})
-    table.replace(replace_where(table.read(partitions), stamped, in_range), partitions, batch)
+    silver = hours.read(warehouse.silver, "event_ts", overhang=minutes * MINUTE - 1)
+    counts = region_windows(silver if counting is None else silver.where(counting), warehouse.details.read(), minutes)
+    stamped = counts.withColumns({"updated_at": F.current_timestamp(), "_details_version": details_version})
+    hours.replace(warehouse.region_windows, "window_start", stamped, batch, parent=f"{minutes}/")
 
 
 def stored_windows(warehouse: Warehouse, minutes: int) -> DataFrame:
@@ -91,15 +68,10 @@ def update_region_windows(warehouse: Warehouse, minutes: int) -> WindowReport:
     checkpoint = warehouse.checkpoint(f"region_windows_{checked_window_minutes(minutes)}m")
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        recount(warehouse, TouchedRange.of(rows, minutes), batch)
+        recount(warehouse, rows, minutes, batch)
 
     Stream(warehouse.ping_stream().select("event_ts"), checkpoint, write).drain()
     totals = stored_windows(warehouse, minutes).selectExpr("count(*)", "coalesce(sum(pings), 0)").first()
     report = WindowReport(minutes, *totals)
     log.info("%s", report)
     return report
-
-
-def _overhang(minutes: int) -> int:
-    """How far a window can reach past the end of the date on which it starts."""
-    return 0 if 24 * 60 % minutes == 0 else minutes * MINUTE

@@ -5,11 +5,12 @@ ping of any age can still extend a session or join two.
 """
 
 from collections.abc import Collection
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.clock import MINUTE, floor_time, micros_between, shift_time, utc_date
+from milepost.functions.clock import DAY, MINUTE, day_number, floor_time, micros_between, shift_time, utc_date
 from milepost.sources.table import Batch, Layout, Table
 from milepost.streaming.runner import Stream
 from milepost.warehouse.layouts import date_of
@@ -51,7 +52,9 @@ def update_sessions(warehouse: Warehouse, pause_minutes: int = 30) -> Table:
         new = rows.selectExpr("truck_id", "event_ts AS start_ts", "event_ts AS end_ts", "1L AS pings")
         dates = table.partition_sizes(new)
         if dates:
-            dates |= table.partition_sizes(table.read().where(_reaches_any(dates, pause)))
+            first_day = min(map(day_number, dates)) - ceil(pause / DAY)
+            recent = table.read([date for date in table.folders() if day_number(date) >= first_day])
+            dates |= table.partition_sizes(recent.where(_reaches_any(dates, pause)))
             table.replace(join_sessions(table.read(dates).unionByName(new), pause), dates, batch)
 
     Stream(warehouse.ping_stream(), warehouse.checkpoint("activity_sessions"), write).drain()

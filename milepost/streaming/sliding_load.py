@@ -7,6 +7,7 @@ from milepost.functions.clock import MINUTE
 from milepost.functions.geo import Box
 from milepost.sources.table import Batch, Layout, Table
 from milepost.streaming.runner import Stream
+from milepost.warehouse.hours import Hours
 from milepost.warehouse.layouts import date_of
 from milepost.warehouse.tables import Warehouse
 
@@ -21,15 +22,16 @@ SLIDING_LOAD = Layout(
 
 
 def update_sliding_load(warehouse: Warehouse, box: Box, minutes: int = 15, every: int = 5) -> Table:
-    """Count the dates that silver's new pings touch afresh, and return the window table."""
+    """Count the hours that silver's new pings touch afresh, and return the window table."""
     name = f"sliding_load_{minutes}m_every_{every}m"
     table = warehouse.table(name, SLIDING_LOAD)
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        dates = table.partition_sizes(rows.select(sliding_starts("event_ts", minutes, every).alias("window_start")))
-        if dates:
-            pings = warehouse.pings_from(dates, overhang=minutes * MINUTE)
-            table.replace(sliding_load(pings, warehouse.details.read(), box, minutes, every), dates, batch)
+        hours = Hours.of(rows.select(sliding_starts("event_ts", minutes, every).alias("window_start")), "window_start")
+        if hours:
+            pings = hours.read(warehouse.silver, "event_ts", overhang=minutes * MINUTE)
+            windows = sliding_load(pings, warehouse.details.read(), box, minutes, every)
+            hours.replace(table, "window_start", windows, batch)
 
     Stream(warehouse.ping_stream().select("event_ts"), warehouse.checkpoint(name), write).drain()
     return table

@@ -12,7 +12,7 @@ from milepost.functions.clock import MINUTE, floor_time, in_period
 from milepost.functions.geo import Box
 from milepost.sources.scratch import materialize
 from milepost.sources.table import Layout, Table
-from milepost.streaming.region_windows import TouchedRange, recount, stored_sizes
+from milepost.streaming.region_windows import recount, stored_sizes
 from milepost.streaming.silver import insert_new_pings, possible_copies
 from milepost.warehouse.layouts import CLEAN_COLUMNS, SILVER
 from milepost.warehouse.tables import Warehouse
@@ -37,7 +37,7 @@ def withdraw_runs(warehouse: Warehouse, start: datetime, end: datetime, box: Box
         warehouse.withdrawn_runs.append(bad.select("_ingested_at", "_processed_at").distinct())
         _move_trucks_back(warehouse, bad, silver.read().where(is_good), box)
         for minutes in stored_sizes(warehouse):
-            recount(warehouse, TouchedRange.of(bad, minutes), counting=is_good)
+            recount(warehouse, bad, minutes, counting=is_good)
         silver.replace(silver.read(dates).where(is_good), dates)
     log.info("pings withdrawn: %d", sum(dates.values()))
     return bad

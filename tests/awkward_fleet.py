@@ -25,8 +25,8 @@ SHIFT_STARTS = [
 ]
 
 
-def tables() -> dict[str, list[tuple]]:
-    chance = random.Random(7)
+def tables(seed: int = 7) -> dict[str, list[tuple]]:
+    chance = random.Random(seed)
     history = _history(chance)
     backlog = _backlog(chance, history)
     lines = _lines(chance)

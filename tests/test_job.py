@@ -1,6 +1,8 @@
 """The whole job, from the command line and through failures. The uploads are made up for the tests."""
 
 import json
+import os
+import time
 from dataclasses import replace
 from pathlib import Path
 
@@ -12,6 +14,8 @@ from milepost.fleet.positions import DOWNTOWN
 from milepost.functions.geo import Box
 from milepost.job import JobConfig, run_job
 from milepost.plans.catalog import PLANS
+from milepost.sources.landing import upload_name
+from milepost.streaming.bronze import ingest_files
 from milepost.warehouse.reports import REPORTS, layers
 from tests.support import at, fetch, frame, plan_on, sql_rows
 
@@ -96,6 +100,15 @@ def test_a_stopped_run_is_completed_by_the_next_and_an_idle_run_writes_nothing(s
     assert run_job(spark, replace(config, geofence=Box(0, 20, -90, 0))).positions.reflagged == 2
 
 
+def test_a_file_is_ingested_once_however_old_it_looks_but_not_while_it_is_unfinished(spark, config):
+    warehouse = config.warehouse(spark)
+    for name, age in (("new.json", 0), ("restored+1 %.json", 10**8), (".unfinished", 0)):
+        upload(config, name, ("A", 0, 41.9))
+        os.utime(Path(config.landing, name), (time.time() - age,) * 2)
+        ingest_files(warehouse, config.landing)
+    assert fetch(warehouse.bronze.read().select(upload_name("_source_file"))) == [("new.json",), ("restored+1 %.json",)]
+
+
 @plan_on("truck_details_upsert", "awkward", "small")
 def test_only_changed_details_are_rewritten(rows, data_dir):
     stored = sql_rows(data_dir, "SELECT * REPLACE (updated_at::TIMESTAMP AS updated_at) FROM truck_details")

@@ -48,10 +48,11 @@ def test_looks_along_a_timeline_equal_a_plain_window(either_spark, chance):
 
 
 def test_a_burst_within_one_slice_is_still_split(strained_spark):
-    burst = strained_spark.range(1000).selectExpr("'hot' AS key", "id AS n")
-    counted = fetch(Timeline(("key",), "n", 10**6).annotate(burst, total=so_far(F.sum, "n")))
-    assert all(row.total == row.n * (row.n + 1) // 2 for row in counted)
-    assert max(Counter(row[SLICE] for row in counted).values()) <= 40
+    burst = strained_spark.range(1000).selectExpr("'hot' AS key", "id", "if(id < 990, id, id * 1000) AS n")
+    counted = fetch(Timeline(("key",), "n", 10**6).annotate(burst, total=so_far(F.sum, "id")))
+    assert [row.total for row in counted] == [n * (n + 1) // 2 for n in range(1000)]
+    slices = Counter(row[SLICE] for row in counted)
+    assert max(slices.values()) <= 40 and len(slices) < 150
 
 
 def test_an_as_of_join_takes_a_state_of_the_same_instant_and_keeps_its_nulls(either_spark):

@@ -19,7 +19,7 @@ from milepost.streaming.sessions import update_sessions
 from milepost.streaming.silence import update_silence_alerts
 from milepost.streaming.silver import insert_new_pings, possible_copies, update_silver
 from milepost.warehouse.tables import Warehouse
-from tests.support import INSIDE, OUTSIDE, at, fetch, frame, listed, ping, received
+from tests.support import INSIDE, OUTSIDE, at, fetch, frame, listed, ping
 
 DAY = 24 * 60
 

@@ -42,6 +42,11 @@ def test_other_fields_are_rescued_with_their_types(spark):
     assert json.loads(row._rescued_data) == extras
 
 
+def test_a_repeated_name_and_a_very_long_line_are_read_too(spark):
+    row = unpacked(spark, '{"fw": 1, "fw": 1, "log": "' + r"\"a\": 1, " * 50_000 + '", "latitude": 41.50}')
+    assert (row.latitude, set(json.loads(row._rescued_data))) == ("41.50", {"fw", "log"})
+
+
 @pytest.mark.parametrize(
     "line",
     [
