@@ -1,18 +1,21 @@
 """Run the telemetry job, look after its tables, or answer a question about the fleet."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from milepost.fleet.positions import DOWNTOWN
+from milepost.fleet.regions import checked_window_minutes
 from milepost.functions.clock import utc
 from milepost.functions.geo import Box
 from milepost.job import JobConfig, run_job
 from milepost.plans.catalog import PLANS
 from milepost.session import build_session
+from milepost.sources.inputs import INPUT_COLUMNS
 from milepost.sources.table import Table
+from milepost.streaming.bus import ingest_bus
 from milepost.streaming.closed_windows import publish_closed_windows
 from milepost.streaming.crossings import announce_crossings
 from milepost.streaming.monitors import monitor_lag, monitor_rejects
@@ -20,7 +23,7 @@ from milepost.streaming.recovery import update_recoveries
 from milepost.streaming.sessions import update_sessions
 from milepost.streaming.silence import update_silence_alerts
 from milepost.streaming.sliding_load import update_sliding_load
-from milepost.warehouse.reports import REPORTS
+from milepost.warehouse.reports import REPORTS, create_views
 from milepost.warehouse.tables import Warehouse
 from milepost.warehouse.upkeep import archive_history, compact, repair_quarantine, withdraw_runs
 
@@ -37,14 +40,29 @@ MONITORS: dict[str, Callable[[Warehouse, Box], Table]] = {
     "recoveries": lambda warehouse, _: update_recoveries(warehouse),
 }
 
-_INSTANT = {"type": utc, "required": True, "metavar": "UTC_TIME"}
+
+def _checked(read: Callable[[str], object]) -> Callable[[str], object]:
+    """An option type that tells the user why a value is refused."""
+
+    def convert(text: str) -> object:
+        try:
+            return read(text)
+        except ValueError as refusal:
+            raise ArgumentTypeError(str(refusal)) from refusal
+
+    return convert
+
+
+_MINUTES = {"type": _checked(lambda text: checked_window_minutes(int(text))), "default": 5}
+_INSTANT = {"type": _checked(utc), "required": True, "metavar": "UTC_TIME"}
 _OPTIONS = {
     "--landing": {"required": True, "help": "folder into which gateways upload JSON lines"},
     "--tables": {"required": True, "help": "folder of the stored tables"},
     "--checkpoints": {"required": True, "help": "folder of the streams' checkpoints"},
+    "--records": {"required": True, "help": "folder into which a bus connector writes records as Parquet"},
     "--truck-updates": {"help": "Parquet table of truck records to merge into the truck list"},
-    "--window-minutes": {"type": int, "default": 5, "help": "size of the region windows (default: 5)"},
-    "--geofence": {"type": Box.parse, "default": DOWNTOWN, "help": "'lat_min lat_max lon_min lon_max'"},
+    "--window-minutes": _MINUTES | {"help": "size of the region windows (default: 5)"},
+    "--geofence": {"type": _checked(Box.parse), "default": DOWNTOWN, "help": "'lat_min lat_max lon_min lon_max'"},
     "--data": {"required": True, "help": "folder that holds the input tables as <name>.parquet"},
     "--output": {"help": "new folder for the whole result as Parquet; without it, the first rows are printed"},
     "--start": _INSTANT | {"help": "first instant of ingestion to withdraw"},
@@ -73,6 +91,8 @@ def _parser() -> ArgumentParser:
 
     deployment = ("--tables", "--checkpoints")
     command("run", _run, "--landing", *deployment, "--truck-updates", "--window-minutes", "--geofence")
+    command("bus", _bus, "--records", *deployment)
+    command("sql", _sql, *deployment, "--output").add_argument("statement")
     command("report", _report, *deployment, "--output").add_argument("name", choices=REPORTS)
     command("monitor", _monitor, *deployment, "--geofence", "--output").add_argument("name", choices=MONITORS)
     command("withdraw", _withdraw, *deployment, "--start", "--end", "--geofence")
@@ -91,6 +111,19 @@ def _run(options: Namespace) -> None:
     run_job(spark, config, spark.read.parquet(options.truck_updates) if options.truck_updates else None)
 
 
+def _bus(options: Namespace) -> None:
+    """Take new message bus records into silver; the next run carries them into the gold tables."""
+    warehouse = _warehouse(options)
+    ingest_bus(warehouse, warehouse.spark.readStream.schema(INPUT_COLUMNS["bus_records"]).parquet(options.records))
+
+
+def _sql(options: Namespace) -> None:
+    """Query the stored tables with Spark SQL."""
+    warehouse = _warehouse(options)
+    create_views(warehouse)
+    _deliver(warehouse.spark.sql(options.statement), options.output)
+
+
 def _report(options: Namespace) -> None:
     """Read a part of the dashboard, or a check, from the stored tables."""
     _deliver(REPORTS[options.name](_warehouse(options)), options.output)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from milepost.fleet.movement import FIX, TRACK
 from milepost.fleet.validation import PING_COLUMNS
-from milepost.functions.clock import DAY, seconds_between, utc_date
+from milepost.functions.clock import seconds_between, utc_date
 from milepost.operators.boxes import EDGES, join_boxes
 from milepost.operators.joins import join_lookup
 from milepost.operators.polygons import join_polygons
@@ -71,22 +71,17 @@ def box_visits(pings: DataFrame, fences: DataFrame, max_gap_seconds: int = 1800)
         return ~F.coalesce(is_close(side) & F.expr(inside), F.lit(False))
 
     def visits(boxes: DataFrame) -> DataFrame:
-        ends = materialize(
-            join_boxes(track, boxes)
-            .withColumns({"enters": is_end("prev"), "leaves": is_end("next")})
-            .where("enters OR leaves")
-            .withColumn("left_ts", F.when(is_close("next"), F.col("next_event_ts")))
-            .select("shape_id", "truck_id", "event_ts", "ping_no", "enters", "leaves", "left_ts")
-        )
-        paired = Timeline(("truck_id", "shape_id"), "event_ts", DAY).annotate(ends, **previous("event_ts", "ping_no"))
-        return paired.where("leaves").selectExpr(
-            "shape_id",
-            "truck_id",
-            "if(enters, event_ts, prev_event_ts) AS entered_ts",
-            "event_ts AS last_inside_ts",
-            "left_ts",
-            "if(enters, 0, ping_no - prev_ping_no) + 1 AS pings",
+        ends = join_boxes(track, boxes).withColumns({"opens": is_end("prev"), "closes": is_end("next")})
+        figures = {
+            "last_inside_ts": F.col("event_ts"),
+            "left_ts": F.when(F.col("closes") & is_close("next"), F.col("next_event_ts")),
+            "pings": F.expr("if(closes, ping_no + 1, 0) - if(opens, ping_no, 0)"),
+        }
+        paired = Timeline(("truck_id", "shape_id"), "event_ts").between_marks(
+            ends.where("opens OR closes").withColumns(figures),
+            {"last_inside_ts": F.max, "left_ts": F.max, "pings": F.sum},
         )
+        return paired.withColumnRenamed("event_ts", "entered_ts")
 
     found = _per_shape(valid_boxes(fences), EDGES, visits)
     return found.withColumn("dwell_seconds", seconds_between("entered_ts", "last_inside_ts"))

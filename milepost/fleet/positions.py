@@ -28,7 +28,10 @@ def current_positions(pings: DataFrame, details: DataFrame, box: Box) -> DataFra
 
 
 def hourly_snapshots(pings: DataFrame, box: Box, max_age_hours: int = 6) -> DataFrame:
-    """Each truck's last known position at every full hour, for as long as it is under ``max_age_hours`` old."""
+    """Each truck's last known position at every full hour, for as long as it is under ``max_age_hours`` old.
+
+    Only one ping per truck and hour is put in order, however often the truck pings.
+    """
     next_full_hour = round_down(F.unix_micros("event_ts") + (HOUR - 1), HOUR)
     hourly = last_per_key(pings.select(*PING_COLUMNS, next_full_hour.alias("hour")), ["truck_id", "hour"], "event_ts")
     superseded_at = F.lead("hour").over(Window.partitionBy("truck_id").orderBy("hour"))

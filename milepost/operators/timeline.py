@@ -164,6 +164,22 @@ class Timeline:
         enclosed = F.col("_run").between(2, F.max("_run").over(in_slice) - 1)
         return chain(chain(spans).withColumn(SLICE, F.when(enclosed, F.col(SLICE)))).drop(SLICE, "_run")
 
+    def between_marks(self, marks: DataFrame, measures: Mapping[str, Aggregate]) -> DataFrame:
+        """Fold each annotated row that ``opens`` something together with the next one, or itself, that ``closes`` it.
+
+        Each measure names a column and its aggregate.
+        """
+        aggregates = {self.order: F.min, "opens": F.bool_or, "closes": F.bool_or, **measures}
+        totals = [aggregate(column).alias(column) for column, aggregate in aggregates.items()]
+        opened = F.count_if("opens").over(Window.partitionBy(*self.keys, SLICE).orderBy(self.order))
+
+        def fold(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("_pair", opened).groupBy(*self.keys, SLICE, "_pair").agg(*totals)
+
+        # A slice leaves at most two rows without a partner. These meet in the null slice of their key.
+        halves_gathered = fold(marks).withColumn(SLICE, F.when(F.expr("opens AND closes"), F.col(SLICE)))
+        return fold(halves_gathered).drop(SLICE, "_pair", "opens", "closes")
+
     def _slices(self, rows: DataFrame, summary: Sequence[Column]) -> tuple[DataFrame, DataFrame]:
         """The rows with their slice, and the summary of each slice.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-_ATTRIBUTES = "make STRING, model STRING, capacity_lbs INT, home_depot STRING, region STRING, driver STRING"
+ATTRIBUTE_COLUMNS = "make STRING, model STRING, capacity_lbs INT, home_depot STRING, region STRING, driver STRING"
 _PING = "truck_id STRING, event_ts TIMESTAMP, latitude DOUBLE, longitude DOUBLE"
 _PROVENANCE = "_source_file STRING, _ingested_at TIMESTAMP"
 
@@ -13,9 +13,9 @@ INPUT_COLUMNS = {
         f"truck_id STRING, latitude STRING, longitude STRING, event_ts STRING, _rescued_data STRING, {_PROVENANCE}"
     ),
     "ping_history": f"{_PING}, {_PROVENANCE}",
-    "truck_details": f"truck_id STRING, {_ATTRIBUTES}, updated_at TIMESTAMP",
-    "truck_updates": f"update_id BIGINT, truck_id STRING, {_ATTRIBUTES}, changed_at TIMESTAMP",
-    "position_store": f"{_PING}, {_ATTRIBUTES}, updated_at TIMESTAMP",
+    "truck_details": f"truck_id STRING, {ATTRIBUTE_COLUMNS}, updated_at TIMESTAMP",
+    "truck_updates": f"update_id BIGINT, truck_id STRING, {ATTRIBUTE_COLUMNS}, changed_at TIMESTAMP",
+    "position_store": f"{_PING}, {ATTRIBUTE_COLUMNS}, updated_at TIMESTAMP",
     "geofences": (
         "fence_id BIGINT, fence_name STRING, kind STRING, lat_min DOUBLE, lat_max DOUBLE, lon_min DOUBLE,"
         " lon_max DOUBLE, outline ARRAY<STRUCT<latitude: DOUBLE, longitude: DOUBLE>>"

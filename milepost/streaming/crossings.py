@@ -5,14 +5,17 @@ rewrite crossings that were already announced.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from milepost.fleet.arrivals import with_overtaker
-from milepost.fleet.movement import TRACK
-from milepost.fleet.positions import flagged, latest_pings
+from milepost.fleet.movement import FIX, TRACK
+from milepost.fleet.positions import flagged
 from milepost.fleet.validation import PING_COLUMNS
 from milepost.functions.clock import beginning_of_time
 from milepost.functions.geo import Box
+from milepost.operators.joins import join_lookup
 from milepost.operators.timeline import previous
+from milepost.sources.scratch import materialize
 from milepost.sources.table import Batch, Layout, Table
 from milepost.streaming.runner import Stream
 from milepost.warehouse.layouts import CLEAN_COLUMNS
@@ -40,8 +43,13 @@ def announce_crossings(warehouse: Warehouse, box: Box) -> Table:
     def write(rows: DataFrame, batch: Batch) -> None:
         known = newest.read().withColumn("_ingested_at", beginning_of_time())
         pings = rows.select(*known.columns).unionByName(known)
-        announced.append(crossings(pings, box), batch)
-        newest.replace(latest_pings(pings), batch=batch)
+        last_fix = [F.max_by(column, "event_ts").alias(column) for column in FIX]
+        on_both_sides = (F.min(box.contains()) != F.max(box.contains())).alias("on_both_sides")
+        trucks = materialize(pings.groupBy("truck_id").agg(*last_fix, on_both_sides))
+        # Most of a large fleet is nowhere near the box, and its pings need not be put in order.
+        relevant = join_lookup(pings, trucks.where("on_both_sides").select("truck_id"), ["truck_id"])
+        announced.append(crossings(relevant, box), batch)
+        newest.replace(trucks, batch=batch)
 
     Stream(warehouse.ping_stream(), warehouse.checkpoint("geofence_crossings"), write).drain()
     return announced

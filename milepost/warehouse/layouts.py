@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import utc_date
+from milepost.sources.inputs import ATTRIBUTE_COLUMNS
 from milepost.sources.table import Layout
 
-ATTRIBUTE_COLUMNS = "make STRING, model STRING, capacity_lbs INT, home_depot STRING, region STRING, driver STRING"
 RECEIVED_COLUMNS = """
     truck_id STRING, latitude STRING, longitude STRING, event_ts STRING,
     _rescued_data STRING, _source_file STRING, _ingested_at TIMESTAMP

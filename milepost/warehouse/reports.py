@@ -32,6 +32,13 @@ def reconciliation(warehouse: Warehouse) -> DataFrame:
     return audits.reconcile_trucks(*(table.read() for table in tables))
 
 
+def create_views(warehouse: Warehouse) -> None:
+    """Let the session's SQL read the core tables, as they are now, and ``schema_migrations`` by name."""
+    for table in warehouse.core_tables():
+        table.read().createOrReplaceTempView(table.root.name)
+    applied_migrations(warehouse).createOrReplaceTempView("schema_migrations")
+
+
 REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "positions": lambda stored: dashboard.fleet_table(stored.positions.read()).orderBy("row_no"),
     "map": lambda stored: dashboard.map_sample(stored.positions.read()),

@@ -135,6 +135,19 @@ def test_reports_read_the_stored_tables(command):
     assert [row.version for row in command("report", "migrations")] == [1, 2, 3]
 
 
+def test_sql_sees_the_stored_tables_by_name(command):
+    assert command("sql", "SELECT truck_id FROM gold_truck_position WHERE in_geofence") == [("A",)]
+    assert command("sql", "SELECT max(version) AS version FROM schema_migrations") == [(3,)]
+
+
+def test_bus_records_reach_the_gold_tables_with_the_next_run(spark, config, tmp_path):
+    payload = b'{"truck_id": "A", "latitude": 1, "longitude": 2, "event_ts": "2025-11-03"}'
+    frame(spark, "bus_records", [(0, 1, at(0), payload)]).write.parquet(f"{tmp_path}/records")
+    assert run_job(spark, config).positions.trucks == 0
+    main(["bus", "--records", f"{tmp_path}/records", "--tables", config.tables, "--checkpoints", config.checkpoints])
+    assert run_job(spark, config).positions.trucks == 1
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_every_report_runs(command, name):
     assert bool(command("report", name)) == (name not in ("rescued-fields", "outdated-details"))

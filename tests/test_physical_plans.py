@@ -7,8 +7,10 @@ import pytest
 from milepost.operators.merge import upsert
 from milepost.plans import audits, dashboard, movement, places
 from milepost.sources.inputs import load
+from milepost.streaming.silver import update_silver
 from milepost.warehouse.hours import Hours
-from tests.support import at, fetch, frame, ping
+from milepost.warehouse.tables import Warehouse
+from tests.support import at, fetch, frame, ping, received
 
 
 @pytest.fixture
@@ -63,3 +65,14 @@ def test_only_the_touched_hours_of_silver_are_read(spark, warehouse, explained):
     assert fetch(touched, "event_ts") == [(at(0),), (at(59),), (at(2880),)]
     assert not any("2025-11-04" in file for file in touched.inputFiles())
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_ts", explained(touched))
+
+
+def test_a_batch_of_a_single_date_is_written_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    warehouse = Warehouse(session, f"{tmp_path}/tables", f"{tmp_path}/checkpoints")
+    warehouse.bronze.append(frame(session, "bronze_backlog", [received(f"T{n}") for n in range(20_000)]))
+    update_silver(warehouse)
+    assert len(warehouse.silver.folders()) == 1
+    assert len(warehouse.silver.read().inputFiles()) > 3
