@@ -65,8 +65,9 @@ def rescued_number(name: str) -> Column:
 def classify(received: DataFrame) -> DataFrame:
     """Add the ``typed_*`` values beside the received text, and the ``reason`` to reject the row, if any."""
     reason = F.coalesce(*(F.when(F.expr(condition), name) for name, condition in REJECT_RULES.items()))
-    typed_values = {f"typed_{name}": read(F.col(name)) for name, read in _READERS.items()}
-    return received.withColumns(typed_values).withColumn("reason", reason)
+    typed_values = F.struct(*(read(F.col(name)).alias(f"typed_{name}") for name, read in _READERS.items()))
+    # Spark would copy a plain projection into every filter on the reason, and so parse each value several times.
+    return received.select("*", F.inline(F.array(typed_values))).withColumn("reason", reason)
 
 
 def typed(classified: DataFrame) -> DataFrame:

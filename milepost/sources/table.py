@@ -25,6 +25,7 @@ from milepost.operators.conform import blank_row, conformed_columns
 from milepost.sources.folders import WITHOUT_MARKER, Location
 
 _CONTENTS = "_contents.json"
+_SHARES_PER_PARTITION = 8
 
 
 class Batch(NamedTuple):
@@ -150,8 +151,10 @@ class Table:
         columns = conformed_columns(rows.schema, StructType.fromJson(contents.schema), enforce_required=True)
         rows = rows.select(*columns, *self._partition_columns())
         if arrange and self.layout.sort_by:
-            # Rebalancing gathers small partitions into few files and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", *levels).sortWithinPartitions(*levels, *self.layout.sort_by)
+            # Each partition is dealt into a few shares. Spark gathers small shares into one file and splits large ones.
+            share = F.pmod(F.hash(*self.layout.sort_by), F.lit(_SHARES_PER_PARTITION))
+            balanced = rows.withColumn("_share", share).hint("rebalance", *levels, "_share").drop("_share")
+            rows = balanced.sortWithinPartitions(*levels, *self.layout.sort_by)
         staging = self._new_staging()
         rows.write.save(staging.path, self.layout.file_format, partitionBy=levels, **WITHOUT_MARKER)
 
