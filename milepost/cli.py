@@ -161,7 +161,7 @@ def _compact(options: Namespace) -> None:
 def _plans(_: Namespace) -> None:
     """List the ready-made jobs."""
     for name, plan in PLANS.items():
-        print(f"{name}: {plan.__doc__}")
+        print(f"{name}: {' '.join(plan.__doc__.split())}")
 
 
 def _plan(options: Namespace) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from milepost.fleet.movement import ENDS, MIN_TRIP_KM, MOVING, STILL, runs_of, steps
 from milepost.fleet.trucks import or_unknown, with_details
 from milepost.functions.clock import seconds_between, utc_hour
-from milepost.functions.geo import distance_km
+from milepost.functions.geo import distance_km, grid_index
 from milepost.operators.joins import join_lookup
 from milepost.sources.scratch import materialize
 
@@ -30,11 +30,13 @@ MEASURES = {
     "hour_cos": Measure("timing", "cos(hour * pi() / 12)", 0.2),
     "pace": Measure("timing", "ln(seconds / km)", 0.1),
     "halt": Measure("stop", "sqrt(stop_seconds / 60)", 1),
+    "seclusion": Measure("stop", "coalesce(1 / sqrt(stops_there), 0)", 0.15),
 }
 ASPECTS = tuple(dict.fromkeys(measure.aspect for measure in MEASURES.values()))
 
 # The depot's habits count as this many trips of the truck's own.
 DEPOT_WEIGHT = 5
+CELLS_PER_DEGREE = 100
 
 # What each trip adds to a habit: 1 to the count, each measure, and each measure's square.
 _TERMS = {"count": "1"} | {name: name for name in MEASURES} | {f"{name}_sq": f"pow({name}, 2)" for name in MEASURES}
@@ -62,21 +64,34 @@ def scored_trips(pings: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def _measured_trips(pings: DataFrame) -> DataFrame:
-    """Trips with their measures; ``stop_seconds`` is how long the truck was then seen standing."""
+    """Trips with their measures.
+
+    ``stop_seconds`` is how long the truck was then seen standing, and ``stops_there`` how often any truck has stood
+    in that map cell.
+    """
     known_steps = steps(pings).where(f"({MOVING}) OR ({STILL})").withColumn("moving", F.expr(MOVING))
     spells = materialize(runs_of(known_steps, "moving", km=(F.sum, "km"), **ENDS))
     spells = spells.withColumn("seconds", seconds_between("start_ts", "end_ts"))
-    halts = spells.where("NOT moving").selectExpr("truck_id", "start_ts AS end_ts", "seconds AS stop_seconds")
     direct_km = distance_km("start_latitude", "start_longitude", "end_latitude", "end_longitude")
     return (
         spells.where(f"moving AND km >= {MIN_TRIP_KM}")
-        .join(halts, ["truck_id", "end_ts"], "left")
+        .join(_halts(spells.where("NOT moving")), ["truck_id", "end_ts"], "left")
         .fillna({"stop_seconds": 0})
         .withColumns({"hour": utc_hour("start_ts"), "direct_km": direct_km})
         .withColumns({name: F.expr(measure.value) for name, measure in MEASURES.items()})
     )
 
 
+def _halts(still_spells: DataFrame) -> DataFrame:
+    """Each halt under the ``end_ts`` of the trip that would have led to it."""
+    cell = F.struct(*(grid_index(f"start_{axis}", CELLS_PER_DEGREE) for axis in ("latitude", "longitude")))
+    halts = still_spells.withColumn("cell", cell)
+    places = halts.groupBy("cell").agg(F.count("*").alias("stops_there"))
+    return join_lookup(halts, places, ["cell"]).selectExpr(
+        "truck_id", "start_ts AS end_ts", "seconds AS stop_seconds", "stops_there"
+    )
+
+
 def _habits(trips: DataFrame, details: DataFrame) -> DataFrame:
     """Per truck, the sums of ``_TERMS`` over its own trips and over those of its depot."""
     own = trips.groupBy("truck_id").agg(*(F.expr(f"sum({value}) AS truck_{term}") for term, value in _TERMS.items()))

@@ -190,15 +190,18 @@ class Timeline:
         group, limit = [*self.keys, SLICE], rows_per_group(rows.sparkSession)
         count, extent = F.count("*"), F.max(position) - F.min(position)
         part_width = F.when((count > limit) & (extent > 0), F.ceil(extent * (_PART_FILL * limit / count)))
+        # Inside a struct, null keys match each other.
+        slice_id = F.struct(*group).alias("_id")
 
         sliced = rows.withColumn(SLICE, round_down(position, self.slice_width))
         while True:
             summaries = materialize(sliced.groupBy(*group).agg(*summary, part_width.alias("_width")))
-            crowded = summaries.where("_width IS NOT NULL").select(*group, "_width")
+            crowded = summaries.where("_width IS NOT NULL").select(slice_id, "_width")
             if crowded.isEmpty():
                 return sliced, summaries
             part = F.col(SLICE) + F.zeroifnull(round_down(position - F.col(SLICE), F.col("_width")))
-            sliced = join_lookup(sliced, crowded, group, "left").withColumn(SLICE, part).select(*sliced.columns)
+            with_width = join_lookup(sliced.select("*", slice_id), crowded, ["_id"], "left")
+            sliced = with_width.withColumn(SLICE, part).select(*sliced.columns)
 
     def _guests(self, summaries: DataFrame, looks: Mapping[str, Look]) -> DataFrame:
         """For each slice and side, a row whose columns hold what the slice would see if it could look beyond itself."""

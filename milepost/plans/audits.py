@@ -10,71 +10,110 @@ from milepost.sources.inputs import load, load_all
 
 
 def quarantine_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of the backlog are rejected for each reason."""
+    """How many rows of the backlog are rejected for each reason.
+
+    A row counts once, under the first rule it breaks, which tells what to fix first.
+    """
     return audits.rejects_by_reason(rejected(_classified_backlog(spark, data_dir)))
 
 
 def ingest_run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ingest run's rows, accounted for as quarantined, inserted, already stored or duplicates."""
+    """Each ingest run's rows, accounted for as quarantined, inserted, already stored or duplicates.
+
+    The four add up to what was received, which is the proof that no row went missing.
+    """
     return audits.reconcile_runs(_classified_backlog(spark, data_dir), load(spark, data_dir, "ping_history"))
 
 
 def source_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, rejects, trucks and the span of event times of each file in the backlog."""
+    """Rows, rejects, trucks and the span of event times of each file in the backlog.
+
+    Files map to gateways, so this points at the source of a burst of bad pings.
+    """
     return audits.file_quality(_classified_backlog(spark, data_dir))
 
 
 def key_uniqueness_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether silver holds each truck and instant once, and how often a plain append of the backlog would not."""
+    """Whether silver holds each truck and instant once, and how often a plain append of the backlog would not.
+
+    Parquet enforces no key, so it is counted from the rows.
+    """
     return audits.key_uniqueness(load(spark, data_dir, "ping_history"), accepted(_classified_backlog(spark, data_dir)))
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pings of history and backlog that put one truck in two places at once."""
+    """The pings of history and backlog that put one truck in two places at once.
+
+    De-duplication keeps one of them silently, though they may mean that two trackers share an id.
+    """
     backlog = accepted(_classified_backlog(spark, data_dir))
     return audits.conflicting_copies(load(spark, data_dir, "ping_history"), backlog)
 
 
 def window_totals_check(spark: SparkSession, data_dir: str, sizes: tuple[int, ...] = (5, 7, 10, 1440)) -> DataFrame:
-    """Whether the region windows of each size add up to the number of pings."""
+    """Whether the region windows of each size add up to the number of pings.
+
+    A size that does not divide a day is among them, as it exposes windows counted from the wrong origin.
+    """
     pings, details = load_all(spark, data_dir, "ping_history", "truck_details")
     return audits.window_totals(region_windows(pings, details, *sizes), pings)
 
 
 def rescued_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unexpected fields in the backlog, as an early sign of schema drift."""
+    """The unexpected fields in the backlog, as an early sign of schema drift.
+
+    A field that many trucks have sent for a while is a candidate for a column of its own.
+    """
     return audits.rescued_fields(load(spark, data_dir, "bronze_backlog"))
 
 
 def bus_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gaps and redeliveries in each partition of the message bus."""
+    """Gaps and redeliveries in each partition of the message bus.
+
+    Offsets rise by one, so every skipped offset is a message that never arrived.
+    """
     return audits.offset_gaps(load(spark, data_dir, "bus_records"))
 
 
 def out_of_order_pings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far out of order each truck's pings arrive, to know before choosing any limit on lateness."""
+    """How far out of order each truck's pings arrive, to know before choosing any limit on lateness.
+
+    A ping is overtaken if an earlier ingest run had already brought a newer one of its truck.
+    """
     return lateness_by_truck(load(spark, data_dir, "ping_history"))
 
 
 def fleet_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listed or heard truck, as unlisted, never seen, silent or reporting."""
+    """Every listed or heard truck, as unlisted, never seen, silent or reporting.
+
+    Each status but the last is a task for someone: list the truck, fit a tracker, or check on it.
+    """
     return audits.coverage(*load_all(spark, data_dir, "ping_history", "truck_details"))
 
 
 def lateness_limit_losses(
     spark: SparkSession, data_dir: str, limits_minutes: tuple[int, ...] = (15, 30, 60, 180, 720, 1440, 10080)
 ) -> DataFrame:
-    """How many pings and trucks each of several limits on lateness would cost."""
+    """How many pings and trucks each of several limits on lateness would cost.
+
+    The job itself has no such limit, but a consumer with a watermark has to choose one.
+    """
     return loss_by_limit(load(spark, data_dir, "ping_history"), limits_minutes)
 
 
 def resent_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that a gateway sent again under another name."""
+    """The files that a gateway sent again under another name.
+
+    Silver absorbs their pings, but they double the rejects and betray a gateway that misses acknowledgements.
+    """
     return audits.repeated_uploads(load(spark, data_dir, "landing_lines"))
 
 
 def outdated_position_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the stored positions still show a driver, depot or other detail that the truck list no longer has."""
+    """Where the stored positions still show a driver, depot or other detail that the truck list no longer has.
+
+    Details refresh only with a ping, so dispatch may be calling the wrong driver about a silent truck.
+    """
     return audits.outdated_details(*load_all(spark, data_dir, "position_store", "truck_details"))
 
 

@@ -16,17 +16,26 @@ WEEK_START = utc("2025-10-29")
 
 
 def dashboard_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fleet table and map: every truck's latest position and details, by region and truck."""
+    """The fleet table and map: every truck's latest position and details, by region and truck.
+
+    Times are shown on the US Eastern clock, which is the one dispatch works by.
+    """
     return dashboard.fleet_table(current_positions(*_pings_and_details(spark, data_dir), DOWNTOWN))
 
 
 def dashboard_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many trucks are tracked, and how many of them are inside and outside the geofence."""
+    """How many trucks are tracked, and how many of them are inside and outside the geofence.
+
+    These are the dashboard's headline numbers; only each truck's latest ping counts.
+    """
     return dashboard.counters(flagged(latest_pings(load(spark, data_dir, "ping_history")), DOWNTOWN))
 
 
 def dashboard_region_chart(spark: SparkSession, data_dir: str, sizes: tuple[int, ...] = (5, 10)) -> DataFrame:
-    """Fill the window table with one size after the other, and chart the size that it shows to be the newest."""
+    """Fill the window table with one size after the other, and chart the size that it shows to be the newest.
+
+    The chart thereby follows a change of window size without a setting of its own.
+    """
     pings, details = _pings_and_details(spark, data_dir)
     windows = Warehouse.in_scratch(spark).region_windows
     for minutes in sizes:
@@ -35,40 +44,61 @@ def dashboard_region_chart(spark: SparkSession, data_dir: str, sizes: tuple[int,
 
 
 def dashboard_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data quality tile for the backlog on its own."""
+    """The data quality tile for the backlog on its own.
+
+    A rising share of rejects is often the first sign of a bad firmware release.
+    """
     return dashboard.expected_quality(classify(load(spark, data_dir, "bronze_backlog")))
 
 
 def latest_region_windows(spark: SparkSession, data_dir: str, minutes: int = 5, count: int = 8) -> DataFrame:
-    """The newest rows of ping volume by region."""
+    """The newest rows of ping volume by region.
+
+    A glance at these shows whether every region is still reporting.
+    """
     pings, details = _pings_and_details(spark, data_dir)
     recent = regions.in_newest_windows(pings, minutes, count)
     return dashboard.newest_windows(regions.region_windows(recent, details, minutes), count)
 
 
 def geofence_first_trucks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first eight stored trucks, those inside the geofence first."""
+    """The first eight stored trucks, those inside the geofence first.
+
+    Each comes with the number of trucks that share its flag, so the short list tells how much it leaves out.
+    """
     return dashboard.trucks_inside_first(flagged(load(spark, data_dir, "position_store"), DOWNTOWN))
 
 
 def map_points_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fair and repeatable sample of each region's latest positions, for the map of a very large fleet."""
+    """A fair and repeatable sample of each region's latest positions, for the map of a very large fleet.
+
+    A map cannot draw a million points. The weights let totals still be read from the sample.
+    """
     return dashboard.map_sample(current_positions(*_pings_and_details(spark, data_dir), DOWNTOWN))
 
 
 def region_windows_as_of(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
-    """Pings per window under the region that each truck belonged to at the time."""
+    """Pings per window under the region that each truck belonged to at the time.
+
+    Unlike the window table, these counts of the past do not change when a truck is reassigned.
+    """
     tables = load_all(spark, data_dir, "ping_history", "truck_details", "truck_updates")
     return regions.region_windows_as_of(*tables, minutes)
 
 
 def region_volume_anomalies(spark: SparkSession, data_dir: str, week_start: datetime = WEEK_START) -> DataFrame:
-    """Each region's hours of one week, judged a surge, a drop or normal."""
+    """Each region's hours of one week, judged a surge, a drop or normal.
+
+    Hours without any ping are included, since an outage is the drop that matters most.
+    """
     return regions.volume_anomalies(*_pings_and_details(spark, data_dir), week_start)
 
 
 def fleet_utilisation_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trucks and capacity in use and idle, by depot, by region and overall."""
+    """Trucks and capacity in use and idle, by depot, by region and overall.
+
+    A listed truck counts as in use if it has pinged at all. Idle capacity shows where trucks could be spared.
+    """
     return regions.utilisation(*load_all(spark, data_dir, "truck_details", "ping_history"))
 
 

@@ -18,24 +18,36 @@ KEY_SUMMARY = Layout(f"event_date DATE NOT NULL, {FILTER_COLUMNS}", partition_by
 
 
 def approx_active_trucks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per region and hour, and estimate from these the distinct trucks per region, day and overall."""
+    """Store a sketch per region and hour, and estimate from these the distinct trucks per region, day and overall.
+
+    Counts of distinct trucks cannot be added up over time or regions, but sketches can.
+    """
     stored = Warehouse.in_scratch(spark).table("truck_sketches", TRUCK_SKETCHES)
     stored.replace(sketches.hourly_truck_sketches(*load_all(spark, data_dir, "ping_history", "truck_details")))
     return sketches.active_trucks(stored.read())
 
 
 def approx_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median, 95th and 99th percentile of ingestion lag per region and day."""
+    """The median, 95th and 99th percentile of ingestion lag per region and day.
+
+    A mean would be swamped by the few pings of trackers with wrong clocks.
+    """
     return sketches.lag_percentiles(*load_all(spark, data_dir, "ping_history", "truck_details"))
 
 
 def approx_chatty_trucks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trackers that sent about half a percent or more of a day's pings."""
+    """The trackers that sent about half a percent or more of a day's pings.
+
+    They are usually misconfigured, and they cost data fees as well as processing time.
+    """
     return sketches.chatty_trucks(load(spark, data_dir, "ping_history"))
 
 
 def approx_seen_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a Bloom filter of the history's keys, and screen the backlog against it alone."""
+    """Store a Bloom filter of the history's keys, and screen the backlog against it alone.
+
+    A key that is not ``maybe_stored`` is certainly new and needs no lookup in silver.
+    """
     history, backlog = load_all(spark, data_dir, "ping_history", "bronze_backlog")
     summary = Warehouse.in_scratch(spark).table("silver_key_summary", KEY_SUMMARY)
     summary.replace(sketches.key_summary(history))

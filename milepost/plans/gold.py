@@ -25,19 +25,28 @@ _BOOKKEEPING = ("updated_at", "_details_version")
 
 
 def truck_details_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the updates into the stored truck list, and return every truck with what happened to it."""
+    """Merge the updates into the stored truck list, and return every truck with what happened to it.
+
+    The fleet office sends whole records, changed or not. Only a real change moves ``updated_at``.
+    """
     return upsert_details(warehouse_with_details(spark, data_dir), load(spark, data_dir, "truck_updates")).trucks
 
 
 def truck_details_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return each truck's history as versions with periods of validity."""
+    """Store and return each truck's history as versions with periods of validity.
+
+    The truck list only knows the present; this answers who had which truck, and where, at any earlier time.
+    """
     table = Warehouse.in_scratch(spark).table("truck_details_versions", DETAIL_VERSIONS)
     table.replace(trucks.versions(*load_all(spark, data_dir, "truck_details", "truck_updates")))
     return table.read()
 
 
 def gold_truck_position(spark: SparkSession, data_dir: str, box: Box = DOWNTOWN) -> DataFrame:
-    """Stream the history, in order of arrival, into the position table, and return that."""
+    """Stream the history, in order of arrival, into the position table, and return that.
+
+    This is the table that dispatch looks at: one row per truck, which no late ping can move back.
+    """
     warehouse = warehouse_with_details(spark, data_dir)
     history = load(spark, data_dir, "ping_history")
     play_back(history, warehouse.silver, lambda: update_positions(warehouse, box))
@@ -45,7 +54,10 @@ def gold_truck_position(spark: SparkSession, data_dir: str, box: Box = DOWNTOWN)
 
 
 def gold_region_pings(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
-    """Stream the history, in order of arrival, into the window table, and return that."""
+    """Stream the history, in order of arrival, into the window table, and return that.
+
+    A ping of any age corrects its window. Trucks without a listed region count as ``unknown``.
+    """
     warehouse = warehouse_with_details(spark, data_dir)
     history = load(spark, data_dir, "ping_history")
     play_back(history, warehouse.silver, lambda: update_region_windows(warehouse, minutes))
@@ -53,7 +65,10 @@ def gold_region_pings(spark: SparkSession, data_dir: str, minutes: int = 5) -> D
 
 
 def position_forward_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the history into positions that are already filled; say which were inserted, advanced or kept."""
+    """Stream the history into positions that are already filled; say which were inserted, advanced or kept.
+
+    Only a strictly newer ping replaces a stored row, so positions that came from another feed are safe.
+    """
     warehouse = warehouse_with_details(spark, data_dir)
     before = load(spark, data_dir, "position_store")
     warehouse.positions.replace(flagged(before, DOWNTOWN))
@@ -66,7 +81,10 @@ def position_forward_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def position_live_details(spark: SparkSession, data_dir: str, change_at: datetime = MIDWEEK) -> DataFrame:
-    """Change the truck list under a running position stream; return the positions with the stage that wrote each."""
+    """Change the truck list under a running position stream; return the positions with the stage that wrote each.
+
+    New details need no restart, but a truck shows them only once it has moved on.
+    """
     warehouse = warehouse_with_details(spark, data_dir)
     pings, updates = load_all(spark, data_dir, "ping_history", "truck_updates")
     is_early = F.col("_ingested_at") < F.lit(change_at)
@@ -83,7 +101,10 @@ def position_live_details(spark: SparkSession, data_dir: str, change_at: datetim
 
 
 def geofence_reflag(spark: SparkSession, data_dir: str, new_box: str = "41.85 42.00 -87.70 -87.60") -> DataFrame:
-    """Move the geofence over stored positions, and return each truck's flag before and after."""
+    """Move the geofence over stored positions, and return each truck's flag before and after.
+
+    A parked truck sends nothing new, so a changed box has to be applied to the table itself.
+    """
     box = Box.parse(new_box)
     positions = Warehouse.in_scratch(spark).positions
     positions.replace(flagged(load(spark, data_dir, "position_store"), DOWNTOWN))
@@ -95,7 +116,10 @@ def geofence_reflag(spark: SparkSession, data_dir: str, new_box: str = "41.85 42
 
 
 def region_windows_new_size(spark: SparkSession, data_dir: str, change_at: datetime = MIDWEEK) -> DataFrame:
-    """Switch from 5-minute to 10-minute windows: the new size is backfilled and the old one stays as it was."""
+    """Switch from 5-minute to 10-minute windows: the new size is backfilled and the old one stays as it was.
+
+    Readers of the old size can thus move over in their own time.
+    """
     warehouse = warehouse_with_details(spark, data_dir)
     pings = load(spark, data_dir, "ping_history")
     is_early = F.col("_ingested_at") < F.lit(change_at)
@@ -108,7 +132,11 @@ def region_windows_new_size(spark: SparkSession, data_dir: str, change_at: datet
 def region_recount_after_move(
     spark: SparkSession, data_dir: str, delayed: tuple[datetime, datetime] = DELAYED_HOUR, minutes: int = 5
 ) -> DataFrame:
-    """Deliver some ingest runs only after trucks have changed region; return the windows and which were recounted."""
+    """Deliver some ingest runs only after trucks have changed region; return the windows and which were recounted.
+
+    Every window from the delayed pings' first to their last takes the new regions, so that no truck is counted under
+    two.
+    """
     warehouse = warehouse_with_details(spark, data_dir)
     pings, updates = load_all(spark, data_dir, "ping_history", "truck_updates")
     is_delayed = in_period("_ingested_at", *delayed)

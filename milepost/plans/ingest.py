@@ -20,7 +20,10 @@ _MERGED = "_processed_at IS NOT NULL"
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the uploaded lines as files, stream them into bronze, and return bronze with bare file names."""
+    """Land the uploaded lines as files, stream them into bronze, and return bronze with bare file names.
+
+    Nothing is judged or converted here, so that any later rule can be applied to what was really sent.
+    """
     warehouse, landing = Warehouse.in_scratch(spark), new_folder(spark, "landing")
     land(load(spark, data_dir, "landing_lines"), landing)
     ingest_files(warehouse, landing)
@@ -28,20 +31,30 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bus_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the bus records into bronze, silver and quarantine, and return each record's typed ping and verdict."""
+    """Stream the bus records into bronze, silver and quarantine, and return each record's typed ping and verdict.
+
+    A bus delivers at least once, so a record is known by its partition and offset.
+    """
     bronze = ingest_bus(Warehouse.in_scratch(spark), load_stream(spark, data_dir, "bus_records"))
     return typed(classify(bronze.read())).select(*ADDRESS, *PING_COLUMNS, "reason")
 
 
 def silver_validate_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the backlog, in order of arrival, into a silver table that holds the history; return what was added."""
+    """Stream the backlog, in order of arrival, into a silver table that holds the history; return what was added.
+
+    A truck cannot be in two places at once, so truck and instant are the key. The copy ingested first wins, and
+    stored rows never change.
+    """
     warehouse = _warehouse_with_history(spark, data_dir)
     play_back(load(spark, data_dir, "bronze_backlog"), warehouse.bronze, lambda: update_silver(warehouse))
     return warehouse.silver.read().where(_MERGED).drop("_processed_at")
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the backlog, lose the batch after its rejects are written, replay it, and return the quarantine."""
+    """Stream the backlog, lose the batch after its rejects are written, replay it, and return the quarantine.
+
+    Rejects have no key to merge on, so it is the batch that must not be written twice.
+    """
     warehouse = Warehouse.in_scratch(spark)
     backlog = load_stream(spark, data_dir, "bronze_backlog")
     with interrupted() as stop:
@@ -51,7 +64,11 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_replay_renamed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Process the backlog under one stream name and again under another, and count what each stream did."""
+    """Process the backlog under one stream name and again under another, and count what each stream did.
+
+    Renaming the stream is how bronze is reprocessed after a rule has changed. Silver takes nothing twice; the rejects
+    are recorded anew.
+    """
     warehouse = _warehouse_with_history(spark, data_dir)
     backlog = load(spark, data_dir, "bronze_backlog")
 
@@ -73,7 +90,10 @@ def silver_replay_renamed_stream(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def silver_merge_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history by date and truck, merge the backlog into just the dates it holds, and sum up each date."""
+    """Store the history by date and truck, merge the backlog into just the dates it holds, and sum up each date.
+
+    Stored this way, a merge costs as much as the dates it touches, however long the history grows.
+    """
     silver = Warehouse.in_scratch(spark).silver
     silver.append(load(spark, data_dir, "ping_history"))
     with cached(accepted(classify(load(spark, data_dir, "bronze_backlog")))) as backlog:

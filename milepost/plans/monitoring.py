@@ -18,52 +18,76 @@ from milepost.warehouse.tables import Warehouse
 
 
 def stream_lag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ingest run's lag behind event time, with an alert if over a quarter of its pings are delayed."""
+    """Each ingest run's lag behind event time, with an alert if over a quarter of its pings are delayed.
+
+    A ping is delayed after half an hour. Many at once mean that the dashboard is showing the past.
+    """
     return monitor_lag(Warehouse.in_scratch(spark), load_stream(spark, data_dir, "ping_history")).read()
 
 
 def stream_quarantine_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour's share of rejected pings, with an alert above ten percent."""
+    """Each hour's share of rejected pings, with an alert above ten percent.
+
+    Rejects never fail the job, so without this nobody would notice them.
+    """
     return monitor_rejects(Warehouse.in_scratch(spark), load_stream(spark, data_dir, "bronze_backlog")).read()
 
 
 def stream_geofence_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every entry into and exit from the geofence, as it was announced when the ping arrived."""
+    """Every entry into and exit from the geofence, as it was announced when the ping arrived.
+
+    Dispatch acts on these at once, so a ping that arrives behind a newer one is ignored rather than rewriting them.
+    """
     warehouse = Warehouse.in_scratch(spark)
     history = load(spark, data_dir, "ping_history")
     return play_back(history, warehouse.silver, lambda: announce_crossings(warehouse, DOWNTOWN)).read()
 
 
 def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each truck's working sessions, after late pings have extended and joined them."""
+    """Each truck's working sessions, after late pings have extended and joined them.
+
+    A session ends with a pause of more than half an hour, which makes it a stand-in for a shift.
+    """
     warehouse = Warehouse.in_scratch(spark)
     history = load(spark, data_dir, "ping_history")
     return play_back(history, warehouse.silver, lambda: update_sessions(warehouse)).read()
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every time a truck went unheard for over two hours, and when it was heard again."""
+    """Every time a truck went unheard for over two hours, and when it was heard again.
+
+    Time is told by the rest of the feed, so an alert opens while the truck is still silent.
+    """
     warehouse = Warehouse.in_scratch(spark)
     history = load(spark, data_dir, "ping_history")
     return play_back(history, warehouse.silver, lambda: update_silence_alerts(warehouse)).read()
 
 
 def stream_sliding_region_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active trucks per region over a quarter of an hour, every five minutes."""
+    """Active trucks per region over a quarter of an hour, every five minutes.
+
+    Overlapping windows smooth over trucks that ping only every few minutes.
+    """
     warehouse = warehouse_with_details(spark, data_dir)
     history = load(spark, data_dir, "ping_history")
     return play_back(history, warehouse.silver, lambda: update_sliding_load(warehouse, DOWNTOWN)).read()
 
 
 def stream_closed_region_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The region windows as they were published, once, an hour after their end."""
+    """The region windows as they were published, once, an hour after their end.
+
+    This serves consumers such as billing, which would rather miss a late ping than see a figure change.
+    """
     warehouse = warehouse_with_details(spark, data_dir)
     history = load(spark, data_dir, "ping_history")
     return play_back(history, warehouse.silver, lambda: publish_closed_windows(warehouse)).published.read()
 
 
 def stream_reject_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ping that lost its coordinates, and whether its tracker recovered within ten minutes."""
+    """Every ping that lost its coordinates, and whether its tracker recovered within ten minutes.
+
+    A quick recovery points to a tunnel or a roof; none points to the tracker.
+    """
     warehouse = Warehouse.in_scratch(spark)
 
     def process() -> DataFrame:

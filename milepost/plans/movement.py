@@ -12,69 +12,108 @@ from milepost.sources.scratch import new_folder
 
 
 def daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distance, driving time and top speed per truck and day."""
+    """Distance, driving time and top speed per truck and day.
+
+    Gaps, receiver noise and impossible jumps are left out, so the distance is fit for planning maintenance.
+    """
     return movement.daily_driving(load(spark, data_dir, "ping_history"))
 
 
 def trip_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trip with its ends, length and number of pings."""
+    """Every trip with its ends, length and number of pings.
+
+    A trip is a kilometre or more of unbroken driving. Flows, routes and duration models are built on trips.
+    """
     return movement.trips(load(spark, data_dir, "ping_history"))
 
 
 def stop_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stop of five minutes or more, with the customer site or yard at which it was made."""
+    """Every stop of five minutes or more, with the customer site or yard at which it was made.
+
+    Stops at a site measure service time; stops at none may need explaining.
+    """
     pings, fences = load_all(spark, data_dir, "ping_history", "geofences")
     return with_site(movement.stops(pings), fences)
 
 
 def speeding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every spell of two minutes or more above 100 km/h, with the listed driver."""
+    """Every spell of two minutes or more above 100 km/h, with the listed driver.
+
+    A single fast step could be a wrong position, so only sustained speed is reported.
+    """
     return movement.speeding(*load_all(spark, data_dir, "ping_history", "truck_details"))
 
 
 def driver_hours(spark: SparkSession, data_dir: str, zone: str = EASTERN) -> DataFrame:
-    """Driving time per driver and local day, by who was assigned to the truck at the time."""
+    """Driving time per driver and local day, by who was assigned to the truck at the time.
+
+    Trucks change hands during the week, so today's truck list would credit the wrong people.
+    """
     tables = load_all(spark, data_dir, "ping_history", "truck_details", "truck_updates")
     return movement.hours_at_the_wheel(*tables, zone)
 
 
 def origin_destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips between areas of a tenth of a degree, with their typical length and duration."""
+    """Trips between areas of a tenth of a degree, with their typical length and duration.
+
+    This is the demand that depots and schedules are planned around.
+    """
     return movement.flows_between_areas(movement.trips(load(spark, data_dir, "ping_history")))
 
 
 def gps_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pings that are valid but cannot be true: zero positions and isolated jumps."""
+    """Pings that are valid but cannot be true: zero positions and isolated jumps.
+
+    Validation sees one ping at a time; a spike only shows against the pings before and after it.
+    """
     return trackers.implausible_pings(load(spark, data_dir, "ping_history"))
 
 
 def frozen_tracker_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches in which a tracker kept reporting exactly the same position."""
+    """Stretches in which a tracker kept reporting exactly the same position.
+
+    A working receiver wobbles even when parked, so these positions are probably stale.
+    """
     return trackers.frozen_runs(load(spark, data_dir, "ping_history"))
 
 
 def clock_rollover_pings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pings that a GPS week rollover dated about twenty years early, with their true time."""
+    """Pings that a GPS week rollover dated about twenty years early, with their true time.
+
+    Such pings pass validation, and their trackers need new firmware.
+    """
     return trackers.rolled_over_pings(load(spark, data_dir, "ping_history"))
 
 
 def hourly_fleet_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each truck's last known position and geofence flag at every full hour."""
+    """Each truck's last known position and geofence flag at every full hour.
+
+    This replays the map of any past hour. A truck drops off it after six hours without a ping.
+    """
     return hourly_snapshots(load(spark, data_dir, "ping_history"), DOWNTOWN)
 
 
 def track_resample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tracks on a one-minute clock, with short gaps filled in."""
+    """Tracks on a one-minute clock, with short gaps filled in.
+
+    Trackers report at their own pace; a common clock lets trucks be compared minute by minute.
+    """
     return tracks.resampled(load(spark, data_dir, "ping_history"))
 
 
 def track_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pings that define the shape of each daily track."""
+    """The pings that define the shape of each daily track.
+
+    No dropped ping lies more than about a hundred metres off the remaining line, which is much lighter to draw.
+    """
     return tracks.simplified(load(spark, data_dir, "ping_history"))
 
 
 def track_export(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
-    """Export daily tracks as GeoJSON, to scratch unless ``export_dir`` is given, and return what the files hold."""
+    """Export daily tracks as GeoJSON, to scratch unless ``export_dir`` is given, and return what the files hold.
+
+    Map tools read these files directly. A track has at most one point per minute.
+    """
     path = export_dir or new_folder(spark, "tracks")
     export_tracks(tracks.daily_lines(load(spark, data_dir, "ping_history")), path)
     return read_tracks(spark, path)

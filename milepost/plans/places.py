@@ -26,7 +26,10 @@ DENSITY_TILES = Layout(
 
 
 def geofence_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The traffic in every valid geofence box. Invalid boxes go to a table of their own, which the log names."""
+    """The traffic in every valid geofence box. Invalid boxes go to a table of their own, which the log names.
+
+    Fences may overlap, and a ping counts in each that holds it. Unvisited fences are kept, as they may be misplaced.
+    """
     pings, fences = load_all(spark, data_dir, "ping_history", "geofences")
     invalid = Warehouse.in_scratch(spark).table("invalid_geofences", INVALID_FENCES)
     invalid.replace(geofencing.invalid_boxes(fences))
@@ -36,64 +39,100 @@ def geofence_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invalid_geofences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The geofences whose box can match nothing, and why."""
+    """The geofences whose box can match nothing, and why.
+
+    Such a fence would otherwise pass for a site that no truck visits.
+    """
     return geofencing.invalid_boxes(load(spark, data_dir, "geofences"))
 
 
 def geofence_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each truck entered and left each geofence, and how long it stayed."""
+    """When each truck entered and left each geofence, and how long it stayed.
+
+    Visits are the evidence of delivery and of waiting time. Half an hour without a ping ends one.
+    """
     return geofencing.box_visits(*load_all(spark, data_dir, "ping_history", "geofences"))
 
 
 def polygon_geofence_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily traffic inside the geofences that are drawn as polygons."""
+    """The daily traffic inside the geofences that are drawn as polygons.
+
+    An outline leaves out the passing roads that a box around the same site would count.
+    """
     return geofencing.polygon_traffic(*load_all(spark, data_dir, "ping_history", "geofences"))
 
 
 def nearest_depot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The depot nearest to each truck's latest position, and the distance to its home depot."""
+    """The depot nearest to each truck's latest position, and the distance to its home depot.
+
+    A truck far from home but close to another depot can be serviced or parked there.
+    """
     pings, details, depots = load_all(spark, data_dir, "ping_history", "truck_details", "depots")
     return dispatch.nearest_depots(latest_pings(pings), details, depots)
 
 
 def nearest_trucks_for_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every customer site, the three closest large trucks within 25 km."""
+    """For every customer site, the three closest large trucks within 25 km.
+
+    These are offers and not assignments, so one truck may appear for many sites.
+    """
     pings, details, fences = load_all(spark, data_dir, "ping_history", "truck_details", "geofences")
     return dispatch.trucks_for_sites(latest_pings(pings), details, fences)
 
 
 def depot_relocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each depot would best stand, given where trucks end their days."""
+    """Where each depot would best stand, given where trucks end their days.
+
+    Depots start from where they are and move by k-means, so each suggestion belongs to an existing depot.
+    """
     return dispatch.relocated_depots(*load_all(spark, data_dir, "ping_history", "depots"))
 
 
 def convoy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of trucks that travelled together, per day."""
+    """The pairs of trucks that travelled together, per day.
+
+    They must have met in at least five map cells, which rules out trucks that merely share a yard.
+    """
     return convoys.convoy_days(load(spark, data_dir, "ping_history"))
 
 
 def convoy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The teams of trucks that travel together, directly or through others."""
+    """The teams of trucks that travel together, directly or through others.
+
+    A team is named after its smallest truck id. It should be planned, and moved between depots, as one.
+    """
     return convoys.teams(convoys.convoy_days(load(spark, data_dir, "ping_history")))
 
 
 def density_tiles(spark: SparkSession, data_dir: str, resolutions: tuple[int, ...] = (1, 10, 100, 1000)) -> DataFrame:
-    """Store one heat map layer per resolution, in cells per degree, and return them all."""
+    """Store one heat map layer per resolution, in cells per degree, and return them all.
+
+    Trucks are counted beside pings, so that one flooding tracker does not make a place look busy.
+    """
     tiles = Warehouse.in_scratch(spark).table("density_tiles", DENSITY_TILES)
     tiles.replace(cells.density(load(spark, data_dir, "ping_history"), resolutions))
     return tiles.read()
 
 
 def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Connected areas of busy cells, as candidates for new geofences."""
+    """Connected areas of busy cells, as candidates for new geofences.
+
+    A cell of about 200 metres is busy with twenty pings from at least two trucks.
+    """
     return cells.hotspots(load(spark, data_dir, "ping_history"))
 
 
 def cell_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each map cell is to the fleet's movements."""
+    """How central each map cell is to the fleet's movements.
+
+    The score is PageRank over the moves between cells. High scores mark where a closure would hurt most.
+    """
     return cells.flow_rank(load(spark, data_dir, "ping_history"))
 
 
 def travel_time_from_geofence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quickest driving time from the geofence to every cell that the fleet has connected to it."""
+    """The quickest driving time from the geofence to every cell that the fleet has connected to it.
+
+    It needs no road map, only the speeds at which trucks really drove from cell to cell.
+    """
     return cells.travel_minutes(load(spark, data_dir, "ping_history"), DOWNTOWN)

@@ -20,7 +20,11 @@ SECOND_DELIVERY = utc("2025-11-07 14:00")
 
 
 def telemetry_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land all files, run the job once, and return the position table."""
+    """Land all files, run the job once, and return the position table.
+
+    This is what a deployment does on its first day: migrate, merge the truck updates, then bronze, silver and both
+    gold tables.
+    """
     lines, details, updates = load_all(spark, data_dir, "landing_lines", "truck_details", "truck_updates")
     config = _new_deployment(details)
     land(lines, config.landing)
@@ -29,7 +33,10 @@ def telemetry_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def telemetry_scheduled_runs(spark: SparkSession, data_dir: str, split_at: datetime = SECOND_DELIVERY) -> DataFrame:
-    """Count every layer after four runs: before any file, after each of two deliveries, and with nothing new."""
+    """Count every layer after four runs: before any file, after each of two deliveries, and with nothing new.
+
+    It shows that the job is safe to schedule: a run takes only new files, and an idle one changes nothing.
+    """
     lines, details, updates = load_all(spark, data_dir, "landing_lines", "truck_details", "truck_updates")
     config = _new_deployment(details)
     warehouse = config.warehouse(spark)
@@ -43,7 +50,11 @@ def telemetry_scheduled_runs(spark: SparkSession, data_dir: str, split_at: datet
 
 
 def telemetry_restart_after_stop(spark: SparkSession, data_dir: str, split_at: datetime = SECOND_DELIVERY) -> DataFrame:
-    """Stop the second run halfway through a silver batch, restart it, and account for every truck's rows."""
+    """Stop the second run halfway through a silver batch, restart it, and account for every truck's rows.
+
+    The stop falls between the batch's two writes, the worst moment for it. The outcome must be that of an undisturbed
+    run.
+    """
     lines, details, updates = load_all(spark, data_dir, "landing_lines", "truck_details", "truck_updates")
     config = _new_deployment(details)
     first, second = _deliveries(lines, split_at)

@@ -25,7 +25,11 @@ KEEP_WHOLE_FROM = utc("2025-11-02")
 
 
 def migrate_add_geofence_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the old positions in the first release's layout, migrate to the current one, and return them."""
+    """Store the old positions in the first release's layout, migrate to the current one, and return them.
+
+    The flag is added and then filled where it is null. Either step can be repeated, so an interrupted migration is
+    simply run again.
+    """
     warehouse = Warehouse.in_scratch(spark)
     migrate(warehouse, up_to=1)
     warehouse.positions.replace(load(spark, data_dir, "position_store"))
@@ -34,7 +38,10 @@ def migrate_add_geofence_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def position_rollback_writer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let a writer that predates the geofence flag move trucks, then repair the flags it left stale."""
+    """Let a writer that predates the geofence flag move trucks, then repair the flags it left stale.
+
+    This rehearses going back a release and forward again, which must not cost the table its newer column.
+    """
     stored, pings, details = load_all(spark, data_dir, "position_store", "ping_history", "truck_details")
     positions = Warehouse.in_scratch(spark).positions
     positions.replace(flagged(stored, DOWNTOWN))
@@ -48,7 +55,10 @@ def position_rollback_writer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_layout_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the old positions to silver's layout, import those that qualify, and return all with their violations."""
+    """Fit the old positions to silver's layout, import those that qualify, and return all with their violations.
+
+    A single missing required value fails a whole write, so an import is checked like this first.
+    """
     silver = Warehouse.in_scratch(spark).silver
     fitted = with_violations(load(spark, data_dir, "position_store"), silver.schema)
     silver.append(fitted.where("violations IS NULL"))
@@ -56,7 +66,10 @@ def table_layout_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retract_bad_load(spark: SparkSession, data_dir: str, bad_runs: tuple[datetime, datetime] = BAD_RUNS) -> DataFrame:
-    """Build silver and gold, withdraw some ingest runs, and return where each truck that lost pings now stands."""
+    """Build silver and gold, withdraw some ingest runs, and return where each truck that lost pings now stands.
+
+    It is the one operation that may move a truck back, or take it off the map.
+    """
     warehouse = warehouse_with_details(spark, data_dir)
     warehouse.silver.append(load(spark, data_dir, "ping_history"), arrange=False)
     update_positions(warehouse, DOWNTOWN)
@@ -68,7 +81,10 @@ def retract_bad_load(spark: SparkSession, data_dir: str, bad_runs: tuple[datetim
 
 
 def promote_rescued_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give bronze a ``speed_kph`` column, filled from the rescued data of the rows it already holds."""
+    """Give bronze a ``speed_kph`` column, filled from the rescued data of the rows it already holds.
+
+    Because bronze rescues unknown fields, a new column can reach back to before anyone asked for it.
+    """
     bronze = Warehouse.in_scratch(spark).bronze
     bronze.append(load(spark, data_dir, "bronze_backlog"))
     promote_rescued_number(bronze, "speed_kph")
@@ -76,7 +92,10 @@ def promote_rescued_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Process the backlog, then recover the rejects that only use a known wrong format; return those pings."""
+    """Process the backlog, then recover the rejects that only use a known wrong format; return those pings.
+
+    These formats are times in epoch milliseconds and coordinates with a decimal comma.
+    """
     warehouse = Warehouse.in_scratch(spark)
     warehouse.silver.append(load(spark, data_dir, "ping_history"), arrange=False)
     update_silver(warehouse, load_stream(spark, data_dir, "bronze_backlog"))
@@ -84,12 +103,18 @@ def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_retention(spark: SparkSession, data_dir: str, keep_from: datetime = KEEP_WHOLE_FROM) -> DataFrame:
-    """Store and return the history with one ping per truck and quarter hour before ``keep_from``, and all after."""
+    """Store and return the history with one ping per truck and quarter hour before ``keep_from``, and all after.
+
+    Old tracks are rarely needed in full. ``stands_for`` keeps ping counts right after thinning.
+    """
     return archive_history(Warehouse.in_scratch(spark), load(spark, data_dir, "ping_history"), keep_from).read()
 
 
 def silver_compaction(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
-    """Fill silver load by load and compact the dates that several loads wrote to; count pings and files per date."""
+    """Fill silver load by load and compact the dates that several loads wrote to; count pings and files per date.
+
+    Late pings add a small file to an old date with every run, which in time slows every reader.
+    """
     silver = Warehouse.in_scratch(spark).silver
     for arrived in arrival_loads(load(spark, data_dir, "ping_history"), loads):
         silver.append(arrived, arrange=False)

@@ -7,20 +7,30 @@ _PING = "truck_id STRING, event_ts TIMESTAMP, latitude DOUBLE, longitude DOUBLE"
 _PROVENANCE = "_source_file STRING, _ingested_at TIMESTAMP"
 
 INPUT_COLUMNS = {
+    # The lines of uploaded files, one row per file and line number.
     "landing_lines": "source_file STRING, line_no BIGINT, landed_at TIMESTAMP, raw_line STRING",
+    # Records as read from a message bus; a redelivered one is repeated exactly.
     "bus_records": "bus_partition BIGINT, bus_offset BIGINT, appended_at TIMESTAMP, payload BINARY",
+    # Pings that were ingested but not yet validated. `_ingested_at` is the time of their ingest run.
     "bronze_backlog": (
         f"truck_id STRING, latitude STRING, longitude STRING, event_ts STRING, _rescued_data STRING, {_PROVENANCE}"
     ),
+    # Valid pings without nulls, one per truck and instant.
     "ping_history": f"{_PING}, {_PROVENANCE}",
+    # The truck list, one row per truck.
     "truck_details": f"truck_id STRING, {ATTRIBUTE_COLUMNS}, updated_at TIMESTAMP",
+    # Whole truck records from the fleet office, in effect from `changed_at`; rows may be repeated.
     "truck_updates": f"update_id BIGINT, truck_id STRING, {ATTRIBUTE_COLUMNS}, changed_at TIMESTAMP",
+    # A position table from before the geofence flag, one row per truck.
     "position_store": f"{_PING}, {ATTRIBUTE_COLUMNS}, updated_at TIMESTAMP",
+    # Watched areas, one row per fence, each with a box and perhaps an outline.
     "geofences": (
         "fence_id BIGINT, fence_name STRING, kind STRING, lat_min DOUBLE, lat_max DOUBLE, lon_min DOUBLE,"
         " lon_max DOUBLE, outline ARRAY<STRUCT<latitude: DOUBLE, longitude: DOUBLE>>"
     ),
+    # Workshop verdicts on trackers; rows may be repeated.
     "tracker_inspections": "inspection_id BIGINT, truck_id STRING, inspected_at TIMESTAMP, faulty BOOLEAN",
+    # The yards that `home_depot` names, one row each.
     "depots": "depot STRING, latitude DOUBLE, longitude DOUBLE",
 }
 

@@ -122,10 +122,7 @@ class Table:
         self._write(rows, "append", (), batch, arrange)
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, batch: Batch | None = None) -> None:
-        """Put ``rows`` in the place of the whole table, or those that belong there in that of some partitions."""
-        if partitions is not None:
-            name = F.concat_ws("/", *(value() for value in self.layout.partition_by.values()))
-            rows = rows.where(name.isin(*partitions))
+        """Put ``rows`` in the place of the whole table, or of some partitions. No other stored one may get any."""
         self._write(rows, "replace", self.folders() if partitions is None else partitions, batch)
 
     def unused_folders(self) -> list[str]:
@@ -162,6 +159,8 @@ class Table:
             contents.folders.pop(partition, None)
         for steps in self._written_partitions(staging):
             partition = "/".join(step.partition("=")[2] for step in steps)
+            if kind == "replace" and partition in contents.folders:
+                raise ValueError(f"some rows belong to {partition} of {self.root.path}, which is not being replaced")
             contents.folders.setdefault(partition, []).append("/".join([_next_folder(contents, kind), *steps]))
         self._publish(staging, kind, contents)
 

@@ -230,6 +230,18 @@ def test_a_detour_and_a_night_trip_stand_out(spark):
     assert second.score > 4 * max(trip.score for trip in ordinary)
 
 
+def test_a_stop_where_nobody_else_stops_stands_out(spark):
+    def trip_and_halt(day, destination):
+        way = drive("A", day * 1440, [YARD, destination], 20)
+        return way + [ping("A", day * 1440 + 25, destination)]
+
+    destinations = [SITE, (41.90, -87.80)] * 20 + [(41.92, -87.70)]
+    pings = [one for day, destination in enumerate(destinations) for one in trip_and_halt(day, destination)]
+    scores = scored_trips(frame(spark, "ping_history", pings), frame(spark, "truck_details", []))
+    first = max(fetch(scores), key=lambda trip: trip.score)
+    assert (first.start_ts, first.stands_out_in) == (at(40 * 1440), "stop")
+
+
 @plan_on("unusual_trip_scores", "awkward", "small", "empty")
 def test_every_trip_gets_a_score(rows, data_dir):
     assert_same_rows([row[:3] for row in rows], sql_rows(data_dir, "SELECT truck_id, start_ts, end_ts FROM trips"))

@@ -31,7 +31,7 @@ def chance():
 
 
 def test_looks_along_a_timeline_equal_a_plain_window(either_spark, chance):
-    positions = {"hot": range(-150, 150), "sparse": range(-9000, 9000, 700), "lone": [5]}
+    positions = {"hot": range(-150, 150), "sparse": range(-9000, 9000, 700), "lone": [5], None: range(90)}
     values = [(key, n, chance.choice([None, *range(-3, 9)])) for key, own in positions.items() for n in own]
     rows = frame(either_spark, "key STRING, n BIGINT, value BIGINT", values)
     totals = {"a": before(F.max, "n"), "b": from_here(F.sum, "n")}

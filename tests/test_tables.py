@@ -52,7 +52,10 @@ def test_a_write_with_a_missing_required_value_stores_nothing(table, readings):
 def test_replacing_partitions_leaves_other_partitions_and_earlier_readers_alone(table, readings):
     table.append(readings((1, "a", 1), (2, "b", 2), (3, "c", 3)))
     earlier, untouched = table.read(), table.folders()["3"]
-    table.replace(readings((1, "a", 9), (3, "stray", 9)), ["1", "2"])
+    with pytest.raises(ValueError, match="not being replaced"):
+        table.replace(readings((1, "a", 8), (3, "stray", 8)), ["1", "2"])
+    assert table.version == 1
+    table.replace(readings((1, "a", 9)), ["1", "2"])
     assert fetch(table.read()) == [(1, "a", 9), (3, "c", 3)]
     assert table.folders()["3"] == untouched
     assert earlier.count() == 3
