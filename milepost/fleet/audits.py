@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.fleet.positions import latest_pings
 from milepost.fleet.trucks import ATTRIBUTES
 from milepost.fleet.validation import PING_COLUMNS, PING_KEY, accepted, typed
 from milepost.functions.clock import HOUR, micros_between
@@ -116,6 +117,28 @@ def window_totals(windows: DataFrame, silver: DataFrame) -> DataFrame:
     return totals.withColumn("rows_in_silver", silver.agg(F.count("*")).scalar())
 
 
+def misplaced_trucks(positions: DataFrame, silver: DataFrame) -> DataFrame:
+    """The trucks whose stored position is not their latest ping in silver, each with the ``finding``."""
+
+    def fixes(rows: DataFrame, name: str) -> DataFrame:
+        return rows.selectExpr("truck_id", f"struct(event_ts, latitude, longitude) AS {name}")
+
+    finding = """
+        CASE WHEN stored IS NULL THEN 'no position'
+             WHEN latest IS NULL THEN 'no pings'
+             WHEN stored.event_ts IS NULL THEN 'no time'
+             WHEN stored.event_ts < latest.event_ts THEN 'behind'
+             WHEN stored.event_ts > latest.event_ts THEN 'ahead'
+             ELSE 'elsewhere' END
+    """
+    return (
+        fixes(positions, "stored")
+        .join(fixes(latest_pings(silver), "latest"), "truck_id", "full")
+        .where("stored IS DISTINCT FROM latest")
+        .selectExpr("truck_id", f"{finding} AS finding", "stored.event_ts AS stored_ts", "latest.event_ts AS latest_ts")
+    )
+
+
 def conflicting_copies(silver: DataFrame, backlog: DataFrame) -> DataFrame:
     """The trucks and instants with more than one position, of which de-duplication keeps one without a word."""
     # Silver holds each key once, so every conflict involves the backlog and silver need only be looked up.

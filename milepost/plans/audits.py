@@ -59,6 +59,14 @@ def window_totals_check(spark: SparkSession, data_dir: str, sizes: tuple[int, ..
     return audits.window_totals(region_windows(pings, details, *sizes), pings)
 
 
+def position_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trucks whose stored position is not their latest ping in the history.
+
+    A position that is ahead or has no time matters most: no ping of the history can replace it.
+    """
+    return audits.misplaced_trucks(*load_all(spark, data_dir, "position_store", "ping_history"))
+
+
 def rescued_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unexpected fields in the backlog, as an early sign of schema drift.
 

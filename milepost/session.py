@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split an oversized join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task seldom holds more dates than this, and can then write them without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Every stream runs in a session of its own. Sharing classes lets it reuse the code generated for earlier ones.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

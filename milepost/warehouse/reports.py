@@ -52,6 +52,7 @@ REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "coverage": lambda stored: audits.coverage(stored.silver.read(), stored.details.read()),
     "outdated-details": lambda stored: audits.outdated_details(stored.positions.read(), stored.details.read()),
     "window-totals": lambda stored: audits.window_totals(stored.region_windows.read(), stored.silver.read()),
+    "position-check": lambda stored: audits.misplaced_trucks(stored.positions.read(), stored.silver.read()),
     "layers": layers,
     "reconciliation": reconciliation,
     "migrations": applied_migrations,

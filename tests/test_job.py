@@ -150,7 +150,7 @@ def test_bus_records_reach_the_gold_tables_with_the_next_run(spark, config, tmp_
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_every_report_runs(command, name):
-    assert bool(command("report", name)) == (name not in ("rescued-fields", "outdated-details"))
+    assert bool(command("report", name)) == (name not in ("rescued-fields", "outdated-details", "position-check"))
 
 
 @pytest.mark.parametrize("name", MONITORS)

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from milepost.operators.merge import upsert
@@ -67,7 +68,7 @@ def test_only_the_touched_hours_of_silver_are_read(spark, warehouse, explained):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_ts", explained(touched))
 
 
-def test_a_batch_of_a_single_date_is_written_by_several_tasks(spark, tmp_path):
+def test_a_batch_of_a_single_date_is_written_by_several_tasks_in_order_of_truck(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
@@ -75,4 +76,6 @@ def test_a_batch_of_a_single_date_is_written_by_several_tasks(spark, tmp_path):
     warehouse.bronze.append(frame(session, "bronze_backlog", [received(f"T{n}") for n in range(20_000)]))
     update_silver(warehouse)
     assert len(warehouse.silver.folders()) == 1
-    assert len(warehouse.silver.read().inputFiles()) > 3
+    files = [pq.ParquetFile(file).read()["truck_id"].to_pylist() for file in warehouse.silver.read().inputFiles()]
+    assert len(files) > 3
+    assert all(trucks == sorted(trucks) for trucks in files)
