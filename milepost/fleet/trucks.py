@@ -31,6 +31,12 @@ def with_region(rows: DataFrame, details: DataFrame) -> DataFrame:
     return with_details(rows, details, "region").withColumn("region", or_unknown("region"))
 
 
+def regions_digest(details: DataFrame) -> int:
+    """A 64-bit digest of which truck counts under which region. Other changes to the truck list leave it as it is."""
+    assigned = details.where(F.col("region") != UNKNOWN)
+    return assigned.selectExpr("coalesce(bit_xor(xxhash64(truck_id, region)), 0)").first()[0]
+
+
 def latest_records(updates: DataFrame) -> DataFrame:
     """Each truck's attributes from its last update, by ``changed_at`` and then ``update_id``."""
     last = last_per_key(updates.where("truck_id IS NOT NULL"), ["truck_id"], F.struct("changed_at", "update_id"))

@@ -21,7 +21,7 @@ from milepost.warehouse.tables import Warehouse
 MIDWEEK = utc("2025-11-03")
 DELAYED_HOUR = (utc("2025-10-31 14:00"), utc("2025-10-31 15:00"))
 
-_BOOKKEEPING = ("updated_at", "_details_version")
+_BOOKKEEPING = ("updated_at", "_regions_digest")
 
 
 def truck_details_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

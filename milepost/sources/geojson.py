@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.sources.scratch import cached
 from milepost.sources.table import Layout, Table
 
 _FILES = Layout("feature STRING NOT NULL", partition_by={"date": lambda: F.col("event_date")}, file_format="text")
@@ -25,8 +24,7 @@ def export_tracks(tracks: DataFrame, path: str) -> dict[str, str]:
         F.to_json(F.struct("truck_id", "event_date", "start_ts", "end_ts"), _TIMES),
     )
     export = Table(tracks.sparkSession, path, _FILES)
-    with cached(tracks.select("event_date", feature.alias("feature"))) as features:
-        export.replace(features, export.partition_sizes(features))
+    export.replace_own_partitions(tracks.select("event_date", feature.alias("feature")))
     return {date: folder for date, (folder,) in export.folders().items()}
 
 

@@ -125,6 +125,10 @@ class Table:
         """Put ``rows`` in the place of the whole table, or of some partitions. No other stored one may get any."""
         self._write(rows, "replace", self.folders() if partitions is None else partitions, batch)
 
+    def replace_own_partitions(self, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of whichever partitions they belong to."""
+        self._write(rows, "replace", None, None)
+
     def unused_folders(self) -> list[str]:
         """The replacements that have been replaced in turn. Once no reader is at work on them, they may be expired.
 
@@ -136,7 +140,7 @@ class Table:
         return [folder.path for folder in older if folder.name.endswith("-replace") and folder.name not in used]
 
     def _write(
-        self, rows: DataFrame, kind: str, superseded: Collection[str], batch: Batch | None, arrange: bool = True
+        self, rows: DataFrame, kind: str, superseded: Collection[str] | None, batch: Batch | None, arrange: bool = True
     ) -> None:
         contents = self._contents()
         if batch:
@@ -155,22 +159,23 @@ class Table:
         staging = self._new_staging()
         rows.write.save(staging.path, self.layout.file_format, partitionBy=levels, **WITHOUT_MARKER)
 
-        for partition in superseded:
+        written = self._written_partitions(staging)
+        for partition in written if superseded is None else superseded:
             contents.folders.pop(partition, None)
-        for steps in self._written_partitions(staging):
-            partition = "/".join(step.partition("=")[2] for step in steps)
+        for partition, steps in written.items():
             if kind == "replace" and partition in contents.folders:
                 raise ValueError(f"some rows belong to {partition} of {self.root.path}, which is not being replaced")
             contents.folders.setdefault(partition, []).append("/".join([_next_folder(contents, kind), *steps]))
         self._publish(staging, kind, contents)
 
-    def _written_partitions(self, staging: Location) -> list[list[str]]:
-        """The ``level=value`` steps that lead from ``staging`` to each folder with data files."""
+    def _written_partitions(self, staging: Location) -> dict[str, list[str]]:
+        """Each partition below ``staging``, with the ``level=value`` steps that lead to its folder."""
         levels = self.layout.partition_by
         if not levels:
-            return [[]]
+            return {"": []}
         leaves = staging.matching("/".join(f"{level}=*" for level in levels))
-        return [leaf.path.split("/")[-len(levels) :] for leaf in leaves]
+        ways = [leaf.path.split("/")[-len(levels) :] for leaf in leaves]
+        return {"/".join(step.partition("=")[2] for step in steps): steps for steps in ways}
 
     def _publish(self, staging: Location, kind: str, contents: _Contents) -> None:
         if self.version != contents.version:

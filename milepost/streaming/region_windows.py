@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.fleet.regions import checked_window_minutes, region_windows, window_start
+from milepost.fleet.trucks import regions_digest
 from milepost.functions.clock import MINUTE
 from milepost.sources.table import Batch
 from milepost.streaming.runner import Stream
@@ -38,19 +39,20 @@ def recount(
     """Replace the stored windows in the range that ``pings`` touch by counts of silver, or of its ``counting`` rows.
 
     One late ping stretches that range over days, and one wrong clock over years. An hour in it is therefore skipped
-    when the outcome is known to be what is stored: it has no new ping, and was counted with the current truck list.
+    when the outcome is known to be what is stored: it has no new ping, and no truck has changed region since.
     """
     touched = touched_windows(pings, minutes)
     if not touched:
         return
-    details_version = F.lit(warehouse.details.version)
+    details = warehouse.details.read()
+    regions = F.lit(regions_digest(details)).cast("long")
     in_range = stored_windows(warehouse, minutes).where(touched.surround("window_start"))
-    outdated = in_range.where(~F.equal_null("_details_version", details_version))
+    outdated = in_range.where(~F.equal_null("_regions_digest", regions))
     hours = touched.including(Hours.of(outdated, "window_start"))
 
     silver = hours.read(warehouse.silver, "event_ts", overhang=minutes * MINUTE - 1)
-    counts = region_windows(silver if counting is None else silver.where(counting), warehouse.details.read(), minutes)
-    stamped = counts.withColumns({"updated_at": F.current_timestamp(), "_details_version": details_version})
+    counts = region_windows(silver if counting is None else silver.where(counting), details, minutes)
+    stamped = counts.withColumns({"updated_at": F.current_timestamp(), "_regions_digest": regions})
     hours.replace(warehouse.region_windows, "window_start", stamped, batch, parent=f"{minutes}/")
 
 

@@ -58,11 +58,11 @@ UNFLAGGED_POSITIONS = Layout(
 )
 POSITIONS = Layout(f"{UNFLAGGED_POSITIONS.columns}, in_geofence BOOLEAN")
 
-# One row per window size, window and region. `_details_version` is the truck list that the row was counted with.
+# One row per window size, window and region. `_regions_digest` names the regions that the trucks had at the count.
 REGION_WINDOWS = Layout(
     """
     window_minutes INT NOT NULL, window_start TIMESTAMP NOT NULL, window_end TIMESTAMP NOT NULL,
-    region STRING NOT NULL, pings BIGINT NOT NULL, trucks BIGINT NOT NULL, updated_at TIMESTAMP, _details_version INT
+    region STRING NOT NULL, pings BIGINT NOT NULL, trucks BIGINT NOT NULL, updated_at TIMESTAMP, _regions_digest BIGINT
     """,
     partition_by={"size": value_of("window_minutes"), "window_date": date_of("window_start")},
     sort_by=("window_start",),

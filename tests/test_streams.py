@@ -153,10 +153,12 @@ def test_a_changed_region_is_recounted_throughout_the_touched_range_and_nowhere_
     assert (report.rows, report.pings) == (5, 7)
 
 
-def test_a_misdated_ping_does_not_have_the_years_in_between_recounted(warehouse):
+def test_a_misdated_ping_and_a_new_driver_do_not_have_the_years_in_between_recounted(warehouse):
+    relist(warehouse, listed("A"))
     arrive(warehouse, ping("A", 0))
     update_region_windows(warehouse, 5)
     between = warehouse.region_windows.folders()["5/2025-11-03"]
+    relist(warehouse, listed("A", driver="Sam"), listed("new", region=None))
     arrive(warehouse, ping("A", -7168 * DAY), ping("A", DAY))
     assert update_region_windows(warehouse, 5).pings == 3
     assert warehouse.region_windows.folders()["5/2025-11-03"] == between
