@@ -15,7 +15,7 @@ the trucks of a crowded yard. Both are avoided without losing a pair:
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.fleet.validation import PING_COLUMNS
@@ -23,7 +23,6 @@ from milepost.functions.clock import SECOND, micros_between, utc_date
 from milepost.functions.geo import AXES, cartesian_km, distance_km, map_cell
 from milepost.operators.graph import both_ways, connected_components
 from milepost.operators.joins import join_lookup
-from milepost.operators.ranking import top_per_key
 from milepost.sources.scratch import materialize
 
 # Space in whole metres and time in whole seconds, each with the number of meeting distances that a slot spans in it.
@@ -129,10 +128,21 @@ def _promising_contacts(presences: DataFrame, rule: ConvoyRule) -> DataFrame:
 
 
 def _crowded_cells(presences: DataFrame, rule: ConvoyRule) -> DataFrame:
-    """Per truck and date, the cells in which it has most company: as many as a convoy can do without."""
+    """Per truck and date, the cells in which it has most company: at most as many as a convoy can do without.
+
+    Each cell set aside lets more chance meetings pass for a possible convoy. That only pays for a cell with more
+    company than all the remaining ones together.
+    """
     crowded_slots = presences.groupBy("slot").agg(F.count("*").alias("crowd")).where(F.col("crowd") > rule.crowd)
     company = presences.join(crowded_slots, "slot").groupBy(*_TRUCK_DAY, *_CELL).agg(F.sum("crowd").alias("crowd"))
-    return top_per_key(company, _TRUCK_DAY, [F.desc("crowd"), *_CELL], rule.min_cells - 1).select(*_TRUCK_DAY, *_CELL)
+    whole_day = Window.partitionBy(*_TRUCK_DAY)
+    place = F.row_number().over(whole_day.orderBy(F.desc("crowd"), *_CELL))
+    return (
+        company.withColumn("dispensable", place < rule.min_cells)
+        .withColumn("remaining", F.expr("sum(if(dispensable, 0, crowd))").over(whole_day))
+        .where("dispensable AND crowd > remaining")
+        .select(*_TRUCK_DAY, *_CELL)
+    )
 
 
 def _contacts(seekers: DataFrame, presences: DataFrame, keys: list[str], rule: ConvoyRule) -> DataFrame:
