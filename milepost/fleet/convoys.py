@@ -28,6 +28,8 @@ from milepost.sources.scratch import materialize
 # Space in whole metres and time in whole seconds, each with the number of meeting distances that a slot spans in it.
 # Wider slots mean that a ping has fewer of them to look into, but more strangers to rule out in each.
 _DIMENSIONS = dict.fromkeys(AXES, 6) | {"t": 8}
+# Looking a truck up takes a shuffled row, which costs about as much as ruling out this many strangers inside a join.
+_STRANGERS_PER_LOOKUP = 10
 
 _CELL = ["cell_y", "cell_x"]
 _TRUCK_DAY = ["truck_a", "event_date"]
@@ -112,7 +114,7 @@ def _presences(placed: DataFrame) -> DataFrame:
 def _promising_contacts(presences: DataFrame, rule: ConvoyRule) -> DataFrame:
     """Where a presence of ``truck_a`` may meet ``truck_b`` in ``slot_b``, for the pairs that do so in enough cells."""
     set_aside = materialize(_crowded_cells(presences, rule))
-    in_the_open = presences.join(set_aside, set_aside.columns, "left_anti")
+    in_the_open = presences.join(set_aside, [*_TRUCK_DAY, *_CELL], "left_anti")
     found = materialize(_contacts(in_the_open, presences, ["slot_b"], rule))
 
     spare_cells = set_aside.groupBy(*_TRUCK_DAY).agg(F.count("*").alias("spare"))
@@ -123,8 +125,19 @@ def _promising_contacts(presences: DataFrame, rule: ConvoyRule) -> DataFrame:
         .where(f"cells + coalesce(spare, 0) >= {rule.min_cells}")
         .select(*_PAIR_DAY)
     )
-    in_crowds = presences.join(set_aside.join(pairs, _TRUCK_DAY), set_aside.columns)
-    return found.join(pairs, _PAIR_DAY).unionByName(_contacts(in_crowds, presences, ["slot_b", "truck_b"], rule))
+    return found.join(pairs, _PAIR_DAY).unionByName(_contacts_in_crowds(presences, set_aside, pairs, rule))
+
+
+def _contacts_in_crowds(presences: DataFrame, set_aside: DataFrame, pairs: DataFrame, rule: ConvoyRule) -> DataFrame:
+    """The contacts of ``pairs`` in the cells that were set aside.
+
+    A truck asks for its partners by name, unless it has so many that going through the crowd is quicker.
+    """
+    cells = set_aside.join(pairs.groupBy(*_TRUCK_DAY).agg(F.count("*").alias("partners")), _TRUCK_DAY)
+    seekers = materialize(presences.join(cells, [*_TRUCK_DAY, *_CELL]))
+    has_few = F.col("partners") * _STRANGERS_PER_LOOKUP < F.col("mean_crowd")
+    by_name = _contacts(seekers.where(has_few).join(pairs, _TRUCK_DAY), presences, ["slot_b", "truck_b"], rule)
+    return _contacts(seekers.where(~has_few), presences, ["slot_b"], rule).join(pairs, _PAIR_DAY).unionByName(by_name)
 
 
 def _crowded_cells(presences: DataFrame, rule: ConvoyRule) -> DataFrame:
@@ -134,14 +147,16 @@ def _crowded_cells(presences: DataFrame, rule: ConvoyRule) -> DataFrame:
     company than all the remaining ones together.
     """
     crowded_slots = presences.groupBy("slot").agg(F.count("*").alias("crowd")).where(F.col("crowd") > rule.crowd)
-    company = presences.join(crowded_slots, "slot").groupBy(*_TRUCK_DAY, *_CELL).agg(F.sum("crowd").alias("crowd"))
     whole_day = Window.partitionBy(*_TRUCK_DAY)
-    place = F.row_number().over(whole_day.orderBy(F.desc("crowd"), *_CELL))
+    place = F.row_number().over(whole_day.orderBy(F.desc("company"), *_CELL))
     return (
-        company.withColumn("dispensable", place < rule.min_cells)
-        .withColumn("remaining", F.expr("sum(if(dispensable, 0, crowd))").over(whole_day))
-        .where("dispensable AND crowd > remaining")
-        .select(*_TRUCK_DAY, *_CELL)
+        presences.join(crowded_slots, "slot")
+        .groupBy(*_TRUCK_DAY, *_CELL)
+        .agg(F.sum("crowd").alias("company"), F.avg("crowd").alias("mean_crowd"))
+        .withColumn("dispensable", place < rule.min_cells)
+        .withColumn("remaining", F.expr("sum(if(dispensable, 0, company))").over(whole_day))
+        .where("dispensable AND company > remaining")
+        .select(*_TRUCK_DAY, *_CELL, "mean_crowd")
     )
 
 

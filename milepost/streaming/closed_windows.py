@@ -27,7 +27,7 @@ PUBLISHED = Layout(
     sort_by=("window_start",),
 )
 PENDING = Layout("window_start TIMESTAMP NOT NULL, truck_id STRING NOT NULL, pings BIGINT NOT NULL")
-LATE = Layout(SILVER.columns)
+LATE = Layout(SILVER.columns, SILVER.partition_by)
 
 
 class ClosedWindowTables(NamedTuple):

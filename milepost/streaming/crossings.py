@@ -18,10 +18,12 @@ from milepost.operators.timeline import previous
 from milepost.sources.scratch import materialize
 from milepost.sources.table import Batch, Layout, Table
 from milepost.streaming.runner import Stream
-from milepost.warehouse.layouts import CLEAN_COLUMNS
+from milepost.warehouse.layouts import CLEAN_COLUMNS, SILVER
 from milepost.warehouse.tables import Warehouse
 
-CROSSINGS = Layout(f"{CLEAN_COLUMNS}, crossing STRING NOT NULL, previous_ts TIMESTAMP NOT NULL")
+CROSSINGS = Layout(
+    f"{CLEAN_COLUMNS}, crossing STRING NOT NULL, previous_ts TIMESTAMP NOT NULL", SILVER.partition_by, SILVER.sort_by
+)
 NEWEST_PINGS = Layout(CLEAN_COLUMNS)
 
 

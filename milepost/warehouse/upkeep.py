@@ -26,7 +26,8 @@ def withdraw_runs(warehouse: Warehouse, start: datetime, end: datetime, box: Box
     """Take the pings ingested in [start, end) out of silver, repair both gold tables, and return those pings.
 
     Silver is changed last. Until then the bad rows still say what needs repair, so an interrupted withdrawal is
-    completed by calling it again, and a finished one finds nothing left to do.
+    completed by calling it again, and a finished one finds nothing left to do. Alerts and live views keep what they
+    have already made of the bad rows.
     """
     silver = warehouse.silver
     is_bad = in_period("_ingested_at", start, end)
