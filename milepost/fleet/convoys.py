@@ -115,7 +115,8 @@ def _promising_contacts(presences: DataFrame, rule: ConvoyRule) -> DataFrame:
     """Where a presence of ``truck_a`` may meet ``truck_b`` in ``slot_b``, for the pairs that do so in enough cells."""
     set_aside = materialize(_crowded_cells(presences, rule))
     in_the_open = presences.join(set_aside, [*_TRUCK_DAY, *_CELL], "left_anti")
-    found = materialize(_contacts(in_the_open, presences, ["slot_b"], rule))
+    # Both sides are nearly as many as the pings, however small their files look, so neither is worth broadcasting.
+    found = materialize(_contacts(in_the_open, presences.hint("merge"), ["slot_b"], rule))
 
     spare_cells = set_aside.groupBy(*_TRUCK_DAY).agg(F.count("*").alias("spare"))
     pairs = materialize(
