@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,14 +16,26 @@ from milepost.llm.columns import with_fields
 # How many bytes of text, or elements of arrays, are worked on at once. This bounds a worker's memory.
 CHUNK_SIZE = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Work = Callable[[pa.Array], Sequence]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python about a chunk at a time, unless it has a limit of its own.
+
+    Spark's default is 64 MB, of which the executor and the worker each hold several copies per task.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, CHUNK_SIZE * 7 // 8)
+
+
 def annotate(rows: DataFrame, value: Column, prepare: Callable[[], Work], columns: str) -> DataFrame:
     """Add the ``columns`` (DDL) that are computed from ``value``, a text or array that is never null.
 
     Each task calls ``prepare`` once. The function that it returns maps a chunk of values to one sequence per column.
     """
+    use_small_batches(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_schema(schema))
 

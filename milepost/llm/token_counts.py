@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from milepost.llm.arrays import blocks, owners_of
-from milepost.llm.batches import CHUNK_SIZE
+from milepost.llm.batches import CHUNK_SIZE, use_small_batches
 from milepost.llm.columns import whole_text
 from milepost.llm.pre_tokens import PreTokenizer, byte_level_spelling, special_strings
 from milepost.sources.scratch import materialize
@@ -39,6 +39,7 @@ def count_tokens(
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     specials = special_strings(json.loads(definition))
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
     pieces = materialize(_pieces_per_pre_token(texts.select("text"), definition, specials))
     short = pieces.where(F.octet_length("pre_token") <= _MAX_FREQUENT_BYTES)
