@@ -18,9 +18,12 @@ def row_key(id_column: str, text_column: str) -> Column:
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any with the same names. The struct is computed once."""
-    fields = F.inline(F.array(record))
-    others = rows.drop(*rows.select(fields).columns).columns
-    return rows.select(*(F.col("`" + name.replace("`", "``") + "`") for name in others), fields)
+    widened = rows.select("*", F.inline(F.array(record)))
+    names, first_new = widened.columns, len(rows.columns)
+    new = {name.lower() for name in names[first_new:]}
+    # Going by position copes with any names, even repeated ones.
+    kept = {f"_{at}": name for at, name in enumerate(names) if at >= first_new or name.lower() not in new}
+    return widened.toDF(*(f"_{at}" for at in range(len(names)))).select(*kept).toDF(*kept.values())
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -76,7 +76,7 @@ class Encoder:
         self._packed = {piece: struct.pack("<i", number) for piece, number in model.ids.items()}
         # Reversed pieces that end at a position of the reversed text are the pieces that begin there in the text.
         self._automaton = ahocorasick.Automaton()
-        for piece in model.ids:
+        for piece in (piece for piece in model.ids if len(piece) > 1):
             self._automaton.add_word(piece[::-1], piece)
         self._automaton.make_automaton()
 
@@ -104,9 +104,9 @@ class Encoder:
         """The backtracking search. A character outside the vocabulary is a piece of its own."""
         size, compatible, shorter = len(segment), self._compatible, self._shorter
         longest = list(segment)
-        # Matches at one position come longest first, so going backwards leaves the longest in place.
-        for end, piece in reversed(list(self._automaton.iter(segment[::-1]))):
-            longest[~end] = piece
+        for end, piece in self._automaton.iter(segment[::-1]):
+            if len(piece) > len(longest[~end]):
+                longest[~end] = piece
         longest.append("")
 
         failed = bytearray(size // 8 + 1)

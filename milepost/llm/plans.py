@@ -150,6 +150,20 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+JOBS = (
+    sentencepiece_round_trip,
+    pii_pseudonyms,
+    benchmark_contamination,
+    simhash_groups,
+    toxicity_scores,
+    license_findings,
+    document_token_counts,
+    embedding_groups,
+    document_languages,
+    secret_findings,
+)
+
+
 def _fold(folds: int) -> Column:
     """The fold of a document. One without an id is in none, so it is neither learned from nor held out."""
     return F.crc32(F.col("doc_id").cast("string")) % folds

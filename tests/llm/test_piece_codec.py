@@ -33,7 +33,7 @@ def library():
 
 
 def test_odd_and_long_texts_encode_and_decode_as_in_the_library(spark, model, library):
-    texts = [*ODD_TEXTS, prose(1, 500_000), "ab" * 50_000, *(" " * count + "x" for count in range(70))]
+    texts = [*ODD_TEXTS, prose(1, 500_000), "ab" * 50_000, " " * 100_003, *(" " * count + "x" for count in range(70))]
     rows = decode(encode(documents(spark, texts), model), model).cache()
     expected = [library.encode(text or "") for text in texts]
     assert by_id(rows, "ids") == expected

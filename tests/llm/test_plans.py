@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.llm import plans, stages
+from milepost.llm.__main__ import main
 from milepost.llm.language import fit_languages, identify_languages
 from milepost.llm.licenses import scan_licenses
 from milepost.llm.piece_codec import round_trip
@@ -53,18 +54,23 @@ def odd_dir(tmp_path_factory):
     )
 
 
-@pytest.mark.parametrize("job", COLUMNS)
+@pytest.mark.parametrize("job", plans.JOBS)
 def test_a_plan_has_its_columns_and_no_rows_for_empty_tables(spark, empty_dir, job):
     result = job(spark, empty_dir)
     assert re.match(f"struct<(doc|vec)_id:bigint,{COLUMNS[job]}", result.schema.simpleString())
     assert result.collect() == []
 
 
-@pytest.mark.parametrize("job", COLUMNS)
+@pytest.mark.parametrize("job", plans.JOBS)
 def test_a_plan_returns_one_row_for_each_odd_row(spark, odd_dir, job):
     assert_same_rows([row[:1] for row in job(spark, odd_dir).collect()], list(zip(ODD_IDS)))
 
 
+def test_the_command_line_writes_a_whole_result(spark, odd_dir, tmp_path):
+    main(["license_findings", "--data", odd_dir, "--output", f"{tmp_path}/findings"])
+    assert spark.read.parquet(f"{tmp_path}/findings").count() == len(ODD_IDS)
+
+
 @pytest.mark.parametrize("stage", FILTERS)
 def test_a_stage_keeps_columns_and_harmless_rows_whatever_the_columns_are_called(spark, odd_dir, stage):
     clashing = ["row", "key", "score", "offending", "node", "fingerprint", "contaminated", "pii_kinds", "label", "a.b"]
@@ -92,7 +98,7 @@ def test_results_replace_their_namesakes_and_invalid_utf8_is_tolerated(spark, op
     # The second text is deliberately corrupted for the test.
     docs = documents(spark, ["kalo mi"], 1).union(spark.sql("SELECT 1L, CAST(X'61FF2062C3' AS STRING)"))
     plain = operator(docs)
-    extras = ["value", "label", "a.`b", *(name.upper() for name in plain.columns[2:])]
+    extras = ["value", "value", "a.`b", *(name.upper() for name in plain.columns[2:])]
     crowded = operator(docs.select("*", *(F.lit("extra").alias(name) for name in extras)))
     assert sorted(crowded.columns) == sorted([*plain.columns, *extras[:3]])
     assert sorted(crowded.select("doc_id", *plain.columns[2:]).collect()) == sorted(plain.drop("text").collect())
