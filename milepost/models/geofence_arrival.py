@@ -49,9 +49,13 @@ def arrival_cases(pings: DataFrame, box: Box) -> DataFrame:
     )
 
 
-def fit_arrival_model(cases: DataFrame, cutoff: datetime) -> PipelineModel:
-    """Grow a decision tree on all cases whose outcome was settled before ``cutoff``."""
-    settled = cases.where(F.col("event_ts") < F.lit(cutoff - timedelta(seconds=HORIZON_SECONDS)))
+def fit_arrival_model(cases: DataFrame, cutoff: datetime, embargo_seconds: int = HORIZON_SECONDS) -> PipelineModel:
+    """Grow a decision tree on the cases before ``cutoff``, less those of the last ``embargo_seconds``.
+
+    The outcome of a case depends on pings up to the horizon after it. By default, the embargo thus keeps all that
+    happened after the cutoff out of the model; with 0, every earlier case is learned.
+    """
+    settled = cases.where(F.col("event_ts") < F.lit(cutoff - timedelta(seconds=embargo_seconds)))
     examples = materialize(settled.groupBy(*FEATURES, F.col("arrived").cast("double").alias("label")).count())
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     if not has_both(examples, "label"):

@@ -16,7 +16,8 @@ from milepost.sources.scratch import materialize
 
 # A truck's own pace counts as much as that of its capacity class once it has made this many trips.
 PRIOR_TRIPS = 3
-LONGEST_TRIP_SECONDS = 7 * 24 * 3600
+# The exponential of a number beyond this would overflow, or round to zero.
+_MAX_EXPONENT = 700
 
 FEATURES = {
     "log_km": "ln(direct_km + 0.5)",
@@ -55,7 +56,7 @@ class DurationModel:
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``predicted_seconds``, which is null only if the model was fitted on no trips."""
         scored = self.regression.transform(_with_features(_described(trips), self.trucks))
-        seconds = f"least(exp(greatest(prediction, 0)), {LONGEST_TRIP_SECONDS})"
+        seconds = f"exp(greatest(least(prediction, {_MAX_EXPONENT}), -{_MAX_EXPONENT}))"
         predicted = F.expr(seconds) if "prediction" in scored.columns else F.lit(None).cast("double")
         return scored.select(*trips.columns, predicted.alias("predicted_seconds"))
 

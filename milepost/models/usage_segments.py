@@ -1,5 +1,7 @@
 """Sort trucks into usage types by how much, how widely and when they drive."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -11,7 +13,12 @@ from milepost.sources.scratch import cached, materialize
 
 NIGHT_ENDS_UTC = 10
 FEATURES = ("ln(pings)", "active_days", "ln(cells)", "night_share")
-ACCEPTED_UNEXPLAINED = 0.4
+# Shares of the variance that segments leave unexplained: good enough to stop trying, and too much to be of use.
+ACCEPTED_UNEXPLAINED, MAX_UNEXPLAINED = 0.4, 0.5
+
+
+class WeakSegmentsWarning(UserWarning):
+    """The trucks do not fall into clear usage types."""
 
 
 def usage(pings: DataFrame, cells_per_degree: int = 100) -> DataFrame:
@@ -34,6 +41,7 @@ def with_segment(trucks: DataFrame, segments: int = 4, attempts: int = 4) -> Dat
     """Add to ``usage`` the ``segment`` that k-means finds on the standardised features.
 
     k-means can start badly, so it starts again, up to ``attempts`` times, while too much variance is unexplained.
+    If even the best attempt leaves over half of it, its segments are returned with a ``WeakSegmentsWarning``.
     """
     trucks = materialize(trucks)
     moments = [f"array(avg({value}), stddev_pop({value}))" for value in FEATURES]
@@ -52,4 +60,6 @@ def with_segment(trucks: DataFrame, segments: int = 4, attempts: int = 4) -> Dat
             fits[fit.summary.trainingCost / (count * len(standardised))] = fit
             if min(fits) <= ACCEPTED_UNEXPLAINED:
                 break
+    if min(fits) > MAX_UNEXPLAINED:
+        warnings.warn(f"segments leave {min(fits):.0%} of the variance unexplained", WeakSegmentsWarning, stacklevel=2)
     return fits[min(fits)].transform(points).drop("features")

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from milepost.fleet.movement import trips
 from milepost.fleet.positions import DOWNTOWN
-from milepost.models.geofence_arrival import arrival_cases, with_arrival_score
+from milepost.models.geofence_arrival import arrival_cases, fit_arrival_model, with_arrival_score
 from milepost.models.load_forecast import hourly_forecast
 from milepost.models.region_inference import inferred_regions
-from milepost.models.routes import LEGS, common_routes, trip_paths
+from milepost.models.routes import LEGS, common_routes, trip_paths, with_route
 from milepost.models.tracker_faults import fault_scores
 from milepost.models.trip_duration import DurationModel
 from milepost.models.unusual_trips import scored_trips
+from milepost.models.usage_segments import WeakSegmentsWarning, with_segment
 from milepost.plans import learning
 from milepost.sources.inputs import load, load_all
 from tests.brute_force import area_under_roc
@@ -211,13 +212,58 @@ def test_routes_tell_apart_direction_and_the_way_taken(spark):
         assert route.spread_km < 1
 
 
+@pytest.mark.parametrize(("west_trips", "expected"), [(5, [5, 5]), (1, [5])])
+def test_routes_that_share_start_middle_and_end_are_all_found(spark, west_trips, expected):
+    sides = [-87.6] * 5 + [-87.8] * west_trips
+    ways = [[(41.5, -87.7), (41.6, x), (41.7, -87.7), (41.8, x), (41.9, -87.7)] for x in sides]
+    pings = [one for number, corners in enumerate(ways) for one in drive(f"T{number}", 0, corners)]
+    assert [route.trips for route in fetch(common_routes(frame(spark, "ping_history", pings)))] == expected
+
+
+def test_a_bucket_may_hold_any_number_of_routes_and_no_trip_drifts_from_its_line(spark):
+    def path(east):
+        return [degrees for n in range(LEGS + 1) for degrees in (east * (n == 2), n / 10)]
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    # Twenty clear routes of three trips each, and a fan in which each trip runs 330 metres beside the last.
+    offsets = [1 + route / 10 for route in range(20)] * 3 + [n * 0.003 for n in range(40)]
+    rows = [(f"T{number}", at(0), path(east)) for number, east in enumerate(offsets)]
+    routed = with_route(frame(session, "truck_id STRING, start_ts TIMESTAMP, path ARRAY<DOUBLE>", rows)).collect()
+    assert len(routed) == len(rows) and all(abs(trip.path[4] - trip.line[4]) * 111 <= 1 for trip in routed)
+    assert list(Counter(trip.route_id for trip in routed if trip.path[4] >= 1).values()) == [3] * 20
+
+
+def test_the_embargo_decides_whether_the_last_cases_are_learned(spark):
+    cases = arrival_cases(frame(spark, "ping_history", drive("A", 0, [(41.6, -87.7), YARD], 20)), DOWNTOWN)
+    cases = cases.union(cases.withColumn("arrived", F.lit(False)))
+    cutoff = at(25).replace(tzinfo=UTC)
+    assert [len(fit_arrival_model(cases, cutoff, embargo).stages) for embargo in (1800, 0)] == [1, 2]
+
+
+def test_a_trip_may_be_predicted_to_take_weeks(spark):
+    ends = "start_latitude DOUBLE, start_longitude DOUBLE, end_latitude DOUBLE, end_longitude DOUBLE"
+    rows = [("A", at(n), at(n + (20 + n / 10) * 1440), *YARD, 30 + n, 0) for n in range(8)]
+    voyages = frame(spark, f"truck_id STRING, start_ts TIMESTAMP, end_ts TIMESTAMP, {ends}", rows)
+    predicted = DurationModel.fit(voyages, frame(spark, "truck_details", [])).predict(voyages)
+    assert all(19 < trip.predicted_seconds / 86_400 < 22 for trip in predicted.collect())
+
+
+def test_segments_that_explain_too_little_are_reported(spark):
+    figures = np.random.default_rng(1).normal(10, 2, (300, 4))
+    rows = [(math.exp(pings), days, math.exp(cells), night) for pings, days, cells, night in figures.tolist()]
+    trucks = frame(spark, "pings DOUBLE, active_days DOUBLE, cells DOUBLE, night_share DOUBLE", rows)
+    with pytest.warns(WeakSegmentsWarning):
+        with_segment(trucks, attempts=1)
+
+
 @plan_on("common_route_discovery", "awkward", "small", "empty")
 def test_routes_hold_each_trip_at_most_once(rows, data_dir):
     driven = sql_rows(data_dir, "SELECT truck_id || '@' || epoch_us(start_ts) FROM trips")
     assert bool(rows) == bool(driven)
     assert Counter((route.route_id,) for route in rows) <= Counter(driven)
     assert sum(route.trips for route in rows) <= len(driven)
-    assert all(len(route.line) == LEGS + 1 and route.spread_km < 3 for route in rows)
+    assert all(len(route.line) == LEGS + 1 and route.spread_km <= 1 for route in rows)
 
 
 def test_a_detour_and_a_night_trip_stand_out(spark):
