@@ -9,7 +9,9 @@ the trucks of a crowded yard. Both are avoided without losing a pair:
 * Pings are first reduced to presences, one per truck, map cell and slot of time and space, and only the pairs whose
   presences could add up to a convoy are checked ping by ping.
 * A convoy needs ``min_cells`` cells, so it shows up even if a truck's ``min_cells - 1`` most crowded cells are left
-  out of the search. Those cells are then searched only for the partners found elsewhere.
+  out of the search. Those cells are then searched only for the partners found elsewhere. A truck that
+  stays within fewer cells all day does not search at all.
+* Where a crowd must still be searched, as in a dense town, its slot is spread over many tasks.
 """
 
 import math
@@ -23,6 +25,7 @@ from milepost.functions.clock import SECOND, micros_between, utc_date
 from milepost.functions.geo import AXES, cartesian_km, distance_km, map_cell
 from milepost.operators.graph import both_ways, connected_components
 from milepost.operators.joins import join_lookup
+from milepost.operators.tiles import Tiling
 from milepost.sources.scratch import materialize
 
 # Space in whole metres and time in whole seconds, each with the number of meeting distances that a slot spans in it.
@@ -112,68 +115,73 @@ def _presences(placed: DataFrame) -> DataFrame:
 
 
 def _promising_contacts(presences: DataFrame, rule: ConvoyRule) -> DataFrame:
-    """Where a presence of ``truck_a`` may meet ``truck_b`` in ``slot_b``, for the pairs that do so in enough cells."""
-    set_aside = materialize(_crowded_cells(presences, rule))
-    in_the_open = presences.join(set_aside, [*_TRUCK_DAY, *_CELL], "left_anti")
-    # Both sides are nearly as many as the pings, however small their files look, so neither is worth broadcasting.
-    found = materialize(_contacts(in_the_open, presences.hint("merge"), ["slot_b"], rule))
+    """Where a presence of ``truck_a`` may meet ``truck_b`` in ``slot_b``, for the pairs that do so in enough cells.
+
+    The first search only counts the cells of each pair, so chance meetings are never written. The second lists the
+    contacts of the pairs that are left. There a truck in a crowd asks for its partners by name, unless it has so many
+    that going through the crowd is quicker.
+    """
+    cells = materialize(_cells_driven(presences, rule))
+    seekers = _in_reachable_slots(presences.join(cells, [*_TRUCK_DAY, *_CELL]), rule)
+    bounds = F.struct(*(f"{dimension}_{end}" for dimension in _DIMENSIONS for end in ("min", "max")))
+    others = presences.select("truck_a", "slot", bounds).toDF("truck_b", "slot_b", "other")
+    by_slot = Tiling.of(_in_reachable_slots(presences, rule), others, "slot_b")
 
-    spare_cells = set_aside.groupBy(*_TRUCK_DAY).agg(F.count("*").alias("spare"))
     pairs = materialize(
-        found.groupBy(*_PAIR_DAY)
+        by_slot.join(seekers.where("NOT set_aside"), others)
+        .where(_may_meet(rule))
+        .groupBy(*_PAIR_DAY, "spare")
         .agg(F.count_distinct(*_CELL).alias("cells"))
-        .join(spare_cells, _TRUCK_DAY, "left")
-        .where(f"cells + coalesce(spare, 0) >= {rule.min_cells}")
+        .where(f"cells + spare >= {rule.min_cells}")
         .select(*_PAIR_DAY)
     )
-    return found.join(pairs, _PAIR_DAY).unionByName(_contacts_in_crowds(presences, set_aside, pairs, rule))
-
-
-def _contacts_in_crowds(presences: DataFrame, set_aside: DataFrame, pairs: DataFrame, rule: ConvoyRule) -> DataFrame:
-    """The contacts of ``pairs`` in the cells that were set aside.
-
-    A truck asks for its partners by name, unless it has so many that going through the crowd is quicker.
-    """
-    cells = set_aside.join(pairs.groupBy(*_TRUCK_DAY).agg(F.count("*").alias("partners")), _TRUCK_DAY)
-    seekers = materialize(presences.join(cells, [*_TRUCK_DAY, *_CELL]))
+    partnered = cells.join(pairs.groupBy(*_TRUCK_DAY).agg(F.count("*").alias("partners")), _TRUCK_DAY)
+    seekers = _in_reachable_slots(materialize(presences.join(partnered, [*_TRUCK_DAY, *_CELL])), rule)
     has_few = F.col("partners") * _STRANGERS_PER_LOOKUP < F.col("mean_crowd")
-    by_name = _contacts(seekers.where(has_few).join(pairs, _TRUCK_DAY), presences, ["slot_b", "truck_b"], rule)
-    return _contacts(seekers.where(~has_few), presences, ["slot_b"], rule).join(pairs, _PAIR_DAY).unionByName(by_name)
+    by_name = seekers.where(has_few).join(pairs, _TRUCK_DAY).join(others, ["slot_b", "truck_b"])
+    through_crowd = by_slot.join(seekers.where(~has_few), others).join(pairs, _PAIR_DAY, "left_semi")
+    return through_crowd.unionByName(by_name).where(_may_meet(rule)).select(*_PAIR_DAY, *_CELL, "slot", "slot_b")
 
 
-def _crowded_cells(presences: DataFrame, rule: ConvoyRule) -> DataFrame:
-    """Per truck and date, the cells in which it has most company: at most as many as a convoy can do without.
+def _cells_driven(presences: DataFrame, rule: ConvoyRule) -> DataFrame:
+    """The cells of each truck and date that has enough of them for a convoy.
 
-    Each cell set aside lets more chance meetings pass for a possible convoy. That only pays for a cell with more
-    company than all the remaining ones together.
+    Those with most company are ``set_aside``, and ``spare`` is their number: at most as many as a convoy can do
+    without. Each lets more chance meetings pass for a possible convoy, which only pays for a cell with more company
+    than all the remaining ones together.
     """
     crowded_slots = presences.groupBy("slot").agg(F.count("*").alias("crowd")).where(F.col("crowd") > rule.crowd)
     whole_day = Window.partitionBy(*_TRUCK_DAY)
     place = F.row_number().over(whole_day.orderBy(F.desc("company"), *_CELL))
     return (
-        presences.join(crowded_slots, "slot")
+        join_lookup(presences, materialize(crowded_slots), ["slot"], "left")
+        .fillna(0, "crowd")
         .groupBy(*_TRUCK_DAY, *_CELL)
         .agg(F.sum("crowd").alias("company"), F.avg("crowd").alias("mean_crowd"))
-        .withColumn("dispensable", place < rule.min_cells)
+        .withColumns({"dispensable": place < rule.min_cells, "cells": F.count("*").over(whole_day)})
+        .where(F.col("cells") >= rule.min_cells)
         .withColumn("remaining", F.expr("sum(if(dispensable, 0, company))").over(whole_day))
-        .where("dispensable AND company > remaining")
-        .select(*_TRUCK_DAY, *_CELL, "mean_crowd")
+        .withColumn("set_aside", F.expr("dispensable AND company > remaining"))
+        .select(*_TRUCK_DAY, *_CELL, "mean_crowd", "set_aside", F.count_if("set_aside").over(whole_day).alias("spare"))
     )
 
 
-def _contacts(seekers: DataFrame, presences: DataFrame, keys: list[str], rule: ConvoyRule) -> DataFrame:
-    """Join each seeker with the presences in the slots it can reach, and keep those whose boxes are close enough."""
-    close: Column = F.expr("truck_a < truck_b")
+def _in_reachable_slots(presences: DataFrame, rule: ConvoyRule) -> DataFrame:
+    """Each presence once for every ``slot_b`` in which it could meet another."""
     for dimension in _DIMENSIONS:
-        low, high = f"{dimension}_min - {rule.reach(dimension)}", f"{dimension}_max + {rule.reach(dimension)}"
-        reached = f"explode(sequence({rule.slot_index(dimension, low)}, {rule.slot_index(dimension, high)}))"
-        seekers = seekers.withColumn(dimension, F.expr(reached))
-        close &= F.expr(f"other.{dimension}_max >= {low} AND other.{dimension}_min <= {high}")
-    bounds = F.struct(*(f"{dimension}_{end}" for dimension in _DIMENSIONS for end in ("min", "max")))
-    others = presences.select("truck_a", "slot", bounds).toDF("truck_b", "slot_b", "other")
-    return (
-        seekers.withColumn("slot_b", F.xxhash64(*_DIMENSIONS))
-        .join(others, keys)
-        .where(close)
-        .select(*_PAIR_DAY, *_CELL, "slot", "slot_b")
-    )
+        low, high = (rule.slot_index(dimension, end) for end in _reach(dimension, rule))
+        presences = presences.withColumn(dimension, F.expr(f"explode(sequence({low}, {high}))"))
+    return presences.withColumn("slot_b", F.xxhash64(*_DIMENSIONS)).drop(*_DIMENSIONS)
+
+
+def _may_meet(rule: ConvoyRule) -> Column:
+    """Whether the box of a presence is close enough to that of the ``other``, which has the greater id."""
+    close = ["truck_a < truck_b"]
+    for dimension in _DIMENSIONS:
+        low, high = _reach(dimension, rule)
+        close.append(f"other.{dimension}_max >= {low} AND other.{dimension}_min <= {high}")
+    return F.expr(" AND ".join(close))
+
+
+def _reach(dimension: str, rule: ConvoyRule) -> tuple[str, str]:
+    return f"{dimension}_min - {rule.reach(dimension)}", f"{dimension}_max + {rule.reach(dimension)}"

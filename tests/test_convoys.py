@@ -1,12 +1,18 @@
 """Crowds must neither hide a convoy nor be searched pair by pair."""
 
+import random
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from milepost.fleet import convoys
 from milepost.fleet.convoys import ConvoyRule, convoy_days
+from milepost.limits import ROWS_PER_GROUP
+from milepost.operators.tiles import Tiling
 from milepost.sources.inputs import load
 from milepost.sources.scratch import materialize
-from tests.support import assert_same_rows, fetch, frame, ping, sql_rows
+from tests.support import assert_same_rows, fetch, frame, ping, sql_rows, write_data_set
 
 YARD = (41.805, -87.705)
 
@@ -34,3 +40,23 @@ def test_a_full_yard_counts_for_a_convoy_without_pairing_up_all_its_trucks(spark
     pings += leave_together(["T1", "T2"], 4, 0.02) + leave_together(["T3", "T4"], 3, -0.02)
     assert fetch(convoy_days(frame(spark, "ping_history", pings)), "truck_a", "truck_b", "cells") == [("T1", "T2", 5)]
     assert max(sizes) <= len(pings)
+
+
+def test_a_town_in_which_every_cell_is_crowded_is_searched_exactly(spark, tmp_path):
+    chance, session = random.Random(1), spark.newSession()
+    session.conf.set(ROWS_PER_GROUP, 200)
+    pings = [
+        ping(f"T{truck}", 10 * cell + chance.random(), (YARD[0] + cell / 50 + chance.uniform(0, 0.004), YARD[1]))
+        for truck in range(90)
+        for cell in range(8)
+    ]
+    expected = sql_rows(write_data_set(tmp_path, ping_history=pings), "SELECT * FROM convoy_days")
+    assert_same_rows(fetch(convoy_days(frame(session, "ping_history", pings))), expected)
+    assert 500 < len(expected) < 90 * 89 / 2
+
+
+def test_the_pairs_of_a_crowded_key_are_spread_over_tasks_and_each_is_made_once(strained_spark):
+    left, right = (strained_spark.range(70).selectExpr(f"id AS {side}", "greatest(id, 59) AS slot") for side in "ab")
+    pairs = Tiling.of(left, right, "slot").join(left, right).select("a", "b", F.spark_partition_id()).collect()
+    assert len(pairs) == len({pair[:2] for pair in pairs}) == 60 * 60 + 10
+    assert max(Counter(task for *_, task in pairs).values()) < len(pairs) / 4
