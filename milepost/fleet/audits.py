@@ -3,12 +3,12 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.fleet.positions import latest_pings
 from milepost.fleet.trucks import ATTRIBUTES
-from milepost.fleet.validation import PING_COLUMNS, PING_KEY, accepted, typed
+from milepost.fleet.validation import PING_COLUMNS, PING_KEY, accepted, classify, typed
 from milepost.functions.clock import HOUR, micros_between
 from milepost.functions.json_text import json_type, object_fields
 from milepost.operators.joins import join_lookup
@@ -41,31 +41,29 @@ def reconcile_trucks(bronze: DataFrame, quarantine: DataFrame, silver: DataFrame
     )
 
 
-def reconcile_runs(classified: DataFrame, silver: DataFrame) -> DataFrame:
-    """What merging classified bronze rows into ``silver`` does with the rows of each ingest run."""
-    received = classified.groupBy("_ingested_at").agg(
-        F.count_distinct("_source_file").alias("files"), F.count("*").alias("bronze_rows")
-    )
-    copies = accepted(classified).groupBy(*PING_KEY, "_ingested_at").agg(F.count("*").alias("copies"))
-    clean = copies.groupBy("_ingested_at").agg(F.sum("copies").alias("clean"))
-    # A stored key counts in every run that repeats it; the runs of a new key fold into the first, which inserts it.
-    outcomes = (
-        copies.join(silver.select(*PING_KEY, F.lit(True).alias("stored")), list(PING_KEY), "left")
-        .groupBy(*PING_KEY, "stored", F.expr("if(stored, _ingested_at, NULL)"))
-        .agg(F.min("_ingested_at").alias("_ingested_at"), F.sum("copies").alias("copies"))
-        .groupBy("_ingested_at")
-        .agg(F.expr("count_if(stored IS NULL) AS inserted"), F.expr("sum(if(stored, copies, 0)) AS already_stored"))
+def reconcile_runs(received: DataFrame, silver: DataFrame) -> DataFrame:
+    """What merging bronze rows into ``silver`` does with the rows of each ingest run. They are parsed only once."""
+    files = received.groupBy("_ingested_at", "_source_file").agg(F.count("*").alias("lines"))
+    # A stored key counts in every run that repeats it; a new one is inserted by its first. A key has one row per run.
+    first_run = F.min("_ingested_at").over(Window.partitionBy(*PING_KEY))
+    keys = (
+        accepted(classify(received))
+        .groupBy(*PING_KEY, "_ingested_at")
+        .agg(F.count("*").alias("copies"))
+        .join(silver.select(*PING_KEY, F.lit(True).alias("stored")), list(PING_KEY), "left")
+        .select("_ingested_at", "copies", "stored", (F.col("_ingested_at") == first_run).alias("first"))
     )
     return (
-        received.join(clean.join(outcomes, "_ingested_at", "full"), "_ingested_at", "left")
-        .fillna(0)
-        .selectExpr(
-            *received.columns,
-            "bronze_rows - clean AS quarantined",
-            "inserted",
-            "already_stored",
-            "clean - inserted - already_stored AS duplicates",
+        files.unionByName(keys, allowMissingColumns=True)
+        .groupBy("_ingested_at")
+        .agg(
+            F.count("_source_file").alias("files"),
+            F.sum("lines").alias("bronze_rows"),
+            F.expr("sum(lines) - coalesce(sum(copies), 0) AS quarantined"),
+            F.expr("count_if(first AND stored IS NULL) AS inserted"),
+            F.expr("sum(if(stored, copies, 0)) AS already_stored"),
         )
+        .withColumn("duplicates", F.expr("bronze_rows - quarantined - inserted - already_stored"))
     )
 
 
@@ -141,24 +139,20 @@ def misplaced_trucks(positions: DataFrame, silver: DataFrame) -> DataFrame:
 
 def conflicting_copies(silver: DataFrame, backlog: DataFrame) -> DataFrame:
     """The trucks and instants with more than one position, of which de-duplication keeps one without a word."""
-    # Silver holds each key once, so every conflict involves the backlog and silver need only be looked up.
-    stored = silver.selectExpr(*PING_KEY, "struct(latitude, longitude) AS stored")
-    repeats_stored = "latitude = stored.latitude AND longitude = stored.longitude"
-    spreads = [
-        F.expr(f"max(greatest({axis}, stored.{axis})) - min(least({axis}, stored.{axis})) AS {axis}_spread")
-        for axis in ("latitude", "longitude")
-    ]
-    in_silver = F.count("stored") > 0
+    # Silver holds each key once, so every conflict involves the backlog and silver need only be looked up. The join
+    # sees one row per key, however many positions a tracker with a stuck clock has sent under it.
+    stored = silver.join(backlog.select(*PING_KEY).distinct(), list(PING_KEY), "left_semi")
     return (
-        backlog.groupBy(*PING_COLUMNS)
-        .count()
-        .join(stored, list(PING_KEY), "left")
+        stored.selectExpr(*PING_COLUMNS, "true AS in_silver")
+        .union(backlog.selectExpr(*PING_COLUMNS, "false"))
+        .groupBy(*PING_COLUMNS)
+        .agg(F.count("*").alias("copies"), F.bool_or("in_silver").alias("in_silver"))
         .groupBy(*PING_KEY)
         .agg(
-            (F.sum("count") + in_silver.cast("int")).alias("copies"),
-            (F.count("*") + in_silver.cast("int") - F.count_if(F.expr(repeats_stored))).alias("positions"),
-            *spreads,
-            in_silver.alias("in_silver"),
+            F.sum("copies").alias("copies"),
+            F.count("*").alias("positions"),
+            *(F.expr(f"max({axis}) - min({axis}) AS {axis}_spread") for axis in ("latitude", "longitude")),
+            F.bool_or("in_silver").alias("in_silver"),
         )
         .where("positions > 1")
     )

@@ -10,10 +10,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.fleet.trucks import or_unknown, states, with_attribute_as_of, with_region
-from milepost.functions.clock import HOUR, MINUTE, floor_time, hours_from, shift_time, utc_hour
+from milepost.fleet.trucks import UNKNOWN, or_unknown, states, with_attribute_as_of, with_region
+from milepost.functions.clock import HOUR, MINUTE, beginning_of_time, floor_time, hours_from, shift_time, utc_hour
 from milepost.functions.geo import Box
 from milepost.operators.conform import blank_row
+from milepost.operators.joins import join_lookup
+from milepost.sources.scratch import materialize
 
 
 def checked_window_minutes(minutes: int) -> int:
@@ -55,10 +57,26 @@ def in_newest_windows(pings: DataFrame, minutes: int, count: int) -> DataFrame:
 
 
 def region_windows_as_of(pings: DataFrame, details: DataFrame, updates: DataFrame, minutes: int) -> DataFrame:
-    """Like ``region_windows``, but each ping counts under the region its truck belonged to at that moment."""
-    placed = with_attribute_as_of(pings.select("truck_id", "event_ts"), "event_ts", states(details, updates), "region")
-    per_truck = placed.groupBy("truck_id", window_start(minutes), or_unknown("region").alias("region"))
-    return sum_trucks(per_truck.agg(F.count("*").alias("pings")), ["window_start", "region"])
+    """Like ``region_windows``, but each ping counts under the region its truck belonged to at that moment.
+
+    Only the pings of trucks that ever change region are put in order. The others are counted first, as usual.
+    """
+    history = states(details, updates).select("truck_id", "changed_at", or_unknown("region").alias("region"))
+    since_always = (F.min("changed_at") == beginning_of_time()) | (F.min("region") == UNKNOWN)
+    moves = (F.min("region") != F.max("region")) | ~since_always
+    trucks = materialize(history.groupBy("truck_id").agg(F.min("region").alias("region"), moves.alias("moves")))
+    pings = pings.select("truck_id", "event_ts")
+
+    counted = pings.groupBy("truck_id", window_start(minutes)).agg(F.count("*").alias("pings"))
+    staying = counted.join(trucks, "truck_id", "left").where("moves IS NOT TRUE")
+    of_movers = join_lookup(pings, trucks.where("moves").select("truck_id"), ["truck_id"])
+    moving = (
+        with_attribute_as_of(of_movers, "event_ts", history, "region")
+        .groupBy("truck_id", window_start(minutes), or_unknown("region").alias("region"))
+        .agg(F.count("*").alias("pings"))
+    )
+    per_truck = moving.union(staying.select("truck_id", "window_start", or_unknown("region"), "pings"))
+    return sum_trucks(per_truck, ["window_start", "region"])
 
 
 def sliding_starts(instant: str, minutes: int, every: int) -> Column:

@@ -22,7 +22,7 @@ def ingest_run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The four add up to what was received, which is the proof that no row went missing.
     """
-    return audits.reconcile_runs(_classified_backlog(spark, data_dir), load(spark, data_dir, "ping_history"))
+    return audits.reconcile_runs(load(spark, data_dir, "bronze_backlog"), load(spark, data_dir, "ping_history"))
 
 
 def source_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
