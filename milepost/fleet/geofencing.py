@@ -5,12 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.fleet.movement import FIX, TRACK
+from milepost.fleet.movement import FIX, MOVING, TRACK, steps
 from milepost.fleet.validation import PING_COLUMNS
 from milepost.functions.clock import seconds_between, utc_date
 from milepost.operators.boxes import EDGES, join_boxes
+from milepost.operators.clipping import shares_inside
 from milepost.operators.joins import join_lookup
-from milepost.operators.polygons import join_polygons
+from milepost.operators.polygons import Polygons
 from milepost.operators.timeline import Timeline, following, previous, so_far
 from milepost.sources.scratch import materialize
 
@@ -92,7 +93,8 @@ def polygon_traffic(pings: DataFrame, fences: DataFrame) -> DataFrame:
 
     def traffic(polygons: DataFrame) -> DataFrame:
         return (
-            join_polygons(pings.select(*PING_COLUMNS), polygons, "shape_id")
+            Polygons(polygons, "shape_id")
+            .around(pings.select(*PING_COLUMNS))
             .groupBy("shape_id", utc_date("event_ts").alias("event_date"))
             .agg(F.count("*").alias("pings"), F.count_distinct("truck_id").alias("trucks"))
         )
@@ -100,6 +102,25 @@ def polygon_traffic(pings: DataFrame, fences: DataFrame) -> DataFrame:
     return _per_shape(fences.where(_USABLE_OUTLINE), ["outline"], traffic)
 
 
+def mileage_by_area(
+    pings: DataFrame, fences: DataFrame, kinds: Sequence[str] = ("territory", "zone"), min_km: float = 0.001
+) -> DataFrame:
+    """Distance and time driven per truck and UTC date inside each outline of these kinds, cut at its borders."""
+    ends = ["prev_latitude", "prev_longitude", "latitude", "longitude"]
+    date = utc_date("event_ts").alias("event_date")
+    moving = steps(pings).where(MOVING).select("truck_id", date, "km", "seconds", *ends)
+
+    def mileage(polygons: DataFrame) -> DataFrame:
+        return (
+            shares_inside(moving, polygons, "shape_id")
+            .groupBy("shape_id", "truck_id", "event_date")
+            .agg(F.expr("sum(km * share) AS km"), F.expr("sum(seconds * share) AS moving_seconds"))
+            .where(F.col("km") >= min_km)
+        )
+
+    return _per_shape(fences.where(_USABLE_OUTLINE).where(F.col("kind").isin(*kinds)), ["outline"], mileage)
+
+
 def with_site(stops: DataFrame, fences: DataFrame) -> DataFrame:
     """Add ``fence_id``: the smallest among the customer sites and yards whose box holds the stop, or null."""
     stops = materialize(stops)

@@ -96,12 +96,17 @@ def daily_driving(pings: DataFrame) -> DataFrame:
     )
 
 
-def hours_at_the_wheel(pings: DataFrame, details: DataFrame, updates: DataFrame, zone: str) -> DataFrame:
-    """Driving time per driver and local date. A step counts for whoever had the truck when it began."""
+def driven_spans(pings: DataFrame, details: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each moving step from ``start_ts`` to ``end_ts``, with the ``driver`` who had the truck when it began, if any."""
     driven = steps(pings).where(MOVING).selectExpr("truck_id", "prev_event_ts AS start_ts", "event_ts AS end_ts")
+    assigned = with_attribute_as_of(materialize(driven), "start_ts", states(details, updates), "driver")
+    return assigned.where("driver IS NOT NULL")
+
+
+def hours_at_the_wheel(pings: DataFrame, details: DataFrame, updates: DataFrame, zone: str) -> DataFrame:
+    """Driving time per driver and local date."""
     return (
-        with_attribute_as_of(materialize(driven), "start_ts", states(details, updates), "driver")
-        .where("driver IS NOT NULL")
+        driven_spans(pings, details, updates)
         .groupBy("driver", wall_clock("start_ts", zone).cast("date").alias("local_date"))
         .agg(
             F.count_distinct("truck_id").alias("trucks"),

@@ -18,7 +18,7 @@ _CELL_DEGREES = 0.001
 _MAX_COLUMNS = 48
 _CORNERS_PER_BAND = 2
 
-_EDGES_OF_OUTLINE = """
+EDGES_OF_OUTLINE = """
     inline(transform(outline, (corner, n) -> named_struct(
         'y1', corner.latitude,
         'x1', corner.longitude,
@@ -27,31 +27,43 @@ _EDGES_OF_OUTLINE = """
 """
 
 
-def join_polygons(points: DataFrame, polygons: DataFrame, key: str) -> DataFrame:
-    """One row per point and ``key`` of a polygon that holds it. A polygon is an ``outline`` of corners."""
-    bounded = (
-        polygons.selectExpr(
-            key,
-            "outline",
-            "array_min(outline.latitude) AS lat_min",
-            "array_max(outline.latitude) AS lat_max",
-            "array_min(outline.longitude) AS lon_min",
-            "array_max(outline.longitude) AS lon_max",
+class Polygons:
+    """Polygons, each a ``key`` and an ``outline`` of corners, made ready for matching."""
+
+    def __init__(self, polygons: DataFrame, key: str):
+        bounded = (
+            polygons.selectExpr(
+                key,
+                "outline",
+                "array_min(outline.latitude) AS lat_min",
+                "array_max(outline.latitude) AS lat_max",
+                "array_min(outline.longitude) AS lon_min",
+                "array_max(outline.longitude) AS lon_max",
+            )
+            .where("lat_min < lat_max AND lon_min < lon_max")
+            .withColumn("_columns", F.expr(f"ceil(least((lon_max - lon_min) / {_CELL_DEGREES}, {_MAX_COLUMNS}))"))
+            .withColumn("_bands", F.greatest("_columns", F.ceil(F.size("outline") / _CORNERS_PER_BAND)))
+        )
+        self._key, self._boxes, self._bands = key, bounded.drop("outline"), _bands(bounded, key)
+
+    def around(self, points: DataFrame) -> DataFrame:
+        """One row per point and key of a polygon that holds it."""
+        return self._inside(join_boxes(points, self._boxes), [*points.columns, self._key])
+
+    def inside_their_own(self, points: DataFrame) -> DataFrame:
+        """The points that lie in the polygon whose key they have."""
+        in_box = "latitude BETWEEN lat_min AND lat_max AND longitude BETWEEN lon_min AND lon_max"
+        return self._inside(join_lookup(points, self._boxes, [self._key]).where(in_box), points.columns)
+
+    def _inside(self, candidates: DataFrame, columns: list[str]) -> DataFrame:
+        y, x = F.col("latitude"), F.col("longitude")
+        placed = candidates.select(*columns, _band(y).alias("_band"), _column(x).alias("_column"))
+        counted, open_edges = (F.get(per_cell, F.col("_column")) for per_cell in ("_counted", "_open"))
+        return (
+            join_lookup(placed, self._bands, [self._key, "_band"])
+            .where((counted + _crossings(open_edges, y, x)) % 2 == 1)
+            .select(*columns)
         )
-        .where("lat_min < lat_max AND lon_min < lon_max")
-        .withColumn("_columns", F.expr(f"ceil(least((lon_max - lon_min) / {_CELL_DEGREES}, {_MAX_COLUMNS}))"))
-        .withColumn("_bands", F.greatest("_columns", F.ceil(F.size("outline") / _CORNERS_PER_BAND)))
-    )
-    y, x = F.col("latitude"), F.col("longitude")
-    candidates = join_boxes(points, bounded.drop("outline")).select(
-        *points.columns, key, _band(y).alias("_band"), _column(x).alias("_column")
-    )
-    counted, open_edges = (F.get(per_cell, F.col("_column")) for per_cell in ("_counted", "_open"))
-    return (
-        join_lookup(candidates, _bands(bounded, key), [key, "_band"])
-        .where((counted + _crossings(open_edges, y, x)) % 2 == 1)
-        .select(*points.columns, key)
-    )
 
 
 def _bands(bounded: DataFrame, key: str) -> DataFrame:
@@ -80,7 +92,7 @@ def _bands(bounded: DataFrame, key: str) -> DataFrame:
         "ends": F.col("_band").isin(end_bands),
     }
     return materialize(
-        bounded.selectExpr(*frame, _EDGES_OF_OUTLINE)
+        bounded.selectExpr(*frame, EDGES_OF_OUTLINE)
         .withColumn("_band", F.explode(F.sequence(*end_bands)))
         .withColumns(reach)
         .groupBy(*frame, "_band")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.fleet import movement, trackers, tracks
-from milepost.fleet.geofencing import with_site
+from milepost.fleet.duty import duty_periods
+from milepost.fleet.geofencing import mileage_by_area, with_site
 from milepost.fleet.positions import DOWNTOWN, hourly_snapshots
 from milepost.functions.clock import EASTERN
 from milepost.sources.geojson import export_tracks, read_tracks
@@ -53,6 +54,23 @@ def driver_hours(spark: SparkSession, data_dir: str, zone: str = EASTERN) -> Dat
     return movement.hours_at_the_wheel(*tables, zone)
 
 
+def driver_rest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's duty periods between rests of ten hours, and when one used up its eleven hours of driving.
+
+    Rules on rest apply to the person, so neither midnight nor a change of truck starts a new period.
+    """
+    tables = load_all(spark, data_dir, "ping_history", "truck_details", "truck_updates")
+    return duty_periods(movement.driven_spans(*tables))
+
+
+def territory_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distance and time that each truck drove inside each territory and zone per day.
+
+    Road charges and fuel taxes go by where a kilometre was driven, so a step is cut where it crosses a border.
+    """
+    return mileage_by_area(*load_all(spark, data_dir, "ping_history", "geofences"))
+
+
 def origin_destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips between areas of a tenth of a degree, with their typical length and duration.
 

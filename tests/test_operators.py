@@ -15,7 +15,7 @@ from milepost.operators.boxes import join_boxes
 from milepost.operators.graph import connected_components, page_rank, shortest_paths
 from milepost.operators.joins import join_lookup
 from milepost.operators.nearest import nearest
-from milepost.operators.polygons import join_polygons
+from milepost.operators.polygons import Polygons
 from milepost.operators.ranking import exact_median, number_rows
 from milepost.operators.simplify import simplify_lines
 from milepost.operators.timeline import SLICE, Timeline, before, following, from_here, previous, so_far
@@ -121,7 +121,7 @@ def test_polygons_follow_the_even_odd_rule_even_on_their_edges(spark, chance):
     outlines.append([(0.0, 0.0), (0.0, 2.0), (0.51, 2.0), (0.51, 1.0), (2.0, 1.0), (2.0, 0.0)])
     columns = "shape INT, outline ARRAY<STRUCT<latitude: DOUBLE, longitude: DOUBLE>>"
     polygons = frame(spark, columns, enumerate(outlines))
-    found = join_polygons(frame(spark, POINT, [(n, *point) for n, point in enumerate(points)]), polygons, "shape")
+    found = Polygons(polygons, "shape").around(frame(spark, POINT, [(n, *point) for n, point in enumerate(points)]))
     expected = [
         (n, shape)
         for n, point in enumerate(points)
