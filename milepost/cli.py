@@ -23,15 +23,14 @@ from milepost.streaming.recovery import update_recoveries
 from milepost.streaming.sessions import update_sessions
 from milepost.streaming.silence import update_silence_alerts
 from milepost.streaming.sliding_load import update_sliding_load
+from milepost.warehouse.aliases import merge_aliases
 from milepost.warehouse.reports import REPORTS, create_views
 from milepost.warehouse.tables import Warehouse
-from milepost.warehouse.upkeep import archive_history, compact, repair_quarantine, withdraw_runs
-
-log = logging.getLogger(__name__)
+from milepost.warehouse.upkeep import archive_history, repair_quarantine, withdraw_runs
 
 MONITORS: dict[str, Callable[[Warehouse, Box], Table]] = {
-    "lag": lambda warehouse, _: monitor_lag(warehouse, warehouse.ping_stream()),
-    "rejects": lambda warehouse, _: monitor_rejects(warehouse, warehouse.bronze.stream()),
+    "lag": lambda warehouse, _: monitor_lag(warehouse),
+    "rejects": lambda warehouse, _: monitor_rejects(warehouse),
     "crossings": announce_crossings,
     "sessions": lambda warehouse, _: update_sessions(warehouse),
     "silence": lambda warehouse, _: update_silence_alerts(warehouse),
@@ -97,8 +96,8 @@ def _parser() -> ArgumentParser:
     command("monitor", _monitor, *deployment, "--geofence", "--output").add_argument("name", choices=MONITORS)
     command("withdraw", _withdraw, *deployment, "--start", "--end", "--geofence")
     command("repair", _repair, *deployment, "--output")
+    command("merge-aliases", _merge_aliases, *deployment, "--geofence", "--output")
     command("archive", _archive, *deployment, "--keep-from")
-    command("compact", _compact, *deployment)
     command("plans", _plans)
     command("plan", _plan, "--data", "--output").add_argument("name", choices=PLANS, metavar="NAME")
     return parser
@@ -144,20 +143,17 @@ def _repair(options: Namespace) -> None:
     _deliver(repair_quarantine(_warehouse(options)), options.output)
 
 
+def _merge_aliases(options: Namespace) -> None:
+    """Fold misspelled truck ids into their listed trucks."""
+    _deliver(merge_aliases(_warehouse(options), options.geofence), options.output)
+
+
 def _archive(options: Namespace) -> None:
     """Store a thinned copy of silver as the long-term history."""
     warehouse = _warehouse(options)
     archive_history(warehouse, warehouse.silver.read(), options.keep_from)
 
 
-def _compact(options: Namespace) -> None:
-    """Merge the small files of many runs, and print the folders that no table uses any more."""
-    for table in _warehouse(options).core_tables():
-        log.info("compacted in %s: %s", table.root.name, compact(table))
-        for folder in table.unused_folders():
-            print(folder)
-
-
 def _plans(_: Namespace) -> None:
     """List the ready-made jobs."""
     for name, plan in PLANS.items():
@@ -172,7 +168,7 @@ def _plan(options: Namespace) -> None:
 def _warehouse(options: Namespace) -> Warehouse:
     """An existing deployment. A mistyped folder would otherwise pass for an empty one."""
     warehouse = Warehouse(build_session(), options.tables, options.checkpoints)
-    if not warehouse.silver.version:
+    if not warehouse.silver.exists():
         raise SystemExit(f"no tables in {options.tables}; the run command creates them")
     return warehouse
 

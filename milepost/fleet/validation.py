@@ -70,6 +70,13 @@ def classify(received: DataFrame) -> DataFrame:
     return received.select("*", F.inline(F.array(typed_values))).withColumn("reason", reason)
 
 
+def without_clean_text(classified: DataFrame) -> DataFrame:
+    """Clear, on the clean rows, the columns that only the quarantine keeps; rescued data can be large."""
+    needed = {"truck_id", "_source_file", "_ingested_at", "reason", *(f"typed_{name}" for name in _READERS)}
+    bulky = [name for name in classified.columns if name not in needed]
+    return classified.withColumns({name: F.when(F.isnotnull("reason"), F.col(name)) for name in bulky})
+
+
 def typed(classified: DataFrame) -> DataFrame:
     """Classified rows with their typed values in the place of the received text."""
     return classified.drop(*_READERS).withColumnsRenamed({f"typed_{name}": name for name in _READERS})

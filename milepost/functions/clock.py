@@ -26,6 +26,12 @@ def day_number(date: str) -> int:
     return int(np.datetime64(date, "D").astype(int))
 
 
+def date_name(day: int) -> str:
+    """The date so many days after the epoch, as Spark writes it."""
+    year, month, day_of_month = str(np.datetime64(day, "D")).rsplit("-", 2)
+    return f"{int(year):{'04' if 0 <= int(year) <= 9999 else '+05'}}-{month}-{day_of_month}"
+
+
 def beginning_of_time() -> Column:
     """An instant before every real one, for things that have been so since always."""
     return F.expr("TIMESTAMP '0001-01-01 00:00:00Z'")

@@ -4,14 +4,13 @@ Schedule it as often as fresh answers are needed, one run at a time. A run takes
 """
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.fleet.regions import checked_window_minutes
 from milepost.functions.geo import Box
+from milepost.session import side_by_side
 from milepost.streaming.bronze import ingest_files
 from milepost.streaming.positions import PositionReport, update_positions
 from milepost.streaming.region_windows import WindowReport, update_region_windows
@@ -66,13 +65,23 @@ def run_job(
     """
     warehouse = config.warehouse(spark)
     migrations = migrate(warehouse)
-    in_thread = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=1) as beside:
-        merging = None if truck_updates is None else beside.submit(in_thread(upsert_details), warehouse, truck_updates)
+
+    def take_in_pings() -> None:
         ingest_files(warehouse, config.landing)
         update_silver(warehouse, after_rejects=after_rejects)
-        details = merging.result() if merging else None
 
-        counting = beside.submit(in_thread(update_region_windows), warehouse, config.window_minutes)
-        positions = update_positions(warehouse, config.geofence)
-        return JobReport(migrations, details, positions, counting.result())
+    def take_in_updates() -> DetailsReport | None:
+        return None if truck_updates is None else upsert_details(warehouse, truck_updates)
+
+    details, _ = side_by_side(spark, take_in_updates, take_in_pings)
+    return JobReport(migrations, details, *update_gold(warehouse, config.window_minutes, config.geofence))
+
+
+def update_gold(warehouse: Warehouse, window_minutes: int, geofence: Box) -> tuple[PositionReport, WindowReport]:
+    """Carry silver's new pings into both gold tables."""
+    positions, windows = side_by_side(
+        warehouse.spark,
+        lambda: update_positions(warehouse, geofence),
+        lambda: update_region_windows(warehouse, window_minutes),
+    )
+    return positions, windows

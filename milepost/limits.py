@@ -1,9 +1,14 @@
-"""The two limits by which work is divided. Each is a Spark setting; neither ever changes a result."""
+"""The limits by which work is divided. Each is a Spark setting.
+
+None changes which rows are stored or returned. Smaller batches only make for more ingest runs, each with its own time.
+"""
 
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.milepost.broadcastBytes"
 ROWS_PER_GROUP = "spark.milepost.rowsPerGroup"
+BYTES_PER_BATCH = "spark.milepost.bytesPerBatch"
+ROWS_PER_BATCH = "spark.milepost.rowsPerBatch"
 
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
@@ -14,3 +19,13 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
 def rows_per_group(spark: SparkSession) -> int:
     """How many rows of one key may meet in a task; a key with more is split."""
     return int(spark.conf.get(ROWS_PER_GROUP, "1000000"))
+
+
+def bytes_per_batch(spark: SparkSession) -> int:
+    """How many bytes of landed files one ingest run takes."""
+    return int(spark.conf.get(BYTES_PER_BATCH, str(64 * 1024**3)))
+
+
+def rows_per_batch(spark: SparkSession) -> int:
+    """How many bronze rows are validated and merged at once."""
+    return int(spark.conf.get(ROWS_PER_BATCH, "500000000"))

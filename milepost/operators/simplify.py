@@ -34,7 +34,7 @@ def simplify_lines(points: DataFrame, keys: Sequence[str], tolerance: float) ->
     """
     section, points_per_task = [*keys, "section"], rows_per_group(points.sparkSession)
     points = points.select(*keys, "position", "x", "y", F.lit(_FIRST_SECTION).alias("section"))
-    tasks = max(points.count() // points_per_task, points.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(points.count() // points_per_task, int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def finish(bundle: pd.DataFrame) -> pd.DataFrame:
         bundle = bundle.sort_values([*section, "position"])

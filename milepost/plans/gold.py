@@ -12,6 +12,7 @@ from milepost.functions.geo import Box
 from milepost.plans.staging import warehouse_with_details
 from milepost.sources.inputs import load, load_all, load_stream
 from milepost.sources.replay import play_back
+from milepost.sources.scratch import materialize
 from milepost.streaming.positions import position_stream, reflag, update_positions
 from milepost.streaming.region_windows import touched_windows, update_region_windows
 from milepost.warehouse.details import upsert_details
@@ -91,7 +92,7 @@ def position_live_details(spark: SparkSession, data_dir: str, change_at: datetim
     with position_stream(warehouse, DOWNTOWN).running() as query:
         warehouse.silver.append(pings.where(is_early), arrange=False)
         query.processAllAvailable()
-        first_stage = warehouse.positions.read().selectExpr("truck_id", "event_ts", "1 AS stage")
+        first_stage = materialize(warehouse.positions.read().selectExpr("truck_id", "event_ts", "1 AS stage"))
 
         upsert_details(warehouse, updates.where(F.col("changed_at") < F.lit(change_at)))
         warehouse.silver.append(pings.where(~is_early), arrange=False)
@@ -108,7 +109,7 @@ def geofence_reflag(spark: SparkSession, data_dir: str, new_box: str = "41.85 42
     box = Box.parse(new_box)
     positions = Warehouse.in_scratch(spark).positions
     positions.replace(flagged(load(spark, data_dir, "position_store"), DOWNTOWN))
-    before = positions.read().selectExpr("truck_id", "in_geofence AS was_in_geofence")
+    before = materialize(positions.read().selectExpr("truck_id", "in_geofence AS was_in_geofence"))
     reflag(positions, box)
     compared = positions.read().join(before, "truck_id")
     reflagged = "was_in_geofence IS DISTINCT FROM in_geofence AS reflagged"

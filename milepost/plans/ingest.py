@@ -57,7 +57,7 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.in_scratch(spark)
     backlog = load_stream(spark, data_dir, "bronze_backlog")
-    with interrupted() as stop:
+    with interrupted(load(spark, data_dir, "bronze_backlog")) as stop:
         update_silver(warehouse, backlog, after_rejects=stop)
     update_silver(warehouse, backlog)
     return warehouse.quarantine.read().drop("_quarantined_at")
@@ -70,21 +70,25 @@ def silver_replay_renamed_stream(spark: SparkSession, data_dir: str) -> DataFram
     are recorded anew.
     """
     warehouse = _warehouse_with_history(spark, data_dir)
-    backlog = load(spark, data_dir, "bronze_backlog")
+
+    def sizes() -> tuple[int, int]:
+        return warehouse.silver.read().count(), warehouse.quarantine.read().count()
 
     def run(stream_name: str) -> DataFrame:
-        before = {"silver_before": warehouse.silver.read(), "quarantine_before": warehouse.quarantine.read()}
-        update_silver(warehouse, load_stream(spark, data_dir, "bronze_backlog"), stream_name)
-        after = {"silver_rows": warehouse.silver.read(), "quarantine_rows": warehouse.quarantine.read()}
-        counts = {name: rows.agg(F.count("*")).scalar() for name, rows in (before | after).items()}
-        return (
-            backlog.select(F.lit(stream_name).alias("stream_name"), F.count("*").alias("rows_read"))
-            .withColumns(counts)
-            .withColumn("quarantined", F.expr("quarantine_rows - quarantine_before"))
-            .withColumn("inserted", F.expr("silver_rows - silver_before"))
-            .withColumn("duplicates", F.expr("rows_read - quarantined - inserted"))
-            .select("stream_name", "rows_read", "quarantined", "inserted", "duplicates", *after)
-        )
+        silver_before, quarantine_before = sizes()
+        rows_read = update_silver(warehouse, load_stream(spark, data_dir, "bronze_backlog"), stream_name)
+        silver_rows, quarantine_rows = sizes()
+        quarantined, inserted = quarantine_rows - quarantine_before, silver_rows - silver_before
+        figures = {
+            "rows_read": rows_read,
+            "quarantined": quarantined,
+            "inserted": inserted,
+            "duplicates": rows_read - quarantined - inserted,
+            "silver_rows": silver_rows,
+            "quarantine_rows": quarantine_rows,
+        }
+        columns = (F.lit(figure).cast("long").alias(name) for name, figure in figures.items())
+        return spark.range(1).select(F.lit(stream_name).alias("stream_name"), *columns)
 
     return run("silver").union(run("silver_replay"))
 

@@ -34,7 +34,7 @@ def geofence_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     invalid = Warehouse.in_scratch(spark).table("invalid_geofences", INVALID_FENCES)
     invalid.replace(geofencing.invalid_boxes(fences))
     if count := invalid.read().count():
-        log.warning("%d geofences have an invalid box; they are listed in %s", count, invalid.root.path)
+        log.warning("%d geofences have an invalid box; they are listed in %s", count, invalid.path)
     return geofencing.box_traffic(pings, fences)
 
 

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from milepost.sources.inputs import load
 from milepost.warehouse.tables import Warehouse
@@ -22,10 +22,10 @@ def warehouse_with_details(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 @contextmanager
-def interrupted() -> Iterator[Callable[[], None]]:
+def interrupted(waiting: DataFrame) -> Iterator[Callable[[], None]]:
     """Give a function that kills the stream which calls it, leaving its batch uncommitted, and survive that.
 
-    Any other failure still ends the plan.
+    Any other failure still ends the plan, and so does a stream that is never stopped although rows were ``waiting``.
     """
 
     def stop() -> None:
@@ -36,3 +36,6 @@ def interrupted() -> Iterator[Callable[[], None]]:
     except StreamingQueryException as failure:
         if DeliberateStop.__name__ not in str(failure):
             raise
+    else:
+        if not waiting.isEmpty():
+            raise RuntimeError("the stream was not stopped, so no restart was rehearsed")

@@ -12,8 +12,8 @@ from milepost.job import JobConfig, run_job
 from milepost.operators.joins import join_lookup
 from milepost.plans.staging import interrupted
 from milepost.sources.inputs import load_all
-from milepost.sources.landing import land
-from milepost.sources.scratch import new_folder
+from milepost.sources.landing import has_content, land
+from milepost.sources.scratch import materialize, new_folder
 from milepost.warehouse import reports
 
 SECOND_DELIVERY = utc("2025-11-07 14:00")
@@ -45,7 +45,7 @@ def telemetry_scheduled_runs(spark: SparkSession, data_dir: str, split_at: datet
         if delivery is not None:
             land(delivery, config.landing)
         run_job(spark, config, updates)
-        counts.append(reports.layers(warehouse).select(F.lit(run).alias("run"), "*"))
+        counts.append(materialize(reports.layers(warehouse).select(F.lit(run).alias("run"), "*")))
     return reduce(DataFrame.union, counts)
 
 
@@ -61,7 +61,7 @@ def telemetry_restart_after_stop(spark: SparkSession, data_dir: str, split_at: d
     land(first, config.landing)
     run_job(spark, config, updates)
     land(second, config.landing)
-    with interrupted() as stop:
+    with interrupted(second.where(has_content("raw_line"))) as stop:
         run_job(spark, config, updates, after_rejects=stop)
     report = run_job(spark, config, updates)
 

@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from milepost.fleet.positions import DOWNTOWN, flagged, latest_pings
 from milepost.fleet.trucks import with_details
 from milepost.fleet.validation import PING_COLUMNS
-from milepost.functions.clock import utc, utc_date
+from milepost.functions.clock import utc
+from milepost.job import update_gold
 from milepost.operators.conform import with_violations
+from milepost.plans.outside_reader import inventory
 from milepost.plans.staging import warehouse_with_details
 from milepost.sources.inputs import load, load_all, load_stream
-from milepost.sources.replay import arrival_loads
-from milepost.streaming.positions import advance_positions, reflag, update_positions
-from milepost.streaming.region_windows import update_region_windows
+from milepost.sources.scratch import materialize
+from milepost.streaming.positions import advance_positions, reflag
 from milepost.streaming.silver import update_silver
+from milepost.warehouse.aliases import merge_aliases
 from milepost.warehouse.migrations import migrate, promote_rescued_number
 from milepost.warehouse.tables import Warehouse
-from milepost.warehouse.upkeep import archive_history, compact, repair_quarantine, withdraw_runs
+from milepost.warehouse.upkeep import archive_history, repair_quarantine, withdraw_runs
 
 BAD_RUNS = (utc("2025-11-04 14:00"), utc("2025-11-04 20:00"))
 KEEP_WHOLE_FROM = utc("2025-11-02")
@@ -46,7 +48,7 @@ def position_rollback_writer(spark: SparkSession, data_dir: str) -> DataFrame:
     positions = Warehouse.in_scratch(spark).positions
     positions.replace(flagged(stored, DOWNTOWN))
     advance_positions(positions, with_details(latest_pings(pings), details))
-    rolled_back = positions.read().selectExpr("truck_id", "in_geofence AS flag_after_rollback")
+    rolled_back = materialize(positions.read().selectExpr("truck_id", "in_geofence AS flag_after_rollback"))
     reflag(positions, DOWNTOWN)
 
     compared = positions.read().join(rolled_back, "truck_id")
@@ -70,16 +72,46 @@ def retract_bad_load(spark: SparkSession, data_dir: str, bad_runs: tuple[datetim
 
     It is the one operation that may move a truck back, or take it off the map.
     """
-    warehouse = warehouse_with_details(spark, data_dir)
-    warehouse.silver.append(load(spark, data_dir, "ping_history"), arrange=False)
-    update_positions(warehouse, DOWNTOWN)
-    update_region_windows(warehouse, 5)
-    before = warehouse.positions.read().selectExpr("truck_id", "event_ts AS old_event_ts")
+    warehouse = _warehouse_in_use(spark, data_dir)
+    before = materialize(warehouse.positions.read().selectExpr("truck_id", "event_ts AS old_event_ts"))
 
     losses = withdraw_runs(warehouse, *bad_runs, DOWNTOWN).groupBy("truck_id").agg(F.count("*").alias("removed"))
     return losses.join(before, "truck_id").join(warehouse.positions.read().select(*PING_COLUMNS), "truck_id", "left")
 
 
+def merge_truck_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver and gold, fold misspelled ids into their trucks, and return each alias with its truck's position.
+
+    Until then, each misspelling shows on the map as a truck of its own, and counts under an unknown region.
+    """
+    warehouse = _warehouse_in_use(spark, data_dir)
+    merged = merge_aliases(warehouse, DOWNTOWN)
+    positions = warehouse.positions.read().select(*PING_COLUMNS, "region")
+    return merged.join(positions, "truck_id").select(*merged.columns, *positions.columns[1:])
+
+
+def tables_for_sql_clients(
+    spark: SparkSession, data_dir: str, bad_runs: tuple[datetime, datetime] = BAD_RUNS
+) -> DataFrame:
+    """Count the tables as an outside client finds them: when first built, after a withdrawal, and after a backlog.
+
+    Dashboards and analysts read the folders directly, so these must never hold a replaced or withdrawn row.
+    """
+    warehouse = _warehouse_in_use(spark, data_dir)
+    migrate(warehouse)
+
+    def seen(stage: int) -> DataFrame:
+        return materialize(inventory(spark, warehouse.tables).select(F.lit(stage).alias("stage"), "*"))
+
+    built = seen(1)
+    withdraw_runs(warehouse, *bad_runs, DOWNTOWN)
+    withdrawn = seen(2)
+    warehouse.bronze.append(load(spark, data_dir, "bronze_backlog"))
+    update_silver(warehouse)
+    update_gold(warehouse, 5, DOWNTOWN)
+    return built.union(withdrawn).union(seen(3))
+
+
 def promote_rescued_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give bronze a ``speed_kph`` column, filled from the rescued data of the rows it already holds.
 
@@ -110,20 +142,9 @@ def history_retention(spark: SparkSession, data_dir: str, keep_from: datetime =
     return archive_history(Warehouse.in_scratch(spark), load(spark, data_dir, "ping_history"), keep_from).read()
 
 
-def silver_compaction(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
-    """Fill silver load by load and compact the dates that several loads wrote to; count pings and files per date.
-
-    Late pings add a small file to an old date with every run, which in time slows every reader.
-    """
-    silver = Warehouse.in_scratch(spark).silver
-    for arrived in arrival_loads(load(spark, data_dir, "ping_history"), loads):
-        silver.append(arrived, arrange=False)
-
-    def inventory(moment: str) -> DataFrame:
-        files = silver.read().select(utc_date("event_ts").alias("event_date"), F.input_file_name().alias("file"))
-        counts = files.groupBy("event_date").agg(F.count("*"), F.count_distinct("file"))
-        return counts.toDF("event_date", f"pings_{moment}", f"files_{moment}")
-
-    before = inventory("before")
-    compact(silver, max_folders=1)
-    return before.join(inventory("after"), "event_date", "full")
+def _warehouse_in_use(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse with the history as silver, the truck list, and both gold tables."""
+    warehouse = warehouse_with_details(spark, data_dir)
+    warehouse.silver.append(load(spark, data_dir, "ping_history"), arrange=False)
+    update_gold(warehouse, 5, DOWNTOWN)
+    return warehouse

@@ -1,7 +1,9 @@
 """The Spark session that the command line uses. The library itself works in any session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -25,3 +27,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("milepost").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions at once and return their results. A failure is raised when all have ended."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

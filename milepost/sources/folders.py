@@ -1,66 +1,31 @@
-"""The few file operations the library needs, on whichever file system a path names."""
+"""Looking into folders through Spark's readers, which reach any file system and work in remote sessions too."""
 
-import json
-from dataclasses import dataclass
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Write option for folders that nobody reads before the write has returned, and that so need no _SUCCESS file.
 WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-
-
-@dataclass(frozen=True)
-class Location:
-    """A file or folder on a file system that Spark can reach."""
-
-    spark: SparkSession
-    path: str
-
-    def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
-
-    @property
-    def name(self) -> str:
-        return self.path.rstrip("/").rpartition("/")[2]
-
-    def exists(self) -> bool:
-        file_system, path = self._resolve()
-        return file_system.exists(path)
-
-    def matching(self, pattern: str) -> list["Location"]:
-        """What a glob pattern finds below this folder, sorted by path."""
-        return [Location(self.spark, entry.getPath().toString()) for entry in self._glob(pattern)]
-
-    def last_matching(self, pattern: str) -> "Location | None":
-        entries = self._glob(pattern)
-        return Location(self.spark, entries[-1].getPath().toString()) if entries else None
-
-    def read_json(self) -> dict:
-        file_system, path = self._resolve()
-        stream = file_system.open(path)
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
-
-    def write_json(self, value: dict) -> None:
-        """Create the file; one that exists already is an error."""
-        file_system, path = self._resolve()
-        stream = file_system.create(path, False)
-        try:
-            stream.write(json.dumps(value).encode())
-        finally:
-            stream.close()
-
-    def rename_to(self, target: "Location") -> None:
-        file_system, path = self._resolve()
-        if target.exists() or not file_system.rename(path, target._resolve()[1]):
-            raise OSError(f"could not rename {self.path} to {target.path}")
-
-    def _glob(self, pattern: str):
-        file_system, path = (self / pattern)._resolve()
-        return file_system.globStatus(path) or []
-
-    def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+# Write options with which only the partitions that get rows are overwritten.
+OWN_PARTITIONS = {"mode": "overwrite", "partitionOverwriteMode": "dynamic", **WITHOUT_MARKER}
+
+
+def read_if_present(
+    spark: SparkSession, path: str, file_format: str, schema: StructType | str | None = None
+) -> DataFrame | None:
+    """All files below a path or glob pattern, or ``None``."""
+    return if_present(lambda: spark.read.load(path, file_format, schema, recursiveFileLookup=True))
+
+
+def if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` gives; ``None`` if its path does not exist, or has no file to take a schema from."""
+    try:
+        rows = read()
+        # A remote session does not look at the path until it is asked for the columns.
+        return rows if rows.columns else None
+    except AnalysisException as failure:
+        if failure.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.sources.table import Layout, Table
+from milepost.sources.folders import OWN_PARTITIONS
 
-_FILES = Layout("feature STRING NOT NULL", partition_by={"date": lambda: F.col("event_date")}, file_format="text")
 _TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 # The coordinates of a point and of a line differ in type, so they are first read as text.
 _FEATURE = """
@@ -14,8 +13,8 @@ _FEATURE = """
 """
 
 
-def export_tracks(tracks: DataFrame, path: str) -> dict[str, str]:
-    """Write tracks in the place of any earlier export of their dates, and return the current folder of each date."""
+def export_tracks(tracks: DataFrame, path: str) -> None:
+    """Write tracks into the folders ``date=<day>`` below ``path``, replacing earlier exports of these dates."""
     point = F.expr("to_json(named_struct('type', 'Point', 'coordinates', coordinates[0]))")
     line = F.expr("to_json(named_struct('type', 'LineString', 'coordinates', coordinates))")
     feature = F.format_string(
@@ -23,14 +22,14 @@ def export_tracks(tracks: DataFrame, path: str) -> dict[str, str]:
         F.when(F.size("coordinates") == 1, point).otherwise(line),
         F.to_json(F.struct("truck_id", "event_date", "start_ts", "end_ts"), _TIMES),
     )
-    export = Table(tracks.sparkSession, path, _FILES)
-    export.replace_own_partitions(tracks.select("event_date", feature.alias("feature")))
-    return {date: folder for date, (folder,) in export.folders().items()}
+    features = tracks.select(F.col("event_date").alias("date"), feature)
+    features.write.save(path, "text", partitionBy="date", **OWN_PARTITIONS)
 
 
 def read_tracks(spark: SparkSession, path: str) -> DataFrame:
     """The tracks of an export, read back from its files."""
-    features = Table(spark, path, _FILES).read().select(F.inline(F.array(F.from_json("feature", _FEATURE, _TIMES))))
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    features = lines.select(F.inline(F.array(F.from_json("value", _FEATURE, _TIMES))))
     pairs = F.expr("if(geometry.type = 'Point', concat('[', geometry.coordinates, ']'), geometry.coordinates)")
     return features.withColumn("coordinates", F.from_json(pairs, "array<array<double>>")).selectExpr(
         "properties.truck_id",

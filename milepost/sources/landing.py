@@ -1,51 +1,61 @@
 """The landing folder, where gateways upload files with one JSON ping per line.
 
-An upload is either a plain file or, when Spark wrote it, a folder ``upload=<name>`` with the file inside. A plain
+An upload is either a plain file or, when Spark wrote it, a folder that is named after it and holds its parts. A plain
 file whose name starts with a dot or an underscore counts as unfinished and is not read.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.limits import rows_per_group
+from milepost.limits import bytes_per_batch, rows_per_group
+
+# A name is spelled in Base64 for URLs, and over two folders, since the longest file names would not fit into one.
+# Each of them ends in an underscore, as Spark does not name a folder after an empty text.
+_CHARACTERS_PER_FOLDER = 200
+_WRITTEN_PART = r"/upload=([\w-]*)_/rest=([\w-]*)_/[^/]+$"
 
 
 def land(lines: DataFrame, landing: str) -> None:
     """Write each ``source_file`` as one UTF-8 file that holds its ``raw_line`` values in ``line_no`` order.
 
-    An upload with more lines than one task should get lands in several parts.
+    An upload with more lines than one task should get lands in several parts, and is still ingested as one file.
     """
+    spelled = F.translate(F.base64(F.col("source_file").cast("binary")), "+/=\r\n", "-_")
+    first, rest = F.left(spelled, F.lit(_CHARACTERS_PER_FOLDER)), F.substr(spelled, F.lit(_CHARACTERS_PER_FOLDER + 1))
     (
-        lines.withColumn("upload", F.url_encode("source_file"))
-        .repartition("upload", F.floor(F.col("line_no") / rows_per_group(lines.sparkSession)))
-        .sortWithinPartitions("upload", "line_no")
-        .select("upload", "raw_line")
+        lines.repartition("source_file", F.floor(F.col("line_no") / rows_per_group(lines.sparkSession)))
+        .withColumns({"upload": F.concat(first, F.lit("_")), "rest": F.concat(rest, F.lit("_"))})
+        .sortWithinPartitions("upload", "rest", "line_no")
+        .select("upload", "rest", "raw_line")
         .write.mode("append")
-        .partitionBy("upload")
+        .partitionBy("upload", "rest")
         .text(landing)
     )
 
 
 def landed_lines(spark: SparkSession, landing: str) -> DataFrame:
-    """Stream each ``line`` that is not blank, with the path of its file as ``_source_file``."""
+    """Stream each ``line`` that is not blank, oldest files first and in batches of bounded size.
+
+    ``_source_file`` is the URI of the upload; for one that Spark wrote, the URI that it would have as a plain file.
+    """
+    path = F.col("_metadata.file_path")
+    spelled = F.translate(F.substring_index(F.regexp_replace(path, _WRITTEN_PART, "/$1$2"), "/", -1), "-_", "+/")
+    name = F.replace(F.url_encode(F.unbase64(spelled).cast("string")), F.lit("+"), F.lit("%20"))
+    folder = F.regexp_replace(path, _WRITTEN_PART, "/")
+    upload = F.when(folder == path, path).otherwise(F.concat(folder, name))
     # By default Spark passes over files a week older than the newest, such as those restored from a backup.
     return (
-        spark.readStream.option("maxFileAge", "36500d")
+        spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=bytes_per_batch(spark))
         .text(landing, recursiveFileLookup=True)
-        .selectExpr("value AS line", "_metadata.file_path AS _source_file")
-        .where(F.col("line").rlike(r"(?U)\S"))
+        .select(F.col("value").alias("line"), upload.alias("_source_file"))
+        .where(has_content("line"))
     )
 
 
-def upload_path(path: str) -> Column:
-    """The upload to which the file at ``path`` belongs; the parts of a large upload share one."""
-    return F.regexp_replace(path, "(/upload=[^/]+)/[^/]+$", "$1")
+def has_content(line: str) -> Column:
+    return F.col(line).rlike(r"(?U)\S")
 
 
-def upload_name(path: str) -> Column:
-    """The bare name under which the file at ``path``, a URI, was uploaded."""
-    # The name of a folder was escaped three times: by `land`, by Spark's partitioned write, and for the URI.
-    folder = F.regexp_extract(path, "/upload=([^/]+)/[^/]+$", 1)
-    of_folder = F.try_url_decode(F.try_url_decode(F.try_url_decode(folder)))
-    of_file = F.try_url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
-    return F.coalesce(F.nullif(of_folder, F.lit("")), of_file)
+def upload_name(source_file: str) -> Column:
+    """The bare name under which a ``_source_file`` was uploaded."""
+    return F.try_url_decode(F.replace(F.substring_index(source_file, "/", -1), F.lit("+"), F.lit("%2B")))

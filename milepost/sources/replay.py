@@ -7,6 +7,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions.clock import MINUTE, floor_time
 from milepost.sources.table import Table
 
 Outcome = TypeVar("Outcome")
@@ -26,6 +27,25 @@ def arrival_loads(rows: DataFrame, loads: int) -> list[DataFrame]:
     return [rows.where((arrived >= start) & (arrived < end)) for start, end in pairwise(instants)]
 
 
+def bounded_loads(rows: DataFrame, max_rows: int) -> list[tuple[DataFrame, int]]:
+    """Cut rows into loads of at most ``max_rows``, oldest first, each with its number of rows.
+
+    Rows that arrived in the same minute stay together, even if they are more. Those without a time come first.
+    """
+    minutes = rows.groupBy(F.unix_micros(floor_time("_ingested_at", MINUTE)).alias("minute")).count().collect()
+    starts, sizes = [], []
+    for minute, size in sorted(minutes, key=lambda row: (row.minute is not None, row.minute)):
+        if not sizes or sizes[-1] + size > max_rows:
+            starts.append(minute)
+            sizes.append(0)
+        sizes[-1] += size
+
+    arrived = F.col("_ingested_at")
+    before = [arrived.isNull() | (arrived < F.timestamp_micros(F.lit(start))) for start in starts[1:]]
+    loads = (rows.where(~start & end) for start, end in pairwise([F.lit(False), *before, F.lit(True)]))
+    return list(zip(loads, sizes, strict=False))
+
+
 def play_back(rows: DataFrame, table: Table, process: Callable[[], Outcome], loads: int = 2) -> Outcome:
     """Append rows to ``table`` load by load, call ``process`` after each, and return what it gave last."""
     for load in arrival_loads(rows, loads):

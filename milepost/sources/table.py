@@ -1,38 +1,31 @@
-"""Stored tables as plain folders that are written once and never changed.
+"""Stored tables as partitioned Parquet folders, in which any client finds exactly the current rows::
 
-Every write goes to a staging folder and becomes visible through a single rename::
+    silver_pings/event_date=2025-11-04/load=<batch>/part-*.parquet
+    gold_truck_position/load=all/part-*.parquet
 
-    silver_pings/
-        v00000001-append/event_date=2025-11-04/part-*.parquet
-        v00000002-append/event_date=2025-11-05/part-*.parquet
-        v00000003-replace/event_date=2025-11-04/part-*.parquet
-        v00000003-replace/_contents.json
-
-The newest ``_contents.json`` names the folders that make up the table now. A reader therefore sees all of a write
-or none of it, and a job can read a table while it replaces it. A table has one writer at a time.
+Every write is Spark's overwrite of the folders that it has rows for. An append has ``load`` folders of its own, so a
+replayed batch only takes its own place. A table has one writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructField, StructType
 
 from milepost.operators.conform import blank_row, conformed_columns
-from milepost.sources.folders import WITHOUT_MARKER, Location
-
-_CONTENTS = "_contents.json"
-_SHARES_PER_PARTITION = 8
+from milepost.sources.batch import Batch
+from milepost.sources.folders import OWN_PARTITIONS, WITHOUT_MARKER, read_if_present
+from milepost.sources.rereads import without_rereads
+from milepost.sources.scratch import materialize
 
+LOAD = "load"
+_NULL_LEVEL = "__HIVE_DEFAULT_PARTITION__"
 
-class Batch(NamedTuple):
-    """One micro-batch of one stream. A table takes each batch once, which makes a replay harmless."""
-
-    stream: str
-    number: int
+Change = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -40,46 +33,39 @@ class Layout:
     """How a table is stored.
 
     ``columns`` is DDL, where ``NOT NULL`` marks a required column. ``partition_by`` maps each folder level to the
-    expression that names its folders; these are not columns of the table. A partition goes by its values joined
-    with slashes, such as ``2025-11-04`` or ``5/2025-11-04``. Files are sorted by ``sort_by``.
+    expression that names its folders. A partition goes by its values joined with slashes, such as ``2025-11-04`` or
+    ``5/2025-11-04``. The files of a write hold consecutive ranges of ``sort_by``.
     """
 
     columns: str
     partition_by: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
     sort_by: tuple[str, ...] = ()
-    file_format: str = "parquet"
-
-
-@dataclass
-class _Contents:
-    schema: dict
-    version: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    last_batches: dict[str, int] = field(default_factory=dict)
 
 
 class Table:
     """A stored table. Until it is created or written it reads as empty, with the columns of its layout."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
-        self.spark = spark
-        self.root = Location(spark, path)
-        self.layout = layout
+        self.spark, self.path, self.layout = spark, path, layout
+        self.name = path.rpartition("/")[2]
+        self._levels = [*layout.partition_by, LOAD]
+        self._stored_schema: StructType | None = None
 
-    @property
-    def version(self) -> int:
-        """How often the table has been written; 0 if it does not exist."""
-        return self._contents().version
+    def exists(self) -> bool:
+        if self._stored_schema is None and (stored := read_if_present(self.spark, self.path, "parquet")) is not None:
+            self._stored_schema = stored.schema
+        return self._stored_schema is not None
 
     @property
     def schema(self) -> StructType:
         """The stored columns, which may be more than this release's layout knows."""
-        return StructType.fromJson(self._contents().schema)
+        declared = StructType.fromDDL(self.layout.columns)
+        stored = self._stored_schema if self.exists() else declared
+        return StructType([declared[column.name] if column.name in declared.names else column for column in stored])
 
-    def folders(self) -> dict[str, list[str]]:
-        """The current data folders of each partition. An unpartitioned table has one partition, named ``""``."""
-        folders = self._contents().folders
-        return {partition: [(self.root / name).path for name in names] for partition, names in folders.items()}
+    def partitions(self) -> set[str]:
+        folders = self._folders_of(self.read())
+        return {_partition(folder) for folder in folders if _NULL_LEVEL not in folder}
 
     def partition_sizes(self, rows: DataFrame) -> dict[str, int]:
         """The partitions into which ``rows`` would go, each with the number of rows it would get."""
@@ -87,114 +73,109 @@ class Table:
         return dict(sizes.select(F.concat_ws("/", *self.layout.partition_by), "count").collect())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows as they are now, unaffected by later writes. Other partitions are not even listed."""
-        stored, schema = self.folders(), self.schema
-        paths = [path for name in stored if partitions is None or name in partitions for path in stored[name]]
-        if not paths:
-            # Known to be empty at planning time, so that Spark leaves out any join with it.
-            return blank_row(self.spark, schema).limit(0)
-        return self.spark.read.load(paths, self.layout.file_format, schema)
-
-    def stream(self) -> DataFrame:
-        """The appended rows as a stream. Replacements do not show up in it."""
-        appends = (self.root / "v*-append").path
-        return self.spark.readStream.load(appends, self.layout.file_format, self.schema, recursiveFileLookup=True)
+        """All rows, or those of some partitions, in which case no others are even listed. Later levels may be left
+        out of a partition's name. The result must be used, or materialized, before these rows are replaced."""
+        schema, rows = self.schema, None
+        if self._stored_schema and (partitions is None or partitions):
+            path = self.path if partitions is None else f"{self.path}/{{{','.join(map(self._folder, partitions))}}}"
+            rows = read_if_present(self.spark, path, "parquet", schema)
+        # What is known to be empty at planning time lets Spark leave out any join with it.
+        return blank_row(self.spark, schema).limit(0) if rows is None else rows
+
+    def stream(self, checkpoint: str) -> DataFrame:
+        """The rows, once each, for the stream that keeps its progress in ``checkpoint``."""
+        files = f"{self.path}/{self._levels[0]}=*"
+        rows = self.spark.readStream.load(files, "parquet", self.schema, recursiveFileLookup=True, maxFileAge="36500d")
+        return without_rereads(rows, self.path, checkpoint)
 
     def create(self) -> None:
-        """Store the layout's columns, unless the table exists."""
-        contents = self._contents()
-        if contents.version == 0:
-            self._publish(self._new_staging(), "layout", contents)
-
-    def add_column(self, name: str, data_type: DataType) -> None:
-        """Add an optional last column without rewriting any row, unless the column exists."""
-        contents = self._contents()
-        schema = StructType.fromJson(contents.schema)
-        if name not in schema.fieldNames():
-            contents.schema = schema.add(name, data_type).jsonValue()
-            self._publish(self._new_staging(), "layout", contents)
+        """Store a file without rows, from which clients learn the columns, unless the table has any file."""
+        if not self.read().inputFiles():
+            self._blank(self._folder("/".join([*(_NULL_LEVEL for _ in self.layout.partition_by), "all"])), self.schema)
 
     def append(self, rows: DataFrame, batch: Batch | None = None, arrange: bool = True) -> None:
         """Add rows. If any of them lacks a required value, the write fails and stores nothing.
 
         Rows that are already roughly in order of time can do without ``arrange``, which saves a shuffle and a sort.
         """
-        self._write(rows, "append", (), batch, arrange)
+        schema = self.schema
+        self._write(self._fitted(rows, schema, F.lit(batch.name if batch else f"once-{uuid.uuid4()}")), schema, arrange)
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, batch: Batch | None = None) -> None:
-        """Put ``rows`` in the place of the whole table, or of some partitions. No other stored one may get any."""
-        self._write(rows, "replace", self.folders() if partitions is None else partitions, batch)
-
-    def replace_own_partitions(self, rows: DataFrame) -> None:
-        """Put ``rows`` in the place of whichever partitions they belong to."""
-        self._write(rows, "replace", None, None)
-
-    def unused_folders(self) -> list[str]:
-        """The replacements that have been replaced in turn. Once no reader is at work on them, they may be expired.
+        """Put ``rows`` in the place of the whole table, or of the partitions that they all belong to.
 
-        Appends are not among them, since a stream that starts later still reads those.
+        A replayed batch stores the rows of its first attempt, and must not name more partitions than that did.
         """
-        contents = self._contents()
-        used = {name.partition("/")[0] for names in contents.folders.values() for name in names}
-        older = self.root.matching("v[0-9]*")[:-1]
-        return [folder.path for folder in older if folder.name.endswith("-replace") and folder.name not in used]
-
-    def _write(
-        self, rows: DataFrame, kind: str, superseded: Collection[str] | None, batch: Batch | None, arrange: bool = True
-    ) -> None:
-        contents = self._contents()
-        if batch:
-            if batch.number <= contents.last_batches.get(batch.stream, -1):
-                return
-            contents.last_batches[batch.stream] = batch.number
-
-        levels = list(self.layout.partition_by)
-        columns = conformed_columns(rows.schema, StructType.fromJson(contents.schema), enforce_required=True)
-        rows = rows.select(*columns, *self._partition_columns())
+        schema = self.schema
+        rows = self._fitted(rows, schema, F.lit("all"))
+        if partitions is not None:
+            belongs = F.concat_ws("/", *self.layout.partition_by).isin(*partitions)
+            refusal = F.raise_error(f"some rows belong to a partition of {self.name} that is not being replaced")
+            rows = rows.withColumn(LOAD, F.when(belongs, F.col(LOAD)).otherwise(refusal))
+        rows = batch.keep(self.name, rows) if batch else materialize(rows)
+        self._swap(self._folders_of(self.read(partitions)), rows, schema)
+
+    def rewrite(self, select: Change, change: Change) -> int:
+        """Apply ``change`` to the folders in which ``select`` finds rows, and return the number of these rows.
+
+        Both must pass all columns on and leave each row in its partition. Streams do not get the rows again.
+        """
+        found = select(self._with_load(self.read())).groupBy(*self._partition_columns(), LOAD).count()
+        values = (F.coalesce(F.col(level).cast("string"), F.lit(_NULL_LEVEL)) for level in self._levels)
+        sizes = dict(found.select(F.concat_ws("/", *values), "count").collect())
+        if sizes:
+            self._change(self.read(sizes), change, self.schema)
+        return sum(sizes.values())
+
+    def add_column(self, column: StructField, value: Column) -> None:
+        """Rewrite the table with one more column, so that clients find it in every file."""
+        self._change(self.read(), lambda rows: rows.withColumn(column.name, value), self.schema.add(column))
+
+    def _change(self, stored: DataFrame, change: Change, schema: StructType) -> None:
+        changed = materialize(self._fitted(change(self._with_load(stored)), schema, F.col(LOAD)))
+        self._swap(self._folders_of(stored), changed, schema)
+
+    def _swap(self, old: Mapping[str, str], rows: DataFrame, schema: StructType) -> None:
+        self._write(rows, schema)
+        # A folder that got no rows still has its old files.
+        remaining = set(self.read([_values(folder) for folder in old]).inputFiles())
+        for folder in (folder for folder, file in old.items() if file in remaining):
+            self._blank(folder, schema)
+
+    def _write(self, rows: DataFrame, schema: StructType, arrange: bool = True) -> None:
         if arrange and self.layout.sort_by:
-            # Each partition is dealt into a few shares. Spark gathers small shares into one file and splits large ones.
-            share = F.pmod(F.hash(*self.layout.sort_by), F.lit(_SHARES_PER_PARTITION))
-            balanced = rows.withColumn("_share", share).hint("rebalance", *levels, "_share").drop("_share")
-            rows = balanced.sortWithinPartitions(*levels, *self.layout.sort_by)
-        staging = self._new_staging()
-        rows.write.save(staging.path, self.layout.file_format, partitionBy=levels, **WITHOUT_MARKER)
-
-        written = self._written_partitions(staging)
-        for partition in written if superseded is None else superseded:
-            contents.folders.pop(partition, None)
-        for partition, steps in written.items():
-            if kind == "replace" and partition in contents.folders:
-                raise ValueError(f"some rows belong to {partition} of {self.root.path}, which is not being replaced")
-            contents.folders.setdefault(partition, []).append("/".join([_next_folder(contents, kind), *steps]))
-        self._publish(staging, kind, contents)
-
-    def _written_partitions(self, staging: Location) -> dict[str, list[str]]:
-        """Each partition below ``staging``, with the ``level=value`` steps that lead to its folder."""
-        levels = self.layout.partition_by
-        if not levels:
-            return {"": []}
-        leaves = staging.matching("/".join(f"{level}=*" for level in levels))
-        ways = [leaf.path.split("/")[-len(levels) :] for leaf in leaves]
-        return {"/".join(step.partition("=")[2] for step in steps): steps for steps in ways}
-
-    def _publish(self, staging: Location, kind: str, contents: _Contents) -> None:
-        if self.version != contents.version:
-            raise RuntimeError(f"another writer changed {self.root.path} during this write")
-        (staging / _CONTENTS).write_json(asdict(contents) | {"version": contents.version + 1})
-        staging.rename_to(self.root / _next_folder(contents, kind))
-
-    def _contents(self) -> _Contents:
-        newest = self.root.last_matching("v[0-9]*")
-        if newest is None:
-            return _Contents(StructType.fromDDL(self.layout.columns).jsonValue())
-        return _Contents(**(newest / _CONTENTS).read_json())
+            order = [*self._levels, *self.layout.sort_by]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        rows.write.save(self.path, "parquet", partitionBy=self._levels, **OWN_PARTITIONS)
+        self._stored_schema = schema
+
+    def _blank(self, folder: str, schema: StructType) -> None:
+        no_rows = blank_row(self.spark, schema).limit(0)
+        no_rows.write.save(f"{self.path}/{folder}", "parquet", "overwrite", **WITHOUT_MARKER)
+        self._stored_schema = schema
+
+    def _fitted(self, rows: DataFrame, schema: StructType, load: Column) -> DataFrame:
+        columns = conformed_columns(rows.schema, schema, enforce_required=True)
+        return rows.select(*columns, *self._partition_columns(), load.alias(LOAD))
 
     def _partition_columns(self) -> list[Column]:
         return [value().alias(level) for level, value in self.layout.partition_by.items()]
 
-    def _new_staging(self) -> Location:
-        return self.root / f"_staging-{uuid.uuid4().hex}"
+    def _with_load(self, stored: DataFrame) -> DataFrame:
+        path = stored.metadataColumn("_metadata")["file_path"] if stored.inputFiles() else F.lit("")
+        return stored.withColumn(LOAD, F.substring_index(F.substring_index(path, f"/{LOAD}=", -1), "/", 1))
+
+    def _folder(self, values: str) -> str:
+        return "/".join(f"{level}={value}" for level, value in zip(self._levels, values.split("/"), strict=False))
+
+    def _folders_of(self, stored: DataFrame) -> dict[str, str]:
+        """The folders that ``stored`` reads, relative to the table, each with one of its files."""
+        return {"/".join(file.split("/")[-len(self._levels) - 1 : -1]): file for file in stored.inputFiles()}
+
+
+def _values(folder: str) -> str:
+    return re.sub(r"\w+=", "", folder)
 
 
-def _next_folder(contents: _Contents, kind: str) -> str:
-    return f"v{contents.version + 1:08d}-{kind}"
+def _partition(folder: str) -> str:
+    return _values(folder).rpartition("/")[0]

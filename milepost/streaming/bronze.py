@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import functions as F
 
 from milepost.fleet.validation import unpack_json
-from milepost.sources.folders import Location
+from milepost.sources.folders import if_present
 from milepost.sources.landing import landed_lines
 from milepost.streaming.runner import Stream
 from milepost.warehouse.tables import Warehouse
@@ -15,9 +15,10 @@ log = logging.getLogger(__name__)
 
 def ingest_files(warehouse: Warehouse, landing: str) -> None:
     """Append the files in ``landing`` that no earlier run has read. A missing folder holds no files."""
-    if not Location(warehouse.spark, landing).exists():
+    lines = if_present(lambda: landed_lines(warehouse.spark, landing))
+    if lines is None:
         log.info("no landing folder at %s", landing)
         return
-    received = unpack_json(landed_lines(warehouse.spark, landing), "line")
+    received = unpack_json(lines, "line")
     stamped = received.withColumn("_ingested_at", F.current_timestamp())
     Stream(stamped, warehouse.checkpoint("bronze"), warehouse.bronze.append).drain()

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from milepost.fleet.validation import unpack_json
 from milepost.operators.merge import absent_from
-from milepost.sources.table import Batch, Layout, Table
+from milepost.sources.batch import Batch
+from milepost.sources.table import Layout, Table
 from milepost.streaming.runner import Stream
 from milepost.streaming.silver import update_silver
 from milepost.warehouse.hours import Hours
@@ -46,5 +47,6 @@ def ingest_bus(warehouse: Warehouse, records: DataFrame) -> Table:
         bronze.append(unpack_json(decoded, "text"), batch)
 
     Stream(records.where("payload IS NOT NULL"), warehouse.checkpoint("bus_bronze"), write).drain()
-    update_silver(warehouse, bronze.stream(), "bus_silver", warehouse.table("bus_quarantine", BUS_QUARANTINE))
+    received = bronze.stream(warehouse.checkpoint("bus_silver"))
+    update_silver(warehouse, received, "bus_silver", warehouse.table("bus_quarantine", BUS_QUARANTINE))
     return bronze

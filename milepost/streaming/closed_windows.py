@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from milepost.fleet.regions import sum_trucks, window_end, window_start
 from milepost.fleet.trucks import with_region
 from milepost.functions.clock import MINUTE, day_number, shift_time
-from milepost.sources.table import Batch, Layout, Table
+from milepost.sources.batch import Batch
+from milepost.sources.table import Layout, Table
 from milepost.streaming.runner import Stream
 from milepost.warehouse.layouts import SILVER, date_of
 from milepost.warehouse.tables import Warehouse
@@ -50,7 +51,7 @@ def publish_closed_windows(warehouse: Warehouse, minutes: int = 5, grace_minutes
 
     def write(rows: DataFrame, batch: Batch) -> None:
         # What is published stays closed, even if a load is delivered out of order.
-        last_date = sorted(published.folders(), key=day_number)[-1:]
+        last_date = sorted(published.partitions(), key=day_number)[-1:]
         closed_before = _greatest(published.read(last_date), deadline)
         closed = deadline <= F.greatest(closed_before, _greatest(rows, F.col("_ingested_at")))
         on_time = F.equal_null(F.greatest("_ingested_at", closed_before) < deadline, F.lit(True))
@@ -60,11 +61,11 @@ def publish_closed_windows(warehouse: Warehouse, minutes: int = 5, grace_minutes
         counts = pending.read().unionByName(new).groupBy("window_start", "truck_id").agg(F.sum("pings").alias("pings"))
         final = sum_trucks(with_region(counts.where(closed), warehouse.details.read()), ["window_start", "region"])
 
-        late.append(pings.where(~on_time), batch)
-        published.append(final.select("*", window_end(minutes)), batch)
+        late.append(batch.keep("late", pings.where(~on_time)), batch)
+        published.append(batch.keep("closed", final.select("*", window_end(minutes))), batch)
         pending.replace(counts.where(~closed), batch=batch)
 
-    Stream(warehouse.ping_stream(), warehouse.checkpoint(name), write).drain()
+    Stream.of(warehouse.silver, warehouse.checkpoint(name), write).drain()
     return tables
 
 

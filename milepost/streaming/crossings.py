@@ -15,8 +15,9 @@ from milepost.functions.clock import beginning_of_time
 from milepost.functions.geo import Box
 from milepost.operators.joins import join_lookup
 from milepost.operators.timeline import previous
+from milepost.sources.batch import Batch
 from milepost.sources.scratch import materialize
-from milepost.sources.table import Batch, Layout, Table
+from milepost.sources.table import Layout, Table
 from milepost.streaming.runner import Stream
 from milepost.warehouse.layouts import CLEAN_COLUMNS, SILVER
 from milepost.warehouse.tables import Warehouse
@@ -50,8 +51,8 @@ def announce_crossings(warehouse: Warehouse, box: Box) -> Table:
         trucks = materialize(pings.groupBy("truck_id").agg(*last_fix, on_both_sides))
         # Most of a large fleet is nowhere near the box, and its pings need not be put in order.
         relevant = join_lookup(pings, trucks.where("on_both_sides").select("truck_id"), ["truck_id"])
-        announced.append(crossings(relevant, box), batch)
+        announced.append(batch.keep("crossings", crossings(relevant, box)), batch)
         newest.replace(trucks, batch=batch)
 
-    Stream(warehouse.ping_stream(), warehouse.checkpoint("geofence_crossings"), write).drain()
+    Stream.of(warehouse.silver, warehouse.checkpoint("geofence_crossings"), write).drain()
     return announced

@@ -1,7 +1,7 @@
 """Watch the health of the feed: how late pings arrive, and how many are rejected.
 
 Both monitors are streaming aggregations. Their state is one small row per ingest run or hour, so it is kept without
-a watermark, and each batch stores just the rows that it changed.
+a watermark, and each batch stores just the rows that it changed. They read silver and bronze unless given a stream.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from milepost.fleet.validation import classify
 from milepost.functions.clock import HOUR, floor_time, seconds_between
-from milepost.sources.table import Batch, Layout, Table
+from milepost.sources.batch import Batch
+from milepost.sources.table import Layout, Table
 from milepost.streaming.runner import Stream
 from milepost.warehouse.layouts import date_of
 from milepost.warehouse.tables import Warehouse, upsert_stored
@@ -29,8 +30,12 @@ REJECT_MONITOR = Layout(
 )
 
 
-def monitor_lag(warehouse: Warehouse, pings: DataFrame, delay_seconds: int = 1800, alert_pct: int = 25) -> Table:
+def monitor_lag(
+    warehouse: Warehouse, pings: DataFrame | None = None, delay_seconds: int = 1800, alert_pct: int = 25
+) -> Table:
     """Per ingest run, the lag behind event time; alert if over ``alert_pct`` of its pings exceed the delay."""
+    if pings is None:
+        pings = warehouse.silver.stream(warehouse.checkpoint("lag_monitor"))
     lag = seconds_between("event_ts", "_ingested_at")
     runs = pings.where("_ingested_at IS NOT NULL").groupBy("_ingested_at")
     figures = runs.agg(
@@ -43,8 +48,10 @@ def monitor_lag(warehouse: Warehouse, pings: DataFrame, delay_seconds: int = 180
     return _keep_current(warehouse, "lag_monitor", LAG_MONITOR, judged, "_ingested_at")
 
 
-def monitor_rejects(warehouse: Warehouse, received: DataFrame, alert_pct: int = 10) -> Table:
+def monitor_rejects(warehouse: Warehouse, received: DataFrame | None = None, alert_pct: int = 10) -> Table:
     """Per hour of ingestion, the share of rows that fail validation; alert if it is over ``alert_pct``."""
+    if received is None:
+        received = warehouse.bronze.stream(warehouse.checkpoint("reject_monitor"))
     hours = classify(received).groupBy(floor_time("_ingested_at", HOUR).alias("hour_start"))
     judged = hours.agg(F.count("*").alias("received"), F.count("reason").alias("quarantined")).selectExpr(
         "*", "100 * quarantined / received AS rejected_pct", f"100 * quarantined > {alert_pct} * received AS alert"

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.fleet.positions import current_positions
+from milepost.fleet.validation import PING_COLUMNS
 from milepost.functions.geo import Box
 from milepost.operators.merge import newer, upsert
-from milepost.sources.table import Batch, Table
+from milepost.sources.batch import Batch
+from milepost.sources.table import Table
 from milepost.streaming.runner import Stream
 from milepost.warehouse.tables import Warehouse, update_stored
 
@@ -43,7 +45,9 @@ def position_stream(warehouse: Warehouse, box: Box, pings: DataFrame | None = No
     def write(rows: DataFrame, batch: Batch) -> None:
         advance_positions(warehouse.positions, current_positions(rows, warehouse.details.read(), box), batch)
 
-    return Stream(warehouse.ping_stream() if pings is None else pings, warehouse.checkpoint("positions"), write)
+    checkpoint = warehouse.checkpoint("positions")
+    source = warehouse.silver.stream(checkpoint) if pings is None else pings
+    return Stream(source.select(*PING_COLUMNS), checkpoint, write)
 
 
 def update_positions(warehouse: Warehouse, box: Box) -> PositionReport:

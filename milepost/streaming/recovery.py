@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from milepost.fleet.movement import TRACK
 from milepost.fleet.validation import MISSING_COORDINATES, OUT_OF_RANGE, PING_KEY
-from milepost.functions.clock import SECOND, shift_time
+from milepost.functions.clock import HOUR, SECOND, floor_time, shift_time
 from milepost.functions.parsing import parse_instant
-from milepost.sources.table import Batch, Layout, Table
+from milepost.sources.batch import Batch
+from milepost.sources.table import Layout, Table
 from milepost.streaming.runner import Stream
 from milepost.warehouse.hours import Hours
 from milepost.warehouse.layouts import date_of
@@ -43,7 +44,11 @@ def update_recoveries(warehouse: Warehouse, within_seconds: int = 600) -> Table:
     span = within_seconds * SECOND
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        may_concern = F.explode(F.array("event_ts", shift_time("event_ts", -span)))
+        # A row may concern any lost fix of the span before it. These instants mark both ends of each hour of that span.
+        earliest = shift_time("event_ts", -span)
+        full_hours = (shift_time(floor_time("event_ts", HOUR), -back) for back in range(0, span, HOUR))
+        marks = (F.greatest(earliest, shift_time(hour, -just_before)) for hour in full_hours for just_before in (0, 1))
+        may_concern = F.explode(F.array_distinct(F.array("event_ts", earliest, *marks)))
         hours = Hours.of(rows.select(may_concern.alias("lost_ts")), "lost_ts")
         if hours:
             known = hours.read(table, "lost_ts").selectExpr("truck_id", "lost_ts AS event_ts")
@@ -51,7 +56,8 @@ def update_recoveries(warehouse: Warehouse, within_seconds: int = 600) -> Table:
             pings = hours.read(warehouse.silver, "event_ts", overhang=span)
             hours.replace(table, "lost_ts", recoveries(lost, pings, span), batch)
 
-    lost_side = lost_fixes(warehouse.quarantine.stream()).withColumn("lost", F.lit(True))
-    clean_side = warehouse.ping_stream().select(*PING_KEY, F.lit(False).alias("lost"))
-    Stream(lost_side.unionByName(clean_side), warehouse.checkpoint("tracker_recoveries"), write).drain()
+    checkpoint = warehouse.checkpoint("tracker_recoveries")
+    lost_side = lost_fixes(warehouse.quarantine.stream(checkpoint)).withColumn("lost", F.lit(True))
+    clean_side = warehouse.silver.stream(checkpoint).select(*PING_KEY, F.lit(False).alias("lost"))
+    Stream(lost_side.unionByName(clean_side), checkpoint, write).drain()
     return table

@@ -5,15 +5,18 @@ and trucks that changed region are then never counted twice.
 """
 
 import logging
+from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.fleet.regions import checked_window_minutes, region_windows, window_start
 from milepost.fleet.trucks import regions_digest
-from milepost.functions.clock import MINUTE
-from milepost.sources.table import Batch
+from milepost.functions.clock import MINUTE, day_number
+from milepost.operators.merge import replace_where, update_where
+from milepost.sources.batch import Batch
+from milepost.sources.table import Change
 from milepost.streaming.runner import Stream
 from milepost.warehouse.hours import Hours
 from milepost.warehouse.tables import Warehouse
@@ -34,35 +37,45 @@ def touched_windows(pings: DataFrame, minutes: int) -> Hours:
 
 
 def recount(
-    warehouse: Warehouse, pings: DataFrame, minutes: int, batch: Batch | None = None, counting: Column | None = None
+    warehouse: Warehouse, pings: DataFrame, minutes: int, batch: Batch | None = None, correct: Change | None = None
 ) -> None:
-    """Replace the stored windows in the range that ``pings`` touch by counts of silver, or of its ``counting`` rows.
+    """Replace the stored windows in the range that ``pings`` touch by counts of silver, as ``correct`` leaves it.
 
-    One late ping stretches that range over days, and one wrong clock over years. An hour in it is therefore skipped
-    when the outcome is known to be what is stored: it has no new ping, and no truck has changed region since.
+    One late ping stretches that range over days, and one wrong clock over years. Silver is therefore not read for an
+    hour whose counts are known to be the stored ones: it has no new ping, and no truck has changed region since. Its
+    windows are written again from the stored counts, so that the whole range carries the new ``updated_at``.
     """
     touched = touched_windows(pings, minutes)
     if not touched:
         return
-    details = warehouse.details.read()
-    regions = F.lit(regions_digest(details)).cast("long")
-    in_range = stored_windows(warehouse, minutes).where(touched.surround("window_start"))
-    outdated = in_range.where(~F.equal_null("_regions_digest", regions))
-    hours = touched.including(Hours.of(outdated, "window_start"))
+    table, details = warehouse.region_windows, warehouse.details.read()
+    regions, in_range = F.lit(regions_digest(details)).cast("long"), touched.surround("window_start")
+    stored = stored_windows(warehouse, minutes).where(touched.surround_date("window_start"))
+    hours = touched | Hours.of(stored.where(in_range & ~F.equal_null("_regions_digest", regions)), "window_start")
 
     silver = hours.read(warehouse.silver, "event_ts", overhang=minutes * MINUTE - 1)
-    counts = region_windows(silver if counting is None else silver.where(counting), details, minutes)
-    stamped = counts.withColumns({"updated_at": F.current_timestamp(), "_regions_digest": regions})
-    hours.replace(warehouse.region_windows, "window_start", stamped, batch, parent=f"{minutes}/")
+    counts = region_windows(correct(silver) if correct else silver, details, minutes)
+    windows = replace_where(stored, counts, hours.hold("window_start"))
+    stamped = update_where(windows, in_range, {"updated_at": F.current_timestamp(), "_regions_digest": regions})
+    days = range(min(touched.days), max(touched.days))
+    between = (date for date in _stored_dates(warehouse)[minutes] if day_number(date) in days)
+    table.replace(stamped, {f"{minutes}/{date}" for date in (*hours.dates, *between)}, batch)
 
 
 def stored_windows(warehouse: Warehouse, minutes: int) -> DataFrame:
-    table = warehouse.region_windows
-    return table.read([partition for partition in table.folders() if partition.startswith(f"{minutes}/")])
+    return warehouse.region_windows.read([str(minutes)])
 
 
 def stored_sizes(warehouse: Warehouse) -> list[int]:
-    return sorted({int(partition.partition("/")[0]) for partition in warehouse.region_windows.folders()})
+    return sorted(_stored_dates(warehouse))
+
+
+def _stored_dates(warehouse: Warehouse) -> dict[int, list[str]]:
+    dates = defaultdict(list)
+    for partition in warehouse.region_windows.partitions():
+        minutes, date = partition.split("/")
+        dates[int(minutes)].append(date)
+    return dates
 
 
 def update_region_windows(warehouse: Warehouse, minutes: int) -> WindowReport:
@@ -72,7 +85,7 @@ def update_region_windows(warehouse: Warehouse, minutes: int) -> WindowReport:
     def write(rows: DataFrame, batch: Batch) -> None:
         recount(warehouse, rows, minutes, batch)
 
-    Stream(warehouse.ping_stream().select("event_ts"), checkpoint, write).drain()
+    Stream.of(warehouse.silver, checkpoint, write, "event_ts").drain()
     totals = stored_windows(warehouse, minutes).selectExpr("count(*)", "coalesce(sum(pings), 0)").first()
     report = WindowReport(minutes, *totals)
     log.info("%s", report)

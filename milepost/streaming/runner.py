@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from milepost.sources.folders import Location
-from milepost.sources.table import Batch
+from milepost.sources.batch import Batch
+from milepost.sources.table import Table
 
 
 @dataclass(frozen=True)
@@ -16,7 +16,8 @@ class Stream:
     """Streaming ``rows``, the ``checkpoint`` folder that remembers how far they are read, and their writer.
 
     After a failure Spark hands ``write`` the unfinished batch again. A writer that passes the ``Batch`` on to its
-    tables does nothing twice; if it keeps state in one of them, it writes that one last.
+    tables does nothing twice. If it keeps state in one of them, it writes that one last, and has the batch ``keep``
+    whatever it appends on the strength of that state.
     """
 
     rows: DataFrame
@@ -24,6 +25,11 @@ class Stream:
     write: Callable[[DataFrame, Batch], None]
     output_mode: str = "append"
 
+    @classmethod
+    def of(cls, table: Table, checkpoint: str, write: Callable[[DataFrame, Batch], None], *columns: str) -> "Stream":
+        """The stream of a stored table's rows, or of some of their columns."""
+        return cls(table.stream(checkpoint).select(*columns or "*"), checkpoint, write)
+
     def drain(self) -> None:
         """Process what has arrived so far, then stop."""
         self._writer().trigger(availableNow=True).start().awaitTermination()
@@ -38,11 +44,12 @@ class Stream:
             query.stop()
 
     def _writer(self) -> DataStreamWriter:
+        checkpoint, write = self.checkpoint, self.write
+
         def write_batch(rows: DataFrame, number: int) -> None:
             # Batch numbers start over with a new checkpoint, so they only mean something together with its id.
-            checkpoint = Location(rows.sparkSession, self.checkpoint)
-            stream_id = (checkpoint / "metadata").read_json()["id"]
-            self.write(rows, Batch(f"{checkpoint.name}/{stream_id}", number))
+            stream_id = rows.sparkSession.read.json(f"{checkpoint}/metadata", "id STRING").first().id
+            write(rows, Batch(checkpoint, f"{stream_id}-{number}"))
 
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(write_batch)
-        return writer.option("checkpointLocation", self.checkpoint)
+        return writer.option("checkpointLocation", checkpoint)

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import DAY, MINUTE, day_number, floor_time, micros_between, shift_time, utc_date
-from milepost.sources.table import Batch, Layout, Table
+from milepost.sources.batch import Batch
+from milepost.sources.table import Layout, Table
 from milepost.streaming.runner import Stream
 from milepost.warehouse.layouts import date_of
 from milepost.warehouse.tables import Warehouse
@@ -53,11 +54,11 @@ def update_sessions(warehouse: Warehouse, pause_minutes: int = 30) -> Table:
         dates = table.partition_sizes(new)
         if dates:
             first_day = min(map(day_number, dates)) - ceil(pause / DAY)
-            recent = table.read([date for date in table.folders() if day_number(date) >= first_day])
+            recent = table.read([date for date in table.partitions() if day_number(date) >= first_day])
             dates |= table.partition_sizes(recent.where(_reaches_any(dates, pause)))
             table.replace(join_sessions(table.read(dates).unionByName(new), pause), dates, batch)
 
-    Stream(warehouse.ping_stream(), warehouse.checkpoint("activity_sessions"), write).drain()
+    Stream.of(warehouse.silver, warehouse.checkpoint("activity_sessions"), write, "truck_id", "event_ts").drain()
     return table
 
 

@@ -2,19 +2,24 @@
 
 The clock is the newest ``_ingested_at`` of any truck, so an alert opens without a word from the silent truck, and a
 replay raises the same alerts as the live run did. The state is when each truck was last heard.
+
+A repaired reject reaches silver with its old ``_ingested_at``. Such a late hearing can shorten, split or cancel an
+alert, but never opens one.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.fleet.arrivals import HEARINGS
 from milepost.functions.clock import MINUTE, shift_time
+from milepost.operators.merge import upsert
 from milepost.operators.timeline import following
+from milepost.sources.batch import Batch
 from milepost.sources.scratch import materialize
-from milepost.sources.table import Batch, Layout, Table
+from milepost.sources.table import Layout, Table
 from milepost.streaming.runner import Stream
 from milepost.warehouse.layouts import date_of
-from milepost.warehouse.tables import Warehouse, upsert_stored
+from milepost.warehouse.tables import Warehouse
 
 ALERTS = Layout(
     "truck_id STRING NOT NULL, last_heard_at TIMESTAMP NOT NULL, due_at TIMESTAMP NOT NULL, resumed_at TIMESTAMP",
@@ -23,6 +28,8 @@ ALERTS = Layout(
 )
 LAST_HEARINGS = Layout("truck_id STRING NOT NULL, _ingested_at TIMESTAMP NOT NULL")
 
+_ALERT_KEY = ["truck_id", "last_heard_at"]
+
 
 def alert_changes(last_heard: DataFrame, hearings: DataFrame, silence: int) -> DataFrame:
     """The alerts that open or close in ``hearings``, which go on from those in ``last_heard`` and include them."""
@@ -37,17 +44,49 @@ def alert_changes(last_heard: DataFrame, hearings: DataFrame, silence: int) -> D
     )
 
 
+def broken_alerts(alerts: DataFrame, late: DataFrame) -> DataFrame:
+    """One row for each closed alert and each of the ``late`` hearings that falls within it."""
+    earliest = late.agg(F.min("_ingested_at")).scalar()
+    candidates = alerts.where(F.col("resumed_at") > earliest).join(late, "truck_id")
+    return candidates.where("last_heard_at < _ingested_at AND _ingested_at < resumed_at")
+
+
+def remaining_alerts(broken: DataFrame, silence: int) -> DataFrame:
+    """The stretches of broken alerts that are still long enough to be alerts."""
+    moments = F.explode(F.array("last_heard_at", "_ingested_at", "resumed_at")).alias("last_heard_at")
+    in_order = Window.partitionBy("truck_id", "alert").orderBy("last_heard_at")
+    return (
+        broken.select("truck_id", F.col("due_at").alias("alert"), moments)
+        .distinct()
+        .withColumn("resumed_at", F.lead("last_heard_at").over(in_order))
+        .withColumn("due_at", shift_time("last_heard_at", silence))
+        .where("due_at < resumed_at")
+        .drop("alert")
+    )
+
+
 def update_silence_alerts(warehouse: Warehouse, silence_minutes: int = 120) -> Table:
     """Take in silver's new pings and bring the alert table, which is returned, up to their clock."""
     alerts = warehouse.table("silence_alerts", ALERTS)
     state = warehouse.table("silence_alerts_state", LAST_HEARINGS)
+    silence = silence_minutes * MINUTE
 
     def write(rows: DataFrame, batch: Batch) -> None:
         last_heard = state.read()
-        hearings = materialize(rows.select(*last_heard.columns).dropna().unionByName(last_heard).distinct())
-        changes = alert_changes(last_heard, hearings, silence_minutes * MINUTE)
-        upsert_stored(alerts, changes, ["truck_id", "last_heard_at"], batch)
-        state.replace(hearings.groupBy("truck_id").agg(F.max("_ingested_at").alias("_ingested_at")), batch=batch)
+        hearings = materialize(
+            rows.dropna()
+            .unionByName(last_heard)
+            .distinct()
+            .join(last_heard.toDF("truck_id", "known"), "truck_id", "left")
+            .selectExpr(*last_heard.columns, "coalesce(_ingested_at < known, false) AS late")
+        )
+        timely, late = (hearings.where(condition).drop("late") for condition in ("NOT late", "late"))
+        broken = broken_alerts(alerts.read([] if late.isEmpty() else None), late)
+        changes = materialize(alert_changes(last_heard, timely, silence).unionByName(remaining_alerts(broken, silence)))
+        if dates := alerts.partition_sizes(changes.select("due_at").union(broken.select("due_at"))):
+            unbroken = alerts.read(dates).join(broken, _ALERT_KEY, "left_anti")
+            alerts.replace(upsert(unbroken, changes, _ALERT_KEY), dates, batch)
+        state.replace(timely.groupBy("truck_id").agg(F.max("_ingested_at").alias("_ingested_at")), batch=batch)
 
-    Stream(warehouse.ping_stream(), warehouse.checkpoint("silence_alerts"), write).drain()
+    Stream.of(warehouse.silver, warehouse.checkpoint("silence_alerts"), write, "truck_id", "_ingested_at").drain()
     return alerts

@@ -8,42 +8,51 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.fleet.validation import PING_KEY, accepted, classify, first_copies, rejected
+from milepost.fleet.validation import PING_KEY, accepted, classify, first_copies, rejected, without_clean_text
 from milepost.functions.clock import MINUTE, floor_time
-from milepost.limits import fits_broadcast
+from milepost.limits import fits_broadcast, rows_per_batch
 from milepost.operators.merge import absent_from
+from milepost.sources.batch import Batch
+from milepost.sources.replay import bounded_loads
 from milepost.sources.scratch import cached
-from milepost.sources.table import Batch, Table
+from milepost.sources.table import Table
 from milepost.streaming.runner import Stream
+from milepost.warehouse.hours import Hours
 from milepost.warehouse.tables import Warehouse
 
 # A row of one 64-bit hash, with its header.
 _BYTES_PER_HASH = 24
 
 
-def possible_copies(silver: Table, pings: DataFrame) -> tuple[list[str], DataFrame]:
+def possible_copies(silver: Table, pings: DataFrame, max_pings: int | None = None) -> tuple[list[str], DataFrame]:
     """The dates that ``pings`` cover, and the stored keys among which any copy of theirs must be.
 
-    Equal keys have equal dates, so no other date is read. A few late pings are enough to touch a whole week,
-    though. If the list of the trucks and quarter hours that they touch is small enough to broadcast, all other
-    stored pings are therefore left out before they reach a shuffle.
+    Equal keys have equal times, so only the dates and hours of ``pings`` are read. A few late pings per hour are enough
+    to touch a whole week, though. If the list of the trucks and quarter hours that they touch is small enough to
+    broadcast, all other stored pings are therefore left out before they reach a shuffle. A known bound on the number of
+    pings may spare counting that list.
     """
-    quarter_hour = floor_time("event_ts", 15 * MINUTE)
-    touched = pings.select("truck_id", quarter_hour.alias("event_ts")).distinct()
-    dates = silver.partition_sizes(touched)
-    stored = silver.read(dates)
-    if fits_broadcast(silver.spark, _BYTES_PER_HASH * sum(dates.values())):
-        slot = F.xxhash64("truck_id", quarter_hour).alias("slot")
-        stored = stored.select("*", slot).join(F.broadcast(touched.select(slot)), "slot", "left_semi")
-    return sorted(dates), stored.select(*PING_KEY)
+    hours = Hours.of(pings, "event_ts")
+    stored = hours.read(silver, "event_ts").select(*PING_KEY)
+    slot = F.xxhash64("truck_id", floor_time("event_ts", 15 * MINUTE)).alias("slot")
+    touched = pings.select(slot).distinct()
 
+    def fits(slots: int | None) -> bool:
+        return slots is not None and fits_broadcast(silver.spark, _BYTES_PER_HASH * slots)
 
-def insert_new_pings(silver: Table, pings: DataFrame, batch: Batch | None = None) -> list[str]:
+    if fits(max_pings) or fits(touched.count()):
+        stored = stored.select("*", slot).join(F.broadcast(touched), "slot", "left_semi").drop("slot")
+    return hours.dates, stored
+
+
+def insert_new_pings(
+    silver: Table, pings: DataFrame, batch: Batch | None = None, max_pings: int | None = None
+) -> list[str]:
     """Add the first copy of each ping that silver lacks, and return the dates that ``pings`` cover.
 
     Stored rows never change, which keeps silver readable as a stream.
     """
-    dates, stored = possible_copies(silver, pings)
+    dates, stored = possible_copies(silver, pings, max_pings)
     if dates:
         new = absent_from(stored, first_copies(pings), PING_KEY)
         silver.append(new.withColumn("_processed_at", F.current_timestamp()), batch)
@@ -56,20 +65,24 @@ def update_silver(
     stream_name: str = "silver",
     quarantine: Table | None = None,
     after_rejects: Callable[[], None] | None = None,
-) -> None:
-    """Process the rows of bronze, or of the stream ``received``, that are new to ``stream_name``.
+) -> int:
+    """Process the rows of bronze, or of the stream ``received``, that are new to ``stream_name``; return their number.
 
-    A new name starts from the beginning: silver stays as it is and the rejects are recorded once more.
-    ``after_rejects`` is called between a batch's two writes, where a restart drill interrupts the job.
+    A large backlog is worked off in parts, in order of arrival. A new name starts from the beginning: silver stays as
+    it is and the rejects are recorded once more. ``after_rejects`` is called between a part's two writes, where a
+    restart drill interrupts the job.
     """
-    rejects_table = quarantine or warehouse.quarantine
+    rejects_table, checkpoint, sizes = quarantine or warehouse.quarantine, warehouse.checkpoint(stream_name), []
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        with cached(classify(rows)) as classified:
-            rejects_table.append(rejected(classified).withColumn("_quarantined_at", F.current_timestamp()), batch)
-            if after_rejects:
-                after_rejects()
-            insert_new_pings(warehouse.silver, accepted(classified), batch)
-
-    source = warehouse.bronze.stream() if received is None else received
-    Stream(source, warehouse.checkpoint(stream_name), write).drain()
+        for number, (load, size) in enumerate(bounded_loads(rows, rows_per_batch(warehouse.spark))):
+            part = batch.part(number)
+            with cached(without_clean_text(classify(load))) as classified:
+                rejects_table.append(rejected(classified).withColumn("_quarantined_at", F.current_timestamp()), part)
+                if after_rejects:
+                    after_rejects()
+                insert_new_pings(warehouse.silver, accepted(classified), part, size)
+            sizes.append(size)
+
+    Stream(warehouse.bronze.stream(checkpoint) if received is None else received, checkpoint, write).drain()
+    return sum(sizes)

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from milepost.fleet.regions import sliding_load, sliding_starts
 from milepost.functions.clock import MINUTE
 from milepost.functions.geo import Box
-from milepost.sources.table import Batch, Layout, Table
+from milepost.sources.batch import Batch
+from milepost.sources.table import Layout, Table
 from milepost.streaming.runner import Stream
 from milepost.warehouse.hours import Hours
 from milepost.warehouse.layouts import date_of
@@ -33,5 +34,5 @@ def update_sliding_load(warehouse: Warehouse, box: Box, minutes: int = 15, every
             windows = sliding_load(pings, warehouse.details.read(), box, minutes, every)
             hours.replace(table, "window_start", windows, batch)
 
-    Stream(warehouse.ping_stream().select("event_ts"), warehouse.checkpoint(name), write).drain()
+    Stream.of(warehouse.silver, warehouse.checkpoint(name), write, "event_ts").drain()
     return table

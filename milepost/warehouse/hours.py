@@ -1,67 +1,95 @@
 """The hours that a batch touches, which are all that it has to read or recompute of a table ordered by time."""
 
-from collections.abc import Collection
+from collections.abc import Iterable
 from dataclasses import dataclass
-from math import ceil
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.clock import DAY, HOUR, day_number, floor_time, utc_date
+from milepost.functions.clock import DAY, HOUR, date_name, utc_date, utc_hour
 from milepost.operators.merge import replace_where
-from milepost.sources.table import Batch, Table
+from milepost.sources.batch import Batch
+from milepost.sources.table import Table
+
+# Beyond so many ranges, the closest are joined. Reading or recomputing a few more hours changes no result.
+MAX_RANGES = 32
 
 
 @dataclass(frozen=True)
 class Hours:
-    """Some UTC hours, cut off before a ``first`` and after a ``last`` instant.
+    """The instants that lie both on one of the UTC ``days`` and in one of the ``ranges``, ends included.
 
-    The calendar bounds their number, however many rows they hold. Instants are epoch microseconds, which no local
-    time zone can bend on their way through Python. ``dates`` maps the start of each hour to its date.
+    There is one entry per day, as a table has one folder per day. Instants are epoch microseconds, which no local time
+    zone can bend on their way through Python.
     """
 
-    dates: dict[int, str]
-    first: int
-    last: int
+    days: frozenset[int]
+    ranges: tuple[tuple[int, int], ...]
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> "Hours":
-        """The hours in which ``column`` has a value."""
-        hours = (
-            rows.groupBy(floor_time(column, HOUR).alias("hour"))
-            .agg(F.unix_micros(F.min(column)).alias("first"), F.unix_micros(F.max(column)).alias("last"))
-            .select(F.unix_micros("hour"), utc_date("hour").cast("string"), "first", "last")
-            .toDF("start", "date", "first", "last")
-            .collect()
+        """The hours in which ``column`` has a value, cut off before each day's first value and after its last."""
+        instant, hour_bit = F.unix_micros(column), F.call_function("shiftleft", F.lit(1), utc_hour(column).cast("int"))
+        days = rows.groupBy(F.unix_date(utc_date(column))).agg(F.bit_or(hour_bit), F.min(instant), F.max(instant))
+        found = days.collect()
+        ranges = (
+            (max(day * DAY + hour * HOUR, first), min(day * DAY + (hour + 1) * HOUR - 1, last))
+            for day, hours, first, last in found
+            for hour in range(24)
+            if hours >> hour & 1
         )
-        first, last = min((hour.first for hour in hours), default=0), max((hour.last for hour in hours), default=-1)
-        return cls({hour.start: hour.date for hour in hours}, first, last)
+        return cls(frozenset(day for day, *_ in found), _joined(ranges))
 
     def __bool__(self) -> bool:
-        return bool(self.dates)
+        return bool(self.days)
+
+    def __or__(self, others: "Hours") -> "Hours":
+        return Hours(self.days | others.days, _joined(self.ranges + others.ranges))
+
+    @property
+    def dates(self) -> list[str]:
+        return [date_name(day) for day in sorted(self.days)]
 
-    def including(self, others: "Hours") -> "Hours":
-        """These hours and some more between the same ends."""
-        return Hours(self.dates | others.dates, self.first, self.last)
+    def hold(self, column: str) -> Column:
+        return _within(column, self.ranges) & F.unix_date(utc_date(column)).isin(*self.days)
 
-    def surround(self, column: str, overhang: int = 0) -> Column:
-        """Whether ``column`` lies anywhere between the ends; the test reaches a Parquet scan."""
-        return F.col(column).between(*(F.timestamp_micros(F.lit(end)) for end in (self.first, self.last + overhang)))
+    def surround(self, column: str) -> Column:
+        """Whether ``column`` lies anywhere from the first instant to the last; the test reaches a Parquet scan."""
+        return _within(column, [(self.ranges[0][0], self.ranges[-1][1])] if self else [])
+
+    def surround_date(self, column: str) -> Column:
+        """Like ``surround``, from the start of the first day to the end of the last."""
+        return _within(column, [(min(self.days) * DAY, (max(self.days) + 1) * DAY - 1)] if self else [])
 
     def read(self, table: Table, column: str, overhang: int = 0) -> DataFrame:
-        """The rows in these hours, and at least ``overhang`` microseconds after each, of a table stored by date."""
-        starts = {start + later * HOUR for start in self.dates for later in range(ceil(overhang / HOUR) + 1)}
-        days = {start // DAY for start in starts}
-        rows = table.read([date for date in table.folders() if day_number(date) in days])
-        return rows.where(self.surround(column, overhang) & _in_hours(column, starts))
-
-    def replace(self, table: Table, column: str, rows: DataFrame, batch: Batch | None, parent: str = "") -> None:
-        """Swap the stored rows of these hours for those among ``rows``. ``parent`` leads each date's partition name."""
-        partitions = {f"{parent}{date}" for date in self.dates.values()}
-        within = self.surround(column) & _in_hours(column, self.dates)
-        table.replace(replace_where(table.read(partitions), rows, within), partitions, batch)
-
-
-def _in_hours(column: str, starts: Collection[int]) -> Column:
-    listed = ", ".join(map(str, sorted(starts)))
-    return F.expr(f"unix_micros({column}) - pmod(unix_micros({column}), {HOUR}) IN ({listed})")
+        """The rows in these hours, and up to ``overhang`` microseconds after each, of a table stored by date.
+
+        Other dates are not listed, and the ranges reach the Parquet scan.
+        """
+        ranges = [(first, last + overhang) for first, last in self.ranges]
+        reached = {later for day in self.days for later in range(day, ((day + 1) * DAY - 1 + overhang) // DAY + 1)}
+        days = (day for day in reached if any(first // DAY <= day <= last // DAY for first, last in ranges))
+        return table.read(sorted(map(date_name, days))).where(_within(column, ranges))
+
+    def replace(self, table: Table, column: str, rows: DataFrame, batch: Batch | None) -> None:
+        """Swap the stored rows of these hours for those among ``rows``."""
+        table.replace(replace_where(table.read(self.dates), rows, self.hold(column)), self.dates, batch)
+
+
+def _joined(ranges: Iterable[tuple[int, int]]) -> tuple[tuple[int, int], ...]:
+    """At most ``MAX_RANGES`` ranges that cover the given ones and leave out the widest gaps between them."""
+    reaching = []
+    for first, last in sorted(ranges):
+        reaching.append((first, max(last, reaching[-1][1]) if reaching else last))
+    if not reaching:
+        return ()
+    gaps = [(last, first) for (_, last), (first, _) in pairwise(reaching) if first > last + 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1])
+    ends = [reaching[0][0], *(end for gap in widest for end in gap), reaching[-1][1]]
+    return tuple(zip(ends[::2], ends[1::2], strict=True))
+
+
+def _within(column: str, ranges: Iterable[tuple[int, int]]) -> Column:
+    tests = (f"{column} BETWEEN timestamp_micros({first}) AND timestamp_micros({last})" for first, last in ranges)
+    return F.expr(" OR ".join(tests) or "false")

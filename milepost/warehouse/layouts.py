@@ -68,5 +68,8 @@ REGION_WINDOWS = Layout(
     sort_by=("window_start",),
 )
 
-# The ingest runs that were taken out of silver, each with the time at which it had entered.
-WITHDRAWN_RUNS = Layout("_ingested_at TIMESTAMP NOT NULL, _processed_at TIMESTAMP")
+# The periods of ingestion, each from its start up to its end, whose pings were taken out of silver.
+WITHDRAWN_RUNS = Layout("start TIMESTAMP NOT NULL, end TIMESTAMP NOT NULL")
+
+# The migrations that have been applied.
+MIGRATIONS = Layout("version INT NOT NULL, name STRING NOT NULL, applied_at TIMESTAMP NOT NULL")

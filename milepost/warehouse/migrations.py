@@ -5,15 +5,14 @@ recorded once it has finished. To change a table, append a function to ``MIGRATI
 """
 
 import logging
-from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DoubleType
+from pyspark.sql.types import BooleanType, DataType, DoubleType, StructField
 
 from milepost.fleet.positions import DOWNTOWN
 from milepost.fleet.validation import rescued_number
-from milepost.sources.folders import Location
+from milepost.session import side_by_side
 from milepost.sources.table import Table
 from milepost.warehouse import layouts
 from milepost.warehouse.tables import Warehouse, update_stored
@@ -23,8 +22,10 @@ log = logging.getLogger(__name__)
 
 def add_and_backfill(table: Table, name: str, data_type: DataType, value: Column) -> int:
     """Add a column unless it exists, and fill it where it is null. Returns the number of rows filled."""
-    table.add_column(name, data_type)
-    return update_stored(table, F.isnull(name) & value.isNotNull(), {name: value})
+    if name in table.schema.names:
+        return update_stored(table, F.isnull(name) & value.isNotNull(), {name: value})
+    table.add_column(StructField(name, data_type), value)
+    return table.read().where(F.isnotnull(name)).count()
 
 
 def promote_rescued_number(table: Table, name: str) -> int:
@@ -33,9 +34,9 @@ def promote_rescued_number(table: Table, name: str) -> int:
 
 
 def create_first_tables(warehouse: Warehouse) -> None:
-    positions = warehouse.table(warehouse.positions.root.name, layouts.UNFLAGGED_POSITIONS)
-    for table in (warehouse.details, warehouse.bronze, warehouse.silver, warehouse.quarantine, positions):
-        table.create()
+    positions = warehouse.table(warehouse.positions.name, layouts.UNFLAGGED_POSITIONS)
+    tables = (warehouse.details, warehouse.bronze, warehouse.silver, warehouse.quarantine, positions)
+    side_by_side(warehouse.spark, *(table.create for table in tables))
 
 
 def add_geofence_flag(warehouse: Warehouse) -> None:
@@ -51,23 +52,22 @@ MIGRATIONS = (create_first_tables, add_geofence_flag, create_region_windows)
 
 def migrate(warehouse: Warehouse, up_to: int = len(MIGRATIONS)) -> list[str]:
     """Apply those of the first ``up_to`` migrations that are not recorded yet, and return their names."""
-    applied = []
-    for version, migration in enumerate(MIGRATIONS[:up_to], start=1):
-        record = _ledger(warehouse) / f"{version:04d}.json"
-        if not record.exists():
-            migration(warehouse)
-            name = migration.__name__
-            record.write_json({"version": version, "name": name, "applied_at": datetime.now(UTC).isoformat()})
-            applied.append(name)
+    record = warehouse.table("schema_migrations", layouts.MIGRATIONS)
+    recorded, applied = {row.version for row in record.read().select("version").collect()}, []
+    try:
+        for version, migration in enumerate(MIGRATIONS[:up_to], start=1):
+            if version not in recorded:
+                migration(warehouse)
+                applied.append((version, migration.__name__))
+    finally:
+        if applied:
+            entries = F.array(*(F.struct(F.lit(version), F.lit(name)) for version, name in applied))
+            one_row = warehouse.spark.range(1, numPartitions=1)
+            record.append(one_row.select(F.inline(entries), F.current_timestamp()).toDF(*record.schema.names))
     log.info("migrations applied: %s", applied)
-    return applied
+    return [name for _, name in applied]
 
 
 def applied_migrations(warehouse: Warehouse) -> DataFrame:
     """The record of a migrated warehouse, oldest first."""
-    records = warehouse.spark.read.schema("version INT, name STRING, applied_at TIMESTAMP")
-    return records.json(_ledger(warehouse).path).orderBy("version")
-
-
-def _ledger(warehouse: Warehouse) -> Location:
-    return Location(warehouse.spark, warehouse.tables) / "schema_migrations"
+    return warehouse.table("schema_migrations", layouts.MIGRATIONS).read().orderBy("version")

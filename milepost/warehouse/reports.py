@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from milepost.fleet import audits, dashboard
-from milepost.sources.landing import upload_path
 from milepost.warehouse.migrations import applied_migrations
 from milepost.warehouse.tables import Warehouse
 
@@ -15,7 +14,7 @@ def layers(warehouse: Warehouse) -> DataFrame:
     bronze = warehouse.bronze.read()
     return audits.layer_counts(
         {
-            "landing_files": bronze.select("_source_file").distinct().select(upload_path("_source_file")).distinct(),
+            "landing_files": bronze.select("_source_file").distinct(),
             "bronze": bronze,
             "silver": warehouse.silver.read(),
             "quarantine": warehouse.quarantine.read(),
@@ -35,7 +34,7 @@ def reconciliation(warehouse: Warehouse) -> DataFrame:
 def create_views(warehouse: Warehouse) -> None:
     """Let the session's SQL read the core tables, as they are now, and ``schema_migrations`` by name."""
     for table in warehouse.core_tables():
-        table.read().createOrReplaceTempView(table.root.name)
+        table.read().createOrReplaceTempView(table.name)
     applied_migrations(warehouse).createOrReplaceTempView("schema_migrations")
 
 

@@ -3,11 +3,11 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from milepost.operators.merge import update_where, upsert
+from milepost.sources.batch import Batch
 from milepost.sources.scratch import cached, new_folder
-from milepost.sources.table import Batch, Layout, Table
+from milepost.sources.table import Layout, Table
 from milepost.warehouse import layouts
 
 
@@ -41,25 +41,18 @@ class Warehouse:
     def checkpoint(self, stream_name: str) -> str:
         return f"{self.checkpoints}/{stream_name}"
 
-    def ping_stream(self) -> DataFrame:
-        """Silver as a stream. One that starts after a withdrawal does not see the withdrawn rows either."""
-        pings = self.silver.stream()
-        if not self.withdrawn_runs.folders():
-            return pings
-        runs = self.withdrawn_runs.read().toDF("run_ingested_at", "run_processed_at")
-        same_run = F.expr("_ingested_at = run_ingested_at AND _processed_at <=> run_processed_at")
-        return pings.join(runs, same_run, "left_anti")
-
 
 def update_stored(table: Table, condition: Column, values: Mapping[str, Column]) -> int:
     """Update the stored rows that meet ``condition`` and return their number.
 
-    Only the partitions that hold such rows are rewritten, and without any nothing is written.
+    Only the folders that hold such rows are rewritten, and without any nothing is written.
     """
-    changing = table.partition_sizes(table.read().where(condition))
-    if changing:
-        table.replace(update_where(table.read(changing), condition, values), changing)
-    return sum(changing.values())
+    return table.rewrite(lambda rows: rows.where(condition), lambda rows: update_where(rows, condition, values))
+
+
+def delete_stored(table: Table, condition: Column) -> int:
+    """Take the rows that meet ``condition`` out of a table in the same way, and return their number."""
+    return table.rewrite(lambda rows: rows.where(condition), lambda rows: rows.where(~condition.eqNullSafe(True)))
 
 
 def upsert_stored(table: Table, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:

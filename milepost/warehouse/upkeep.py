@@ -2,20 +2,25 @@
 
 import logging
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.fleet.positions import current_positions
+from milepost.fleet.positions import flagged, latest_pings
+from milepost.fleet.trucks import with_details
 from milepost.fleet.validation import PING_COLUMNS, PING_KEY, accepted, classify_repaired
-from milepost.functions.clock import MINUTE, floor_time, in_period
+from milepost.functions.clock import MINUTE, day_number, floor_time, in_period
 from milepost.functions.geo import Box
+from milepost.operators.joins import join_lookup
+from milepost.operators.merge import absent_from
 from milepost.sources.scratch import materialize
 from milepost.sources.table import Layout, Table
 from milepost.streaming.region_windows import recount, stored_sizes
 from milepost.streaming.silver import insert_new_pings, possible_copies
 from milepost.warehouse.layouts import CLEAN_COLUMNS, SILVER
-from milepost.warehouse.tables import Warehouse
+from milepost.warehouse.tables import Warehouse, delete_stored
 
 log = logging.getLogger(__name__)
 
@@ -29,50 +34,78 @@ def withdraw_runs(warehouse: Warehouse, start: datetime, end: datetime, box: Box
     completed by calling it again, and a finished one finds nothing left to do. Alerts and live views keep what they
     have already made of the bad rows.
     """
-    silver = warehouse.silver
+    period = warehouse.spark.range(1, numPartitions=1).select(F.lit(start).alias("start"), F.lit(end).alias("end"))
+    warehouse.withdrawn_runs.append(absent_from(warehouse.withdrawn_runs.read(), period, period.columns))
     is_bad = in_period("_ingested_at", start, end)
     is_good = ~is_bad | F.isnull("_ingested_at")
-    dates = silver.partition_sizes(silver.read().where(is_bad))
-    bad = silver.read(dates).where(is_bad)
-    if dates:
-        warehouse.withdrawn_runs.append(bad.select("_ingested_at", "_processed_at").distinct())
-        _move_trucks_back(warehouse, bad, silver.read().where(is_good), box)
+    bad = materialize(warehouse.silver.read().where(is_bad))
+    if not bad.isEmpty():
+        _move_trucks_back(warehouse, bad, is_good, box)
         for minutes in stored_sizes(warehouse):
-            recount(warehouse, bad, minutes, counting=is_good)
-        silver.replace(silver.read(dates).where(is_good), dates)
-    log.info("pings withdrawn: %d", sum(dates.values()))
+            recount(warehouse, bad, minutes, correct=lambda pings: pings.where(is_good))
+        withdrawn = delete_stored(warehouse.silver, is_bad)
+        log.info("pings withdrawn: %d", withdrawn)
     return bad
 
 
-def _move_trucks_back(warehouse: Warehouse, bad: DataFrame, remaining: DataFrame, box: Box) -> None:
+def _move_trucks_back(warehouse: Warehouse, bad: DataFrame, is_good: Column, box: Box) -> None:
     """Put each truck that stands on a bad ping at its latest remaining one, or drop it if it has none."""
     stored = warehouse.positions.read()
     misplaced = materialize(stored.join(bad, list(PING_KEY), "left_semi").select("truck_id"))
-    restored = current_positions(remaining, warehouse.details.read(), box).join(misplaced, "truck_id", "left_semi")
-    stamped = restored.withColumn("updated_at", F.current_timestamp())
+    latest = latest_stored_pings(warehouse.silver, misplaced, is_good)
+    stamped = flagged(with_details(latest, warehouse.details.read()), box).withColumn("updated_at", F.now())
     others = stored.join(misplaced, "truck_id", "left_anti")
     warehouse.positions.replace(others.unionByName(stamped, allowMissingColumns=True))
 
 
+def latest_stored_pings(silver: Table, trucks: DataFrame, counting: Column) -> DataFrame:
+    """The latest of the ``counting`` pings of each of some trucks.
+
+    Dates are read from the newest backwards, four times as many in each step, and only until all trucks are found.
+    """
+    dates, step = sorted(silver.partitions(), key=day_number), 2
+    found = latest_pings(silver.read([]))
+    while dates and not trucks.isEmpty():
+        pings = join_lookup(silver.read(dates[-step:]).where(counting), trucks, ["truck_id"])
+        latest = materialize(latest_pings(pings))
+        found, trucks = found.unionByName(latest), trucks.join(latest, "truck_id", "left_anti")
+        dates, step = dates[:-step], 4 * step
+    return found
+
+
 def repair_quarantine(warehouse: Warehouse) -> DataFrame:
-    """Move the rejects whose only faults are known tracker formats into silver; the others stay as they are.
+    """Move the rejects whose only faults are known tracker formats into silver.
 
-    Returns each distinct repaired ping with its number of ``copies``, and whether silver ``already_known`` it.
+    The others stay as they are, and so do all rejects of withdrawn runs. Returns each distinct repaired ping with its
+    number of ``copies``, and whether silver ``already_known`` it.
     """
-    silver, quarantine = warehouse.silver, warehouse.quarantine
-    repaired = materialize(accepted(classify_repaired(quarantine.read())))
-    _, stored = possible_copies(silver, repaired)
-    insert_new_pings(silver, repaired)
+    withdrawn = _in_withdrawn_run(warehouse)
+
+    def repairable(rejects: DataFrame) -> DataFrame:
+        return accepted(classify_repaired(rejects.where(~withdrawn)))
 
-    dates = quarantine.partition_sizes(repaired)
-    if dates:
-        retried = classify_repaired(quarantine.read(dates).withColumnRenamed("reason", "first_reason"))
-        quarantine.replace(retried.where("reason IS NOT NULL").withColumn("reason", F.col("first_reason")), dates)
-    log.info("rejects repaired: %d", sum(dates.values()))
+    def beyond_repair(rejects: DataFrame) -> DataFrame:
+        retried = classify_repaired(rejects.withColumnRenamed("reason", "first_reason"))
+        return retried.where(withdrawn | F.isnotnull("reason")).withColumn("reason", F.col("first_reason"))
 
+    repaired = materialize(repairable(warehouse.quarantine.read()))
+    _, stored = possible_copies(warehouse.silver, repaired)
+    keys = repaired.select(*PING_KEY, F.lit(True).alias("already_known")).distinct()
+    known = materialize(keys.join(stored, list(PING_KEY)))
+    insert_new_pings(warehouse.silver, repaired)
+    released = warehouse.quarantine.rewrite(repairable, beyond_repair)
+    log.info("rejects repaired: %d", released)
+
+    # A tracker with a stuck clock has any number of positions under one key.
     copies = repaired.groupBy(*PING_COLUMNS).agg(F.count("*").alias("copies"))
-    known = stored.withColumn("already_known", F.lit(True))
-    return copies.join(known, list(PING_KEY), "left").fillna({"already_known": False})
+    return join_lookup(copies, known, PING_KEY, "left").fillna({"already_known": False})
+
+
+def _in_withdrawn_run(warehouse: Warehouse) -> Column:
+    """Whether a row was ingested in a withdrawn period. Periods are few, since each was ordered by hand."""
+    periods = warehouse.withdrawn_runs.read().select(F.unix_micros("start"), F.unix_micros("end")).collect()
+    tests = (F.unix_micros("_ingested_at").between(start, end - 1) for start, end in periods)
+    return reduce(or_, tests, F.lit(False)).eqNullSafe(True)
 
 
 def thinned(pings: DataFrame, before: datetime, minutes: int = 15) -> DataFrame:
@@ -98,11 +131,3 @@ def archive_history(warehouse: Warehouse, pings: DataFrame, keep_from: datetime)
     archive = warehouse.table("thinned_pings", THINNED_PINGS)
     archive.replace(thinned(pings, keep_from))
     return archive
-
-
-def compact(table: Table, max_folders: int = 8) -> list[str]:
-    """Rewrite the partitions that appends have scattered over more than ``max_folders`` folders, and name them."""
-    scattered = sorted(partition for partition, folders in table.folders().items() if len(folders) > max_folders)
-    if scattered:
-        table.replace(table.read(scattered), scattered)
-    return scattered

@@ -32,7 +32,7 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
     lines = _lines(chance)
     everyone = [*TRUCKS, FLOODER, "LEAD", "NEVER-SEEN"]
     return {
-        "ping_history": history,
+        "ping_history": history + _misspelled(history),
         "bronze_backlog": backlog,
         "landing_lines": _landing_lines(lines),
         "bus_records": _bus_records(chance, lines),
@@ -53,6 +53,16 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
     }
 
 
+def _misspelled(history: list[Ping]) -> list[Ping]:
+    """Pings of T3 under two other spellings, at its last instant and just after."""
+    last = max(ping for ping in history if ping.truck_id == "T3")
+    return [
+        last._replace(truck_id=spelling, event_ts=last.event_ts + timedelta(minutes=later), latitude=latitude)
+        for spelling, latitude in (("t3", last.latitude), ("T3 ", last.latitude + 0.001))
+        for later in (0, 1)
+    ]
+
+
 def _next_run(instant: datetime) -> datetime:
     return instant - (instant - datetime.min) % timedelta(minutes=15) + timedelta(minutes=15)
 

@@ -68,6 +68,11 @@ def fetch(rows: DataFrame, *columns: str) -> list[Row]:
     return sorted(plain_rows((rows.select(*columns) if columns else rows).toArrow()), key=_sort_key)
 
 
+def stored_files(*tables) -> set[Path]:
+    """The tables' data files. Every write gives its files new names."""
+    return {file for table in tables for file in Path(table.path).rglob("part-*.parquet")}
+
+
 def sql_rows(data_dir: str, statement: str) -> list[Row]:
     """Run DuckDB SQL over a data set; it may read the relations that the plans' statements share."""
     with duckdb.connect() as database:

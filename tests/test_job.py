@@ -17,7 +17,7 @@ from milepost.plans.catalog import PLANS
 from milepost.sources.landing import upload_name
 from milepost.streaming.bronze import ingest_files
 from milepost.warehouse.reports import REPORTS, layers
-from tests.support import at, fetch, frame, plan_on, sql_rows
+from tests.support import at, fetch, frame, plan_on, sql_rows, stored_files
 
 
 def upload(config, name, *pings):
@@ -93,13 +93,27 @@ def test_a_stopped_run_is_completed_by_the_next_and_an_idle_run_writes_nothing(s
     positions = fetch(warehouse.positions.read(), "truck_id", "latitude", "region", "in_geofence")
     assert positions == [("A", 41.9, "North", True), ("B", 10.0, None, False)]
 
-    versions = [table.version for table in warehouse.core_tables()]
+    files = stored_files(*warehouse.core_tables())
     run_job(spark, config, updates)
-    assert [table.version for table in warehouse.core_tables()] == versions
+    assert stored_files(*warehouse.core_tables()) == files
 
     assert run_job(spark, replace(config, geofence=Box(0, 20, -90, 0))).positions.reflagged == 2
 
 
+def test_every_line_ends_up_clean_rejected_or_dropped_as_a_copy(spark, config):
+    for number in range(20):
+        clean = [(f"T{truck}", number, 41.9) for truck in range(10 + number % 2)]
+        upload(config, f"{number}.json", *clean, clean[0], ("T1", number + 0.5, None))
+    run_job(spark, config)
+
+    names = ("bronze_pings", "silver_pings", "silver_pings_quarantine", "gold_region_pings")
+    bronze, silver, quarantine, windows = (spark.read.parquet(f"{config.tables}/{name}") for name in names)
+    assert (bronze.count(), silver.count(), silver.select("truck_id", "event_ts").distinct().count()) == (250, 210, 210)
+    assert fetch(quarantine.groupBy("reason").count()) == [("missing coordinates", 20)]
+    assert sum(row.duplicates for row in REPORTS["reconciliation"](config.warehouse(spark)).collect()) == 20
+    assert sum(row.pings for row in windows.collect()) == 210
+
+
 def test_a_file_is_ingested_once_however_old_it_looks_but_not_while_it_is_unfinished(spark, config):
     warehouse = config.warehouse(spark)
     for name, age in (("new.json", 0), ("restored+1 %.json", 10**8), (".unfinished", 0)):
@@ -163,7 +177,6 @@ def test_upkeep_with_nothing_to_do_changes_nothing(command):
     assert command("repair") == []
     command("withdraw", "--start", "2020-01-01", "--end", "2020-01-02", with_result=False)
     command("archive", "--keep-from", "2025-11-04", with_result=False)
-    command("compact", with_result=False)
     assert command("report", "layers") == before
 
 

@@ -1,15 +1,17 @@
 """Properties of the plans that Spark makes, which only matter, and so would only be missed, on large tables."""
 
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from milepost.operators.merge import upsert
 from milepost.plans import audits, dashboard, movement, places
 from milepost.sources.inputs import load
-from milepost.streaming.silver import update_silver
-from milepost.warehouse.hours import Hours
+from milepost.streaming.silver import possible_copies, update_silver
+from milepost.warehouse.hours import MAX_RANGES, Hours
 from milepost.warehouse.tables import Warehouse
 from tests.support import at, fetch, frame, ping, received
 
@@ -59,9 +61,9 @@ def test_a_merge_into_an_empty_table_needs_no_join(spark, warehouse, data_dirs,
 
 
 def test_only_the_touched_hours_of_silver_are_read(spark, warehouse, explained):
-    minutes = (0, 59, 60, 1440, 2880, 2890)
+    minutes = (-1, 0, 59, 60, 1440, 2880, 2890)
     warehouse.silver.append(frame(spark, "ping_history", [ping("A", minute) for minute in minutes]))
-    hours = Hours.of(frame(spark, "ping_history", [ping("A", 0), ping("A", 2880)]), "event_ts")
+    hours = Hours.of(frame(spark, "ping_history", [ping("A", 0), ping("A", 130), ping("A", 2880)]), "event_ts")
     touched = hours.read(warehouse.silver, "event_ts")
     assert fetch(touched, "event_ts") == [(at(0),), (at(59),), (at(2880),)]
     assert not any("2025-11-04" in file for file in touched.inputFiles())
@@ -73,9 +75,42 @@ def test_a_batch_of_a_single_date_is_written_by_several_tasks_in_order_of_truck(
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
     warehouse = Warehouse(session, f"{tmp_path}/tables", f"{tmp_path}/checkpoints")
-    warehouse.bronze.append(frame(session, "bronze_backlog", [received(f"T{n}") for n in range(20_000)]))
+    rows = [received(f"T{n}", event_ts=str(at(minute))) for minute in range(10) for n in range(1400)]
+    rows += [received("flooding", event_ts=str(at(n / 60))) for n in range(7000)]
+    warehouse.bronze.append(frame(session, "bronze_backlog", rows))
     update_silver(warehouse)
-    assert len(warehouse.silver.folders()) == 1
+    assert len(warehouse.silver.partitions()) == 1
     files = [pq.ParquetFile(file).read()["truck_id"].to_pylist() for file in warehouse.silver.read().inputFiles()]
     assert len(files) > 3
     assert all(trucks == sorted(trucks) for trucks in files)
+    files_per_truck = Counter(truck for trucks in files for truck in set(trucks))
+    assert files_per_truck.pop("flooding") > 2 >= max(files_per_truck.values())
+
+
+def test_a_merge_pushes_the_times_of_each_date_to_the_scan(spark, warehouse, explained):
+    pings = frame(spark, "ping_history", [ping("A", minute) for minute in (0, 10, 2880)])
+    warehouse.silver.append(pings)
+    (pushed,) = re.findall("PushedFilters: .*", explained(possible_copies(warehouse.silver, pings)[1]))
+    assert re.findall(r"2025-11-(\d\d.\d\d:\d\d)", pushed) == ["03 12:00", "03 12:10", "05 12:00", "05 12:00"]
+
+
+def test_wrong_clocks_do_not_inflate_the_filter_on_hours(spark, warehouse):
+    instants = F.timestamp_seconds(F.col("id") * 3_000_000_000 - 70_000_000_000).alias("event_ts")
+    pings = spark.range(120).select(instants).selectExpr("*", "'A' AS truck_id", "0D AS latitude", "0D AS longitude")
+    warehouse.silver.append(pings.where("year(event_ts) > 1900"))
+    hours = Hours.of(pings, "event_ts")
+    assert len(hours.ranges) == MAX_RANGES and pings.where(hours.hold("event_ts")).count() == 120
+    assert set(hours.dates) == set(warehouse.silver.partition_sizes(pings))
+    assert hours.read(warehouse.silver, "event_ts").count() == warehouse.silver.read().count()
+
+
+@pytest.mark.parametrize(
+    ("job", "scans", "shuffles", "parses"),
+    [(audits.ingest_run_reconciliation, 3, 5, 1), (audits.duplicate_conflicts, 3, 4, 2)],
+    ids=["reconciliation", "conflicts"],
+)
+def test_an_audit_scans_shuffles_and_parses_no_more_than_it_must(
+    strained_spark, data_dirs, explained, job, scans, shuffles, parses
+):
+    steps = Counter(re.findall(r"^\(\d+\) (\w+)", explained(job(strained_spark, data_dirs["small"])), re.MULTILINE))
+    assert (steps["Scan"], steps["Exchange"], steps["Generate"]) == (scans, shuffles, parses)

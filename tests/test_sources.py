@@ -1,18 +1,45 @@
 """Input tables, landed files and playback."""
 
+from milepost.limits import BYTES_PER_BATCH, ROWS_PER_GROUP
 from milepost.plans.monitoring import stream_lag_alerts
-from milepost.sources.landing import land
-from milepost.sources.replay import arrival_loads
+from milepost.sources.landing import land, upload_name
+from milepost.sources.replay import arrival_loads, bounded_loads
+from milepost.streaming.bronze import ingest_files
+from milepost.warehouse.tables import Warehouse
 from tests.support import at, fetch, frame, ping
 
 
 def test_each_upload_lands_as_one_file_with_its_lines_in_order(spark, tmp_path):
     lines = [(name, n, at(0), f"{name} é {n}") for n in range(30, 0, -1) for name in ("a", "b")]
     land(frame(spark, "landing_lines", lines), str(tmp_path))
-    files = sorted(file.read_text(encoding="utf-8").splitlines() for file in tmp_path.glob("*/part-*"))
+    files = sorted(file.read_text(encoding="utf-8").splitlines() for file in tmp_path.rglob("part-*"))
     assert files == [[f"{name} é {n}" for n in range(1, 31)] for name in ("a", "b")]
 
 
+def test_an_upload_has_one_source_file_whatever_its_size_and_name(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_GROUP, 4)
+    session.conf.set(BYTES_PER_BATCH, 100)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    names = ["plain.json", "車両位置情報" * 13 + ".json", "a b+c%20=?~_.json", "_x"]
+    lines = [(name, n, at(0), "{}") for name in names for n in range(1, 21)]
+    land(frame(session, "landing_lines", lines), str(tmp_path))
+    assert len(list(tmp_path.rglob("part-*"))) > 2 * len(names)
+
+    warehouse = Warehouse.in_scratch(session)
+    ingest_files(warehouse, str(tmp_path))
+    uploads = warehouse.bronze.read().groupBy("_source_file").count()
+    assert fetch(uploads.select(upload_name("_source_file"), "count")) == sorted((name, 20) for name in names)
+    assert warehouse.bronze.read().select("_ingested_at").distinct().count() == 3
+
+
+def test_bounded_loads_are_whole_runs_in_order_of_arrival(spark):
+    runs = [at(30), None, at(0), at(0), at(0), at(0), at(15), at(45), at(45)]
+    loads = bounded_loads(frame(spark, "_ingested_at TIMESTAMP", zip(runs)), 3)
+    expected = [[None], [at(0)] * 4, [at(15), at(30)], [at(45)] * 2]
+    assert [([run for (run,) in fetch(load)], size) for load, size in loads] == [(one, len(one)) for one in expected]
+
+
 def test_loads_follow_arrival_and_never_split_an_ingest_run(spark):
     pings = [ping("A", -n, arrives=run) for n, run in enumerate([60, 0, 30, 30, 0, 59])]
     loads = [fetch(load, "_ingested_at") for load in arrival_loads(frame(spark, "ping_history", pings), 3)]

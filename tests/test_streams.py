@@ -9,17 +9,21 @@ from pyspark.errors import StreamingQueryException
 from milepost.cli import MONITORS
 from milepost.fleet.positions import DOWNTOWN
 from milepost.fleet.regions import region_windows
+from milepost.limits import ROWS_PER_BATCH
+from milepost.plans.staging import interrupted
 from milepost.sources.replay import arrival_loads
 from milepost.sources.table import Table
 from milepost.streaming.bus import BUS_QUARANTINE, ingest_bus
 from milepost.streaming.closed_windows import publish_closed_windows
 from milepost.streaming.positions import update_positions
+from milepost.streaming.recovery import update_recoveries
 from milepost.streaming.region_windows import update_region_windows
 from milepost.streaming.sessions import update_sessions
 from milepost.streaming.silence import update_silence_alerts
 from milepost.streaming.silver import insert_new_pings, possible_copies, update_silver
 from milepost.warehouse.tables import Warehouse
-from tests.support import INSIDE, OUTSIDE, at, fetch, frame, listed, ping
+from milepost.warehouse.upkeep import repair_quarantine
+from tests.support import INSIDE, OUTSIDE, at, fetch, frame, listed, ping, received, stored_files
 
 DAY = 24 * 60
 
@@ -46,18 +50,22 @@ def relist(warehouse, *trucks):
 
 
 class FailingTable(Table):
-    """Fails right after each batch's write, so that every stream is interrupted between any two of its writes."""
+    """Fails after its first write of each batch, so that every stream is interrupted between any two of its writes."""
+
+    # Shared by all instances, since a restarted stream opens its tables anew.
+    failed = set()
 
     def append(self, rows, batch=None, **options):
-        self._fail_after(batch, lambda: Table.append(self, rows, batch, **options))
+        super().append(rows, batch, **options)
+        self._fail_once(batch)
 
     def replace(self, rows, partitions=None, batch=None):
-        self._fail_after(batch, lambda: Table.replace(self, rows, partitions, batch))
+        super().replace(rows, partitions, batch)
+        self._fail_once(batch)
 
-    def _fail_after(self, batch, write):
-        version = self.version
-        write()
-        if batch and self.version != version:
+    def _fail_once(self, batch):
+        if batch and (self.path, batch) not in self.failed:
+            self.failed.add((self.path, batch))
             raise OSError("the machine went away")
 
 
@@ -67,12 +75,13 @@ class FailingWarehouse(Warehouse):
 
 
 def until_it_succeeds(action, *arguments):
-    while True:
+    for _ in range(12):
         try:
             return action(*arguments)
         except StreamingQueryException as failure:
             if "the machine went away" not in str(failure):
                 raise
+    raise AssertionError("the stream makes no progress")
 
 
 @pytest.fixture(scope="module")
@@ -153,15 +162,20 @@ def test_a_changed_region_is_recounted_throughout_the_touched_range_and_nowhere_
     assert (report.rows, report.pings) == (5, 7)
 
 
-def test_a_misdated_ping_and_a_new_driver_do_not_have_the_years_in_between_recounted(warehouse):
+def test_the_whole_touched_range_is_stamped_without_reading_silver_in_between(warehouse):
     relist(warehouse, listed("A"))
-    arrive(warehouse, ping("A", 0))
+    arrive(warehouse, ping("A", 0), ping("A", DAY - 120), ping("A", DAY + 5))
     update_region_windows(warehouse, 5)
-    between = warehouse.region_windows.folders()["5/2025-11-03"]
+    *_, (last_stamp,) = fetch(warehouse.region_windows.read(), "updated_at")
+    # The date in between is deliberately corrupted, so that reading it would fail.
+    (between,) = (file for file in stored_files(warehouse.silver) if "2025-11-03" in str(file))
+    between.write_bytes(bytes(between.stat().st_size))
+
     relist(warehouse, listed("A", driver="Sam"), listed("new", region=None))
     arrive(warehouse, ping("A", -7168 * DAY), ping("A", DAY))
-    assert update_region_windows(warehouse, 5).pings == 3
-    assert warehouse.region_windows.folders()["5/2025-11-03"] == between
+    assert update_region_windows(warehouse, 5).pings == 5
+    stamps = [row.updated_at for row in fetch(warehouse.region_windows.read(), "window_start", "updated_at")]
+    assert stamps == [stamps[0]] * 4 + [last_stamp] and stamps[0] > last_stamp
 
 
 @pytest.mark.parametrize("minutes", [11, 3 * DAY])
@@ -190,6 +204,57 @@ def test_a_silence_alert_opens_on_the_clock_of_other_trucks_and_closes_once(ware
     assert fetch(update_silence_alerts(warehouse).read()) == [("quiet", at(0), at(120), at(200))]
 
 
+def test_a_repaired_reject_may_shorten_split_or_cancel_a_silence_alert_but_opens_none(spark, warehouse):
+    heard = {"steady": range(0, 391, 30), "split": (0, 390), "shortened": (0, 390), "cancelled": (200, 390)}
+    repairable = {"steady": 31, "split": 200, "shortened": 100, "cancelled": 300}
+    rows = [received(truck, event_ts=str(at(run)), run=run) for truck, runs in heard.items() for run in runs]
+    rows += [received(truck, "41,9", event_ts=str(at(run)), run=run) for truck, run in repairable.items()]
+    warehouse.bronze.append(frame(spark, "bronze_backlog", rows))
+    update_silver(warehouse)
+    assert update_silence_alerts(warehouse).read().count() == 3
+
+    repair_quarantine(warehouse)
+    alerts = fetch(update_silence_alerts(warehouse).read(), "truck_id", "last_heard_at", "resumed_at")
+    assert alerts == [("shortened", at(100), at(390)), ("split", at(0), at(200)), ("split", at(200), at(390))]
+
+
+@pytest.mark.parametrize("lost_minute", [70, 715, 725])
+def test_a_recovery_hours_later_is_found_in_a_later_batch(spark, warehouse, lost_minute):
+    for latitude, minute in ((None, lost_minute), ("41.9", lost_minute + 100)):
+        warehouse.bronze.append(frame(spark, "bronze_backlog", [received("A", latitude, event_ts=str(at(minute)))]))
+        update_silver(warehouse)
+        table = update_recoveries(warehouse, within_seconds=3 * 3600)
+    assert fetch(table.read()) == [("A", at(lost_minute), at(lost_minute + 100), 1)]
+
+
+def test_a_backlog_in_small_parts_gives_the_same_rows_as_in_one(spark):
+    rows = [
+        received("A", str(run) if minute else None, event_ts=str(at(minute)), extra="{}", run=run)
+        for run in (45, 0, 30, 15)
+        for minute in (0, run, run + 15, 99)
+    ]
+
+    def stored(kind, rows_per_batch):
+        session = spark.newSession()
+        session.conf.set(ROWS_PER_BATCH, rows_per_batch)
+        warehouse = kind.in_scratch(session)
+        warehouse.bronze.append(frame(session, "bronze_backlog", rows))
+        until_it_succeeds(update_silver, warehouse)
+        loads = {file.parent.name for file in stored_files(warehouse.silver)}
+        tables = (warehouse.silver, warehouse.quarantine)
+        return len(loads), [fetch(table.read().drop("_processed_at", "_quarantined_at")) for table in tables]
+
+    (one, at_once), (several, in_parts) = stored(Warehouse, 100), stored(FailingWarehouse, 5)
+    assert (one, several) == (1, 4) and in_parts == at_once
+
+
+def test_a_restart_drill_fails_if_nothing_was_stopped(spark):
+    with interrupted(spark.range(0)):
+        pass
+    with pytest.raises(RuntimeError, match="not stopped"), interrupted(spark.range(1)):
+        pass
+
+
 def test_a_published_window_never_changes_and_leaves_no_state(warehouse):
     arrive(warehouse, ping("A", 0, arrives=64), ping("B", 65))
     published = fetch(publish_closed_windows(warehouse).published.read())

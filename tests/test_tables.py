@@ -1,9 +1,9 @@
 """Stored tables and the merges that change them."""
 
 import json
-from pathlib import Path
 from types import SimpleNamespace
 
+import duckdb
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -11,13 +11,15 @@ from pyspark.sql.types import StringType
 
 from milepost.fleet.tracks import daily_lines
 from milepost.operators.merge import absent_from, differs, newer, replace_where, upsert
+from milepost.sources.batch import Batch
 from milepost.sources.geojson import export_tracks, read_tracks
 from milepost.sources.scratch import SETTING, materialize, shared_folder
-from milepost.sources.table import Batch, Layout
+from milepost.sources.table import Layout
+from milepost.streaming.runner import Stream
 from milepost.warehouse.layouts import value_of
-from milepost.warehouse.tables import update_stored
-from milepost.warehouse.upkeep import compact
-from tests.support import INSIDE, OUTSIDE, fetch, frame, ping
+from milepost.warehouse.migrations import add_and_backfill
+from milepost.warehouse.tables import delete_stored, update_stored
+from tests.support import INSIDE, OUTSIDE, assert_same_rows, fetch, frame, ping, stored_files
 
 COLUMNS = "day INT, name STRING, value INT"
 
@@ -32,59 +34,86 @@ def readings(spark):
     return lambda *rows: frame(spark, COLUMNS, rows)
 
 
+def as_any_client_sees_it(table):
+    """The rows in the table's folder, on which a plain Spark read and another engine must agree."""
+    with_spark = fetch(table.spark.read.parquet(table.path), *table.schema.names)
+    assert_same_rows(duckdb.read_parquet(f"{table.path}/**/*.parquet", hive_partitioning=False).fetchall(), with_spark)
+    assert with_spark == fetch(table.read())
+    return with_spark
+
+
 def test_an_unwritten_table_is_empty_but_has_its_columns(table):
-    assert (table.version, table.read().columns, table.read().count()) == (0, ["day", "name", "value"], 0)
+    assert (table.exists(), table.read().columns, table.read().count()) == (False, ["day", "name", "value"], 0)
+    table.create()
+    assert (table.exists(), as_any_client_sees_it(table), table.partitions()) == (True, [], set())
+
 
+def test_a_batch_is_taken_once_per_stream(table, readings, tmp_path):
+    for stream, number in (("one", 0), ("one", 0), ("other", 0), ("one", 1), ("one", 0)):
+        table.append(readings((1, stream, number)), Batch(str(tmp_path), f"{stream}-{number}"))
+    assert as_any_client_sees_it(table) == [(1, "one", 0), (1, "one", 1), (1, "other", 0)]
 
-def test_a_batch_is_taken_once_per_stream(table, readings):
-    for batch in (Batch("one", 0), Batch("one", 0), Batch("other", 0), Batch("one", 1), Batch("one", 0)):
-        table.append(readings((1, batch.stream, batch.number)), batch)
-    assert fetch(table.read()) == [(1, "one", 0), (1, "one", 1), (1, "other", 0)]
+
+def test_a_replayed_replacement_stores_the_rows_of_its_first_attempt(table, readings, tmp_path):
+    table.replace(readings((1, "a", 1), (2, "b", 1)))
+    for _ in range(2):
+        table.replace(table.read().withColumn("value", F.col("value") + 1), batch=Batch(str(tmp_path), "first"))
+        assert as_any_client_sees_it(table) == [(1, "a", 2), (2, "b", 2)]
+        # As if the job had died between Spark's clearing of a folder and its filling.
+        table.replace(readings(), ["2"])
 
 
 def test_a_write_with_a_missing_required_value_stores_nothing(table, readings):
     table.append(readings((1, "a", 1)))
-    with pytest.raises(PySparkException, match="required column name is null"):
-        table.replace(readings((1, "b", 2), (2, None, 3)))
-    assert (table.version, fetch(table.read())) == (1, [(1, "a", 1)])
+    for write in (table.replace, table.append):
+        with pytest.raises(PySparkException, match="required column name is null"):
+            write(readings((1, "b", 2), (2, None, 3)))
+    assert fetch(table.spark.read.parquet(table.path), *table.schema.names) == [(1, "a", 1)]
 
 
-def test_replacing_partitions_leaves_other_partitions_and_earlier_readers_alone(table, readings):
+def test_replacing_partitions_leaves_other_partitions_alone(table, readings):
     table.append(readings((1, "a", 1), (2, "b", 2), (3, "c", 3)))
-    earlier, untouched = table.read(), table.folders()["3"]
-    with pytest.raises(ValueError, match="not being replaced"):
+    files = stored_files(table)
+    with pytest.raises(PySparkException, match="not being replaced"):
         table.replace(readings((1, "a", 8), (3, "stray", 8)), ["1", "2"])
-    assert table.version == 1
+    assert stored_files(table) == files
     table.replace(readings((1, "a", 9)), ["1", "2"])
-    assert fetch(table.read()) == [(1, "a", 9), (3, "c", 3)]
-    assert table.folders()["3"] == untouched
-    assert earlier.count() == 3
+    assert as_any_client_sees_it(table) == [(1, "a", 9), (3, "c", 3)]
+    assert [file.parent.parent.name for file in stored_files(table) & files] == ["part=3"]
 
 
-def test_an_added_column_survives_a_writer_that_does_not_know_it(table, readings):
+def test_an_added_column_survives_a_writer_that_does_not_know_it(warehouse, table, readings):
+    table.create()
     table.append(readings((1, "a", 1)))
-    for _ in range(2):
-        table.add_column("note", StringType())
-    update_stored(table, F.lit(True), {"note": F.lit("kept")})
-    table.replace(upsert(table.read(), readings((1, "a", 2), (1, "b", 3)), ["name"]))
-    assert fetch(table.read()) == [(1, "a", 2, "kept"), (1, "b", 3, None)]
+    assert [add_and_backfill(table, "note", StringType(), F.lit("kept")) for _ in range(2)] == [1, 0]
+    assert as_any_client_sees_it(table) == [(1, "a", 1, "kept")]
+    older = warehouse.table(table.name, table.layout)
+    older.replace(upsert(older.read(), readings((1, "a", 2), (1, "b", 3)), ["name"]))
+    assert as_any_client_sees_it(table) == [(1, "a", 2, "kept"), (1, "b", 3, None)]
 
 
-def test_an_update_without_a_match_writes_nothing(table, readings):
+def test_an_update_rewrites_only_the_folders_with_a_match(table, readings):
     table.append(readings((1, "a", 1), (2, "b", None)))
+    table.append(readings((1, "c", 3), (None, "d", 3)))
+    files = stored_files(table)
     assert update_stored(table, F.col("value") > 5, {"value": F.lit(0)}) == 0
-    assert table.version == 1
+    assert stored_files(table) == files
+    assert update_stored(table, F.col("value") > 2, {"value": F.lit(0)}) == 2
+    assert len(stored_files(table) & files) == 2
+    assert as_any_client_sees_it(table) == [(None, "d", 0), (1, "a", 1), (1, "c", 0), (2, "b", None)]
+
 
+def test_a_stream_gets_each_row_once_although_its_folder_is_rewritten(warehouse, table, readings):
+    def drained(name):
+        found = []
+        Stream.of(table, warehouse.checkpoint(name), lambda rows, _: found.extend(rows.collect())).drain()
+        return sorted(row.name for row in found)
 
-def test_compaction_keeps_the_rows_and_names_what_it_leaves_behind(table, readings):
-    table.replace(readings((1, "a", 0)))
-    for value in (1, 2):
-        table.append(readings((1, "a", value), (value + 1, "b", value)))
-    before = fetch(table.read())
-    assert compact(table, max_folders=2) == ["1"]
-    assert fetch(table.read()) == before
-    assert [Path(folder).name for folder in table.unused_folders()] == ["v00000001-replace"]
-    assert compact(table, max_folders=2) == []
+    table.append(readings((1, "read", 1), (1, "read, then deleted", 0)))
+    assert drained("early") == ["read", "read, then deleted"]
+    table.append(readings((1, "unread", 1), (1, "deleted unread", 0)))
+    assert delete_stored(table, F.col("value") == 0) == 2
+    assert [drained("early"), drained("early"), drained("late")] == [["unread"], [], ["read", "unread"]]
 
 
 @pytest.mark.parametrize(
@@ -111,20 +140,16 @@ def test_insert_only_and_range_merges(readings):
 
 
 def test_an_export_is_geojson_and_replaces_only_its_dates(spark, tmp_path):
-    def export(*pings):
-        return export_tracks(daily_lines(frame(spark, "ping_history", pings)), str(tmp_path))
-
-    def geometries(folder):
-        lines = [line for file in Path(folder).glob("part-*") for line in file.read_text().splitlines()]
-        return [json.loads(line)["geometry"] for line in lines]
+    for pings in ([ping("old", 0), ping("next day", 24 * 60)], *[[ping("new", 0), ping("new", 1, OUTSIDE)]] * 2):
+        export_tracks(daily_lines(frame(spark, "ping_history", pings)), str(tmp_path))
 
-    export(ping("old", 0), ping("next day", 24 * 60))
-    folders = export(ping("new", 0), ping("new", 1, OUTSIDE))
+    files = sorted(file for file in tmp_path.rglob("[!.]*") if file.is_file())
+    found = [(file.parent, json.loads(line)["geometry"]) for file in files for line in file.read_text().splitlines()]
     inside, outside = list(INSIDE[::-1]), list(OUTSIDE[::-1])
-    assert {date: geometries(folder) for date, folder in folders.items()} == {
-        "2025-11-03": [{"type": "LineString", "coordinates": [inside, outside]}],
-        "2025-11-04": [{"type": "Point", "coordinates": inside}],
-    }
+    assert found == [
+        (tmp_path / "date=2025-11-03", {"type": "LineString", "coordinates": [inside, outside]}),
+        (tmp_path / "date=2025-11-04", {"type": "Point", "coordinates": inside}),
+    ]
     assert fetch(read_tracks(spark, str(tmp_path)), "truck_id", "points") == [("new", 2), ("next day", 1)]
 
 
@@ -132,7 +157,10 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get(SETTING) in file for file in materialize(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_a_single_machine_may_go_without_a_shared_folder():
+    def session(master):
+        return SimpleNamespace(conf={"spark.master": master, "spark.sql.warehouse.dir": "file:/warehouse"})
+
+    assert shared_folder(session("local[2]")) == "file:/warehouse/scratch"
     with pytest.raises(RuntimeError, match=SETTING):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(session("yarn"))

@@ -3,18 +3,23 @@
 from datetime import UTC
 
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BooleanType, StructField
 
+from milepost.fleet.audits import conflicting_copies
 from milepost.fleet.positions import DOWNTOWN
+from milepost.job import update_gold
+from milepost.sources.scratch import materialize
+from milepost.streaming.monitors import monitor_lag
 from milepost.streaming.positions import update_positions
 from milepost.streaming.region_windows import update_region_windows
 from milepost.streaming.sessions import update_sessions
 from milepost.streaming.silver import update_silver
+from milepost.warehouse.aliases import merge_aliases
 from milepost.warehouse.details import upsert_details
 from milepost.warehouse.migrations import migrate, promote_rescued_number
-from milepost.warehouse.tables import update_stored
-from milepost.warehouse.upkeep import archive_history, repair_quarantine, withdraw_runs
-from tests.support import INSIDE, OUTSIDE, at, fetch, frame, listed, ping, plan_on, received, sql_rows
+from milepost.warehouse.tables import Warehouse, update_stored
+from milepost.warehouse.upkeep import archive_history, latest_stored_pings, repair_quarantine, withdraw_runs
+from tests.support import INSIDE, OUTSIDE, at, fetch, frame, listed, ping, received, stored_files
 
 
 def test_a_migration_resumes_after_its_column_was_added_and_then_is_skipped(spark, warehouse):
@@ -23,7 +28,7 @@ def test_a_migration_resumes_after_its_column_was_added_and_then_is_skipped(spar
     spots = {"by hand": OUTSIDE, "inside": INSIDE, "outside": (None, 0.0), "unknown": (None, -87.6)}
     stored = [(truck, at(0), *spot, *listed(truck)[1:]) for truck, spot in spots.items()]
     warehouse.positions.replace(frame(spark, "position_store", stored))
-    warehouse.positions.add_column("in_geofence", BooleanType())
+    warehouse.positions.add_column(StructField("in_geofence", BooleanType()), F.lit(None))
     update_stored(warehouse.positions, F.col("truck_id") == "by hand", {"in_geofence": F.lit(True)})
 
     assert migrate(warehouse) == ["add_geofence_flag", "create_region_windows"]
@@ -36,9 +41,10 @@ def test_merging_the_same_details_again_writes_nothing(spark, warehouse):
     warehouse.details.replace(frame(spark, "truck_details", [listed("moved"), listed("same")]))
     records = [listed("moved", "north"), listed("same"), listed("new"), listed(None)]
     updates = frame(spark, "truck_updates", [(n, *record) for n, record in enumerate(records)])
-    reports = [upsert_details(warehouse, updates) for _ in range(2)]
+    reports, files = [upsert_details(warehouse, updates)], stored_files(warehouse.details)
+    reports.append(upsert_details(warehouse, updates))
     assert [(report.inserted, report.updated) for report in reports] == [(1, 1), (0, 0)]
-    assert warehouse.details.version == 2
+    assert stored_files(warehouse.details) == files
 
 
 def test_a_promoted_field_is_filled_once_and_leaves_the_old_columns_alone(spark, warehouse):
@@ -58,16 +64,73 @@ def test_a_withdrawal_leaves_the_tables_as_if_the_bad_run_had_never_come(spark,
 
     period = (at(20).replace(tzinfo=UTC), at(40).replace(tzinfo=UTC))
     assert withdraw_runs(warehouse, *period, DOWNTOWN).count() == len(bad)
-    assert [row[:6] for row in fetch(warehouse.silver.read())] == good
+    assert [row[:6] for row in fetch(spark.read.parquet(warehouse.silver.path))] == good
     positions = fetch(warehouse.positions.read(), "truck_id", "event_ts", "in_geofence")
     assert positions == [("back", at(0), False), ("on", at(40), True)]
     windows = fetch(warehouse.region_windows.read(), "window_minutes", "window_start", "pings", "trucks")
     assert windows == [(5, at(0), 2, 2), (5, at(40), 1, 1), (60, at(0), 3, 2)]
     assert sum(session.pings for session in fetch(update_sessions(warehouse).read())) == len(good)
 
-    versions = [table.version for table in warehouse.core_tables()]
+    files = stored_files(*warehouse.core_tables(), warehouse.withdrawn_runs)
     assert withdraw_runs(warehouse, *period, DOWNTOWN).isEmpty()
-    assert [table.version for table in warehouse.core_tables()] == versions
+    assert stored_files(*warehouse.core_tables(), warehouse.withdrawn_runs) == files
+
+
+def test_nothing_brings_a_withdrawn_run_back_or_counts_the_others_twice(spark, warehouse):
+    rows = [received("good", extra='{"kph":5}'), received("good, repaired", "1,5")]
+    rows += [received("bad", run=20), received("bad, repaired", "1,5", run=25)]
+    warehouse.bronze.append(frame(spark, "bronze_backlog", rows))
+    update_silver(warehouse)
+    lag, sessions = fetch(monitor_lag(warehouse).read()), fetch(update_sessions(warehouse).read())
+
+    withdraw_runs(warehouse, at(20).replace(tzinfo=UTC), at(40).replace(tzinfo=UTC), DOWNTOWN)
+    promote_rescued_number(warehouse.bronze, "kph")
+    assert update_silver(warehouse) == 0
+    assert (fetch(monitor_lag(warehouse).read()), fetch(update_sessions(warehouse).read())) == (lag, sessions)
+    repair_quarantine(warehouse)
+    assert fetch(warehouse.silver.read(), "truck_id") == [("good",), ("good, repaired",)]
+    assert fetch(warehouse.quarantine.read(), "truck_id") == [("bad, repaired",)]
+
+
+def test_older_dates_are_read_only_until_each_truck_is_found(spark, warehouse):
+    pings = [ping("daily", -1440 * day) for day in range(14)] + [ping("rare", -1440 * day) for day in (4, 5, 13)]
+    warehouse.silver.append(frame(spark, "ping_history", pings))
+    # The oldest date is deliberately corrupted, so that reading it would fail.
+    min(stored_files(warehouse.silver)).write_bytes(b"not Parquet at all")
+    trucks = frame(spark, "truck_id STRING", [("daily",), ("rare",)])
+    found = latest_stored_pings(warehouse.silver, trucks, F.col("event_ts") < F.lit(at(0).replace(tzinfo=UTC)))
+    assert fetch(found, "truck_id", "event_ts") == [("daily", at(-1440)), ("rare", at(-4 * 1440))]
+
+
+def test_a_tracker_with_a_stuck_clock_is_repaired_and_audited(strained_spark):
+    warehouse = Warehouse.in_scratch(strained_spark)
+    rows = [received("stuck", "41.000"), *(received("stuck", f"41,{n:03d}") for n in range(500))]
+    warehouse.bronze.append(frame(strained_spark, "bronze_backlog", rows))
+    update_silver(warehouse)
+    repaired = repair_quarantine(warehouse)
+    assert fetch(repaired, "copies", "already_known") == [(1, True)] * 500
+    conflicts = conflicting_copies(warehouse.silver.read(), repaired)
+    assert fetch(conflicts, "copies", "positions", "in_silver") == [(501, 500, True)]
+
+
+def test_merged_aliases_leave_the_tables_as_if_the_ids_had_been_spelled_right(spark):
+    def built(pings):
+        warehouse = Warehouse.in_scratch(spark)
+        warehouse.details.replace(frame(spark, "truck_details", map(listed, ["V-1", "V-2", "v-2", " "])))
+        warehouse.silver.append(frame(spark, "ping_history", pings))
+        update_gold(warehouse, 5, DOWNTOWN)
+        return warehouse
+
+    def contents(warehouse):
+        return [fetch(table.read().drop("updated_at")) for table in warehouse.core_tables()]
+
+    stay = [ping("V-1", 0), ping(" V-2", 0), ping("", 0), ping("V-3", 0)]
+    merged = built([*stay, ping("v-1", 0, OUTSIDE), ping("v-1", 1500), ping(" V‑1", 1500, OUTSIDE)])
+    assert fetch(merge_aliases(merged, DOWNTOWN)) == [(" V‑1", "V-1", 1, 0), ("v-1", "V-1", 0, 2)]
+    assert contents(merged) == contents(built([*stay, ping("V-1", 1500, OUTSIDE)]))
+
+    files = stored_files(*merged.core_tables())
+    assert merge_aliases(merged, DOWNTOWN).isEmpty() and stored_files(*merged.core_tables()) == files
 
 
 def test_repaired_rejects_move_to_silver_and_the_others_stay(spark, warehouse):
@@ -86,15 +149,6 @@ def test_repaired_rejects_move_to_silver_and_the_others_stay(spark, warehouse):
 def test_thinning_a_thinned_history_changes_nothing(spark, warehouse):
     history = frame(spark, "ping_history", [ping("A", minute) for minute in (0, 5, 14.9, 15, 30, 31)])
     keep_from = at(30).replace(tzinfo=UTC)
-    once = archive_history(warehouse, history, keep_from).read()
+    once = materialize(archive_history(warehouse, history, keep_from).read())
     assert fetch(once, "event_ts", "stands_for") == [(at(14.9), 3), (at(15), 1), (at(30), 1), (at(31), 1)]
     assert fetch(archive_history(warehouse, once, keep_from).read()) == fetch(once)
-
-
-@plan_on("silver_compaction", "awkward", "small", "empty")
-def test_compaction_leaves_fewer_files_and_every_ping(rows, data_dir):
-    expected = dict(sql_rows(data_dir, "SELECT event_ts::DATE, count(*) FROM ping_history GROUP BY ALL"))
-    assert {row.event_date: row.pings_before for row in rows} == expected
-    assert {row.event_date: row.pings_after for row in rows} == expected
-    assert all(row.files_after == 1 for row in rows)
-    assert any(row.files_before > 1 for row in rows) == bool(expected)
