@@ -4,6 +4,10 @@ Exact copies are merged first. The buckets of the tables are searched twice: onc
 with the original vectors, for just those rows that had a candidate. A crowded bucket is dealt into blocks, and each
 pair of blocks, a *tile*, is a group of its own. A pair of rows belongs to the first table in which it meets, so it is
 counted once, and only counts and a spanning forest leave a tile.
+
+A huge group of near copies would still cost the square of its size. But vectors that lie within half the threshold
+angle of one centre, a *core*, are all linked by the triangle inequality. They are counted instead of compared with each
+other, and go through the tables only to meet the vectors outside.
 """
 
 import math
@@ -18,6 +22,7 @@ from pyspark.sql import functions as F
 from milepost.llm.arrays import lists
 from milepost.llm.batches import annotate
 from milepost.llm.components import least_reachable, local_roots
+from milepost.llm.cores import NO_CORE, Cores
 from milepost.llm.quantiser import Quantiser, fit_quantiser, folded, rescaled
 from milepost.llm.sampling import bounded_sample
 from milepost.operators.joins import join_lookup, salted_join
@@ -59,8 +64,10 @@ def near_duplicate_vectors(
         .agg(F.first("vector").alias("vector"), F.min("id").alias("first"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    quantiser = _learn_codes(nodes, threshold, recall, sample_rows)
-    found = materialize(_search(nodes, quantiser, threshold, block_rows))
+    sample = _sample(nodes, sample_rows)
+    quantiser = fit_quantiser(sample, nodes.count(), threshold, recall)
+    coded = materialize(_coded(nodes, quantiser, Cores.in_sample(sample, threshold)))
+    found = materialize(_search(_tiles(coded, block_rows), nodes, quantiser, threshold).union(_within_cores(coded)))
 
     links = found.where("node != root").selectExpr("node AS source", "root AS target")
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -73,17 +80,17 @@ def near_duplicate_vectors(
     )
 
 
-def _learn_codes(nodes: DataFrame, threshold: float, recall: float, sample_rows: int) -> Quantiser:
+def _sample(nodes: DataFrame, sample_rows: int) -> np.ndarray:
+    """Some unit vectors of the most usual length."""
     examples = nodes.select(F.lit(0).alias("label"), F.col("vector").alias("value"))
     sample = bounded_sample(examples, 8 * F.size("value"), sample_rows, _SAMPLE_BYTES)["value"].combine_chunks()
     usual = max((matrix for _, matrix in _by_length(sample)), key=len, default=np.ones((1, 1)))
-    return fit_quantiser(folded(usual, usual.shape[1]), nodes.count(), threshold, recall)
+    return folded(usual, usual.shape[1])
 
 
-def _search(nodes: DataFrame, quantiser: Quantiser, threshold: float, block_rows: int) -> DataFrame:
+def _search(tiles: DataFrame, nodes: DataFrame, quantiser: Quantiser, threshold: float) -> DataFrame:
     """For each tile and each ``node`` with links there: the number of rows that these ``links`` lead to, and a ``root``
     that it shares with the nodes that they connect it to."""
-    tiles = _tiles(nodes, quantiser, block_rows)
 
     def retrieve(tile: pa.Table) -> pa.Table:
         ones, others, candidates = _candidates(tile, quantiser)
@@ -105,34 +112,61 @@ def _search(nodes: DataFrame, quantiser: Quantiser, threshold: float, block_rows
     return with_vectors.groupBy(*_TILE).applyInArrow(rerank, "node LONG, root LONG, links LONG")
 
 
-def _tiles(nodes: DataFrame, quantiser: Quantiser, block_rows: int) -> DataFrame:
-    """Each node's ``code``, once for every tile of every table that its ``block`` takes part in."""
+def _coded(nodes: DataFrame, quantiser: Quantiser, cores: Cores) -> DataFrame:
+    """The nodes with their ``code``, its ``keys`` in all tables, and their ``core``, instead of their vectors."""
 
-    def encode(vectors: pa.Array) -> list[pa.Array]:
+    def encode(vectors: pa.Array) -> list:
         codes = np.zeros((len(vectors), quantiser.projection.shape[1] // 64), np.uint64)
+        core = np.full(len(vectors), NO_CORE)
         for places, matrix in _by_length(vectors):
-            codes[places] = quantiser.encode(matrix)
-        return [_rows_of(codes.view(np.int64)), _rows_of(quantiser.keys(codes))]
-
-    coded = annotate(nodes, F.col("vector"), lambda: encode, "code ARRAY<LONG>, keys ARRAY<INT>")
-    coded = materialize(coded.select("node", F.size("vector").alias("length"), "code", "keys"))
-    entries = coded.select("node", "length", "code", F.posexplode("keys").alias("table", "key"))
-    sizes = entries.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
-    dealt = join_lookup(entries, materialize(sizes.where("blocks > 1")), _BUCKET, "left").fillna(1, "blocks")
-    paired = dealt.selectExpr("*", "pmod(hash(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
+            codes[places], core[places] = quantiser.encode(matrix), cores.holding(matrix)
+        return [_rows_of(codes.view(np.int64)), _rows_of(quantiser.keys(codes)), core]
+
+    coded = annotate(nodes, F.col("vector"), lambda: encode, "code ARRAY<LONG>, keys ARRAY<INT>, core LONG")
+    return coded.select("node", "copies", F.size("vector").alias("length"), "code", "keys", "core")
+
+
+def _within_cores(coded: DataFrame) -> DataFrame:
+    """What ``_search`` would give for the pairs inside cores."""
+    members = coded.where(F.col("core") != NO_CORE)
+    # There are at most MAX_CORES totals.
+    totals = F.broadcast(members.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("total")))
+    return members.join(totals, "core").selectExpr("node", "root", "total - copies AS links")
+
+
+def _tiles(coded: DataFrame, block_rows: int) -> DataFrame:
+    """Each node once for every tile of every table that its ``block`` takes part in.
+
+    In a crowded bucket, each core has blocks of its own, which carry its number in their upper half.
+    """
+    entries = coded.select("node", "length", "code", "core", F.posexplode("keys").alias("table", "key"))
+    parts = entries.groupBy(*_BUCKET, "core").count().withColumn("blocks", F.ceil(F.col("count") / block_rows))
+    crowded = (
+        parts.groupBy(*_BUCKET)
+        .agg(F.sum("count").alias("size"), F.expr("map_from_entries(collect_list(struct(core, blocks))) AS blocks"))
+        .where(F.col("size") > block_rows)
+    )
+    own = "coalesce(shiftleft(core, 32) + pmod(hash(node), blocks[core]), 0)"
+    partners = f"filter(map_keys(blocks), part -> part != core OR part = {NO_CORE})"
+    others = f"transform({partners}, part -> sequence(shiftleft(part, 32), shiftleft(part, 32) + blocks[part] - 1))"
     ends = ["least(block, other) AS low_block", "greatest(block, other) AS high_block"]
-    return paired.selectExpr(*_BUCKET, *ends, "block", "node", "code")
+    return (
+        join_lookup(entries, materialize(crowded), _BUCKET, "left")
+        .selectExpr("*", f"{own} AS block", f"explode(coalesce(flatten({others}), array(0L))) AS other")
+        .selectExpr(*_BUCKET, *ends, "block", "node", "code", "core")
+    )
 
 
 def _candidates(tile: pa.Table, quantiser: Quantiser) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows of the tile's two blocks, and which pairs of them have near codes and met in no earlier table."""
+    """The rows of the tile's two blocks, and which pairs have near codes, but share no core and no earlier table."""
     table, low, high = (tile[name][0].as_py() for name in ("table", "low_block", "high_block"))
     codes, block = _matrix(tile["code"]).view(np.uint64), tile["block"].to_numpy()
     ones, others = np.flatnonzero(block == low), np.flatnonzero(block == high)
     distances = np.zeros((len(ones), len(others)), np.uint16)
     for words in codes.T:
         distances += np.bitwise_count(words[ones, None] ^ words[others])
-    candidates = distances <= quantiser.radius
+    core = tile["core"].to_numpy()
+    candidates = (distances <= quantiser.radius) & ((core[ones, None] != core[others]) | (core[others] == NO_CORE))
     if low == high:
         candidates &= ones[:, None] < others
     for keys in quantiser.keys(codes).T[:table] if candidates.any() else ():

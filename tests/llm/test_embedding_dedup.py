@@ -3,9 +3,9 @@ import math
 import numpy as np
 import pytest
 
-from milepost.llm import plans
+from milepost.llm import embedding_dedup, plans
 from milepost.llm.embedding_dedup import near_duplicate_vectors
-from milepost.llm.quantiser import fit_quantiser, rotate_to_corners
+from milepost.llm.quantiser import MAX_TABLES, fit_quantiser, rotate_to_corners
 from tests.llm.support import least_connected, write_corpus
 from tests.support import assert_same_rows, fetch, frame
 
@@ -59,13 +59,26 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark, dimensio
     assert not any(row.n_links for row in rows[2500:]) and max(row.n_links for row in rows) == 1
 
 
-def test_a_crowd_of_near_and_exact_copies_is_counted_exactly_in_small_tiles(strained_spark):
+@pytest.mark.parametrize("cores", [0, 256])
+def test_a_crowd_of_near_and_exact_copies_is_counted_exactly_in_small_tiles(strained_spark, monkeypatch, cores):
+    monkeypatch.setattr("milepost.llm.cores.MAX_CORES", cores)
     random = np.random.default_rng(4)
-    crowd = partners(np.repeat(unit(random.normal(size=(1, 64))), 120, axis=0), 0.999, random)
+    centre = np.repeat(unit(random.normal(size=(1, 64))), 30, axis=0)
+    crowd = np.vstack([partners(centre, cosine, random) for cosine in (0.9999, 0.999, 0.99, 0.985)])
     vectors = np.vstack([unit(random.normal(size=(300, 64))), crowd, crowd[:10], 3 * crowd[:5], crowd[[0] * 100]])
     assert searched(strained_spark, vectors, block_rows=40, recall=0.999) == all_pairs(vectors)
 
 
+def test_a_huge_tight_group_is_counted_without_pairing_its_blocks(spark, monkeypatch):
+    tile_rows, search = [], embedding_dedup._search
+    monkeypatch.setattr(embedding_dedup, "_search", lambda *given: tile_rows.append(given[0].count()) or search(*given))
+    random = np.random.default_rng(6)
+    others = unit(random.normal(size=(200, 64)))
+    rows = searched(spark, np.vstack([others, partners(others[[0] * 5000], 0.995, random)]), block_rows=50)
+    assert set(row[1:] for row in rows[200:]) == {(5000, 0)} and not any(row.n_links for row in rows[1:200])
+    assert tile_rows[0] < 2 * MAX_TABLES * len(rows)
+
+
 def test_links_chain_into_one_component_in_few_dimensions(spark):
     angles = np.radians([30, 0, 15, 45, 60, 120])
     vectors = np.column_stack([np.cos(angles), np.sin(angles)])
