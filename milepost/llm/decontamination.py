@@ -22,6 +22,7 @@ from milepost.llm.batches import annotate
 from milepost.llm.columns import row_key, whole_text, with_fields
 from milepost.llm.seeds import SeedFamily, SeedFilter
 from milepost.llm.tokens import CharClasses, Spellings, prose_class, prose_words
+from milepost.llm.verdicts import with_verdicts
 from milepost.operators.joins import join_lookup
 from milepost.sources.scratch import materialize
 
@@ -54,7 +55,7 @@ class Benchmark:
         scanned = self._scan(docs, id_column, text_column)
         ranked = F.expr("struct(-matched_words AS rank, item_id, first_word, last_word, matched_words)")
         summary = self._verified(scanned).groupBy("key").agg(F.count("*").alias("n"), F.min(ranked).alias("best"))
-        return join_lookup(scanned.select("key"), materialize(summary), ["key"], "left").select(
+        return with_verdicts(scanned.select("key"), materialize(summary)).select(
             F.col("key.id").alias(id_column),
             F.col("n").isNotNull().alias("contaminated"),
             F.coalesce("n", F.lit(0)).alias("n_overlaps"),
@@ -66,7 +67,7 @@ class Benchmark:
         found = self._verified(self._scan(docs, id_column, text_column))
         contaminated = materialize(found.select("key", F.lit(True).alias("contaminated")).distinct())
         rows = docs.select(row_key(id_column, text_column).alias("key"), F.struct("*").alias("row"))
-        return join_lookup(rows, contaminated, ["key"], "left").where("contaminated IS NULL").select("row.*")
+        return with_verdicts(rows, contaminated).where("contaminated IS NULL").select("row.*")
 
     def _scan(self, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
         texts = docs.select(row_key(id_column, text_column).alias("key"), F.col(text_column).alias("text"))

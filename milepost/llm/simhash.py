@@ -17,6 +17,7 @@ from milepost.llm.anchors import connecting_links
 from milepost.llm.batches import annotate
 from milepost.llm.columns import row_key, whole_text
 from milepost.llm.components import least_reachable
+from milepost.llm.verdicts import with_verdicts
 from milepost.operators.joins import salted_join
 from milepost.sources.scratch import materialize
 
@@ -57,13 +58,16 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Exactly one whole row of each group: that with the least id. Null ids come last; ties are settled by content."""
-    _, groups = _groups(docs, shingle_words, max_distance, id_column, text_column)
-    leaders = groups.where("first = leader").select(F.col("leader").alias("key"))
+    keys, groups = _groups(docs, shingle_words, max_distance, id_column, text_column)
+    led = salted_join(keys.groupBy("key", "node").count(), groups.select("node", "leader"), ["node"])
+    # Most rows simply stay. Only those that go, and leaders whose key is repeated, need a verdict.
+    verdicts = materialize(led.where("key != leader OR count > 1").selectExpr("key", "key = leader AS leads"))
     rows = docs.select(row_key(id_column, text_column).alias("key"), F.struct("*").alias("row"))
-    # Rows with one key differ at most in their other columns. They shrink to one before they are shuffled.
-    others = F.to_json(F.col("row").withField(text_column, F.lit("")))
-    distinct = rows.groupBy("key").agg(F.min_by("row", others).alias("row"))
-    return distinct.join(leaders, "key", "left_semi").select("row.*")
+    judged = with_verdicts(rows, verdicts)
+    kept = judged.where("leads IS NULL").select("row")
+    if not verdicts.where("leads").isEmpty():
+        kept = kept.union(judged.where("leads").groupBy("key").agg(F.min_by("row", F.to_json("row"))).drop("key"))
+    return kept.select("row.*")
 
 
 def _groups(
