@@ -118,7 +118,7 @@ def train(texts: pa.Array, toxic: np.ndarray, importance: np.ndarray) -> Toxicit
 
 def _in_chunks(texts: pa.Array) -> Iterator[tuple[int, Sentences]]:
     classes = CharClasses(prose_class)
-    for part in blocks(pc.binary_length(texts).to_numpy() + 1, CHUNK_SIZE // 2):
+    for part in blocks(pc.binary_length(texts).to_numpy() + 1, CHUNK_SIZE // 4):
         yield part.start, Sentences(texts[part], classes)
 
 
@@ -144,19 +144,27 @@ def _score(sentences: Sentences, model: ToxicityModel, threshold: float) -> tupl
 
 def _select_cues(toxic_texts: pa.Array, clean_texts: pa.Array) -> np.ndarray:
     """The features that more toxic texts have than the amounts of toxic and clean text would suggest."""
-    in_toxic, in_clean = (
-        np.sort(np.concatenate([sentences.document_features() for _, sentences in _in_chunks(texts)]))
-        for texts in (toxic_texts, clean_texts)
-    )
-    share = (len(in_toxic) + 1) / (len(in_toxic) + len(in_clean) + 2)
-    features, repeats = np.unique(in_toxic[~changes(in_toxic)], return_counts=True)
-    hits, misses = repeats + 1, np.searchsorted(in_clean, features, "right") - np.searchsorted(in_clean, features)
+    features, hits, toxic_total = _repeated_features(toxic_texts)
+    misses, clean_total = np.zeros_like(hits), 0
+    for _, sentences in _in_chunks(clean_texts):
+        found = np.sort(sentences.document_features())
+        misses += np.searchsorted(found, features, "right") - np.searchsorted(found, features)
+        clean_total += len(found)
+    share = (toxic_total + 1) / (toxic_total + clean_total + 2)
     rate = hits / (hits + misses)
     evidence = 2 * (hits * np.log(rate / share) + misses * np.log(np.maximum(1 - rate, 1e-12) / (1 - share)))
     passed = np.flatnonzero((rate > share) & (evidence >= _MIN_EVIDENCE))
     return features[passed[np.argsort(-evidence[passed], kind="stable")[:_MAX_CUES]]]
 
 
+def _repeated_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, int]:
+    """The features that several of the texts have, how many have each, and how many features the texts have in all."""
+    found = np.concatenate([sentences.document_features() for _, sentences in _in_chunks(texts)])
+    found.sort()
+    features = found[~changes(found) & np.append(changes(found), True)[1:]]
+    return features, np.searchsorted(found, features, "right") - np.searchsorted(found, features), len(found)
+
+
 def _fit_noisy_or(
     document_of: np.ndarray,
     sentence_of: np.ndarray,
