@@ -121,11 +121,15 @@ def _promising_contacts(presences: DataFrame, rule: ConvoyRule) -> DataFrame:
     contacts of the pairs that are left. There a truck in a crowd asks for its partners by name, unless it has so many
     that going through the crowd is quicker.
     """
-    cells = materialize(_cells_driven(presences, rule))
+    crowded_slots = presences.groupBy("slot").agg(F.count("*").alias("crowd")).where(F.col("crowd") > rule.crowd)
+    with_crowd = join_lookup(presences, materialize(crowded_slots), ["slot"], "left").fillna(0, "crowd")
+    cells = materialize(_cells_driven(with_crowd, rule))
     seekers = _in_reachable_slots(presences.join(cells, [*_TRUCK_DAY, *_CELL]), rule)
     bounds = F.struct(*(f"{dimension}_{end}" for dimension in _DIMENSIONS for end in ("min", "max")))
     others = presences.select("truck_a", "slot", bounds).toDF("truck_b", "slot_b", "other")
-    by_slot = Tiling.of(_in_reachable_slots(presences, rule), others, "slot_b")
+    # A slot has a bounded number of neighbours, so only crowds can overfill it.
+    in_crowds = with_crowd.where("crowd > 0")
+    by_slot = Tiling.of(_in_reachable_slots(in_crowds, rule), in_crowds.selectExpr("slot AS slot_b"), "slot_b")
 
     pairs = materialize(
         by_slot.join(seekers.where("NOT set_aside"), others)
@@ -144,19 +148,16 @@ def _promising_contacts(presences: DataFrame, rule: ConvoyRule) -> DataFrame:
 
 
 def _cells_driven(presences: DataFrame, rule: ConvoyRule) -> DataFrame:
-    """The cells of each truck and date that has enough of them for a convoy.
+    """The cells of each truck and date that has enough of them for a convoy, from presences with their ``crowd``.
 
     Those with most company are ``set_aside``, and ``spare`` is their number: at most as many as a convoy can do
     without. Each lets more chance meetings pass for a possible convoy, which only pays for a cell with more company
     than all the remaining ones together.
     """
-    crowded_slots = presences.groupBy("slot").agg(F.count("*").alias("crowd")).where(F.col("crowd") > rule.crowd)
     whole_day = Window.partitionBy(*_TRUCK_DAY)
     place = F.row_number().over(whole_day.orderBy(F.desc("company"), *_CELL))
     return (
-        join_lookup(presences, materialize(crowded_slots), ["slot"], "left")
-        .fillna(0, "crowd")
-        .groupBy(*_TRUCK_DAY, *_CELL)
+        presences.groupBy(*_TRUCK_DAY, *_CELL)
         .agg(F.sum("crowd").alias("company"), F.avg("crowd").alias("mean_crowd"))
         .withColumns({"dispensable": place < rule.min_cells, "cells": F.count("*").over(whole_day)})
         .where(F.col("cells") >= rule.min_cells)
