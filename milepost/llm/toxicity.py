@@ -23,13 +23,13 @@ from milepost.llm.sentences import Sentences
 from milepost.llm.tokens import CharClasses, changes, prose_class
 
 # The log-odds from which the cues of a sentence have to lift it.
-_BIAS = -6.0
+_BIAS = -4.0
 # A feature becomes a cue if a likelihood-ratio test finds it this much more common in toxic documents.
-_MIN_EVIDENCE = 10.0
+_MIN_EVIDENCE = 6.0
 _MAX_CUES = 1 << 15
 # The leak stays too small to reject a text on its own.
 _FIRST_LEAK, _MAX_LEAK = 0.02, 0.25
-_L1, _L2, _STEPS, _RATE = 0.3, 0.01, 200, 0.3
+_L1, _L2, _STEPS, _RATE = 0.6, 0.01, 200, 0.3
 
 
 @dataclass(frozen=True)
