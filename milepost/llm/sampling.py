@@ -13,9 +13,10 @@ MAX_LABELS = 1_000
 def bounded_sample(examples: DataFrame, size: Column, max_rows: int, max_bytes: int) -> pa.Table:
     """At most ``max_rows`` distinct rows of (``label``, ``value``), whose ``size`` adds up to at most ``max_bytes``.
 
-    Labels, which must not be null, get equal parts of both bounds, so that rare ones are seen too; ``weight`` is
-    proportional to the number of rows that a row stands for. Rows are drawn and ordered by a hash of their content,
-    which makes the sample independent of partitioning and retries.
+    There may be up to ``MAX_LABELS`` labels, none null. They get equal parts of both bounds, so that rare ones are seen
+    too; ``weight`` is proportional to the number of rows that a row stands for. A row larger than a quarter of
+    ``max_bytes`` is passed over. Rows are drawn and ordered by a hash of their content, which makes the sample
+    independent of partitioning and retries.
     """
     examples = examples.select("label", "value", size.cast("long").alias("size")).where(F.col("size") <= max_bytes // 4)
     totals = examples.groupBy("label").agg(F.count("*"), F.sum("size")).orderBy("label").take(MAX_LABELS + 1)

@@ -22,6 +22,7 @@ from milepost.operators.joins import salted_join
 from milepost.sources.scratch import materialize
 
 SEED = 42
+_HASHES_AT_ONCE = 1 << 15
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -29,7 +30,10 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))), strict=False)
     hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(64, np.uint32)
+    for start in range(0, len(hashes), _HASHES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _HASHES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int(np.packbits(votes > len(hashes) // 2).view(np.int64)[0])
 
 
