@@ -134,7 +134,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", _fold(4).eqNullSafe(2).alias("held_out"), "lang_pred", "score", "rejected")
 
 
-def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+def secret_findings(spark: SparkSession, data_dir: str, with_keywords: bool = False) -> DataFrame:
     """Each document's findings by the fixed rules, counted and digested, and all its spans of likely secrets."""
     secrets = F.col("secrets")
     by_rule = F.filter(secrets, lambda finding: finding["kind"].isin(*RULE_KINDS))
@@ -142,7 +142,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter(secrets, lambda finding: finding["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
+    return find_secrets(read_table(spark, data_dir, "documents"), with_keywords=with_keywords).select(
         "doc_id",
         *map(count, RULE_KINDS),
         F.sha2(_spans(by_rule, "kind", "start", "end"), 256).alias("base_sha256"),

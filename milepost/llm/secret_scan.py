@@ -59,21 +59,19 @@ def find_secrets(
     docs: DataFrame,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    with_keywords: bool = False,
     text_column: str = "text",
 ) -> DataFrame:
     """Add ``secrets``, in place of any column of that name. Nothing is shuffled.
 
     Each finding has its ``start`` and exclusive ``end`` in code points, its ``kind`` and, unless a fixed rule found it,
     its ``entropy``. They are ordered by start; ties go by the order of ``RULE_KINDS`` and then of ``classes``. The
-    allow-list does not apply to the fixed rules. Null and empty texts have no findings, long texts are searched whole,
-    and repeated rows alike.
+    span of an assignment is its value, or ``with_keywords`` all of it. The allow-list does not apply to the fixed
+    rules. Null and empty texts have no findings, long texts are searched whole, and repeated rows alike.
     """
 
     def search(text: Column) -> Column:
-        assignments = F.filter(
-            _if_present(text, [":", "="], _ASSIGNMENT),
-            lambda found: F.length(F.regexp_extract(found["value"], _ASSIGNMENT, 1)) >= _MIN_ASSIGNED_LENGTH,
-        )
+        assignments = _assignments(text, with_keywords)
         by_rule = [assignments, _if_present(text, ["AKIA"], _ACCESS_KEY), located_matches(text, _HEX)]
         groups = [_findings(found, rank, RULE_KINDS[rank]) for rank, found in enumerate(by_rule)]
         groups += [_disorderly(text, rank, one, allow_list) for rank, one in enumerate(classes, len(groups))]
@@ -115,6 +113,15 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
     return math.log2(window) - let(symbols, least_sum) / float(window * _UNITS_PER_BIT)
 
 
+def _assignments(text: Column, with_keywords: bool) -> Column:
+    def narrowed(found: Column) -> Column:
+        value = F.regexp_extract(found["value"], _ASSIGNMENT, 1)
+        span = found if with_keywords else found.withField("start", found["end"] - F.length(value))
+        return F.when(F.length(value) >= _MIN_ASSIGNED_LENGTH, span)
+
+    return F.array_compact(F.transform(_if_present(text, [":", "="], _ASSIGNMENT), narrowed))
+
+
 def _if_present(text: Column, clues: Sequence[str], pattern: str) -> Column:
     """The matches of a pattern that cannot match without one of the clues, which are much cheaper to look for."""
     present = F.exists(F.lit(list(clues)), lambda clue: text.contains(clue))

@@ -22,9 +22,9 @@ RULES = [
 ]
 
 
-def by_rule(text):
+def by_rule(text, with_keywords):
     found = [
-        (match.start(), rank, match.end())
+        (match.start(0 if with_keywords else 1), rank, match.end())
         for rank, (pattern, least) in enumerate(RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -73,22 +73,22 @@ def test_the_allow_list_suppresses_entropy_findings_but_not_those_of_rules(spark
         f"{RANDOM_KEY}EXAMPLE",
     ]
     assert not any(findings(spark, harmless)) and all(findings(spark, harmless, allow_list=()))
-    assert findings(spark, [f"token={RANDOM_KEY}"], allow_list=["^q8Z"]) == [[("assign", f"token={RANDOM_KEY}")]]
+    assert findings(spark, [f"token={RANDOM_KEY}"], allow_list=["^q8Z"]) == [[("assign", RANDOM_KEY)]]
 
 
-def test_the_plan_follows_the_rules_without_python_or_a_shuffle(spark, tmp_path, capsys):
+@pytest.mark.parametrize("with_keywords", [False, True])
+def test_the_plan_follows_the_rules_without_python_or_a_shuffle(spark, tmp_path, capsys, with_keywords):
     chance = random.Random(5)
     parts = ["Token", "API_key", "apikey", "passwd", "ſecret", "=", ":", " ", '"', "'", "AKIA", "🙂é", "\n", "A1B2C3D"]
     parts += ["0123abcd", "abc", "x_y.z"]
     texts = [*ODD_TEXTS, *("".join(chance.choices(parts, k=40)) for _ in range(1500))]
     texts += [f"secret={'x' * n} AKIA{'B' * (n + 2)} {'f' * (n + 4)}" for n in (11, 12)]
     texts += [prose(1, 100_000) + " é 0123456789abcdef" * 20_000, *(row["text"] for row in sample_rows("documents"))]
-    result = plans.secret_findings(
-        spark, write_corpus(tmp_path, documents=[(*row, None, None, None) for row in enumerate(texts)])
-    )
+    data_dir = write_corpus(tmp_path, documents=[(*row, None, None, None) for row in enumerate(texts)])
+    result = plans.secret_findings(spark, data_dir, with_keywords)
     assert not re.search("Python|Arrow|Pandas|Exchange", physical_plan(result, capsys))
     for text, row in zip(texts, sorted(result.collect()), strict=True):
-        expected = by_rule(text)
+        expected = by_rule(text, with_keywords)
         assert [span for span in row.spans.split(",") if span.startswith(RULE_KINDS)] == expected
         assert row.base_sha256 == hashlib.sha256(",".join(expected).encode()).hexdigest()
         assert list(row[1:4]) == [sum(span.startswith(kind) for span in expected) for kind in RULE_KINDS]
