@@ -17,6 +17,7 @@ from itertools import pairwise
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +27,8 @@ from milepost.llm.columns import whole_text
 from milepost.llm.piece_model import SPACE_MARK, PieceModel
 from milepost.llm.tokens import continues_character, cut
 
-# How many encoded segments, and how many verdicts on pairs of pieces, a task remembers.
-_REMEMBERED = 1 << 18
+# How many bytes of encoded segments, and how many verdicts on pieces and their pairs, a task remembers.
+_REMEMBERED_BYTES, _REMEMBERED = 12 << 20, 1 << 17
 _ESCAPED_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 
@@ -84,7 +85,7 @@ class Encoder:
         for before, after in {pair for piece in model.ids for pair in pairwise(piece.encode())}:
             self._separable[before, after] = False
 
-        self._segment_ids = lru_cache(_REMEMBERED)(self._pack)
+        self._known = pa.table({"segment": pa.array([], pa.string()), "ids": pa.array([], pa.large_binary())})
         self._compatible = lru_cache(_REMEMBERED)(self._survive_merging)
         self._shorter = lru_cache(_REMEMBERED)(self._longest_prefix)
 
@@ -94,8 +95,7 @@ class Encoder:
         normalised = [prefix + text.replace(SPACE_MARK, " ") if text else "" for text in texts.to_pylist()]
         data, text_offsets = bytes_of(pa.array(normalised, pa.large_string()))
         segments = cut(data, text_offsets, self._separable.take(np.roll(data, 1).astype(np.uint16) << 8 | data))
-        packed = pa.array(list(map(self._segment_ids, segments.vocabulary.to_numpy(False))), pa.large_binary())
-        data, segment_offsets = bytes_of(packed.take(segments.codes))
+        data, segment_offsets = bytes_of(self._packed_ids(segments.vocabulary).take(segments.codes))
         offsets = segment_offsets[segments.offsets] // 4
         frames = np.tile([self._model.begin_id, self._model.end_id], len(texts))
         return np.insert(data.view("<i4"), np.repeat(offsets, 2)[1:-1], frames), offsets + 2 * np.arange(len(offsets))
@@ -145,6 +145,16 @@ class Encoder:
             prefix = prefix[:-1]
         return prefix
 
+    def _packed_ids(self, segments: pa.Array) -> pa.Array:
+        """The ids of distinct segments, as bytes. Only segments that are not remembered are searched."""
+        places = pc.index_in(segments, self._known["segment"]).fill_null(-1).to_numpy().copy()
+        new = segments.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        found = pa.array([self._pack(segment) for segment in new.to_numpy(False)], pa.large_binary())
+        known = pa.concat_tables([self._known, pa.table({"segment": new, "ids": found})])
+        self._known = known if known.nbytes <= _REMEMBERED_BYTES else known.schema.empty_table()
+        return known["ids"].take(places).combine_chunks()
+
     def _pack(self, segment: str) -> bytes:
         return b"".join([self._packed.get(piece) or self._spell(piece) for piece in self.pieces(segment)])
 

@@ -54,6 +54,12 @@ def test_random_pieces_glued_together_encode_as_in_the_library(model, encoder, l
     assert encoder.encode(pa.array([text]))[0].tolist() == library.encode(text)
 
 
+def test_forgetting_segments_changes_nothing(model, library, monkeypatch):
+    monkeypatch.setattr("milepost.llm.piece_codec._REMEMBERED_BYTES", 3000)
+    encoder, texts = Encoder(model), [prose(seed, 50) for seed in range(20)]
+    assert [encoder.encode(pa.array([text]))[0].tolist() for text in texts] == library.encode(texts)
+
+
 def test_any_ids_decode_as_in_the_library(model, library):
     chance, decoder = random.Random(2), Decoder(model)
     telling = [0, 1, 2, *map(model.ids.get, [" ", "  ", " the"]), *(model.byte_ids[byte] for byte in " é▁".encode())]
