@@ -76,8 +76,9 @@ class Benchmark:
     def _verified(self, scanned: DataFrame) -> DataFrame:
         excerpts = scanned.selectExpr("key", "inline(excerpts)")
         hits = join_lookup(excerpts.selectExpr("key", "start", "inline(hits)"), self._seeds, ["seed"])
-        # There are no more shifts than the excerpt and the item have words.
-        placed = hits.groupBy("key", "start", "item").agg(F.expr("collect_set(at - item_at)").alias("shifts"))
+        # Repetitive texts give a great many hits, but no more distinct shifts than excerpt and item have words.
+        shifts = hits.selectExpr("key", "start", "item", "at - item_at AS shift").distinct()
+        placed = shifts.groupBy("key", "start", "item").agg(F.collect_list("shift").alias("shifts"))
         passages = excerpts.select("key", "start", "words").dropDuplicates(["key", "start"])
         items = self._items.select("item", "item_id", F.col("words").alias("item_words"))
         pairs = join_lookup(placed.join(passages, ["key", "start"]), items, ["item"])

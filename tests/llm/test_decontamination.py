@@ -57,6 +57,11 @@ def test_passages_are_located_whatever_their_case_and_punctuation(spark):
     assert fetch(found) == [(0, 0, 0, 12, 13), (1, 0, 0, 12, 13), (1, 0, 450_013, 450_025, 11), (2, 1, 1, 16, 16)]
 
 
+def test_a_long_text_that_repeats_an_item_throughout_is_one_passage(spark):
+    found = benchmark(spark, ["la " * 30]).overlaps(documents(spark, ["la " * 50_000]))
+    assert fetch(found) == [(0, 0, 0, 49_999, 50_000)]
+
+
 def test_short_and_null_texts_match_nothing_and_no_passage_spans_two_documents(spark):
     words = ITEM.split()
     texts = [None, "", "two words", " ".join(words[:7]), " ".join(words[7:]), " ".join(words[:9])]
