@@ -27,9 +27,11 @@ _GRAM_LENGTHS = np.array([2, 3, 4])
 _EMBEDDING_RATE, _OUTPUT_RATE = 10.0, 0.1
 # Training sees passages of 2 to 128 words, since whole documents are too easy to teach anything about short ones.
 _PASSAGE_WORDS_LOG2 = (1, 7)
+# Of a longer word, as in scripts without spaces, a passage takes a random stretch.
+_GRAMS_PER_WORD = 96
 _PASSAGES_PER_TEXT, _MIN_PASSAGES = 40, 5_000
 _CALIBRATION_SHARE, _CALIBRATION_PASSAGES = 0.15, 2_000
-_WORDS_AT_ONCE = 1 << 14
+_WORDS_AT_ONCE, _ROWS_AT_ONCE = 1 << 14, 1 << 15
 
 
 @dataclass(frozen=True)
@@ -87,13 +89,9 @@ class _Subwords:
 
     def averages(self, embeddings: np.ndarray) -> np.ndarray:
         """The mean embedding of each text. Each distinct word is added up once."""
-        sizes = np.diff(self.bucket_offsets)
-        words = np.zeros((len(sizes), embeddings.shape[1]), embeddings.dtype)
-        for part in blocks(sizes, 16 * _WORDS_AT_ONCE):
-            offsets = self.bucket_offsets[part.start : part.stop + 1]
-            words[part] = group_sums(embeddings.take(self.buckets[offsets[0] : offsets[-1]], 0), offsets - offsets[0])
-        counts = np.maximum(group_sums(sizes[self.codes], self.offsets), 1)
-        return group_sums(words.take(self.codes, 0), self.offsets) / counts[:, None]
+        words = _sums_of_rows(embeddings, self.buckets, self.bucket_offsets)
+        counts = np.maximum(group_sums(np.diff(self.bucket_offsets)[self.codes], self.offsets), 1)
+        return _sums_of_rows(words, self.codes, self.offsets) / counts[:, None]
 
     def passages(self, texts: np.ndarray, random: np.random.Generator) -> Iterator[np.ndarray]:
         """The buckets of a random passage of each of these texts."""
@@ -102,10 +100,23 @@ class _Subwords:
         starts = self.offsets[texts] + random.integers(0, words - lengths + 1)
         for part in blocks(lengths, _WORDS_AT_ONCE):
             codes = self.codes[spread(starts[part], starts[part] + lengths[part])[1]]
-            owners, places = spread(self.bucket_offsets[codes], self.bucket_offsets[codes + 1])
+            firsts, ends = self.bucket_offsets[codes], self.bucket_offsets[codes + 1]
+            firsts = random.integers(firsts, np.maximum(firsts, ends - _GRAMS_PER_WORD), endpoint=True)
+            owners, places = spread(firsts, np.minimum(ends, firsts + _GRAMS_PER_WORD))
             yield from np.split(self.buckets[places], np.searchsorted(owners, np.cumsum(lengths[part])[:-1]))
 
 
+def _sums_of_rows(table: np.ndarray, rows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """``group_sums`` of ``table[rows]``, of which only a bounded stretch is held at once."""
+    sums = np.zeros((len(offsets) - 1, table.shape[1]), table.dtype)
+    for start in range(0, len(rows), _ROWS_AT_ONCE):
+        stop = min(start + _ROWS_AT_ONCE, len(rows))
+        first, end = np.searchsorted(offsets, start, "right") - 1, np.searchsorted(offsets, stop)
+        within = offsets[first : end + 1].clip(start, stop) - start
+        sums[first:end] += group_sums(table.take(rows[start:stop], 0), within)
+    return sums
+
+
 class _Reader:
     def __init__(self, n_buckets: int):
         self._n_buckets, self._classes, self._letters = n_buckets, CharClasses(prose_class), CharClasses(str.isalpha)

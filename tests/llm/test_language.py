@@ -61,6 +61,7 @@ def test_a_very_long_text_is_judged_whole(spark, model):
         ([("kalo", None), (None, "aa"), ("42", "bb")], "und"),
         ([("mi nu", "aa")] * 3, "aa"),
         ([("kalo", "aa"), ("дани", "cc")], "aa"),
+        ([("kalo" * 200_000, "aa"), ("дани" * 100_000, "cc")], "aa"),
     ],
 )
 def test_few_or_no_examples_give_a_defined_answer(spark, rows, expected):
