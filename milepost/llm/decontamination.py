@@ -7,7 +7,7 @@ tasks that read the corpus.
 
 Texts and items that are null, empty or under ten words overlap with nothing; long ones are searched whole. Items with
 the same words count as one, under their least id. Repeated documents and null ids are reported like any others, and
-columns other than ids and texts are ignored.
+columns other than ids and texts are ignored. No documents give no rows, and no items leave all documents clean.
 """
 
 from collections.abc import Iterator

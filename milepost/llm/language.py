@@ -66,7 +66,8 @@ def identify_languages(
     being under ``min_probability``; columns of these names are replaced. Nothing is shuffled.
 
     A null text, one without letters, and any text if no language was learned, is ``und`` with score 0 and is rejected.
-    Ties go to the language that sorts first. Long texts are read whole, and repeated rows alike.
+    Ties go to the language that sorts first. Long texts are read whole, and repeated rows alike. An empty table stays
+    empty.
     """
 
     def prepare():

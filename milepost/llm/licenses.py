@@ -62,6 +62,7 @@ def scan_licenses(
     they compete for a passage the one with the most words wins, then the best covered, then the first listed.
 
     Null and empty texts have no words and no findings. Long texts are scanned whole, and repeated rows alike.
+    An empty table stays empty.
     """
     scanner = Scanner(templates, min_match, max_gap, min_coverage)
     return annotate(docs, whole_text(text_column), lambda: scanner.scan, _COLUMNS)

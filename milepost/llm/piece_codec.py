@@ -7,6 +7,7 @@ with the one before. Where none is, it marks the position as failed and shortens
 
 Nothing is shuffled. A null or empty text encodes to the begin and end ids alone, and decodes to an empty text. Texts of
 any length are encoded whole, each row is encoded by itself whatever its id, and result columns replace their namesakes.
+Of pairs with equal scores the leftmost merges first. An empty table stays empty.
 """
 
 import math

@@ -67,7 +67,8 @@ def find_secrets(
     Each finding has its ``start`` and exclusive ``end`` in code points, its ``kind`` and, unless a fixed rule found it,
     its ``entropy``. They are ordered by start; ties go by the order of ``RULE_KINDS`` and then of ``classes``. The
     span of an assignment is its value, or ``with_keywords`` all of it. The allow-list does not apply to the fixed
-    rules. Null and empty texts have no findings, long texts are searched whole, and repeated rows alike.
+    rules. Null and empty texts have no findings, long texts are searched whole, and repeated rows alike. An empty
+    table stays empty.
     """
 
     def search(text: Column) -> Column:

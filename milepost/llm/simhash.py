@@ -3,6 +3,7 @@
 Words are runs of anything but ASCII white space, with A-Z lowered. A text with fewer words than a shingle is one
 shingle. Null, empty and blank texts have fingerprint zero and form a group like any other. A bit on which the shingles
 are tied is 0. Texts of any length are hashed whole, and columns other than the id and the text play no part.
+An empty table gives an empty result.
 """
 
 from itertools import islice, repeat

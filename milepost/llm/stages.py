@@ -35,9 +35,13 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put pseudonyms in the place of personal data. A date may change its length, so ``n_chars`` is counted anew."""
-    rewritten = docs.withColumn("text", pseudonymised(F.col("text"), plans.pseudonym_secret(spark))["text"])
-    return rewritten.withColumn("n_chars", F.length("text").cast("long"))
+    """Put pseudonyms in the place of personal data. Where a date changes its length, ``n_chars`` changes with it."""
+    length = F.zeroifnull(F.length("text"))
+    return (
+        docs.withColumn("n_chars", F.col("n_chars") - length)
+        .withColumn("text", pseudonymised(F.col("text"), plans.pseudonym_secret(spark))["text"])
+        .withColumn("n_chars", F.col("n_chars") + length)
+    )
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -35,7 +35,8 @@ def count_tokens(
     hot keys for the shuffle join, and does not affect the result.
 
     A special string in a text is one token. Null and empty texts have none, and long ones are counted whole. Every row
-    gets a count of its own, also if it or its id is repeated or its id is null; other columns are ignored.
+    gets a count of its own, also if it or its id is repeated or its id is null; other columns are ignored. An empty
+    table gives an empty result.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     specials = special_strings(json.loads(definition))
