@@ -1,4 +1,4 @@
-"""Running vectorised Python on a column, a few megabytes at a time."""
+"""Running vectorised Python on a column, a megabyte at a time."""
 
 from collections.abc import Callable, Iterator, Sequence
 
@@ -14,7 +14,7 @@ from milepost.llm.arrays import blocks
 from milepost.llm.columns import with_fields
 
 # How many bytes of text, or elements of arrays, are worked on at once. This bounds a worker's memory.
-CHUNK_SIZE = 2 << 20
+CHUNK_SIZE = 1 << 20
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 

@@ -80,6 +80,7 @@ def score_toxicity(
     A sentence offends if it reaches ``threshold``, or if its document does and no sentence there scores higher. It is
     given by ``start`` and exclusive ``end`` in code points, from its first word to its last. Texts without words, null
     ones too, score the leak alone. Long texts are scored whole, repeated rows alike, and namesakes are replaced.
+    Sentences that tie for the highest score all offend. An empty table stays empty.
     """
 
     def prepare():
@@ -118,7 +119,7 @@ def train(texts: pa.Array, toxic: np.ndarray, importance: np.ndarray) -> Toxicit
 
 def _in_chunks(texts: pa.Array) -> Iterator[tuple[int, Sentences]]:
     classes = CharClasses(prose_class)
-    for part in blocks(pc.binary_length(texts).to_numpy() + 1, CHUNK_SIZE // 4):
+    for part in blocks(pc.binary_length(texts).to_numpy() + 1, CHUNK_SIZE // 2):
         yield part.start, Sentences(texts[part], classes)
 
 
