@@ -52,6 +52,7 @@ def pseudonymise(
     a value that fails it is left alone. Like any permutation, this one maps a value to itself once in a while: for one
     in as many values as the format has. Null and empty texts stay as they are and have no kinds. Long texts are
     rewritten whole, and repeated rows alike. Where formats tie, the first listed applies. An empty table stays empty.
+    Cards in groups of four that follow each other with nothing but such groups between them count as one value.
     """
     result = pseudonymised(F.col(text_column).cast("string"), secret, formats)
     return with_fields(docs, result.cast(f"struct<`{text_column}`: string, pii_kinds: array<string>>"))

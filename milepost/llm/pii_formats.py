@@ -25,6 +25,32 @@ _MONTHS = "January February March April May June July August September October N
 _MONTH, _YEAR = f"(?:{'|'.join(_MONTHS)})", r"(?:19|20)\d\d"
 # The years 1900 to 2099 have 17 x 4297 days, so a day is exactly two symbols.
 _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
+# How card numbers begin. Years and timestamps begin with 1 or 20, and one in ten of them passes the Luhn check.
+_NETWORK = "(?!20)[2-9]"
+# The characters of four digits with a separator, and of a card number in four such groups.
+_GROUP_WIDTH, _CARD_WIDTH = 5, 19
+
+# The countries of the public IBAN registry, by the length of their account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 def _digits(value: Column) -> Column:
@@ -69,6 +95,25 @@ def _card(value: Column, cipher: Feistel) -> Column:
     return let(_digits(value), renumber)
 
 
+def _grouped_cards(value: Column, cipher: Feistel) -> Column:
+    """The cards in a run of groups of four digits. Any group may open one, so a number before it cannot hide it."""
+
+    def progress(text: Column, untouched_from: Column) -> Column:
+        return F.struct(text.alias("text"), untouched_from.alias("untouched_from"))
+
+    def try_at(done: Column, start: Column) -> Column:
+        def put(card: Column) -> Column:
+            replaced = progress(F.overlay(done["text"], card, start), start + _CARD_WIDTH)
+            return F.when(card.isNull(), done).otherwise(replaced)
+
+        groups = F.substr(value, start, F.lit(_CARD_WIDTH))
+        return let(F.when((start >= done["untouched_from"]) & groups.rlike(f"^{_NETWORK}"), _card(groups, cipher)), put)
+
+    starts = F.sequence(F.lit(1), F.length(value) - _CARD_WIDTH + 1, F.lit(_GROUP_WIDTH))
+    untouched = progress(value, F.lit(1))
+    return F.aggregate(starts, untouched, try_at, lambda done: F.when(done["untouched_from"] > 1, done["text"]))
+
+
 def _mod_97(text: Column) -> Column:
     def append(remainder: Column, number: Column) -> Column:
         return (remainder * F.when(number < 10, 10).otherwise(100) + number) % 97
@@ -87,6 +132,16 @@ def _iban(value: Column, cipher: Feistel) -> Column:
     return F.when(valid, let(_permute_characters(account, cipher, country), checked))
 
 
+def _iban_pattern() -> str:
+    """A listed country's IBAN ends at its known length, so that the word or number after it is not taken for a part."""
+    listed = (
+        rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    )
+    unlisted = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{0,2}\d)?)"
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(listed)}|{unlisted})"
+
+
 def _north_american_phone(value: Column, cipher: Feistel) -> Column:
     """Area codes and exchanges begin with 2 to 9. After +1 any ten digits count, as a slip leaves them personal."""
 
@@ -161,12 +216,15 @@ def _permute_day(days: Column, cipher: Feistel) -> Column:
 
 
 _OCTET = r"(?:0|[1-9]\d{0,2})"
+# Four more digits that open neither a date nor a card in groups of 4, 6 and 5.
+_FURTHER_GROUP = r"[ -]\d{4}(?![-/]\d\d[-/]|[ -]\d{6})"
 
 # Where two formats match the same text, the earlier one applies.
 FORMATS = (
     Format("email", r"[\w.%+À-ɏ-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _email),
-    Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{0,2}\d)?)", _iban),
-    Format("card", r"[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}", _card),
+    Format("iban", _iban_pattern(), _iban),
+    Format("card", rf"(?!20)[2-6]\d{{12,18}}|{_NETWORK}\d{{15}}|3\d{{3}}[ -]\d{{6}}[ -]\d{{4,5}}", _card),
+    Format("card", rf"{_NETWORK}\d{{3}}(?:[ -]\d{{4}}){{3}}(?:{_FURTHER_GROUP}){{0,28}}", _grouped_cards),
     Format(
         "phone",
         r"(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}|\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}",

@@ -5,6 +5,7 @@ per document or vector.
 (item_id, text) and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
 """
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,8 @@ from milepost.llm.simhash import near_duplicate_groups
 from milepost.llm.token_counts import count_tokens
 from milepost.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
+log = logging.getLogger(__name__)
+
 PIECE_MODEL, BYTE_TOKENIZER = "piece_bpe_32k.model", "byte_bpe_50k.json"
 SHINGLE_WORDS, MAX_DIFFERING_BITS = 3, 2
 TOXIC_FROM = 0.5
@@ -42,7 +45,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def pseudonym_secret(spark: SparkSession) -> str:
-    return spark.conf.get(SECRET_SETTING, _TRIAL_SECRET)
+    secret = spark.conf.get(SECRET_SETTING, _TRIAL_SECRET)
+    if secret == _TRIAL_SECRET:
+        log.warning("%s is not set, so anyone can undo these pseudonyms", SECRET_SETTING)
+    return secret
 
 
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:

@@ -40,6 +40,10 @@ VALID = [
     ("card", "4111111111111111", luhn),
     ("card", "5500 0000 0000 0004", luhn),
     ("card", "3782-822463-10005", luhn),
+    ("card", "9792 0200 0000 0001", luhn),
+    ("card", "8171999927660000", luhn),
+    ("iban", "NO93 8601 1117 947", iban),
+    ("iban", "MT84 MALT 0110 0001 2345 MTLC AST0 01S", iban),
     ("iban", "GB82WEST12345698765432", iban),
     ("iban", "DE89 3704 0044 0532 0130 00", iban),
     ("phone", "+1 (312) 555-0147", re.compile(r"\+1 \([2-9]..\) [2-9]").match),
@@ -70,6 +74,22 @@ def test_values_that_fail_their_check_and_other_texts_stay(spark):
     assert sorted(result.collect()) == [(number, text, []) for number, text in enumerate(texts)]
 
 
+def test_neighbouring_numbers_and_words_hide_no_value(spark):
+    values = ["4111 1111 1111 1111", "5500 0000 0000 0004", "3782 822463 10005", "BE68 5390 0754 7034", "1984-02-29"]
+    settings = ["in 2024 {0}", "order 4533 {0} 1226", "{0} {1}", "{0} 4533 {1}", "{0} {2}", "{0} {4}", "{0} 12345"]
+    settings += ["{3} BANK", "{3} 250", "{3} {0}", "{3} {3}", " ".join(["{0} {1}"] * 20)]
+    found = rewritten(spark, [*values, *(setting.format(*values) for setting in settings)])
+    pseudonyms = found[: len(values)]
+    assert not set(pseudonyms) & set(values)
+    assert found[len(values) :] == [setting.format(*pseudonyms) for setting in settings]
+
+
+def test_timestamps_book_numbers_and_lists_of_years_are_no_cards(spark):
+    texts = [f"{start}{last}" for start in ("2024013112000", "170670240000000", "978000000000") for last in range(10)]
+    texts.append(" ".join(map(str, range(1990, 2060))))
+    assert sum(map(luhn, texts[:30])) == 3 and rewritten(spark, texts) == texts
+
+
 def test_equal_values_stay_linked_across_documents_and_spellings(strained_spark):
     cards = ["pay 4111111111111111", "4111 1111 1111 1111 or", "卡4111-1111-1111-1111号"]
     phones = ["+1 (312) 555-0147", "312-555-0147", "+13125550147"]
@@ -89,6 +109,14 @@ def test_another_secret_gives_other_pseudonyms(spark):
         Feistel("")
 
 
+def test_falling_back_on_the_trial_secret_is_logged(spark, caplog):
+    session = spark.newSession()
+    trial = plans.pseudonym_secret(session)
+    session.conf.set(plans.SECRET_SETTING, "test secret")
+    assert plans.pseudonym_secret(session) == "test secret" != trial
+    assert caplog.text.count(plans.SECRET_SETTING) == 1
+
+
 @pytest.mark.parametrize("sizes", [(7,), (3, 11), (5, 2, 9, 4)])
 def test_the_network_permutes_its_whole_domain(spark, sizes):
     domain = [list(symbols) for symbols in product(*(range(1, size + 1) for size in sizes))]
@@ -119,7 +147,7 @@ def test_the_plan_replaces_all_personal_data_without_python_or_a_shuffle(spark,
     rows = result.collect()
     for row in rows:
         before = originals[row.doc_id]
-        valid = [not value.isdigit() or (value[0] in "23456" and luhn(value)) for value in personal.findall(before)]
+        valid = [not value.isdigit() or (value[:2] > "20" and luhn(value)) for value in personal.findall(before)]
         changed = [old != new for old, new in zip(personal.findall(before), personal.findall(row.text), strict=True)]
         assert changed == valid and row.n_pii == sum(valid)
         assert personal.sub("", row.text) == personal.sub("", before)
