@@ -2,10 +2,10 @@
 
 Both sides are hashed with spaced seeds, and the seeds are joined. Each hit says how a benchmark item would lie on a
 document, and the words around it are then compared. With the default seeds, the result is exactly the pairs in which
-ten of thirteen words in a row agree, whatever their case and punctuation. Only excerpts around the hits leave the
-tasks that read the corpus.
+ten of thirteen words in a row agree, or all words of an item of eight or nine, whatever their case and punctuation.
+Only excerpts around the hits leave the tasks that read the corpus.
 
-Texts and items that are null, empty or under ten words overlap with nothing; long ones are searched whole. Items with
+Texts and items that are null, empty or under eight words overlap with nothing; long ones are searched whole. Items with
 the same words count as one, under their least id. Repeated documents and null ids are reported like any others, and
 columns other than ids and texts are ignored. No documents give no rows, and no items leave all documents clean.
 """

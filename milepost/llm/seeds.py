@@ -16,7 +16,8 @@ _PROBES, _BITS_PER_SEED = 6, 128
 
 @dataclass(frozen=True)
 class SeedFamily:
-    """Two texts overlap where ``window`` words in a row agree in all but ``substitutions`` places.
+    """A text overlaps with an item where ``window`` words in a row agree in all but ``substitutions`` places. An item
+    with too few words for that, but at least ``shortest_item``, overlaps where it stands whole.
 
     In a mask, 1 is a word that is hashed and 0 one that is ignored. Wherever the substitutions fall, some mask must fit
     into the window so that it ignores them all. That is checked, and so no overlap can go without a common seed.
@@ -25,8 +26,11 @@ class SeedFamily:
     masks: tuple[str, ...] = ("1101111", "11110101", "111010011", "1100010111", "11001100011")
     window: int = 13
     substitutions: int = 3
+    shortest_item: int = 8
 
     def __post_init__(self):
+        if min(map(len, self.masks)) > self.shortest_item:
+            raise ValueError(f"no mask fits into an item of {self.shortest_item} words")
         placed = [int(mask, 2) << shift for mask in self.masks for shift in range(self.window - len(mask) + 1)]
         for places in combinations(range(self.window), self.substitutions):
             if all(mask & sum(1 << place for place in places) for mask in placed):
@@ -49,7 +53,8 @@ class SeedFamily:
         start, stop = max(shift, 0), min(len(item) + shift, len(text))
         same = text[start:stop] == item[start - shift : stop - shift]
         window = np.ones(self.window, np.int32)
-        overlapping = np.convolve(same, window) >= self.window - self.substitutions
+        needed = min(self.window - self.substitutions, max(len(item), self.shortest_item))
+        overlapping = np.convolve(same, window) >= needed
         return start + np.flatnonzero(same & (np.convolve(overlapping, window, "valid") > 0))
 
 

@@ -23,7 +23,9 @@ def substituted(places):
 
 
 def overlap(text, item):
-    """Whether ten of thirteen words in a row agree under any alignment."""
+    """Whether ten of thirteen words in a row agree under any alignment, or eight or more words are a whole item."""
+    if len(item.split()) >= 8 and f" {item} " in f" {text} ":
+        return True
     same = np.array(text.split())[:, None] == np.array(item.split())
     diagonals = (same.diagonal(offset) for offset in range(1 - same.shape[0], same.shape[1]))
     return any(diagonal[at : at + 13].sum() >= 10 for diagonal in diagonals for at in range(len(diagonal) - 9))
@@ -39,6 +41,16 @@ def test_any_three_substitutions_are_tolerated_and_no_four(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="no mask avoids"):
         SeedFamily(masks=("111111",))
+    with pytest.raises(ValueError, match="no mask fits"):
+        SeedFamily(shortest_item=6)
+
+
+def test_an_item_of_eight_or_nine_words_is_found_only_whole(spark):
+    items = [" ".join(f"w{length}x{at}" for at in range(length)) for length in (7, 8, 9)]
+    altered = [items[1].replace("x2", "other"), items[2].rpartition(" ")[0], items[2].partition(" ")[2]]
+    texts = [*(f"{prose(1, 20)} {passage} {prose(2, 20)}" for passage in items + altered), items[1]]
+    found = benchmark(spark, items).overlaps(documents(spark, texts))
+    assert fetch(found) == [(1, 1, 20, 27, 8), (2, 2, 20, 28, 9), (6, 1, 0, 7, 8)]
 
 
 @pytest.mark.parametrize("filter_bytes", [8, 1 << 20])
