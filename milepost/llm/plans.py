@@ -140,8 +140,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", _fold(4).eqNullSafe(2).alias("held_out"), "lang_pred", "score", "rejected")
 
 
-def secret_findings(spark: SparkSession, data_dir: str, with_keywords: bool = False) -> DataFrame:
-    """Each document's findings by the fixed rules, counted and digested, and all its spans of likely secrets."""
+def secret_findings(spark: SparkSession, data_dir: str, with_keywords: bool = True) -> DataFrame:
+    """Each document's findings by the fixed rules, counted and digested, and all its spans of likely secrets.
+
+    The span of a rule is its whole match. Unless ``with_keywords``, that of an assignment is only its value.
+    """
     secrets = F.col("secrets")
     by_rule = F.filter(secrets, lambda finding: finding["kind"].isin(*RULE_KINDS))
 
