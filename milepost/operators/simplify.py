@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -21,9 +22,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BUNDLES_PER_TASK = 8
 # A section goes by the position of its first point, except that a line's first section has this name.
 _FIRST_SECTION = -(2**63)
+# Each cut adds a join to the way in which the points are read, until they are written again.
+_CUTS_PER_WRITE = 4
 
+_POINT = "struct(position, x, y)"
 _ALONG = "coalesce(try_divide((x - x1) * dx + (y - y1) * dy, dx * dx + dy * dy), 0)"
 _OFFSET = "hypot(x - x1 - along * dx, y - y1 - along * dy)"
+_HALVES = "array(struct(section, first, cut AS last), struct(cut.position AS section, cut AS first, last))"
+# The point of a cut belongs to both halves. Of a long section that needs no cut, only the ends remain.
+_NEW_SECTIONS = """
+    CASE WHEN position = cut.position THEN array(section, cut.position)
+         WHEN position > cut.position THEN array(cut.position)
+         WHEN first IS NULL OR position < cut.position OR position IN (first.position, last.position)
+         THEN array(section) END
+"""
 
 
 def simplify_lines(points: DataFrame, keys: Sequence[str], tolerance: float) -> DataFrame:
@@ -51,41 +63,36 @@ def simplify_lines(points: DataFrame, keys: Sequence[str], tolerance: float) ->
 
 
 def _short_sections(points: DataFrame, section: list[str], tolerance: float, limit: int) -> Iterator[DataFrame]:
-    """Cut sections until none has more than ``limit`` points. The point of a cut belongs to both halves."""
-    columns = points.columns
-    chord = [
-        F.expr(measure)
-        for axis in "xy"
-        for measure in (
-            f"min_by({axis}, position) AS {axis}1",
-            f"max_by({axis}, position) - min_by({axis}, position) AS d{axis}",
-        )
-    ]
-    while True:
-        chords = materialize(points.groupBy(*section).agg(F.count("*").alias("size"), *chord).where(f"size > {limit}"))
+    """Cut sections until none has more than ``limit`` points.
+
+    A cut reads the points once and writes one row per section. The points still to be cut are set apart now and then.
+    """
+    ends = [F.expr(f"min({_POINT}) AS first"), F.expr(f"max({_POINT}) AS last")]
+    chords = materialize(points.groupBy(*section).agg(F.count("*").alias("size"), *ends).where(f"size > {limit}"))
+    for level in count():
         if chords.isEmpty():
-            yield points
-            return
-        measured = join_lookup(points, chords, section, "left")
-        yield measured.where("size IS NULL").select(*columns)
-
-        cuts = materialize(
-            measured.where("size IS NOT NULL")
-            .withColumn("along", F.expr(f"greatest(0, least(1, {_ALONG}))"))
-            .groupBy(*section)
-            .agg(
-                F.expr(f"min(struct(-{_OFFSET} AS nearness, position)) AS farthest"),
-                F.expr("array(min(position), max(position)) AS ends"),
-            )
-            .selectExpr(*section, "ends", f"if(-farthest.nearness > {tolerance}D, farthest.position, NULL) AS cut")
-        )
-        halves = """
-            CASE WHEN position = cut THEN array(section, cut)
-                 WHEN position > cut THEN array(cut)
-                 WHEN position < cut OR array_contains(ends, position) THEN array(section) END
-        """
-        cut_up = join_lookup(points, cuts, section).withColumn("section", F.explode(F.expr(halves)))
-        points = materialize(cut_up.select(*columns))
+            break
+        if level % _CUTS_PER_WRITE == 0:
+            marked = join_lookup(points, chords, section, "left")
+            yield marked.where("first IS NULL").select(*points.columns)
+            points = materialize(marked.where("first IS NOT NULL").select(*points.columns))
+        cuts = materialize(_cuts(join_lookup(points, chords, section), section, tolerance, limit))
+        halved = join_lookup(points, cuts, section, "left").withColumn("section", F.explode(F.expr(_NEW_SECTIONS)))
+        points = halved.select(*points.columns)
+        chords = cuts.where("cut IS NOT NULL").select(*section[:-1], F.inline(F.expr(_HALVES)))
+    yield points
+
+
+def _cuts(points: DataFrame, section: list[str], tolerance: float, limit: int) -> DataFrame:
+    """Each section of over ``limit`` points, with its ends and the point at which to ``cut`` it, if there is one."""
+    return (
+        points.selectExpr("*", "first.x AS x1", "first.y AS y1", "last.x - first.x AS dx", "last.y - first.y AS dy")
+        .withColumn("along", F.expr(f"greatest(0, least(1, {_ALONG}))"))
+        .groupBy(*section, "first", "last")
+        .agg(F.count("*").alias("size"), F.expr(f"min(struct(-{_OFFSET} AS nearness, {_POINT} AS point)) AS farthest"))
+        .where(f"size > {limit}")
+        .selectExpr(*section, "first", "last", f"if(-farthest.nearness > {tolerance}D, farthest.point, NULL) AS cut")
+    )
 
 
 def _shape_points(x: np.ndarray, y: np.ndarray, is_end: np.ndarray, tolerance: float) -> np.ndarray:

@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import MINUTE
+from milepost.limits import ROWS_PER_GROUP
+from milepost.operators import simplify
 from milepost.operators.bloom import build_filter, might_contain
 from milepost.operators.boxes import join_boxes
 from milepost.operators.graph import connected_components, page_rank, shortest_paths
@@ -19,6 +21,7 @@ from milepost.operators.polygons import Polygons
 from milepost.operators.ranking import exact_median, number_rows
 from milepost.operators.simplify import simplify_lines
 from milepost.operators.timeline import SLICE, Timeline, before, following, from_here, previous, so_far
+from milepost.sources.scratch import materialize
 from tests import brute_force
 from tests.support import assert_same_rows, at, fetch, frame, great_circle_km
 
@@ -187,6 +190,18 @@ def test_lines_are_simplified_alike_whether_or_not_they_fit_a_task(either_spark,
     assert fetch(kept, "name", "position") == sorted(expected)
 
 
+def test_the_points_of_a_long_line_are_not_written_again_for_every_cut(spark, monkeypatch):
+    session, written = spark.newSession(), []
+    session.conf.set(ROWS_PER_GROUP, "40")
+    monkeypatch.setattr(simplify, "materialize", lambda rows: written.append(rows.columns) or materialize(rows))
+    line = [(n / 10, math.sin(n / 9) * (1 + n / 100)) for n in range(240)]
+    points = frame(session, "name INT, position BIGINT, x DOUBLE, y DOUBLE", [(1, n, *xy) for n, xy in enumerate(line)])
+    kept = simplify_lines(points, ["name"], 0.1)
+    assert fetch(kept, "position") == sorted(zip(brute_force.douglas_peucker(line, 0.1)))
+    cuts, writes_of_points = (sum(name in columns for columns in written) for name in ("cut", "x"))
+    assert cuts > 4 and writes_of_points == math.ceil(cuts / 4)
+
+
 def test_a_bloom_filter_misses_no_key_and_admits_few_others(spark):
     keys = spark.range(60_000).selectExpr("id", "id % 3 AS part")
     stored = "id < 30000 AND part < 2"
