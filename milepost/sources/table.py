@@ -112,8 +112,12 @@ class Table:
             belongs = F.concat_ws("/", *self.layout.partition_by).isin(*partitions)
             refusal = F.raise_error(f"some rows belong to a partition of {self.name} that is not being replaced")
             rows = rows.withColumn(LOAD, F.when(belongs, F.col(LOAD)).otherwise(refusal))
-        rows = batch.keep(self.name, rows) if batch else materialize(rows)
-        self._swap(self._folders_of(self.read(partitions)), rows, schema)
+        old = self._folders_of(self.read(partitions))
+        if batch:
+            rows = batch.keep(self.name, rows)
+        elif old:
+            rows = materialize(rows)
+        self._swap(old, rows, schema)
 
     def rewrite(self, select: Change, change: Change) -> int:
         """Apply ``change`` to the folders in which ``select`` finds rows, and return the number of these rows.
