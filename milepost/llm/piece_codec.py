@@ -153,7 +153,7 @@ class Encoder:
         places[places < 0] = len(self._known) + np.arange(len(new))
         found = pa.array([self._pack(segment) for segment in new.to_numpy(False)], pa.large_binary())
         known = pa.concat_tables([self._known, pa.table({"segment": new, "ids": found})])
-        self._known = known if known.nbytes <= _REMEMBERED_BYTES else known.schema.empty_table()
+        self._known = _worth_remembering(known)
         return known["ids"].take(places).combine_chunks()
 
     def _pack(self, segment: str) -> bytes:
@@ -188,6 +188,14 @@ class Decoder:
         return binaries(data, break_offsets[np.searchsorted(breaks, offsets)]).view(pa.large_string())
 
 
+def _worth_remembering(segments: pa.Table) -> pa.Table:
+    """As many of the earliest segments as fit. The more frequent a segment is, the sooner it tends to be seen."""
+    while len(segments) and segments.nbytes > _REMEMBERED_BYTES:
+        # Unlike a slice, a copy lets go of the other half.
+        segments = segments.take(np.arange(len(segments) // 2))
+    return segments
+
+
 def _repaired(stretches: pa.Array) -> pa.Array:
     try:
         return stretches.cast(pa.large_string())

@@ -2,6 +2,7 @@ import hashlib
 import random
 import struct
 from pathlib import Path
+from unittest.mock import Mock, call
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,15 @@ def test_forgetting_segments_changes_nothing(model, library, monkeypatch):
     assert [encoder.encode(pa.array([text]))[0].tolist() for text in texts] == library.encode(texts)
 
 
+def test_a_frequent_segment_is_searched_once_however_many_rare_or_huge_ones_follow(model, monkeypatch):
+    monkeypatch.setattr("milepost.llm.piece_codec._REMEMBERED_BYTES", 3000)
+    encoder = Encoder(model)
+    encoder.pieces = Mock(wraps=encoder.pieces)
+    for text in ["ab" * 5000, *(prose(seed, 50) for seed in range(20))]:
+        encoder.encode(pa.array([f"the {text}"]))
+    assert encoder.pieces.call_args_list.count(call(" the")) == 1
+
+
 def test_any_ids_decode_as_in_the_library(model, library):
     chance, decoder = random.Random(2), Decoder(model)
     telling = [0, 1, 2, *map(model.ids.get, [" ", "  ", " the"]), *(model.byte_ids[byte] for byte in " é▁".encode())]
