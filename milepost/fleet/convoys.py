@@ -6,12 +6,15 @@ the smaller id meet the other truck in several map cells, which sharing a yard n
 Comparing pings with their neighbours directly is quadratic twice over: in the pings of a flooding tracker, and in
 the trucks of a crowded yard. Both are avoided without losing a pair:
 
-* Pings are first reduced to presences, one per truck, map cell and slot of time and space, and only the pairs whose
-  presences could add up to a convoy are checked ping by ping.
+* Pings are shuffled once, into wide areas of space and time that overlap by the meeting distance. There they are
+  reduced to presences, one per truck, map cell and stay of a few minutes, and only the pairs whose presences could
+  add up to a convoy are checked ping by ping.
+* Chance meetings grow with the square of the traffic. They never become rows: a presence lists the trucks near it,
+  at four bytes each, and the lists of a truck's day are counted together.
 * A convoy needs ``min_cells`` cells, so it shows up even if a truck's ``min_cells - 1`` most crowded cells are left
   out of the search. Those cells are then searched only for the partners found elsewhere. A truck that
-  stays within fewer cells all day does not search at all.
-* Where a crowd must still be searched, as in a dense town, its slot is spread over many tasks.
+  stays within fewer cells all day searches no crowd at all.
+* Where a crowd must still be searched, as in a dense town, its area is spread over many tasks.
 """
 
 import math
@@ -21,8 +24,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.fleet.validation import PING_COLUMNS
-from milepost.functions.clock import SECOND, micros_between, utc_date
+from milepost.functions.clock import DAY, SECOND, micros_between, utc_date, utc_hour
 from milepost.functions.geo import AXES, cartesian_km, distance_km, map_cell
+from milepost.operators.encounters import with_partners
 from milepost.operators.graph import both_ways, connected_components
 from milepost.operators.joins import join_lookup
 from milepost.operators.tiles import Tiling
@@ -31,17 +35,23 @@ from milepost.sources.scratch import materialize
 # Space in whole metres and time in whole seconds, each with the number of meeting distances that a slot spans in it.
 # Wider slots mean that a ping has fewer of them to look into, but more strangers to rule out in each.
 _DIMENSIONS = dict.fromkeys(AXES, 6) | {"t": 8}
-# Looking a truck up takes a shuffled row, which costs about as much as ruling out this many strangers inside a join.
+# An area spans this many slots in each dimension, so that few pings lie near enough to a border to be copied.
+_SLOTS_PER_AREA = 12
+# Looking a truck up takes a shuffled row, which costs about as much as ruling out this many strangers inside a task.
 _STRANGERS_PER_LOOKUP = 10
+# A day is cut into numbered stays of this length. In a cell that is set aside, it is all one stay.
+_STAY_SECONDS = 120
+_ALL_DAY = -1
 
 _CELL = ["cell_y", "cell_x"]
 _TRUCK_DAY = ["truck_a", "event_date"]
 _PAIR_DAY = ["truck_a", "truck_b", "event_date"]
+_PRESENCE = [*_TRUCK_DAY, *_CELL, "stay"]
 
 
 @dataclass(frozen=True)
 class ConvoyRule:
-    """When pings meet and in how many cells. ``crowd``, the presences that make a slot crowded, only affects speed."""
+    """When pings meet and in how many cells. ``crowd``, the trucks that make a cell crowded, only affects speed."""
 
     km: float = 0.2
     seconds: int = 30
@@ -51,28 +61,37 @@ class ConvoyRule:
 
     def reach(self, dimension: str) -> int:
         """How far apart meeting pings can be along one dimension, with room for rounding."""
-        return math.ceil(self.seconds if dimension == "t" else self.km * 1000) + 1
+        return math.ceil(self.seconds if dimension == "t" else self.km * 1000 + 1) + 1
 
-    def slot_index(self, dimension: str, value: str) -> str:
-        return f"floor(({value}) / {_DIMENSIONS[dimension] * self.reach(dimension)})"
+    def slot_index(self, dimension: str, value: str, slots: int = 1) -> str:
+        return f"floor(({value}) / {slots * _DIMENSIONS[dimension] * self.reach(dimension)})"
 
 
 def convoy_days(pings: DataFrame, rule: ConvoyRule = ConvoyRule()) -> DataFrame:
     """Each pair of trucks and UTC date of a convoy, with the number, cells and times of ``truck_a``'s meeting pings."""
-    placed = _placed(pings, rule)
-    contacts = materialize(_promising_contacts(materialize(_presences(placed)), rule))
-    own = placed.withColumnRenamed("truck_id", "truck_a").drop(*_DIMENSIONS)
-    sought = contacts.selectExpr("truck_b AS truck_id", "slot_b AS slot").distinct()
-    others = join_lookup(placed.select("slot", *PING_COLUMNS), sought, sought.columns)
+    pings = pings.select(*PING_COLUMNS).dropna()
+    placed = _placed(pings.withColumnRenamed("truck_id", "truck_a"), rule)
+    visits = materialize(_visits(placed))
+    set_aside = materialize(_cells_set_aside(visits, rule))
+    marked = join_lookup(placed, set_aside.withColumn("seeks", F.lit(False)), set_aside.columns, "left")
+    marked = marked.fillna({"seeks": True}).withColumn("stay", F.expr(f"if(seeks, stay, {_ALL_DAY})"))
+    contacts = materialize(_promising_contacts(_encounters(placed, marked, rule), set_aside, visits, rule))
+
+    own = join_lookup(marked, materialize(contacts.select(*_TRUCK_DAY).distinct()), _TRUCK_DAY)
+    own = own.select(*_PRESENCE, *PING_COLUMNS[1:])
+    # Contacts compress so well that Spark, going by the size of their files, would broadcast far too many.
+    own = own.join(contacts.hint("merge"), _PRESENCE).select("truck_a", "truck_b", *PING_COLUMNS[1:])
+    others = join_lookup(pings, materialize(contacts.selectExpr("truck_b AS truck_id").distinct()), ["truck_id"])
+    others = _placed(others, rule).select(_slot(rule).alias("slot"), *PING_COLUMNS)
     others = others.toDF(*(f"other_{name}" for name in others.columns))
     meet = (
         F.expr("truck_b = other_truck_id AND slot_b = other_slot")
         & (F.abs(micros_between("event_ts", "other_event_ts")) <= rule.seconds * SECOND)
         & (distance_km("latitude", "longitude", "other_latitude", "other_longitude") <= rule.km)
     )
+    seeking = _in_reachable_slots(_placed(own, rule), rule).select(*own.columns, "slot_b")
     return (
-        join_lookup(own, contacts, [*_TRUCK_DAY, *_CELL, "slot"])
-        .join(others, meet, "left_semi")
+        _placed(seeking.join(others, meet, "left_semi"), rule)
         .select(*_PAIR_DAY, *_CELL, "event_ts")
         .distinct()
         .groupBy(*_PAIR_DAY)
@@ -97,92 +116,96 @@ def teams(convoys: DataFrame) -> DataFrame:
 
 
 def _placed(pings: DataFrame, rule: ConvoyRule) -> DataFrame:
-    """Pings with their date, map cell, coordinates in space and time, and slot.
+    """Pings with their date, stay, map cell, and coordinates in space and time.
 
-    A slot goes by a hash. Two slots that share one only bring more pings to the exact test at the end.
+    These are cheaper to work out again after a shuffle than to carry through it.
     """
     metres = {axis: F.floor(km * 1000) for axis, km in cartesian_km().items()}
     where = {**metres, "t": F.unix_seconds("event_ts"), **map_cell(rule.cells_per_degree)}
-    slot = F.xxhash64(*(F.expr(rule.slot_index(dimension, dimension)) for dimension in _DIMENSIONS))
-    located = pings.select(*PING_COLUMNS, utc_date("event_ts").alias("event_date")).withColumns(where)
-    return located.withColumn("slot", slot)
+    when = {"event_date": utc_date("event_ts"), "stay": F.expr(f"pmod(t, {DAY // SECOND}) DIV {_STAY_SECONDS}")}
+    return pings.withColumns(where).withColumns(when)
 
 
-def _presences(placed: DataFrame) -> DataFrame:
-    """One row per truck, date, map cell and slot, with the box in space and time around its pings."""
-    bounds = [F.expr(f"{end}({dimension}) AS {dimension}_{end}") for dimension in _DIMENSIONS for end in ("min", "max")]
-    return placed.groupBy(F.col("truck_id").alias("truck_a"), "event_date", *_CELL, "slot").agg(*bounds)
+def _slot(rule: ConvoyRule) -> Column:
+    """A slot goes by a hash. Two slots that share one only bring more pings to the exact test at the end."""
+    return F.xxhash64(*(F.expr(rule.slot_index(dimension, dimension)) for dimension in _DIMENSIONS))
 
 
-def _promising_contacts(presences: DataFrame, rule: ConvoyRule) -> DataFrame:
-    """Where a presence of ``truck_a`` may meet ``truck_b`` in ``slot_b``, for the pairs that do so in enough cells.
+def _visits(placed: DataFrame) -> DataFrame:
+    """One row per truck, date and map cell, with one bit for each of the ``half_hours`` in which it was there."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (2 * utc_hour("event_ts")).cast("int"))
+    return placed.groupBy(*_TRUCK_DAY, *_CELL).agg(F.bit_or(bit).alias("half_hours"))
 
-    The first search only counts the cells of each pair, so chance meetings are never written. The second lists the
-    contacts of the pairs that are left. There a truck in a crowd asks for its partners by name, unless it has so many
-    that going through the crowd is quicker.
-    """
-    crowded_slots = presences.groupBy("slot").agg(F.count("*").alias("crowd")).where(F.col("crowd") > rule.crowd)
-    with_crowd = join_lookup(presences, materialize(crowded_slots), ["slot"], "left").fillna(0, "crowd")
-    cells = materialize(_cells_driven(with_crowd, rule))
-    seekers = _in_reachable_slots(presences.join(cells, [*_TRUCK_DAY, *_CELL]), rule)
-    bounds = F.struct(*(f"{dimension}_{end}" for dimension in _DIMENSIONS for end in ("min", "max")))
-    others = presences.select("truck_a", "slot", bounds).toDF("truck_b", "slot_b", "other")
-    # A slot has a bounded number of neighbours, so only crowds can overfill it.
-    in_crowds = with_crowd.where("crowd > 0")
-    by_slot = Tiling.of(_in_reachable_slots(in_crowds, rule), in_crowds.selectExpr("slot AS slot_b"), "slot_b")
-
-    pairs = materialize(
-        by_slot.join(seekers.where("NOT set_aside"), others)
-        .where(_may_meet(rule))
-        .groupBy(*_PAIR_DAY, "spare")
-        .agg(F.count_distinct(*_CELL).alias("cells"))
-        .where(f"cells + spare >= {rule.min_cells}")
-        .select(*_PAIR_DAY)
-    )
-    partnered = cells.join(pairs.groupBy(*_TRUCK_DAY).agg(F.count("*").alias("partners")), _TRUCK_DAY)
-    seekers = _in_reachable_slots(materialize(presences.join(partnered, [*_TRUCK_DAY, *_CELL])), rule)
-    has_few = F.col("partners") * _STRANGERS_PER_LOOKUP < F.col("mean_crowd")
-    by_name = seekers.where(has_few).join(pairs, _TRUCK_DAY).join(others, ["slot_b", "truck_b"])
-    through_crowd = by_slot.join(seekers.where(~has_few), others).join(pairs, _PAIR_DAY, "left_semi")
-    return through_crowd.unionByName(by_name).where(_may_meet(rule)).select(*_PAIR_DAY, *_CELL, "slot", "slot_b")
 
+def _cells_set_aside(visits: DataFrame, rule: ConvoyRule) -> DataFrame:
+    """The crowded cells that a truck leaves out of a date's search: at most as many as a convoy can do without.
 
-def _cells_driven(presences: DataFrame, rule: ConvoyRule) -> DataFrame:
-    """The cells of each truck and date that has enough of them for a convoy, from presences with their ``crowd``.
-
-    Those with most company are ``set_aside``, and ``spare`` is their number: at most as many as a convoy can do
-    without. Each lets more chance meetings pass for a possible convoy, which only pays for a cell with more company
-    than all the remaining ones together.
+    Each lets more chance meetings pass for a possible convoy, which only pays for a cell with far more company than
+    all the remaining ones together.
     """
+    trucks_at_once = F.expr("sum(bit_count(half_hours)) DIV bit_count(bit_or(half_hours)) AS crowd")
+    crowds = materialize(visits.groupBy("event_date", *_CELL).agg(trucks_at_once).where("crowd > 1"))
     whole_day = Window.partitionBy(*_TRUCK_DAY)
     place = F.row_number().over(whole_day.orderBy(F.desc("company"), *_CELL))
     return (
-        presences.groupBy(*_TRUCK_DAY, *_CELL)
-        .agg(F.sum("crowd").alias("company"), F.avg("crowd").alias("mean_crowd"))
-        .withColumns({"dispensable": place < rule.min_cells, "cells": F.count("*").over(whole_day)})
-        .where(F.col("cells") >= rule.min_cells)
+        join_lookup(visits, crowds, ["event_date", *_CELL], "left")
+        .fillna(1, "crowd")
+        .selectExpr(*_TRUCK_DAY, *_CELL, f"crowd > {rule.crowd} AS crowded", "crowd * bit_count(half_hours) AS company")
+        .withColumn("dispensable", place < rule.min_cells)
         .withColumn("remaining", F.expr("sum(if(dispensable, 0, company))").over(whole_day))
-        .withColumn("set_aside", F.expr("dispensable AND company > remaining"))
-        .select(*_TRUCK_DAY, *_CELL, "mean_crowd", "set_aside", F.count_if("set_aside").over(whole_day).alias("spare"))
+        .where(f"crowded AND dispensable AND company > {_STRANGERS_PER_LOOKUP} * remaining")
+        .select(*_TRUCK_DAY, *_CELL)
     )
 
 
-def _in_reachable_slots(presences: DataFrame, rule: ConvoyRule) -> DataFrame:
-    """Each presence once for every ``slot_b`` in which it could meet another."""
-    for dimension in _DIMENSIONS:
-        low, high = (rule.slot_index(dimension, end) for end in _reach(dimension, rule))
-        presences = presences.withColumn(dimension, F.expr(f"explode(sequence({low}, {high}))"))
-    return presences.withColumn("slot_b", F.xxhash64(*_DIMENSIONS)).drop(*_DIMENSIONS)
+def _encounters(placed: DataFrame, marked: DataFrame, rule: ConvoyRule) -> DataFrame:
+    """The presences that may meet trucks of greater ids, with the hashes of these ``partners``.
 
+    A ping that ``seeks`` does so in its own area. In the neighbouring ones it is only there to be found.
+    """
+    home = F.xxhash64(*(F.expr(rule.slot_index(dimension, dimension, _SLOTS_PER_AREA)) for dimension in _DIMENSIONS))
+    copies = _in_reachable_slots(marked.withColumn("home", home), rule, _SLOTS_PER_AREA)
+    copies = copies.selectExpr("truck_a", *PING_COLUMNS[1:], "seeks AND slot_b = home AS seeks", "slot_b")
+    by_area = Tiling.among(_in_reachable_slots(placed, rule, _SLOTS_PER_AREA), "slot_b")
+    presences = (
+        _placed(by_area.gather(copies), rule)
+        .groupBy("tile", "seeks", *_PRESENCE, _slot(rule).alias("slot"))
+        .agg(F.array(*map(F.min, _DIMENSIONS)).alias("low"), F.array(*map(F.max, _DIMENSIONS)).alias("high"))
+    )
+    return with_partners(presences, "truck_a", _PRESENCE, rule.reach("x"), rule.reach("t"))
 
-def _may_meet(rule: ConvoyRule) -> Column:
-    """Whether the box of a presence is close enough to that of the ``other``, which has the greater id."""
-    close = ["truck_a < truck_b"]
-    for dimension in _DIMENSIONS:
-        low, high = _reach(dimension, rule)
-        close.append(f"other.{dimension}_max >= {low} AND other.{dimension}_min <= {high}")
-    return F.expr(" AND ".join(close))
+
+def _promising_contacts(encounters: DataFrame, set_aside: DataFrame, visits: DataFrame, rule: ConvoyRule) -> DataFrame:
+    """The presences in which ``truck_a`` may meet ``truck_b``, for the pairs that may do so in enough cells.
+
+    A cell that was set aside has no list of partners. It is ``spare``: it counts for every partner found elsewhere.
+    """
+    unsearched = set_aside.withColumn("stay", F.lit(_ALL_DAY))
+    met_in_cell = "stays -> array_distinct(flatten(array_compact(stays.partners)))"
+    # In the sorted list of a day, a partner stands once for each cell in which it was met.
+    often_enough = f"(partner, n) -> partner = get(met, int(n + greatest({rule.min_cells} - spare - 1, 0)))"
+    contacts = (
+        encounters.unionByName(unsearched, allowMissingColumns=True)
+        .repartition(*_TRUCK_DAY)
+        .groupBy(*_TRUCK_DAY, *_CELL)
+        .agg(F.collect_list(F.struct(*_CELL, "stay", "partners")).alias("stays"))
+        .groupBy(*_TRUCK_DAY)
+        .agg(F.collect_list("stays").alias("cells"), F.expr("count_if(stays[0].partners IS NULL) AS spare"))
+        .where(F.size("cells") >= rule.min_cells)
+        .withColumn("met", F.expr(f"sort_array(flatten(transform(cells, {met_in_cell})))"))
+        .withColumn("likely", F.expr(f"array_distinct(filter(met, {often_enough}))"))
+        .select(*_TRUCK_DAY, "likely", F.inline(F.flatten("cells")))
+        .selectExpr(*_PRESENCE, "explode(coalesce(array_intersect(partners, likely), likely)) AS partner")
+    )
+    # Trucks that share a hash only bring more pings to the exact test.
+    names = materialize(visits.selectExpr("truck_a AS truck_b", "hash(truck_a) AS partner").distinct())
+    named = join_lookup(materialize(contacts.distinct()), names, ["partner"])
+    return named.where("truck_a < truck_b").drop("partner")
 
 
-def _reach(dimension: str, rule: ConvoyRule) -> tuple[str, str]:
-    return f"{dimension}_min - {rule.reach(dimension)}", f"{dimension}_max + {rule.reach(dimension)}"
+def _in_reachable_slots(placed: DataFrame, rule: ConvoyRule, slots: int = 1) -> DataFrame:
+    """Each ping once for every ``slot_b``, so many ``slots`` wide, in which it could meet another."""
+    for dimension in _DIMENSIONS:
+        low, high = (rule.slot_index(dimension, f"{dimension} {sign} {rule.reach(dimension)}", slots) for sign in "-+")
+        placed = placed.withColumn(dimension, F.expr(f"explode(sequence({low}, {high}))"))
+    return placed.withColumn("slot_b", F.xxhash64(*_DIMENSIONS)).drop(*_DIMENSIONS)

@@ -1,7 +1,7 @@
 """Joins in which one key may have very many rows on both sides."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,9 @@ from milepost.limits import rows_per_group
 from milepost.operators.joins import TOTAL_BYTES, join_lookup
 from milepost.sources.scratch import materialize
 
+# A tile that is searched through an index can take far more rows than one in which all pairs are made.
+_INDEXED_BLOCKS_PER_GROUP = 16
+
 
 @dataclass(frozen=True)
 class Tiling:
@@ -25,7 +28,16 @@ class Tiling:
     @classmethod
     def of(cls, left: DataFrame, right: DataFrame, key: str) -> "Tiling":
         """A tiling with as many pairs to a tile as a key may have rows in a task. It also suits parts of both sides."""
-        block = math.isqrt(rows_per_group(left.sparkSession))
+        return cls._in_blocks(left, right, key, math.isqrt(rows_per_group(left.sparkSession)))
+
+    @classmethod
+    def among(cls, rows: DataFrame, key: str) -> "Tiling":
+        """A tiling in which to ``gather`` rows that look for each other."""
+        limit = rows_per_group(rows.sparkSession)
+        return cls._in_blocks(rows, rows.limit(0), key, max(math.isqrt(limit), limit // _INDEXED_BLOCKS_PER_GROUP))
+
+    @classmethod
+    def _in_blocks(cls, left: DataFrame, right: DataFrame, key: str, block: int) -> "Tiling":
         sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
         blocks = (F.ceil(F.count_if(F.col("is_left") == side) / block).cast("int") for side in (True, False))
         counted = sides.groupBy(key).agg(*blocks).toDF(key, "_left_blocks", "_right_blocks")
@@ -38,13 +50,20 @@ class Tiling:
             return left.join(right.hint("merge"), self.key)
         tile = ["_left_block", "_right_block"]
         left, right = self._dealt(left, *tile), self._dealt(right, *reversed(tile))
-        # A stated number of tasks keeps Spark from merging the tiles again for being small.
-        settings = left.sparkSession.conf
-        tasks = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-        tasks = int(tasks or settings.get("spark.sql.shuffle.partitions"))
-        left, right = (side.repartition(tasks, self.key, *tile) for side in (left, right))
+        left, right = (_spread(side, self.key, *tile) for side in (left, right))
         return left.join(right.hint("merge"), [self.key, *tile]).drop(*tile)
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Partition rows by a ``tile`` in the place of their key. Any two of one key share at least one tile."""
+        blocks = ["_right_block", "_left_block"]
+        both = self.crowded.withColumn("_right_blocks", F.col("_left_blocks"))
+        if self.crowded_bytes:
+            tile = F.xxhash64(self.key, F.least(*blocks), F.greatest(*blocks))
+            rows = replace(self, crowded=both)._dealt(rows, *blocks)
+        else:
+            tile = F.xxhash64(self.key)
+        return _spread(rows.withColumn("tile", tile).drop(self.key, *blocks), "tile")
+
     def _dealt(self, rows: DataFrame, own: str, other: str) -> DataFrame:
         """Each row in one block of its ``own`` side, once for every block of the ``other``."""
         return join_lookup(rows, self.crowded, [self.key], "left", self.crowded_bytes).select(
@@ -52,3 +71,10 @@ class Tiling:
             F.pmod(F.hash(*rows.columns), F.greatest(f"{own}s", F.lit(1))).alias(own),
             F.expr(f"explode(sequence(0, greatest({other}s, 1) - 1))").alias(other),
         )
+
+
+def _spread(rows: DataFrame, *tile: str) -> DataFrame:
+    # A stated number of tasks keeps Spark from merging the tiles again for being small.
+    settings = rows.sparkSession.conf
+    tasks = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return rows.repartition(int(tasks or settings.get("spark.sql.shuffle.partitions")), *tile)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from milepost.fleet import convoys
 from milepost.fleet.convoys import ConvoyRule, convoy_days
 from milepost.limits import ROWS_PER_GROUP
+from milepost.operators.encounters import with_partners
 from milepost.operators.tiles import Tiling
 from milepost.sources.inputs import load
 from milepost.sources.scratch import materialize
@@ -60,3 +61,53 @@ def test_the_pairs_of_a_crowded_key_are_spread_over_tasks_and_each_is_made_once(
     pairs = Tiling.of(left, right, "slot").join(left, right).select("a", "b", F.spark_partition_id()).collect()
     assert len(pairs) == len({pair[:2] for pair in pairs}) == 60 * 60 + 10
     assert max(Counter(task for *_, task in pairs).values()) < len(pairs) / 4
+
+
+@pytest.fixture
+def scratch_rows(monkeypatch):
+    """The number of rows of each scratch table that the search writes."""
+    sizes = []
+
+    def measured(rows):
+        table = materialize(rows)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(convoys, "materialize", measured)
+    return sizes
+
+
+def strangers():
+    """Thirty trucks, each on a road of its own, that spend two hours in each of six cells."""
+    return [ping(f"S{n}", 4 * step, (40 + step / 3000, -87 + n / 50)) for n in range(30) for step in range(1, 180)]
+
+
+def abreast(*trucks):
+    """Trucks that cross five cells 150 metres apart, so that each only meets its neighbours."""
+    lanes = {truck: YARD[1] + 0.0018 * n for n, truck in enumerate(trucks)}
+    return [ping(truck, cell, (YARD[0] + cell / 50, lane)) for truck, lane in lanes.items() for cell in range(5)]
+
+
+def test_pings_cross_the_search_about_once_and_are_not_stored(spark, scratch_rows, monkeypatch):
+    shuffled, gather = [], Tiling.gather
+    monkeypatch.setattr(Tiling, "gather", lambda tiling, rows: shuffled.append(rows.count()) or gather(tiling, rows))
+    pings = strangers() + abreast("A", "B")
+    assert fetch(convoy_days(frame(spark, "ping_history", pings)), "truck_a", "truck_b", "cells") == [("A", "B", 5)]
+    assert sum(scratch_rows) < len(pings) / 10
+    assert len(pings) <= sum(shuffled) < 1.5 * len(pings)
+
+
+def test_a_box_lists_each_close_partner_once_however_the_batches_fall(spark):
+    chance, session = random.Random(2), spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    lows = [[chance.randrange(-40, 40) for _ in "xyt"] for _ in range(300)]
+    rows = [(n, n % 20, n % 3, n % 7 > 0, low, [v + chance.randrange(12) for v in low]) for n, low in enumerate(lows)]
+    boxes = frame(session, "n INT, owner INT, tile LONG, seeks BOOLEAN, low ARRAY<LONG>, high ARRAY<LONG>", rows)
+    codes, expected = dict(boxes.selectExpr("owner", "hash(owner)").collect()), set()
+    for n, owner, tile, seeks, low, high in rows:
+        for _, other, other_tile, _, other_low, other_high in rows:
+            x, y, t = (max(0, low[axis] - other_high[axis], other_low[axis] - high[axis]) for axis in range(3))
+            if seeks and tile == other_tile and owner < other and x * x + y * y <= 100 and t <= 5:
+                expected.add((n, codes[other]))
+    found = with_partners(boxes.repartition(2, "tile"), "owner", ["n"], 10, 5)
+    assert expected and fetch(found.selectExpr("n", "explode(partners)")) == sorted(expected)
