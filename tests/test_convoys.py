@@ -111,3 +111,10 @@ def test_a_box_lists_each_close_partner_once_however_the_batches_fall(spark):
                 expected.add((n, codes[other]))
     found = with_partners(boxes.repartition(2, "tile"), "owner", ["n"], 10, 5)
     assert expected and fetch(found.selectExpr("n", "explode(partners)")) == sorted(expected)
+
+
+def test_a_team_is_found_without_storing_the_pings_of_strangers(spark, scratch_rows):
+    pings = strangers() + abreast("A", "B", "C")
+    found = convoys.teams(convoy_days(frame(spark, "ping_history", pings)))
+    assert fetch(found) == [("A", "A", 3, 1), ("B", "A", 3, 2), ("C", "A", 3, 1)]
+    assert sum(scratch_rows) < len(pings) / 10
