@@ -22,8 +22,10 @@ from milepost.models.tracker_faults import fault_scores
 from milepost.models.trip_duration import DurationModel
 from milepost.models.unusual_trips import scored_trips
 from milepost.models.usage_segments import WeakSegmentsWarning, with_segment
+from milepost.operators.joins import join_lookup
 from milepost.plans import learning
 from milepost.sources.inputs import load, load_all
+from milepost.sources.scratch import materialize
 from tests.brute_force import area_under_roc
 from tests.support import assert_same_rows, at, fetch, frame, listed, ping, plan_on, sql_rows
 
@@ -234,6 +236,34 @@ def test_a_bucket_may_hold_any_number_of_routes_and_no_trip_drifts_from_its_line
     assert list(Counter(trip.route_id for trip in routed if trip.path[4] >= 1).values()) == [3] * 20
 
 
+def test_the_steps_of_a_trip_are_stored_in_a_few_rows_of_bounded_size(spark, monkeypatch):
+    tables = []
+
+    def recorded(rows):
+        tables.append(materialize(rows))
+        return tables[-1]
+
+    monkeypatch.setattr("milepost.models.routes.materialize", recorded)
+    pings = [ping("A", n / 60, (40 + n / 10_000, -87.0)) for n in range(8001)]
+    (trip,) = trip_paths(frame(spark, "ping_history", pings)).collect()
+    assert trip.path == pytest.approx([degrees for n in range(LEGS + 1) for degrees in (-87, 40 + n / 10)], abs=1e-7)
+    assert 8 <= max(table.count() for table in tables) <= 12
+
+
+def test_a_trip_finds_its_line_across_cell_borders_with_a_single_lookup(either_spark, monkeypatch):
+    asking = []
+
+    def counted(facts, *others, **named):
+        asking.append(facts.count())
+        return join_lookup(facts, *others, **named)
+
+    monkeypatch.setattr("milepost.models.routes.join_lookup", counted)
+    corners = [(east, 72 + north) for east in (-0.002, 0.002) for north in (-0.001, 0.001)]
+    rows = [(f"T{n}", at(0), list(corner) * (LEGS + 1)) for n, corner in enumerate(corners)]
+    routed = with_route(frame(either_spark, "truck_id STRING, start_ts TIMESTAMP, path ARRAY<DOUBLE>", rows)).collect()
+    assert list(Counter(trip.route_id for trip in routed).values()) == asking == [4]
+
+
 def test_the_embargo_decides_whether_the_last_cases_are_learned(spark):
     cases = arrival_cases(frame(spark, "ping_history", drive("A", 0, [(41.6, -87.7), YARD], 20)), DOWNTOWN)
     cases = cases.union(cases.withColumn("arrived", F.lit(False)))
