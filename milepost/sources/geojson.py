@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.sources.folders import OWN_PARTITIONS
+from milepost.sources.folders import write_partitions
 
 _TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 # The coordinates of a point and of a line differ in type, so they are first read as text.
@@ -23,7 +23,7 @@ def export_tracks(tracks: DataFrame, path: str) -> None:
         F.to_json(F.struct("truck_id", "event_date", "start_ts", "end_ts"), _TIMES),
     )
     features = tracks.select(F.col("event_date").alias("date"), feature)
-    features.write.save(path, "text", partitionBy="date", **OWN_PARTITIONS)
+    write_partitions(features, path, "text", ["date"])
 
 
 def read_tracks(spark: SparkSession, path: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructField, StructType
 
 from milepost.operators.conform import blank_row, conformed_columns
 from milepost.sources.batch import Batch
-from milepost.sources.folders import OWN_PARTITIONS, WITHOUT_MARKER, read_if_present
+from milepost.sources.folders import WITHOUT_MARKER, read_if_present, write_partitions
 from milepost.sources.rereads import without_rereads
 from milepost.sources.scratch import materialize
 
@@ -150,7 +150,7 @@ class Table:
         if arrange and self.layout.sort_by:
             order = [*self._levels, *self.layout.sort_by]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        rows.write.save(self.path, "parquet", partitionBy=self._levels, **OWN_PARTITIONS)
+        write_partitions(rows, self.path, "parquet", self._levels)
         self._stored_schema = schema
 
     def _blank(self, folder: str, schema: StructType) -> None:
