@@ -54,3 +54,9 @@ def test_a_limit_on_open_files_is_kept_and_loses_no_folder(plain_spark, open_fil
     silver.append(pings.coalesce(1), arrange=False)
     assert open_files == [2] and plain_spark.conf.get(OPEN_FILES) == "2"
     assert (len(silver.partitions()), silver.read().count()) == (5, 10)
+
+
+def test_a_renamed_stream_sorts_no_rows_by_folder(plain_spark, open_files, fleet):
+    counts = fetch(PLANS["silver_replay_renamed_stream"](plain_spark, fleet))
+    assert counts == [("silver", 3, 1, 1, 1, DATES + 1, 1), ("silver_replay", 3, 1, 0, 2, DATES + 1, 2)]
+    assert min(open_files) > DATES
