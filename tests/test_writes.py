@@ -60,3 +60,8 @@ def test_a_renamed_stream_sorts_no_rows_by_folder(plain_spark, open_files, fleet
     counts = fetch(PLANS["silver_replay_renamed_stream"](plain_spark, fleet))
     assert counts == [("silver", 3, 1, 1, 1, DATES + 1, 1), ("silver_replay", 3, 1, 0, 2, DATES + 1, 2)]
     assert min(open_files) > DATES
+
+
+def test_a_merge_from_bronze_sorts_no_rows_by_folder(plain_spark, open_files, fleet):
+    assert fetch(PLANS["silver_validate_merge"](plain_spark, fleet), "truck_id", "event_ts") == [("B", at(0))]
+    assert min(open_files) > DATES
