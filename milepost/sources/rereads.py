@@ -33,4 +33,8 @@ def without_rereads(stream: DataFrame, table_path: str, checkpoint: str) -> Data
         .where("writes > 1 AND unread > 0")
     )
     folders = [row.folder for row in rewritten.collect()]
-    return stream.where(~folder("_metadata.file_path").isin(folders)) if folders else stream
+    # This test runs for every row, where matching a pattern would take several times as long as reading the row.
+    for depth in {name.count("/") + 1 for name in folders}:
+        below_table = F.substring_index("_metadata.file_path", "/", -depth - 1)
+        stream = stream.where(~F.substring_index(below_table, "/", depth).isin(folders))
+    return stream

@@ -119,28 +119,29 @@ class Table:
             rows = materialize(rows)
         self._swap(old, rows, schema)
 
-    def rewrite(self, select: Change, change: Change) -> int:
+    def rewrite(self, select: Change, change: Change, arrange: bool = True) -> int:
         """Apply ``change`` to the folders in which ``select`` finds rows, and return the number of these rows.
 
         Both must pass all columns on and leave each row in its partition. Streams do not get the rows again.
+        A change that only takes rows out can do without ``arrange``, as the rest are read in their stored order.
         """
         found = select(self._with_load(self.read())).groupBy(*self._partition_columns(), LOAD).count()
         values = (F.coalesce(F.col(level).cast("string"), F.lit(_NULL_LEVEL)) for level in self._levels)
         sizes = dict(found.select(F.concat_ws("/", *values), "count").collect())
         if sizes:
-            self._change(self.read(sizes), change, self.schema)
+            self._change(self.read(sizes), change, self.schema, arrange)
         return sum(sizes.values())
 
     def add_column(self, column: StructField, value: Column) -> None:
         """Rewrite the table with one more column, so that clients find it in every file."""
         self._change(self.read(), lambda rows: rows.withColumn(column.name, value), self.schema.add(column))
 
-    def _change(self, stored: DataFrame, change: Change, schema: StructType) -> None:
+    def _change(self, stored: DataFrame, change: Change, schema: StructType, arrange: bool = True) -> None:
         changed = materialize(self._fitted(change(self._with_load(stored)), schema, F.col(LOAD)))
-        self._swap(self._folders_of(stored), changed, schema)
+        self._swap(self._folders_of(stored), changed, schema, arrange)
 
-    def _swap(self, old: Mapping[str, str], rows: DataFrame, schema: StructType) -> None:
-        self._write(rows, schema)
+    def _swap(self, old: Mapping[str, str], rows: DataFrame, schema: StructType, arrange: bool = True) -> None:
+        self._write(rows, schema, arrange)
         # A folder that got no rows still has its old files.
         remaining = set(self.read([_values(folder) for folder in old]).inputFiles())
         for folder in (folder for folder, file in old.items() if file in remaining):

@@ -52,7 +52,8 @@ def update_stored(table: Table, condition: Column, values: Mapping[str, Column])
 
 def delete_stored(table: Table, condition: Column) -> int:
     """Take the rows that meet ``condition`` out of a table in the same way, and return their number."""
-    return table.rewrite(lambda rows: rows.where(condition), lambda rows: rows.where(~condition.eqNullSafe(True)))
+    stays = ~condition.eqNullSafe(True)
+    return table.rewrite(lambda rows: rows.where(condition), lambda rows: rows.where(stays), arrange=False)
 
 
 def upsert_stored(table: Table, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:

@@ -15,6 +15,7 @@ from milepost.functions.clock import MINUTE, day_number, floor_time, in_period
 from milepost.functions.geo import Box
 from milepost.operators.joins import join_lookup
 from milepost.operators.merge import absent_from
+from milepost.session import side_by_side
 from milepost.sources.scratch import materialize
 from milepost.sources.table import Layout, Table
 from milepost.streaming.region_windows import recount, stored_sizes
@@ -39,10 +40,13 @@ def withdraw_runs(warehouse: Warehouse, start: datetime, end: datetime, box: Box
     is_bad = in_period("_ingested_at", start, end)
     is_good = ~is_bad | F.isnull("_ingested_at")
     bad = materialize(warehouse.silver.read().where(is_bad))
-    if not bad.isEmpty():
-        _move_trucks_back(warehouse, bad, is_good, box)
+
+    def recount_windows() -> None:
         for minutes in stored_sizes(warehouse):
             recount(warehouse, bad, minutes, correct=lambda pings: pings.where(is_good))
+
+    if not bad.isEmpty():
+        side_by_side(warehouse.spark, lambda: _move_trucks_back(warehouse, bad, is_good, box), recount_windows)
         withdrawn = delete_stored(warehouse.silver, is_bad)
         log.info("pings withdrawn: %d", withdrawn)
     return bad

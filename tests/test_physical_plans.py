@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from milepost.operators.merge import upsert
 from milepost.plans import audits, dashboard, movement, places
+from milepost.sources.folders import write_partitions
 from milepost.sources.inputs import load
+from milepost.streaming.runner import Stream
 from milepost.streaming.silver import possible_copies, update_silver
 from milepost.warehouse.hours import MAX_RANGES, Hours
-from milepost.warehouse.tables import Warehouse
+from milepost.warehouse.tables import Warehouse, delete_stored
 from tests.support import at, fetch, frame, ping, received
 
 
@@ -114,3 +116,33 @@ def test_an_audit_scans_shuffles_and_parses_no_more_than_it_must(
 ):
     steps = Counter(re.findall(r"^\(\d+\) (\w+)", explained(job(strained_spark, data_dirs["small"])), re.MULTILINE))
     assert (steps["Scan"], steps["Exchange"], steps["Generate"]) == (scans, shuffles, parses)
+
+
+def test_a_deletion_keeps_the_stored_order_without_a_shuffle(spark, warehouse, explained, monkeypatch):
+    silver, plans = warehouse.silver, []
+    silver.append(frame(spark, "ping_history", [ping(truck, 0) for truck in "DBCA"]))
+
+    def recorded(rows, path, *others):
+        if path == silver.path:
+            plans.append(explained(rows))
+        write_partitions(rows, path, *others)
+
+    monkeypatch.setattr("milepost.sources.table.write_partitions", recorded)
+    assert delete_stored(silver, F.col("truck_id") == "B") == 1
+    assert len(plans) == 1 and not re.search("Exchange|Sort", plans[0])
+    assert [row.truck_id for row in silver.read().collect()] == ["A", "C", "D"]
+
+
+def test_a_stream_skips_rewritten_folders_without_matching_a_pattern_per_row(spark, warehouse, explained):
+    silver, checkpoint, seen = warehouse.silver, warehouse.checkpoint("reader"), []
+
+    def drain():
+        Stream.of(silver, checkpoint, lambda rows, _: seen.extend(fetch(rows)), "truck_id").drain()
+
+    silver.append(frame(spark, "ping_history", [ping("A", 0), ping("B", 0)]))
+    drain()
+    delete_stored(silver, F.col("truck_id") == "B")
+    silver.append(frame(spark, "ping_history", [ping("C", 0)]))
+    assert "regexp" not in explained(silver.stream(checkpoint))
+    drain()
+    assert seen == [("A",), ("B",), ("C",)]
