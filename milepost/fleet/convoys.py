@@ -9,8 +9,8 @@ the trucks of a crowded yard. Both are avoided without losing a pair:
 * Pings are shuffled once, into wide areas of space and time that overlap by the meeting distance. There they are
   reduced to presences, one per truck, map cell and stay of a few minutes, and only the pairs whose presences could
   add up to a convoy are checked ping by ping.
-* Chance meetings grow with the square of the traffic. They never become rows: a presence lists the trucks near it,
-  at four bytes each, and the lists of a truck's day are counted together.
+* Chance meetings grow with the square of the traffic. They never become rows: a truck's presences in a cell and
+  area share one list of the trucks near them, at four bytes each, and the lists of its day are counted together.
 * A convoy needs ``min_cells`` cells, so it shows up even if a truck's ``min_cells - 1`` most crowded cells are left
   out of the search. Those cells are then searched only for the partners found elsewhere. A truck that
   stays within fewer cells all day searches no crowd at all.
@@ -39,14 +39,18 @@ _DIMENSIONS = dict.fromkeys(AXES, 6) | {"t": 8}
 _SLOTS_PER_AREA = 12
 # Looking a truck up takes a shuffled row, which costs about as much as ruling out this many strangers inside a task.
 _STRANGERS_PER_LOOKUP = 10
-# A day is cut into numbered stays of this length. In a cell that is set aside, it is all one stay.
+# A day is cut into numbered stays of this length.
 _STAY_SECONDS = 120
+# A presence of more pings keeps a list of its own, or they would all be checked against partners met at other times.
+_FEW_PINGS = 8
+# The time that an area spans is a period. In a cell that is set aside, the day is all one period.
 _ALL_DAY = -1
 
 _CELL = ["cell_y", "cell_x"]
 _TRUCK_DAY = ["truck_a", "event_date"]
 _PAIR_DAY = ["truck_a", "truck_b", "event_date"]
-_PRESENCE = [*_TRUCK_DAY, *_CELL, "stay"]
+_CELL_PERIOD = [*_TRUCK_DAY, *_CELL, "period"]
+_PRESENCE = [*_CELL_PERIOD, "stay"]
 
 
 @dataclass(frozen=True)
@@ -74,22 +78,23 @@ def convoy_days(pings: DataFrame, rule: ConvoyRule = ConvoyRule()) -> DataFrame:
     visits = materialize(_visits(placed))
     set_aside = materialize(_cells_set_aside(visits, rule))
     marked = join_lookup(placed, set_aside.withColumn("seeks", F.lit(False)), set_aside.columns, "left")
-    marked = marked.fillna({"seeks": True}).withColumn("stay", F.expr(f"if(seeks, stay, {_ALL_DAY})"))
+    marked = marked.fillna({"seeks": True}).withColumn("period", F.expr(f"if(seeks, period, {_ALL_DAY})"))
     contacts = materialize(_promising_contacts(_encounters(placed, marked, rule), set_aside, visits, rule))
 
-    own = join_lookup(marked, materialize(contacts.select(*_TRUCK_DAY).distinct()), _TRUCK_DAY)
-    own = own.select(*_PRESENCE, *PING_COLUMNS[1:])
+    own = _during(marked, contacts, "truck_a", rule).select(*_CELL_PERIOD, *PING_COLUMNS[1:])
     # Contacts compress so well that Spark, going by the size of their files, would broadcast far too many.
-    own = own.join(contacts.hint("merge"), _PRESENCE).select("truck_a", "truck_b", *PING_COLUMNS[1:])
-    others = join_lookup(pings, materialize(contacts.selectExpr("truck_b AS truck_id").distinct()), ["truck_id"])
-    others = _placed(others, rule).select(_slot(rule).alias("slot"), *PING_COLUMNS)
-    others = others.toDF(*(f"other_{name}" for name in others.columns))
+    own = own.join(contacts.withColumnRenamed("stay", "only_stay").hint("merge"), _CELL_PERIOD)
+    own = _placed(own, rule).where("only_stay IS NULL OR only_stay = stay")
+    others = _during(placed.withColumnRenamed("truck_a", "truck_b"), contacts, "truck_b", rule, margin=1)
+    others = others.select("truck_b", *PING_COLUMNS[1:]).toDF(*(f"other_{name}" for name in PING_COLUMNS))
+    # The partner is known and in one place at a time, so slots in space would only make more copies of each ping.
+    seeking = own.select("truck_a", "truck_b", *PING_COLUMNS[1:], _reachable("t", rule).alias("slot_b"))
+    other_slot = rule.slot_index("t", "unix_seconds(other_event_ts)")
     meet = (
-        F.expr("truck_b = other_truck_id AND slot_b = other_slot")
+        F.expr(f"truck_b = other_truck_id AND slot_b = {other_slot}")
         & (F.abs(micros_between("event_ts", "other_event_ts")) <= rule.seconds * SECOND)
         & (distance_km("latitude", "longitude", "other_latitude", "other_longitude") <= rule.km)
     )
-    seeking = _in_reachable_slots(_placed(own, rule), rule).select(*own.columns, "slot_b")
     return (
         _placed(seeking.join(others, meet, "left_semi"), rule)
         .select(*_PAIR_DAY, *_CELL, "event_ts")
@@ -116,14 +121,15 @@ def teams(convoys: DataFrame) -> DataFrame:
 
 
 def _placed(pings: DataFrame, rule: ConvoyRule) -> DataFrame:
-    """Pings with their date, stay, map cell, and coordinates in space and time.
+    """Pings with their date, period, stay, map cell, and coordinates in space and time.
 
     These are cheaper to work out again after a shuffle than to carry through it.
     """
     metres = {axis: F.floor(km * 1000) for axis, km in cartesian_km().items()}
     where = {**metres, "t": F.unix_seconds("event_ts"), **map_cell(rule.cells_per_degree)}
     when = {"event_date": utc_date("event_ts"), "stay": F.expr(f"pmod(t, {DAY // SECOND}) DIV {_STAY_SECONDS}")}
-    return pings.withColumns(where).withColumns(when)
+    period = F.expr(rule.slot_index("t", "t", _SLOTS_PER_AREA))
+    return pings.withColumns(where).withColumns({**when, "period": period})
 
 
 def _slot(rule: ConvoyRule) -> Column:
@@ -161,16 +167,19 @@ def _cells_set_aside(visits: DataFrame, rule: ConvoyRule) -> DataFrame:
 def _encounters(placed: DataFrame, marked: DataFrame, rule: ConvoyRule) -> DataFrame:
     """The presences that may meet trucks of greater ids, with the hashes of these ``partners``.
 
-    A ping that ``seeks`` does so in its own area. In the neighbouring ones it is only there to be found.
+    A ping that ``seeks`` does so in its own area. In the neighbouring ones it is only there to be found. A row
+    without a ``stay`` stands for the whole period.
     """
     home = F.xxhash64(*(F.expr(rule.slot_index(dimension, dimension, _SLOTS_PER_AREA)) for dimension in _DIMENSIONS))
     copies = _in_reachable_slots(marked.withColumn("home", home), rule, _SLOTS_PER_AREA)
     copies = copies.selectExpr("truck_a", *PING_COLUMNS[1:], "seeks AND slot_b = home AS seeks", "slot_b")
     by_area = Tiling.among(_in_reachable_slots(placed, rule, _SLOTS_PER_AREA), "slot_b")
+    low, high = (F.array(*map(end, _DIMENSIONS)) for end in (F.min, F.max))
     presences = (
         _placed(by_area.gather(copies), rule)
         .groupBy("tile", "seeks", *_PRESENCE, _slot(rule).alias("slot"))
-        .agg(F.array(*map(F.min, _DIMENSIONS)).alias("low"), F.array(*map(F.max, _DIMENSIONS)).alias("high"))
+        .agg(low.alias("low"), high.alias("high"), F.count("*").alias("pings"))
+        .withColumn("stay", F.when(F.col("pings") > _FEW_PINGS, F.col("stay")))
     )
     return with_partners(presences, "truck_a", _PRESENCE, rule.reach("x"), rule.reach("t"))
 
@@ -180,7 +189,7 @@ def _promising_contacts(encounters: DataFrame, set_aside: DataFrame, visits: Dat
 
     A cell that was set aside has no list of partners. It is ``spare``: it counts for every partner found elsewhere.
     """
-    unsearched = set_aside.withColumn("stay", F.lit(_ALL_DAY))
+    unsearched = set_aside.withColumn("period", F.lit(_ALL_DAY))
     met_in_cell = "stays -> array_distinct(flatten(array_compact(stays.partners)))"
     # In the sorted list of a day, a partner stands once for each cell in which it was met.
     often_enough = f"(partner, n) -> partner = get(met, int(n + greatest({rule.min_cells} - spare - 1, 0)))"
@@ -188,7 +197,7 @@ def _promising_contacts(encounters: DataFrame, set_aside: DataFrame, visits: Dat
         encounters.unionByName(unsearched, allowMissingColumns=True)
         .repartition(*_TRUCK_DAY)
         .groupBy(*_TRUCK_DAY, *_CELL)
-        .agg(F.collect_list(F.struct(*_CELL, "stay", "partners")).alias("stays"))
+        .agg(F.collect_list(F.struct(*_CELL, "period", "stay", "partners")).alias("stays"))
         .groupBy(*_TRUCK_DAY)
         .agg(F.collect_list("stays").alias("cells"), F.expr("count_if(stays[0].partners IS NULL) AS spare"))
         .where(F.size("cells") >= rule.min_cells)
@@ -203,9 +212,29 @@ def _promising_contacts(encounters: DataFrame, set_aside: DataFrame, visits: Dat
     return named.where("truck_a < truck_b").drop("partner")
 
 
+def _during(placed: DataFrame, contacts: DataFrame, truck: str, rule: ConvoyRule, margin: int = 0) -> DataFrame:
+    """The pings that each ``truck`` sent in the periods of its contacts, or up to ``margin`` periods from them.
+
+    In dense traffic most trucks have some contact, but seldom for long. Periods are looked up as bits, 64 to a row.
+    """
+    midnight = f"unix_date(event_date) * {DAY // SECOND}L"
+    day_ends = (rule.slot_index("t", f"{midnight} + {second}", _SLOTS_PER_AREA) for second in (0, DAY // SECOND))
+    first, last = (f"if(period = {_ALL_DAY}, {end}, period)" for end in day_ends)
+    place = {"word": F.expr("shiftright(sent_in, 6)"), "bit": F.expr("shiftleft(1L, int(sent_in & 63))")}
+    periods = contacts.selectExpr(truck, f"explode(sequence({first} - {margin}, {last} + {margin})) AS sent_in")
+    wanted = materialize(periods.withColumns(place).groupBy(truck, "word").agg(F.bit_or("bit").alias("wanted")))
+    sent = placed.withColumn("sent_in", F.expr(rule.slot_index("t", "t", _SLOTS_PER_AREA))).withColumns(place)
+    return join_lookup(sent, wanted, [truck, "word"]).where("(wanted & bit) != 0").select(*placed.columns)
+
+
 def _in_reachable_slots(placed: DataFrame, rule: ConvoyRule, slots: int = 1) -> DataFrame:
     """Each ping once for every ``slot_b``, so many ``slots`` wide, in which it could meet another."""
     for dimension in _DIMENSIONS:
-        low, high = (rule.slot_index(dimension, f"{dimension} {sign} {rule.reach(dimension)}", slots) for sign in "-+")
-        placed = placed.withColumn(dimension, F.expr(f"explode(sequence({low}, {high}))"))
+        placed = placed.withColumn(dimension, _reachable(dimension, rule, slots))
     return placed.withColumn("slot_b", F.xxhash64(*_DIMENSIONS)).drop(*_DIMENSIONS)
+
+
+def _reachable(dimension: str, rule: ConvoyRule, slots: int = 1) -> Column:
+    """One row for each slot along a dimension, so many ``slots`` wide, in which a ping could meet another."""
+    low, high = (rule.slot_index(dimension, f"{dimension} {sign} {rule.reach(dimension)}", slots) for sign in "-+")
+    return F.expr(f"explode(sequence({low}, {high}))")

@@ -27,7 +27,8 @@ def with_partners(boxes: DataFrame, owner: str, keep: Sequence[str], distance: i
 
     A box runs from ``low`` to ``high``: whole coordinates in space, and the time last. Its partners are the greater
     owners that have a box of the same ``tile`` within ``distance`` and ``duration``, each given once by its ``hash``.
-    The rows must be partitioned by tile, and a task holds one tile at a time.
+    Boxes of a tile that agree in the columns to keep share one row, so that a lasting neighbour is not listed over
+    and over. The rows must be partitioned by tile, and a task holds one tile at a time.
     """
     needed = dict.fromkeys([*keep, owner, "tile", "seeks", "low", "high"])
     in_order = boxes.sortWithinPartitions("tile").select(*needed, F.hash(owner).alias("_code"))
@@ -45,18 +46,32 @@ def _search(
         codes = np.zeros(ranks.max() + 1, np.int32)
         codes[ranks] = boxes["_code"].to_numpy()
         seekers = np.flatnonzero(boxes["seeks"].to_numpy(zero_copy_only=False))
+        listed_by = _representatives(boxes.select(keep))
+        seekers = seekers[np.argsort(listed_by[seekers])]
         for one, other in _neighbours(boxes["tile"].to_numpy(), low, high, reach, seekers):
             greater = ranks[one] < ranks[other]
             one, other = one[greater], other[greater]
             gaps = np.maximum(low.take(one, 1) - high.take(other, 1), low.take(other, 1) - high.take(one, 1)).clip(0)
             close = (gaps[-1] <= duration) & (np.square(gaps[:-1]).sum(axis=0) <= distance**2)
             if close.any():
-                one, partner = np.divmod(np.unique(one[close] * len(codes) + ranks[other[close]]), len(codes))
+                pairs = np.unique(listed_by[one[close]] * len(codes) + ranks[other[close]])
+                one, partner = np.divmod(pairs, len(codes))
                 found, starts = np.unique(one, return_index=True)
                 partners = pa.ListArray.from_arrays(np.append(starts, len(one)), codes[partner])
                 yield boxes.select(keep).take(found).append_column("partners", partners)
 
 
+def _representatives(rows: pa.RecordBatch) -> np.ndarray:
+    """For each row, the number of the one row that stands for all that equal it."""
+    kinds = np.zeros(len(rows), np.int64)
+    for column in rows.columns:
+        values = column.dictionary_encode(null_encoding="encode").indices.to_numpy()
+        kinds = pa.array(kinds * len(rows) + values).dictionary_encode().indices.to_numpy().astype(np.int64)
+    chosen = np.zeros(len(rows), np.int64)
+    chosen[kinds] = np.arange(len(rows))
+    return chosen[kinds]
+
+
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut rows that are sorted by tile only where one tile ends."""
     held = []

@@ -6,8 +6,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.limits import rows_per_group
+from milepost.limits import rows_per_group, tasks_for
 from milepost.operators.joins import TOTAL_BYTES, join_lookup
+from milepost.operators.spread import spread
 from milepost.sources.scratch import materialize
 
 # A tile that is searched through an index can take far more rows than one in which all pairs are made.
@@ -24,6 +25,7 @@ class Tiling:
     key: str
     crowded: DataFrame
     crowded_bytes: int
+    min_tasks: int = 1
 
     @classmethod
     def of(cls, left: DataFrame, right: DataFrame, key: str) -> "Tiling":
@@ -34,7 +36,8 @@ class Tiling:
     def among(cls, rows: DataFrame, key: str) -> "Tiling":
         """A tiling in which to ``gather`` rows that look for each other."""
         limit = rows_per_group(rows.sparkSession)
-        return cls._in_blocks(rows, rows.limit(0), key, max(math.isqrt(limit), limit // _INDEXED_BLOCKS_PER_GROUP))
+        tiling = cls._in_blocks(rows, rows.limit(0), key, max(math.isqrt(limit), limit // _INDEXED_BLOCKS_PER_GROUP))
+        return replace(tiling, min_tasks=tasks_for(rows.sparkSession, rows.count()))
 
     @classmethod
     def _in_blocks(cls, left: DataFrame, right: DataFrame, key: str, block: int) -> "Tiling":
@@ -50,7 +53,7 @@ class Tiling:
             return left.join(right.hint("merge"), self.key)
         tile = ["_left_block", "_right_block"]
         left, right = self._dealt(left, *tile), self._dealt(right, *reversed(tile))
-        left, right = (_spread(side, self.key, *tile) for side in (left, right))
+        left, right = (spread(side, [self.key, *tile], self.min_tasks) for side in (left, right))
         return left.join(right.hint("merge"), [self.key, *tile]).drop(*tile)
 
     def gather(self, rows: DataFrame) -> DataFrame:
@@ -62,7 +65,7 @@ class Tiling:
             rows = replace(self, crowded=both)._dealt(rows, *blocks)
         else:
             tile = F.xxhash64(self.key)
-        return _spread(rows.withColumn("tile", tile).drop(self.key, *blocks), "tile")
+        return spread(rows.withColumn("tile", tile).drop(self.key, *blocks), ["tile"], self.min_tasks)
 
     def _dealt(self, rows: DataFrame, own: str, other: str) -> DataFrame:
         """Each row in one block of its ``own`` side, once for every block of the ``other``."""
@@ -71,10 +74,3 @@ class Tiling:
             F.pmod(F.hash(*rows.columns), F.greatest(f"{own}s", F.lit(1))).alias(own),
             F.expr(f"explode(sequence(0, greatest({other}s, 1) - 1))").alias(other),
         )
-
-
-def _spread(rows: DataFrame, *tile: str) -> DataFrame:
-    # A stated number of tasks keeps Spark from merging the tiles again for being small.
-    settings = rows.sparkSession.conf
-    tasks = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return rows.repartition(int(tasks or settings.get("spark.sql.shuffle.partitions")), *tile)

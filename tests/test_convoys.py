@@ -118,3 +118,47 @@ def test_a_team_is_found_without_storing_the_pings_of_strangers(spark, scratch_r
     found = convoys.teams(convoy_days(frame(spark, "ping_history", pings)))
     assert fetch(found) == [("A", "A", 3, 1), ("B", "A", 3, 2), ("C", "A", 3, 1)]
     assert sum(scratch_rows) < len(pings) / 10
+
+
+def test_trucks_that_stand_together_for_long_list_each_other_once(spark, monkeypatch):
+    listed = []
+
+    def measured(*arguments):
+        found = with_partners(*arguments)
+        listed.append(found.selectExpr("sum(size(partners))").first()[0])
+        return found
+
+    monkeypatch.setattr(convoys, "with_partners", measured)
+    parked = [ping(f"P{n}", 2 * step, (40.005, -86.005)) for n in range(20) for step in range(15)]
+    found = convoys.teams(convoy_days(frame(spark, "ping_history", parked + abreast("A", "B"))))
+    assert fetch(found) == [("A", "A", 2, 1), ("B", "A", 2, 1)]
+    # Half an hour touches two periods at most.
+    assert sum(listed) <= 2 * (20 * 19 / 2) + 5
+
+
+def test_a_flooding_tracker_meets_exactly_with_either_id(spark, tmp_path):
+    def way(truck, minutes):
+        return [ping(truck, minute, (YARD[0] + minute // 20 / 50, YARD[1])) for minute in minutes]
+
+    pings = way("A", range(0, 120, 7)) + way("B", [step / 12 for step in range(1440)]) + way("C", range(0, 120, 3))
+    expected = sql_rows(write_data_set(tmp_path, ping_history=pings), "SELECT * FROM convoy_days")
+    assert_same_rows(fetch(convoy_days(frame(spark, "ping_history", pings))), expected)
+    assert len(expected) == 3
+
+
+def test_more_rows_are_gathered_in_more_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.milepost.rowsPerTask", 100)
+    rows = session.range(3000).selectExpr("id", "id AS area")
+    tasks = Tiling.among(rows, "area").gather(rows).select(F.spark_partition_id()).collect()
+    assert len(tasks) == 3000 and max(Counter(tasks).values()) < 150
+
+
+def test_partners_are_found_across_every_border_in_time(spark):
+    def pair(n):
+        spots = [(YARD[0] + cell / 50, YARD[1] + n / 50) for cell in range(5)]
+        starts = {f"A{n}": n / 6, f"B{n}": n / 6 + (0.49 if n % 2 else -0.49)}
+        return [ping(truck, start + cell / 600, spots[cell]) for truck, start in starts.items() for cell in range(5)]
+
+    found = convoy_days(frame(spark, "ping_history", [row for n in range(360) for row in pair(n)]))
+    assert fetch(found, "truck_a", "truck_b", "cells") == sorted((f"A{n}", f"B{n}", 5) for n in range(360))
