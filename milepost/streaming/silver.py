@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from milepost.fleet.validation import PING_KEY, accepted, classify, first_copies, rejected, without_clean_text
 from milepost.functions.clock import MINUTE, floor_time
-from milepost.limits import fits_broadcast, rows_per_batch
+from milepost.limits import fits_broadcast, rows_per_batch, tasks_for
+from milepost.operators.joins import hot_keys
 from milepost.operators.merge import absent_from
+from milepost.operators.spread import spread
 from milepost.sources.batch import Batch
 from milepost.sources.replay import bounded_loads
-from milepost.sources.scratch import cached
+from milepost.sources.scratch import cached, materialize
 from milepost.sources.table import Table
 from milepost.streaming.runner import Stream
 from milepost.warehouse.hours import Hours
@@ -50,10 +52,15 @@ def insert_new_pings(
 ) -> list[str]:
     """Add the first copy of each ping that silver lacks, and return the dates that ``pings`` cover.
 
-    Stored rows never change, which keeps silver readable as a stream.
+    Stored rows never change, which keeps silver readable as a stream. A task sorts its share of the pings and of the
+    stored keys, so a large merge takes as many tasks as both together need.
     """
     dates, stored = possible_copies(silver, pings, max_pings)
     if dates:
+        size = pings.count() if max_pings is None else max_pings
+        # Whole dates are counted from the files' footers, which spares a small merge a second scan.
+        if tasks_for(silver.spark, size + silver.read(dates).count()) > 1:
+            pings, stored = _spread_by_key(pings, stored, tasks_for(silver.spark, size + stored.count()))
         new = absent_from(stored, first_copies(pings), PING_KEY)
         silver.append(new.withColumn("_processed_at", F.current_timestamp()), batch)
     return dates
@@ -86,3 +93,20 @@ def update_silver(
 
     Stream(warehouse.bronze.stream(checkpoint) if received is None else received, checkpoint, write).drain()
     return sum(sizes)
+
+
+def _spread_by_key(pings: DataFrame, stored: DataFrame, tasks: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a merge in the same partitions, in which they are de-duplicated and joined without moving again."""
+    if tasks == 1:
+        return pings, stored
+    return spread(_without_floods(pings), PING_KEY, tasks), spread(stored, PING_KEY, tasks)
+
+
+def _without_floods(pings: DataFrame) -> DataFrame:
+    """Leave only the first copy of a ping that has too many for one task, as from a tracker whose clock is stuck."""
+    floods = hot_keys(pings, PING_KEY)
+    if floods.isEmpty():
+        return pings
+    floods = F.broadcast(materialize(floods))
+    firsts = first_copies(pings.join(floods, list(PING_KEY), "left_semi"))
+    return firsts.union(pings.join(floods, list(PING_KEY), "left_anti").select(*firsts.columns))
