@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from milepost.limits import tasks_for
 from milepost.operators.conform import blank_row, conformed_columns
 from milepost.sources.batch import Batch
 from milepost.sources.folders import WITHOUT_MARKER, read_if_present, write_partitions
@@ -93,13 +94,17 @@ class Table:
         if not self.read().inputFiles():
             self._blank(self._folder("/".join([*(_NULL_LEVEL for _ in self.layout.partition_by), "all"])), self.schema)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, arrange: bool = True) -> None:
+    def append(
+        self, rows: DataFrame, batch: Batch | None = None, arrange: bool = True, max_rows: int | None = None
+    ) -> None:
         """Add rows. If any of them lacks a required value, the write fails and stores nothing.
 
         Rows that are already roughly in order of time can do without ``arrange``, which saves a shuffle and a sort.
+        With ``max_rows``, a known bound on their number, many rows are sorted in as many tasks as they need.
         """
         schema = self.schema
-        self._write(self._fitted(rows, schema, F.lit(batch.name if batch else f"once-{uuid.uuid4()}")), schema, arrange)
+        rows = self._fitted(rows, schema, F.lit(batch.name if batch else f"once-{uuid.uuid4()}"))
+        self._write(rows, schema, arrange, tasks_for(self.spark, max_rows or 0))
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, batch: Batch | None = None) -> None:
         """Put ``rows`` in the place of the whole table, or of the partitions that they all belong to.
@@ -147,10 +152,11 @@ class Table:
         for folder in (folder for folder, file in old.items() if file in remaining):
             self._blank(folder, schema)
 
-    def _write(self, rows: DataFrame, schema: StructType, arrange: bool = True) -> None:
+    def _write(self, rows: DataFrame, schema: StructType, arrange: bool = True, tasks: int = 1) -> None:
         if arrange and self.layout.sort_by:
             order = [*self._levels, *self.layout.sort_by]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            ranges = rows.repartitionByRange(tasks, *order) if tasks > 1 else rows.repartitionByRange(*order)
+            rows = ranges.sortWithinPartitions(*order)
         write_partitions(rows, self.path, "parquet", self._levels)
         self._stored_schema = schema
 

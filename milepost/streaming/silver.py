@@ -62,7 +62,7 @@ def insert_new_pings(
         if tasks_for(silver.spark, size + silver.read(dates).count()) > 1:
             pings, stored = _spread_by_key(pings, stored, tasks_for(silver.spark, size + stored.count()))
         new = absent_from(stored, first_copies(pings), PING_KEY)
-        silver.append(new.withColumn("_processed_at", F.current_timestamp()), batch)
+        silver.append(new.withColumn("_processed_at", F.current_timestamp()), batch, max_rows=size)
     return dates
 
 

@@ -67,3 +67,9 @@ def test_a_flood_of_copies_is_thinned_before_it_meets_in_one_task(small_tasks, m
     stored = fetch(table.read(), "truck_id", "latitude", "longitude", "_ingested_at")
     assert stored == [("A", *INSIDE, at(0)), ("stuck", *INSIDE, at(1))]
     assert shuffled == [2, 0]
+
+
+def test_merged_pings_are_sorted_and_written_by_enough_tasks(small_tasks, fleet):
+    added = PLANS["silver_validate_merge"](small_tasks, fleet)
+    assert fetch(added) == sorted((f"T{n}", at(0), 41.9, -87.6, "upload-0.json", at(0)) for n in range(1000))
+    assert max(Counter(added.select(F.input_file_name()).collect()).values()) < 2 * SHARE
