@@ -83,6 +83,10 @@ class Table:
         # What is known to be empty at planning time lets Spark leave out any join with it.
         return blank_row(self.spark, schema).limit(0) if rows is None else rows
 
+    def read_with_load(self) -> DataFrame:
+        """All rows, each with the ``load`` whose folder holds it."""
+        return self._with_load(self.read())
+
     def stream(self, checkpoint: str) -> DataFrame:
         """The rows, once each, for the stream that keeps its progress in ``checkpoint``."""
         files = f"{self.path}/{self._levels[0]}=*"

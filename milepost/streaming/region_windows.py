@@ -6,6 +6,7 @@ and trucks that changed region are then never counted twice.
 
 import logging
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from milepost.fleet.regions import checked_window_minutes, region_windows, window_start
 from milepost.fleet.trucks import regions_digest
-from milepost.functions.clock import MINUTE, day_number
+from milepost.functions.clock import DAY, MINUTE, day_number
 from milepost.operators.merge import replace_where, update_where
 from milepost.sources.batch import Batch
 from milepost.sources.table import Change
@@ -31,9 +32,16 @@ class WindowReport:
     pings: int
 
 
-def touched_windows(pings: DataFrame, minutes: int) -> Hours:
-    """The hours in which the windows of ``pings`` start. Their ends are those of the range that the pings touch."""
-    return Hours.of(pings.select(window_start(minutes)), "window_start")
+def touched_windows(pings: DataFrame, minutes: int, dates: Iterable[str] | None = None) -> Hours:
+    """The hours in which the windows of ``pings`` start. Their ends are those of the range that the pings touch.
+
+    Given their ``dates``, the pings are not read, and each day on which one of their windows can start is taken whole.
+    """
+    if dates is None:
+        return Hours.of(pings.select(window_start(minutes)), "window_start")
+    size = minutes * MINUTE
+    first_windows = {day: day * DAY // size * size for day in map(day_number, dates)}
+    return Hours.of_days({start for day, first in first_windows.items() for start in range(first // DAY, day + 1)})
 
 
 def recount(
@@ -44,8 +52,10 @@ def recount(
     One late ping stretches that range over days, and one wrong clock over years. Silver is therefore not read for an
     hour whose counts are known to be the stored ones: it has no new ping, and no truck has changed region since. Its
     windows are written again from the stored counts, so that the whole range carries the new ``updated_at``.
+    A size that has no windows yet is counted from all of silver, whose folders give the range.
     """
-    touched = touched_windows(pings, minutes)
+    stored_dates = _stored_dates(warehouse)[minutes]
+    touched = touched_windows(pings, minutes, None if stored_dates else warehouse.silver.partitions())
     if not touched:
         return
     table, details = warehouse.region_windows, warehouse.details.read()
@@ -58,7 +68,7 @@ def recount(
     windows = replace_where(stored, counts, hours.hold("window_start"))
     stamped = update_where(windows, in_range, {"updated_at": F.current_timestamp(), "_regions_digest": regions})
     days = range(min(touched.days), max(touched.days))
-    between = (date for date in _stored_dates(warehouse)[minutes] if day_number(date) in days)
+    between = (date for date in stored_dates if day_number(date) in days)
     table.replace(stamped, {f"{minutes}/{date}" for date in (*hours.dates, *between)}, batch)
 
 

@@ -24,6 +24,8 @@ from milepost.warehouse.tables import Warehouse
 
 # A row of one 64-bit hash, with its header.
 _BYTES_PER_HASH = 24
+# A merge is sized by all rows of its dates unless that could give it over so many times the tasks it needs.
+_MAX_OVERSIZE = 10
 
 
 def possible_copies(silver: Table, pings: DataFrame, max_pings: int | None = None) -> tuple[list[str], DataFrame]:
@@ -58,9 +60,11 @@ def insert_new_pings(
     dates, stored = possible_copies(silver, pings, max_pings)
     if dates:
         size = pings.count() if max_pings is None else max_pings
-        # Whole dates are counted from the files' footers, which spares a small merge a second scan.
-        if tasks_for(silver.spark, size + silver.read(dates).count()) > 1:
-            pings, stored = _spread_by_key(pings, stored, tasks_for(silver.spark, size + stored.count()))
+        # Whole dates are counted from the files' footers, whereas counting the stored keys takes a second scan.
+        rows = size + silver.read(dates).count()
+        if tasks_for(silver.spark, rows) > 1 and rows > _MAX_OVERSIZE * size:
+            rows = size + stored.count()
+        pings, stored = _spread_by_key(pings, stored, tasks_for(silver.spark, rows))
         new = absent_from(stored, first_copies(pings), PING_KEY)
         silver.append(new.withColumn("_processed_at", F.current_timestamp()), batch, max_rows=size)
     return dates

@@ -1,6 +1,6 @@
 """The hours that a batch touches, which are all that it has to read or recompute of a table ordered by time."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -41,6 +41,11 @@ class Hours:
         )
         return cls(frozenset(day for day, *_ in found), _joined(ranges))
 
+    @classmethod
+    def of_days(cls, days: Collection[int]) -> "Hours":
+        """All hours of these days."""
+        return cls(frozenset(days), _joined((day * DAY, (day + 1) * DAY - 1) for day in days))
+
     def __bool__(self) -> bool:
         return bool(self.days)
 

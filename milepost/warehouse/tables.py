@@ -50,10 +50,17 @@ def update_stored(table: Table, condition: Column, values: Mapping[str, Column])
     return table.rewrite(lambda rows: rows.where(condition), lambda rows: update_where(rows, condition, values))
 
 
-def delete_stored(table: Table, condition: Column) -> int:
-    """Take the rows that meet ``condition`` out of a table in the same way, and return their number."""
+def delete_stored(table: Table, condition: Column, found: DataFrame | None = None) -> int:
+    """Take the rows that meet ``condition`` out of a table in the same way, and return their number.
+
+    A caller that has already ``found`` all of them, with their ``load``, spares the search of the whole table.
+    """
+
+    def leaving(rows: DataFrame) -> DataFrame:
+        return rows.where(condition) if found is None else found
+
     stays = ~condition.eqNullSafe(True)
-    return table.rewrite(lambda rows: rows.where(condition), lambda rows: rows.where(stays), arrange=False)
+    return table.rewrite(leaving, lambda rows: rows.where(stays), arrange=False)
 
 
 def upsert_stored(table: Table, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:

@@ -17,7 +17,7 @@ from milepost.operators.joins import join_lookup
 from milepost.operators.merge import absent_from
 from milepost.session import side_by_side
 from milepost.sources.scratch import materialize
-from milepost.sources.table import Layout, Table
+from milepost.sources.table import LOAD, Layout, Table
 from milepost.streaming.region_windows import recount, stored_sizes
 from milepost.streaming.silver import insert_new_pings, possible_copies
 from milepost.warehouse.layouts import CLEAN_COLUMNS, SILVER
@@ -39,7 +39,8 @@ def withdraw_runs(warehouse: Warehouse, start: datetime, end: datetime, box: Box
     warehouse.withdrawn_runs.append(absent_from(warehouse.withdrawn_runs.read(), period, period.columns))
     is_bad = in_period("_ingested_at", start, end)
     is_good = ~is_bad | F.isnull("_ingested_at")
-    bad = materialize(warehouse.silver.read().where(is_bad))
+    found = materialize(warehouse.silver.read_with_load().where(is_bad))
+    bad = found.drop(LOAD)
 
     def recount_windows() -> None:
         for minutes in stored_sizes(warehouse):
@@ -47,7 +48,7 @@ def withdraw_runs(warehouse: Warehouse, start: datetime, end: datetime, box: Box
 
     if not bad.isEmpty():
         side_by_side(warehouse.spark, lambda: _move_trucks_back(warehouse, bad, is_good, box), recount_windows)
-        withdrawn = delete_stored(warehouse.silver, is_bad)
+        withdrawn = delete_stored(warehouse.silver, is_bad, found)
         log.info("pings withdrawn: %d", withdrawn)
     return bad
 
@@ -71,8 +72,10 @@ def latest_stored_pings(silver: Table, trucks: DataFrame, counting: Column) -> D
     found = latest_pings(silver.read([]))
     while dates and not trucks.isEmpty():
         pings = join_lookup(silver.read(dates[-step:]).where(counting), trucks, ["truck_id"])
-        latest = materialize(latest_pings(pings))
-        found, trucks = found.unionByName(latest), trucks.join(latest, "truck_id", "left_anti")
+        # A truck without a ping on these dates comes out without a time, so the same table says who is still missing.
+        latest = materialize(latest_pings(pings.unionByName(trucks, allowMissingColumns=True)))
+        found = found.unionByName(latest.where("event_ts IS NOT NULL"))
+        trucks = latest.where("event_ts IS NULL").select("truck_id")
         dates, step = dates[:-step], 4 * step
     return found
 

@@ -69,6 +69,36 @@ def test_a_flood_of_copies_is_thinned_before_it_meets_in_one_task(small_tasks, m
     assert shuffled == [2, 0]
 
 
+def test_a_large_merge_reads_the_stored_keys_once(small_tasks, monkeypatch):
+    reads, possible_copies = small_tasks.sparkContext.accumulator(0), silver.possible_copies
+    tally = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+
+    def measured(*arguments):
+        dates, stored = possible_copies(*arguments)
+        return dates, stored.where(tally()) if stored.sparkSession is small_tasks else stored
+
+    monkeypatch.setattr(silver, "possible_copies", measured)
+    table = Warehouse.in_scratch(small_tasks).silver
+    table.append(frame(small_tasks, "ping_history", [ping(f"T{n}", 0) for n in range(200)]))
+    silver.insert_new_pings(table, frame(small_tasks, "ping_history", [ping(f"T{n % 250}", 0) for n in range(300)]))
+    assert fetch(table.read(), "truck_id") == sorted((f"T{n}",) for n in range(250))
+    assert reads.value == 200
+
+
+def test_a_few_pings_for_a_full_date_are_not_spread_over_many_tasks(small_tasks, monkeypatch):
+    sessions, spread = [], silver.spread
+
+    def recorded(rows, *arguments):
+        sessions.append(rows.sparkSession)
+        return spread(rows, *arguments)
+
+    monkeypatch.setattr(silver, "spread", recorded)
+    table = Warehouse.in_scratch(small_tasks).silver
+    table.append(frame(small_tasks, "ping_history", [ping(f"T{n}", 0) for n in range(500)]))
+    silver.insert_new_pings(table, frame(small_tasks, "ping_history", [ping("T0", 0), ping("new", 0)]))
+    assert small_tasks not in sessions and table.read().count() == 501
+
+
 def test_merged_pings_are_sorted_and_written_by_enough_tasks(small_tasks, fleet):
     added = PLANS["silver_validate_merge"](small_tasks, fleet)
     assert fetch(added) == sorted((f"T{n}", at(0), 41.9, -87.6, "upload-0.json", at(0)) for n in range(1000))

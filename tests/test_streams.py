@@ -17,7 +17,7 @@ from milepost.streaming.bus import BUS_QUARANTINE, ingest_bus
 from milepost.streaming.closed_windows import publish_closed_windows
 from milepost.streaming.positions import update_positions
 from milepost.streaming.recovery import update_recoveries
-from milepost.streaming.region_windows import update_region_windows
+from milepost.streaming.region_windows import recount, update_region_windows
 from milepost.streaming.sessions import update_sessions
 from milepost.streaming.silence import update_silence_alerts
 from milepost.streaming.silver import insert_new_pings, possible_copies, update_silver
@@ -125,6 +125,19 @@ def test_batches_and_failures_leave_no_trace(played, name):
     assert troubled == calm
 
 
+@pytest.mark.parametrize("minutes", [7, 5 * DAY])
+def test_a_new_size_is_filled_without_reading_the_batch_for_its_range(spark, warehouse, minutes):
+    # The window of the ping at midnight starts on a date without any, and one clock is years off.
+    arrive(warehouse, ping("A", DAY // 2), ping("A", DAY // 2), ping("", DAY), ping("B", -7000 * DAY))
+    relist(warehouse, listed("A"), listed("B", region=None))
+    unreadable = spark.range(1).selectExpr("timestamp(raise_error('the batch was read')) AS event_ts")
+    recount(warehouse, unreadable, minutes)
+    expected = region_windows(warehouse.silver.read(), warehouse.details.read(), minutes)
+    stored = fetch(warehouse.region_windows.read(), *expected.columns)
+    assert stored == fetch(expected)
+    assert any(window.window_start < at(DAY // 2) < window.window_end for window in stored)
+
+
 def test_a_merge_looks_only_at_the_stored_pings_near_the_new_ones(spark, warehouse):
     arrive(warehouse, ping("A", 0), ping("A", 300), ping("B", 0), ping("A", DAY))
     new = frame(spark, "ping_history", [ping("A", 0, OUTSIDE), ping("A", 1)])

@@ -14,6 +14,7 @@ from milepost.streaming.positions import update_positions
 from milepost.streaming.region_windows import update_region_windows
 from milepost.streaming.sessions import update_sessions
 from milepost.streaming.silver import update_silver
+from milepost.warehouse import upkeep
 from milepost.warehouse.aliases import merge_aliases
 from milepost.warehouse.details import upsert_details
 from milepost.warehouse.migrations import migrate, promote_rescued_number
@@ -76,6 +77,35 @@ def test_a_withdrawal_leaves_the_tables_as_if_the_bad_run_had_never_come(spark,
     assert stored_files(*warehouse.core_tables(), warehouse.withdrawn_runs) == files
 
 
+def test_a_withdrawal_searches_silver_for_its_pings_only_once(spark, warehouse, monkeypatch):
+    warehouse.silver.append(frame(spark, "ping_history", [ping("A", 0), ping("A", 20), ping("A", 1440)]))
+    delete_stored = upkeep.delete_stored
+
+    def without_the_last_date(table, *arguments):
+        if table is warehouse.silver:
+            # This date has no bad ping and is deliberately corrupted, so that reading it again would fail.
+            max(stored_files(table)).write_bytes(b"made up, not Parquet at all")
+        return delete_stored(table, *arguments)
+
+    monkeypatch.setattr(upkeep, "delete_stored", without_the_last_date)
+    withdraw_runs(warehouse, at(20).replace(tzinfo=UTC), at(40).replace(tzinfo=UTC), DOWNTOWN)
+    assert fetch(warehouse.silver.read(["2025-11-03"]), "event_ts") == [(at(0),)]
+
+
+def test_a_withdrawal_takes_all_copies_and_leaves_pings_of_no_run_and_clean_loads_alone(spark, warehouse):
+    silver, period = warehouse.silver, (at(20).replace(tzinfo=UTC), at(40).replace(tzinfo=UTC))
+    assert withdraw_runs(warehouse, *period, DOWNTOWN).isEmpty()
+    silver.append(frame(spark, "ping_history", [ping("A", 0)]))
+    clean_load, of_no_run = stored_files(silver), ping("B", 25)._replace(ingested_at=None)
+    silver.append(frame(spark, "ping_history", [ping("A", 20), ping("A", 20), of_no_run]))
+    silver.append(frame(spark, "ping_history", [ping("", -1440, arrives=30)]))
+
+    withdrawn = withdraw_runs(warehouse, *period, DOWNTOWN)
+    assert withdrawn.columns == silver.schema.names and fetch(withdrawn, "truck_id") == [("",), ("A",), ("A",)]
+    assert [row[:6] for row in fetch(spark.read.parquet(silver.path))] == [ping("A", 0), of_no_run]
+    assert clean_load < stored_files(silver)
+
+
 def test_nothing_brings_a_withdrawn_run_back_or_counts_the_others_twice(spark, warehouse):
     rows = [received("good", extra='{"kph":5}'), received("good, repaired", "1,5")]
     rows += [received("bad", run=20), received("bad, repaired", "1,5", run=25)]
@@ -102,6 +132,23 @@ def test_older_dates_are_read_only_until_each_truck_is_found(spark, warehouse):
     assert fetch(found, "truck_id", "event_ts") == [("daily", at(-1440)), ("rare", at(-4 * 1440))]
 
 
+def test_the_trucks_still_missing_are_not_worked_out_again_for_older_dates(spark, warehouse, monkeypatch):
+    pings = [ping("daily", -1440 * day) for day in range(12)] + [ping("rare", -1440 * 11)]
+    warehouse.silver.append(frame(spark, "ping_history", pings))
+    tables_read, join_lookup = [], upkeep.join_lookup
+
+    def recorded(facts, lookup, keys):
+        if any(warehouse.silver.path in file for file in facts.inputFiles()):
+            tables_read.append(len({file.rpartition("/")[0] for file in lookup.inputFiles()}))
+        return join_lookup(facts, lookup, keys)
+
+    monkeypatch.setattr(upkeep, "join_lookup", recorded)
+    trucks = materialize(frame(spark, "truck_id STRING", zip(["daily", "rare", "rare", "silent", None])))
+    found = latest_stored_pings(warehouse.silver, trucks, F.lit(True))
+    assert fetch(found) == [("daily", at(0), *INSIDE), ("rare", at(-1440 * 11), *INSIDE)]
+    assert tables_read == [1, 1, 1]
+
+
 def test_a_tracker_with_a_stuck_clock_is_repaired_and_audited(strained_spark):
     warehouse = Warehouse.in_scratch(strained_spark)
     rows = [received("stuck", "41.000"), *(received("stuck", f"41,{n:03d}") for n in range(500))]
