Work on stretches of driving in driver_rest_audit

Symptom: driver_rest_audit read 28.8 million rows for 3.4 million pings.
Evidence: Each of 2.1 million driven steps was stored four times and read eight times on its way to 25,732 duty periods, although most steps only continue the one before. The drivers' history was built twice for the as-of join.
Fix: Reduce before storing. A driver's consecutive steps on a truck become one stretch right after the as-of join, in its partitions and sort order, which leaves 194,478 rows and adds no shuffle or sort. The drivers' history is built once, also for driver_hours.
Effect: at 1 GB of input CPU 1196 -> 608 s, shuffle 3.80 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 2.58 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4007 -> 1714 s, shuffle 24.25 -> 12.16 GB, spill 0.00 -> 0.00 GB, read 32.19 -> 15.49 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 839 -> 705 MB; with hot keys, at 1 GB of input CPU 811 -> 492 s, shuffle 3.80 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 2.58 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -99,10 +99,16 @@ def daily_driving(pings: DataFrame) -> DataFrame:
 def driven_spans(pings: DataFrame, details: DataFrame, updates: DataFrame) -> DataFrame:
     """Each moving step from ``start_ts`` to ``end_ts``, with the ``driver`` who had the truck when it began, if any."""
     driven = steps(pings).where(MOVING).selectExpr("truck_id", "prev_event_ts AS start_ts", "event_ts AS end_ts")
-    assigned = with_attribute_as_of(materialize(driven), "start_ts", states(details, updates), "driver")
+    drivers = states(details, updates).select("truck_id", "changed_at", "driver")
+    assigned = with_attribute_as_of(materialize(driven), "start_ts", materialize(drivers), "driver")
     return assigned.where("driver IS NOT NULL")
 
 
+def stretches(driven: DataFrame) -> DataFrame:
+    """The same driving as ``driven_spans`` in far fewer spans: a driver's consecutive steps on a truck become one."""
+    return Timeline(TRACK.keys, "start_ts").join_spans(driven, "driver")
+
+
 def hours_at_the_wheel(pings: DataFrame, details: DataFrame, updates: DataFrame, zone: str) -> DataFrame:
     """Driving time per driver and local date."""
     return (

@@ -45,6 +45,10 @@ class Look:
             return self.aggregate(self.column)
         return (F.max_by if self.side == _EARLIER else F.min_by)(self.column, order)
 
+    def needs_side(self, order: str) -> bool:
+        """Whether guests must be sorted by side. That of ``so_far`` comes first anyway while its ``order`` is null."""
+        return self.side != _EARLIER or not self.inclusive or self.column == order
+
     def over(self, keys: Sequence[str], order: Sequence[str]) -> Column:
         window = Window.partitionBy(*keys)
         if not self.aggregate:
@@ -108,10 +112,12 @@ class Timeline:
         """
         summary = [look.of_slice(self.order).alias(name) for name, look in looks.items()]
         sliced, summaries = self._slices(rows, summary)
+        # Rows that were sorted by the order alone need no second sort for a later window in that order.
+        order = ["_side", self.order] if any(look.needs_side(self.order) for look in looks.values()) else [self.order]
         return (
             sliced.withColumn("_side", F.lit(_OWN))
             .unionByName(self._guests(summaries, looks), allowMissingColumns=True)
-            .withColumns({name: look.over([*self.keys, SLICE], ["_side", self.order]) for name, look in looks.items()})
+            .withColumns({name: look.over([*self.keys, SLICE], order) for name, look in looks.items()})
             .where(F.col("_side") == _OWN)
             .drop("_side")
         )
@@ -119,12 +125,14 @@ class Timeline:
     def as_of(self, rows: DataFrame, states: DataFrame) -> DataFrame:
         """As-of join: give each row the other columns of its key's last state at or before it, or nulls.
 
-        ``states`` has the key and order columns, with one row for each combination of them.
+        ``states`` has the key and order columns, with one row for each combination of them. The slice stays as a
+        column, as with ``annotate``.
         """
         values = [column for column in states.columns if column not in (*self.keys, self.order)]
         changes = states.select(*self.keys, self.order, F.struct(self.order, *values).alias("_change"))
         merged = self.annotate(rows.unionByName(changes, allowMissingColumns=True), _state=so_far(F.max, "_change"))
-        return merged.where(F.isnull("_change")).select(*rows.columns, *(f"_state.{column}" for column in values))
+        state = (f"_state.{column}" for column in values)
+        return merged.where(F.isnull("_change")).select(*rows.drop(SLICE).columns, *state, SLICE)
 
     def events_after(self, probes: DataFrame, events: DataFrame, span: int) -> DataFrame:
         """For each distinct probe, count the ``events`` up to ``span`` microseconds later and find the ``first_event``.
@@ -164,6 +172,21 @@ class Timeline:
         enclosed = F.col("_run").between(2, F.max("_run").over(in_slice) - 1)
         return chain(chain(spans).withColumn(SLICE, F.when(enclosed, F.col(SLICE)))).drop(SLICE, "_run")
 
+    def join_spans(self, spans: DataFrame, *alike: str) -> DataFrame:
+        """Join annotated spans, from the order to ``end_ts``, that follow on exactly and agree in ``alike``.
+
+        Unlike ``runs``, this measures nothing and stops at the end of a slice. It so needs no shuffle, and after
+        ``as_of`` no sort.
+        """
+        in_order = Window.partitionBy(*self.keys, SLICE).orderBy(self.order)
+        start, end = F.struct(self.order, *alike), F.struct("end_ts", *alike)
+        opens = ~F.equal_null(F.lag(end).over(in_order), start)
+        closes = ~F.equal_null(F.lead(start).over(in_order), end)
+        first_and_last = spans.withColumns({"_opens": opens, "_closes": closes}).where("_opens OR _closes")
+        since = F.when(F.col("_opens"), F.col(self.order)).otherwise(F.lag(self.order).over(in_order))
+        joined = first_and_last.withColumn(self.order, since).where("_closes")
+        return joined.select(*self.keys, self.order, "end_ts", *alike)
+
     def between_marks(self, marks: DataFrame, measures: Mapping[str, Aggregate]) -> DataFrame:
         """Fold each annotated row that ``opens`` something together with the next one, or itself, that ``closes`` it.
 

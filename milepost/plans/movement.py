@@ -60,7 +60,7 @@ def driver_rest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Rules on rest apply to the person, so neither midnight nor a change of truck starts a new period.
     """
     tables = load_all(spark, data_dir, "ping_history", "truck_details", "truck_updates")
-    return duty_periods(movement.driven_spans(*tables))
+    return duty_periods(movement.stretches(movement.driven_spans(*tables)))
 
 
 def territory_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
