@@ -21,6 +21,8 @@ _BOX_PROBLEM = """
          WHEN lon_min >= lon_max THEN 'longitudes not ascending' END
 """
 _USABLE_OUTLINE = "size(outline) >= 3 AND forall(outline, p -> abs(p.latitude) + abs(p.longitude) < double('inf'))"
+# A row of two 64-bit ids, with its header.
+_BYTES_PER_OWNER = 32
 
 
 def valid_boxes(fences: DataFrame, *kinds: str) -> DataFrame:
@@ -131,7 +133,9 @@ def with_site(stops: DataFrame, fences: DataFrame) -> DataFrame:
 
 def _per_shape(fences: DataFrame, shape: Sequence[str], compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Run ``compute`` on the distinct shapes, each named by a ``shape_id``, and hand its rows to every fence."""
-    shapes = materialize(fences.groupBy(*shape).agg(F.min("fence_id").alias("shape_id")))
+    counted = materialize(fences.groupBy(*shape).agg(F.min("fence_id").alias("shape_id"), F.count("*").alias("owners")))
+    shapes, size = counted.drop("owners"), _BYTES_PER_OWNER * counted.selectExpr("coalesce(sum(owners), 0)").first()[0]
     owners = fences.join(shapes, list(shape)).select("shape_id", "fence_id")
     outcome = compute(shapes)
-    return join_lookup(outcome, owners, ["shape_id"]).select("fence_id", *outcome.drop("shape_id").columns)
+    per_fence = join_lookup(outcome, owners, ["shape_id"], lookup_bytes=size)
+    return per_fence.select("fence_id", *outcome.drop("shape_id").columns)

@@ -23,8 +23,11 @@ def shares_inside(segments: DataFrame, polygons: DataFrame, key: str) -> DataFra
     """
     others = segments.drop("prev_latitude", "prev_longitude", "latitude", "longitude").columns
     extent = "greatest(abs(latitude - prev_latitude), abs(longitude - prev_longitude))"
-    parts = materialize(
-        segments.withColumn("_parts", F.expr(f"floor({extent} / {2 * _REACH_DEGREES}) + 1"))
+    # Both searches below read this table, so it holds whole segments; cutting them is cheaper than reading the parts.
+    # The id keeps equal segments apart, and the parts of one differ in their middles.
+    stored = materialize(segments.withColumn("_id", F.monotonically_increasing_id()))
+    parts = (
+        stored.withColumn("_parts", F.expr(f"floor({extent} / {2 * _REACH_DEGREES}) + 1"))
         .selectExpr("*", "(latitude - prev_latitude) / _parts AS dy", "(longitude - prev_longitude) / _parts AS dx")
         .withColumn("_part", F.expr("explode(sequence(0, _parts - 1))"))
         .selectExpr(
@@ -34,7 +37,7 @@ def shares_inside(segments: DataFrame, polygons: DataFrame, key: str) -> DataFra
             "dy",
             "dx",
             "1 / _parts AS share",
-            "monotonically_increasing_id() AS _id",
+            "_id",
         )
     )
     areas, result = Polygons(polygons, key), [*others, key, "share"]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.operators.boxes import EDGES, join_boxes
-from milepost.operators.joins import join_lookup
+from milepost.operators.joins import TOTAL_BYTES, join_lookup
 from milepost.sources.scratch import materialize
 
 # Large polygons draw many points and intricate ones have many edges, so both are cut more finely.
@@ -45,6 +45,7 @@ class Polygons:
             .withColumn("_bands", F.greatest("_columns", F.ceil(F.size("outline") / _CORNERS_PER_BAND)))
         )
         self._key, self._boxes, self._bands = key, bounded.drop("outline"), _bands(bounded, key)
+        self._band_bytes = self._bands.selectExpr(TOTAL_BYTES).first()[0]
 
     def around(self, points: DataFrame) -> DataFrame:
         """One row per point and key of a polygon that holds it."""
@@ -60,7 +61,7 @@ class Polygons:
         placed = candidates.select(*columns, _band(y).alias("_band"), _column(x).alias("_column"))
         counted, open_edges = (F.get(per_cell, F.col("_column")) for per_cell in ("_counted", "_open"))
         return (
-            join_lookup(placed, self._bands, [self._key, "_band"])
+            join_lookup(placed, self._bands, [self._key, "_band"], lookup_bytes=self._band_bytes)
             .where((counted + _crossings(open_edges, y, x)) % 2 == 1)
             .select(*columns)
         )
